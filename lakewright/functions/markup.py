@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?![^\s/>]).*?(?:</\1\s*>|\z))"
 _TAG = r"<[^>]*+>"
 _ENTITY = re.compile(r"&(?:#([0-9]+)|#[xX][0-9a-fA-F]+|([A-Za-z][A-Za-z0-9]*));")
-_MAX_CODE_POINT_DIGITS = 7
+_CODE_POINT_DIGITS = 7
 
 
 def _decode_entity(match: re.Match) -> str:
@@ -21,7 +21,7 @@ def _decode_entity(match: re.Match) -> str:
         return html.entities.html5.get(f"{name};", match.group())
     if digits:
         number = digits.lstrip("0") or "0"
-        return html.unescape(f"&#{number};") if len(number) <= _MAX_CODE_POINT_DIGITS else "�"
+        return html.unescape(f"&#{number};") if len(number) <= _CODE_POINT_DIGITS else "\ufffd"
     return html.unescape(match.group())
 
 
@@ -29,8 +29,15 @@ def _decode_entities(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: _ENTITY.sub(_decode_entity, text), na_action="ignore")
 
 
+def _without_tags(text: Column) -> Column:
+    # No tag can close after the last '>'. Searching there would rescan the rest from every '<'.
+    tail = F.substring_index(text, ">", -1)
+    head = F.left(text, F.length(text) - F.length(tail))
+    return F.concat(F.regexp_replace(head, _TAG, " "), tail)
+
+
 def visible_text(page: Column) -> Column:
     """The text of an HTML page on one line, without markup and with its entities decoded."""
-    text = F.regexp_replace(F.regexp_replace(page, _HIDDEN, " "), _TAG, " ")
+    text = F.transform(F.array(F.regexp_replace(page, _HIDDEN, " ")), _without_tags)[0]
     decoded = F.pandas_udf(_decode_entities, "string")(text)
     return F.trim(F.regexp_replace(decoded, r"\s+", " "))

@@ -4,11 +4,24 @@
 variant instead and return a field only if it has the JSON type that was asked for.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.logic import once
 
+# The JSON type behind each type that a parsed variant can have.
+_JSON_TYPES = {
+    "ARRAY": "array",
+    "BOOLEAN": "boolean",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "OBJECT": "object",
+    "STRING": "string",
+}
+
 
 def with_object(rows: DataFrame, source: str, name: str = "doc") -> DataFrame:
     """Add the variant of text or bytes that hold exactly one UTF-8 JSON object, else null."""
@@ -31,17 +44,8 @@ def member(doc: Column, path: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """'array', 'boolean', 'number', 'object' or 'string'; null for absent and null values."""
-    names = {
-        "ARRAY": "array",
-        "BOOLEAN": "boolean",
-        "BIGINT": "number",
-        "DECIMAL": "number",
-        "DOUBLE": "number",
-        "OBJECT": "object",
-        "STRING": "string",
-    }
     sql_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.create_map(*(F.lit(text) for pair in names.items() for text in pair))[sql_type]
+    return F.from_json(F.lit(json.dumps(_JSON_TYPES)), "map<string, string>")[sql_type]
 
 
 def is_null_or(doc: Column, path: str, expected: str) -> Column:

@@ -36,16 +36,22 @@ def with_key_bucket(rows: DataFrame, keys: Sequence[Column | str], buckets: int)
 
 
 def beyond_high_water_mark(
-    source: DataFrame, target: Table, column: str, inclusive: bool = False
+    source: DataFrame,
+    target: Table,
+    column: str,
+    inclusive: bool = False,
+    predicates: Sequence[Column] = (),
 ) -> DataFrame:
     """The source rows after the target's greatest value; all of them while the target is empty.
 
     The mark becomes a literal so that the filter reaches the source's scan. A partition column's
-    mark comes from the catalog without reading any data.
+    mark comes from the catalog without reading any data; for other columns, ``predicates`` can
+    narrow the search to where the mark is known to be.
     """
     if not target.exists():
         return source
     stored = target.partition_rows() if column in target.partition_by else target.read()
+    stored = stored.where(all_of(predicates))
     row_count, mark = stored.agg(F.count("*"), F.max(column).cast("string")).first()
     if not row_count:
         return source

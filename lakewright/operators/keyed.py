@@ -75,16 +75,16 @@ def number_per_key(
     shifted by the sizes of the key's slices before it. Numbers start at 1, or after the key's
     ``name`` in ``earlier``.
     """
-    sliced = rows.withColumn("_slice", time_slice(order[0], slice_seconds))
-    sizes = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_size"))
-    sizes = sizes.withColumn("_new", F.lit(True))
+    interval = time_slice(order[0], slice_seconds).alias("_interval")
+    sliced = rows.withColumn("_slice", F.struct(*keys, interval))
+    sizes = rows.groupBy(*keys, interval).agg(F.count("*").alias("_size"))
+    sizes = sizes.withColumn("_slice", F.struct(*keys, "_interval"))
     if earlier is not None:
-        counted = earlier.select(*keys, F.col(name).alias("_size"), F.lit(False).alias("_new"))
-        sizes = union_all([sizes, counted])
-    so_far = Window.partitionBy(*keys).orderBy("_new", "_slice")
-    offsets = sizes.withColumn("_offset", F.sum("_size").over(so_far) - F.col("_size"))
-    offsets = offsets.where("_new").select(*keys, "_slice", "_offset")
-
-    place = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    placed = join_per_key(sliced, offsets, [*keys, "_slice"])
+        # Earlier counts have no slice, so they sort before all of the key's slices.
+        sizes = union_all([sizes, earlier.select(*keys, F.col(name).alias("_size"))])
+    offset = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_size")
+    offsets = sizes.select("_slice", offset.alias("_offset"))
+
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    placed = sliced.join(offsets, "_slice")
     return placed.withColumn(name, F.col("_offset") + place).drop("_slice", "_offset")

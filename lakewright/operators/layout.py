@@ -24,6 +24,11 @@ def planned_files(
     return max(1, row_count * row_bytes // target_bytes)
 
 
+def stored_place() -> Column:
+    """A hash of where a row lies in its file. It tells copies apart and is the same in a retry."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def partition_files(table: Table, where: Column | None = None) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` in each partition of a table."""
     rows = table.read() if where is None else table.read().where(where)
@@ -50,9 +55,7 @@ def compact(
             [(list(key), start, files) for (key, files), start in zip(plan.items(), starts)],
             "_key array<string>, _first int, _files int",
         )
-        # A row's place in its old file spreads even identical rows evenly, and survives a retry.
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
-        rows = table.read_partitions(set(plan)).select("*", place)
+        rows = table.read_partitions(set(plan)).withColumn("_place", stored_place())
         file_no = F.col("_first") + F.pmod("_place", "_files")
         placed = (
             rows.join(F.broadcast(slots), table.partition_key() == F.col("_key"))
@@ -71,14 +74,18 @@ def _compaction_plan(table: Table, where: Column | None, target_bytes: int) -> d
     return {tuple(key): files for key, files in rows}
 
 
-def z_order(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
+def z_order(
+    rows: DataFrame, columns: Sequence[str], files: int, tiebreak: Column | None = None
+) -> DataFrame:
     """Split rows into equal parts that each cover a small range of every one of the columns.
 
     Values are replaced by their quantile rank, which makes skewed and textual columns usable, and
-    the rows are ranged along the curve that interleaves the ranks' bits.
+    the rows are ranged along the curve that interleaves the ranks' bits. Rows at one point of the
+    curve are shared out by ``tiebreak``, by default a hash of the row.
     """
     bits = min(files.bit_length() // len(columns) + 4, 12, 62 // len(columns))
-    tiebreak = F.xxhash64(*rows.columns)
+    if tiebreak is None:
+        tiebreak = F.xxhash64(*rows.columns)
     ranked = rows
     for position, bounds in enumerate(_quantile_bounds(rows, columns, 2**bits)):
         ranked = _with_rank(ranked, columns[position], bounds, bits, f"_rank_{position}")

@@ -4,6 +4,9 @@ Recall is done once for each distinct search text. Its result comes back to the
 array of ``candidates``, so scoring and choosing need no further shuffle.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,8 @@ from lakewright.functions.models import Embedder, embed
 from lakewright.functions.similarity import POSITIVE_COSINE, SET_COSINE, WEIGHTED_OVERLAP
 from lakewright.functions.text import non_empty, tokens, trigram_set
 from lakewright.operators.keyed import join_per_key, top_per_key, union_all
-from lakewright.operators.search import Search
-from lakewright.session import materialize
+from lakewright.operators.search import Finder, Search
+from lakewright.session import materialize, run_together
 
 CANDIDATES = 10
 
@@ -53,51 +56,78 @@ def bm25_index(catalog: DataFrame, length_weight: float = BM25_B) -> DataFrame:
     )
 
 
-def lexical_hits(texts: DataFrame, catalog: DataFrame, k: int = CANDIDATES) -> DataFrame:
-    """For each distinct ``search_text``, its ``k`` best products by ``bm25``."""
-    queries = texts.withColumn("terms", F.array_distinct(tokens("search_text")))
-    search = Search(WEIGHTED_OVERLAP, k, ["search_text"], ["sku"])
-    hits = search.in_small_corpus(queries, bm25_index(catalog))
-    return hits.withColumnsRenamed({"score": "bm25", "rank": "candidate_rank"})
+def lexical_recall(catalog: DataFrame, k: int = CANDIDATES) -> Finder:
+    """A function that gives each distinct ``search_text`` its ``k`` best products by ``bm25``."""
+    find = Search(WEIGHTED_OVERLAP, k, ["search_text"], ["sku"]).index(bm25_index(catalog))
 
+    def recall(texts: DataFrame) -> DataFrame:
+        hits = find(texts.withColumn("terms", F.array_distinct(tokens("search_text"))))
+        return hits.withColumnsRenamed({"score": "bm25", "rank": "candidate_rank"})
+
+    return recall
 
-def hybrid_hits(
-    texts: DataFrame, catalog: DataFrame, k: int = CANDIDATES, embedder: Embedder | None = None
-) -> DataFrame:
-    """For each distinct ``search_text``, its lexical and its vector ranking, fused by rank.
+
+def vector_recall(
+    catalog: DataFrame, k: int = CANDIDATES, embedder: Embedder | None = None
+) -> Finder:
+    """Like :func:`lexical_recall`, by the cosine of embeddings, with a ``vector_rank``.
 
     Without an embedder, texts are compared as sets of character trigrams, which survive typos.
     """
-    products = catalog.select("sku", "product_name").dropna()
     measure = SET_COSINE if embedder is None else POSITIVE_COSINE
-    query, product = (
-        (trigram_set(text) if embedder is None else embed(text, embedder)).alias(measure.feature)
-        for text in ("search_text", "product_name")
-    )
-    similar = Search(measure, k, ["search_text"], ["sku"]).in_small_corpus(
-        texts.select("search_text", query), products.select("sku", product)
+
+    def features(text: str) -> Column:
+        embedding = trigram_set(text) if embedder is None else embed(text, embedder)
+        return embedding.alias(measure.feature)
+
+    products = catalog.dropna(subset=["product_name"]).select("sku", features("product_name"))
+    find = Search(measure, k, ["search_text"], ["sku"]).index(products)
+
+    def recall(texts: DataFrame) -> DataFrame:
+        hits = find(texts.select("search_text", features("search_text")))
+        return hits.withColumnRenamed("rank", "vector_rank")
+
+    return recall
+
+
+def hybrid_recall(
+    catalog: DataFrame, k: int = CANDIDATES, embedder: Embedder | None = None
+) -> Finder:
+    """Like :func:`lexical_recall`, fusing the lexical and the vector ranking by reciprocal rank."""
+    products = catalog.select("sku", "product_name")
+    by_words, by_vectors = run_together(
+        catalog.sparkSession,
+        partial(lexical_recall, products, k),
+        partial(vector_recall, products, k, embedder),
     )
-    rankings = [
-        lexical_hits(texts, products, k).withColumnRenamed("candidate_rank", "lexical_rank"),
-        similar.withColumnRenamed("rank", "vector_rank"),
-    ]
     ranks = ("lexical_rank", "vector_rank")
     fused_score = sum(F.coalesce(1 / (FUSION_DAMPING + F.col(rank)), F.lit(0.0)) for rank in ranks)
-    fused = (
-        union_all(rankings)
-        .repartition("search_text")
-        .groupBy("search_text", "sku")
-        .agg(*(F.min(rank).alias(rank) for rank in ranks))
-        .withColumn("fused_score", fused_score)
-    )
-    order = [F.round("fused_score", 9).desc(), "sku"]
-    return top_per_key(fused, ["search_text"], order, k, "candidate_rank")
+
+    def recall(texts: DataFrame) -> DataFrame:
+        lexical = by_words(texts).withColumnRenamed("candidate_rank", "lexical_rank")
+        fused = (
+            union_all([lexical, by_vectors(texts)])
+            .repartition("search_text")
+            .groupBy("search_text", "sku")
+            .agg(*(F.min(rank).alias(rank) for rank in ranks))
+            .withColumn("fused_score", fused_score)
+        )
+        order = [F.round("fused_score", 9).desc(), "sku"]
+        return top_per_key(fused, ["search_text"], order, k, "candidate_rank")
+
+    return recall
 
 
-def with_candidates(items: DataFrame, catalog: DataFrame, recall=lexical_hits) -> DataFrame:
-    """Add each item's ``candidates``: what ``recall`` finds for its search text, in rank order."""
-    items = materialize(items.select("*", search_text()))
-    hits = recall(items.select("search_text").dropna().distinct(), catalog)
+def with_candidates(
+    items: DataFrame, catalog: DataFrame, recall: Callable[[DataFrame], Finder] = lexical_recall
+) -> DataFrame:
+    """Add each item's ``candidates``: what is recalled for its search text, in rank order."""
+    items, find = run_together(
+        items.sparkSession,
+        partial(materialize, items.select("*", search_text())),
+        partial(recall, catalog),
+    )
+    hits = find(items.select("search_text").dropna().distinct())
     details = [name for name in hits.columns if name not in ("search_text", "candidate_rank")]
     lists = hits.groupBy("search_text").agg(
         F.sort_array(F.collect_list(F.struct("candidate_rank", *details))).alias("candidates")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StringType
 
 from lakewright.functions.logic import all_of
-from lakewright.operators.keyed import union_all, without_keys
+from lakewright.operators.keyed import join_per_key, union_all, without_keys
 from lakewright.sources.tables import sql_name
 
 # Where a key, row or value was found.
@@ -75,17 +75,13 @@ class KeyedComparison:
         reported. Pairs and one-sided rows come from separate joins because Spark can split a hot
         key in those, but not in a full outer join.
         """
-        old, new = (
-            side.groupBy(*side.columns).agg(F.count("*").alias(count))
-            for side, count in ((self._old, "_old_copies"), (self._new, "_new_copies"))
-        )
-        keyed = self._has_key()
+        old, new = self._variants("old", self._old), self._variants("new", self._new)
         status = "existence_status"
         found = union_all(
             [
-                old.join(new, self.keys).withColumn(status, F.lit(IN_BOTH)),
-                without_keys(old, new.where(keyed), self.keys).withColumn(status, F.lit(ONLY_OLD)),
-                without_keys(new, old.where(keyed), self.keys).withColumn(status, F.lit(ONLY_NEW)),
+                join_per_key(old, new, ["_key"]).withColumn(status, F.lit(IN_BOTH)),
+                without_keys(old, new, ["_key"]).withColumn(status, F.lit(ONLY_OLD)),
+                without_keys(new, old, ["_key"]).withColumn(status, F.lit(ONLY_NEW)),
             ]
         )
         for copies in ("_old_copies", "_new_copies"):
@@ -101,7 +97,8 @@ class KeyedComparison:
             for column in (f"old_{name}", f"new_{name}", match.alias(f"{name}_match_status"))
         ]
         mismatch = (F.col(status) == IN_BOTH) & ~all_of(matches.values())
-        return found.select(*self.keys, status, *details, mismatch.alias("any_data_mismatch"))
+        keys = [F.col("_key")[key].alias(key) for key in self.keys]
+        return found.select(*keys, status, *details, mismatch.alias("any_data_mismatch"))
 
     def summary(self) -> DataFrame:
         """One row of six counts. Pairs are counted by multiplying, never by listing them."""
@@ -149,6 +146,12 @@ class KeyedComparison:
         ]
         return table.select(*(key.alias(name) for key, name in zip(keys, self.keys)), *values)
 
+    def _variants(self, side: str, table: DataFrame) -> DataFrame:
+        """One side's distinct rows. A null key is marked with the side, so it can never pair."""
+        counted = table.groupBy(*table.columns).agg(F.count("*").alias(f"_{side}_copies"))
+        key = F.struct(*self.keys, F.when(~self._has_key(), side).alias("_unpairable"))
+        return counted.withColumn("_key", key).drop(*self.keys)
+
     def _comparable(self, side: str, name: str) -> Column:
         old_type = self._old.schema[f"old_{name}"].dataType
         new_type = self._new.schema[f"new_{name}"].dataType

@@ -5,19 +5,20 @@ and emits only each query's best few. Scores are ranked at six decimal places, s
 does not depend on floating-point noise.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lakewright.functions.similarity import Measure
 from lakewright.functions.sizes import MB
+from lakewright.functions.vectors import smallest
 from lakewright.operators.keyed import top_per_key
 from lakewright.session import materialize
 
@@ -26,6 +27,9 @@ BLOCK_BYTES = 32 * MB
 
 CELL = "cell_no"
 
+# A function from queries to their hits.
+Finder = Callable[[DataFrame], DataFrame]
+
 _FEATURES = ("terms", "weights", "vector")
 _MATRIX_CELLS = 250_000
 _RANK_SCALE = 1_000_000
@@ -50,7 +54,7 @@ class Search:
         """Search a large corpus where it lies, if the queries are small enough to broadcast."""
         queries = materialize(queries)
         if not self._fits(queries):
-            return self._in_one_cell(queries, corpus)
+            return self._in_one_cell(queries, materialize(corpus))
         shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
         schema = _result_schema(queries, corpus)
 
@@ -60,19 +64,23 @@ class Search:
 
         return self._merge(corpus.mapInArrow(scan, schema))
 
-    def in_small_corpus(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
-        """Answer many queries where they lie, if the corpus is small enough to broadcast."""
+    def index(self, corpus: DataFrame) -> Finder:
+        """Prepare a corpus for many queries, which stay where they lie if it can be broadcast."""
         corpus = materialize(corpus)
         if not self._fits(corpus):
-            return self._in_one_cell(queries, corpus)
+            return lambda queries: self._in_one_cell(materialize(queries), corpus)
         shared = corpus.sparkSession.sparkContext.broadcast(corpus.toArrow())
-        schema = _result_schema(queries, corpus)
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from self._best(schema, pa.table(batch), shared.value).to_batches()
+        def find(queries: DataFrame) -> DataFrame:
+            schema = _result_schema(queries, corpus)
+
+            def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield from self._best(schema, pa.table(batch), shared.value).to_batches()
+
+            return queries.mapInArrow(answer, schema)
 
-        return queries.mapInArrow(answer, schema)
+        return find
 
     def within_cells(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
         """Search only the corpus rows in a query's ``CELL``; a query may have a row in several.
@@ -84,13 +92,14 @@ class Search:
             self._block_counts(corpus, "_corpus_blocks"), CELL
         )
 
-        def placed(side: DataFrame, key: Sequence[str], own: str, other: str):
-            return (
+        def placed(side: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
+            blocks = (
                 side.join(F.broadcast(counts), CELL)
                 .withColumn(own, F.pmod(F.xxhash64(*key), f"{own}s"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-                .groupBy(CELL, "_query_block", "_corpus_block")
             )
+            # Fresh column identities, since both sides may stem from the same table.
+            return blocks.toDF(*blocks.columns).groupBy(CELL, "_query_block", "_corpus_block")
 
         left = placed(queries, self.query_key, "_query_block", "_corpus_block")
         right = placed(corpus, self.tiebreak, "_corpus_block", "_query_block")
@@ -140,8 +149,7 @@ def _pick(scores: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndar
     # One number per cell orders by rounded score and then by place; doubles hold it exactly.
     order = np.arange(width) - np.floor(scores * _RANK_SCALE + 0.5) * width
     order[scores <= floor] += width
-    best = np.argpartition(order, min(k, width) - 1, axis=1)[:, :k]
-    best = np.take_along_axis(best, np.take_along_axis(order, best, 1).argsort(axis=1), 1)
+    best = smallest(order, k)
     return best, np.take_along_axis(scores, best, 1)
 
 

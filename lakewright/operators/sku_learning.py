@@ -1,8 +1,8 @@
 """Learning from labelled lines how customers' wording maps to the catalog's.
 
-A word that the catalog does not know is translated, if the labels show what it stands for, or
-else corrected to the catalog words one typo away. The result is searched in the catalog, and
-among equally good products the one chosen most often before wins.
+A word is translated if the labels show that it stands for other words, and one that the catalog
+does not know is corrected to those one typo away. The result is searched in the catalog, and among
+equally good products the one chosen most often before wins.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +13,9 @@ from lakewright.functions.text import tokens
 from lakewright.operators.keyed import join_per_key, union_all, without_keys
 from lakewright.operators.matching import bm25_index
 from lakewright.operators.search import Search
-from lakewright.session import materialize
 
-# A word translates to a term that accompanies it this often, in at least this many labels.
-MIN_AGREEMENT = 0.7
+# A word translates to a term found in this share of its products, and in at least this many.
+MIN_AGREEMENT = 0.8
 MIN_SUPPORT = 2
 
 # A mention has no match unless the product accounts for more than this share of its words.
@@ -34,17 +33,20 @@ def learn_translations(labels: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pairs of a customer's ``word`` and the catalog ``term`` that it stands for.
 
     In each label, the words that line and product share explain each other. What remains of the
-    line is counted against what remains of the product's name.
+    line is counted against what remains of the product's name, once per product, so that a best
+    seller does not tie all of its words together.
     """
     names = catalog.select("sku", _word_set("product_name").alias("name"))
     lines = labels.select("sku", _word_set("source_line").alias("line"))
-    unexplained = join_per_key(lines, names, ["sku"]).select(
+    unexplained = join_per_key(lines, names.where(F.array_size("name") > 0), ["sku"]).select(
+        "sku",
         F.explode(F.array_except("line", "name")).alias("word"),
         F.array_except("name", "line").alias("terms"),
     )
-    # The added null term is met by every label of a word, so its count is the word's total.
+    # The added null term is met by every product of a word, so its count is the word's total.
     together = (
-        unexplained.select("word", F.explode(F.array_append("terms", None)).alias("term"))
+        unexplained.distinct()
+        .select("word", F.explode(F.array_append("terms", None)).alias("term"))
         .groupBy("word", "term")
         .count()
     )
@@ -69,12 +71,11 @@ def _near_spellings(words: DataFrame, column: str) -> DataFrame:
 
 
 def _readings(words: DataFrame, labels: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The catalog ``terms`` that each word unknown to the catalog may mean."""
+    """The catalog ``terms`` that a word may mean, if it does not simply stand for itself."""
     vocabulary = catalog.select(F.explode(_word_set("product_name")).alias("term")).distinct()
     unknown = without_keys(words.distinct(), vocabulary.toDF("word"), ["word"])
     corrections = _near_spellings(unknown, "word").join(_near_spellings(vocabulary, "term"), "form")
-    translations = unknown.join(learn_translations(labels, catalog), "word")
-    meanings = union_all([corrections, translations])
+    meanings = union_all([corrections, learn_translations(labels, catalog)])
     return meanings.groupBy("word").agg(F.collect_set("term").alias("terms"))
 
 
@@ -98,7 +99,7 @@ def predict_skus(mentions: DataFrame, labels: DataFrame, catalog: DataFrame) ->
     products = products.fillna({"rarity": 0}).withColumn("name_length", F.length("product_name"))
 
     search = Search(WEIGHTED_OVERLAP, 1, ["raw_mention"], ["rarity", "name_length", "sku"])
-    best = search.in_small_corpus(queries, bm25_index(materialize(products), length_weight=0))
+    best = search.index(bm25_index(products, length_weight=0))(queries)
     name = tokens("product_name")
     explained = F.filter("meanings", lambda terms: F.arrays_overlap(terms, name))
     confidence = F.size(explained) / F.size("meanings")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.similarity import COSINE
-from lakewright.functions.vectors import elementwise, list_array, unit_matrix
+from lakewright.functions.vectors import elementwise, list_array, smallest, unit_matrix
 from lakewright.operators.keyed import top_per_key
 from lakewright.operators.search import CELL, Search
 from lakewright.session import cached, materialize
@@ -41,24 +41,32 @@ class Cells(NamedTuple):
 def _nearest(points: np.ndarray, anchors: np.ndarray, count: int = 1) -> np.ndarray:
     """The numbers of each point's nearest anchors, nearest first."""
     half_norms = (anchors**2).sum(axis=1) / 2
-    parts = []
-    for start in range(0, len(points), _ROWS_PER_PRODUCT):
-        remoteness = half_norms - points[start : start + _ROWS_PER_PRODUCT] @ anchors.T
-        if count == 1:
-            parts.append(remoteness.argmin(axis=1, keepdims=True))
-        else:
-            parts.append(remoteness.argsort(axis=1)[:, :count].copy())
+    parts = [
+        smallest(half_norms - points[start : start + _ROWS_PER_PRODUCT] @ anchors.T, count)
+        for start in range(0, len(points), _ROWS_PER_PRODUCT)
+    ]
     return np.concatenate(parts).astype(np.int32)
 
 
 def _seeds(vectors: DataFrame, cells: int) -> np.ndarray:
-    """Up to ``cells`` distinct directions, chosen by hash and so the same for any partitioning."""
-    hashed = vectors.select(F.xxhash64("vector").alias("digest"), "vector").distinct()
-    drawn = hashed.orderBy("digest").limit(4 * cells).toArrow()["vector"]
-    if not len(drawn):
-        return np.zeros((0, 0))
-    points = unit_matrix(drawn)
-    _, firsts = np.unique(points.round(5), axis=0, return_index=True)
+    """Up to ``cells`` distinct directions, drawn by hash and so the same for any partitioning.
+
+    Only if copies crowd the first draw are they removed beforehand, which takes a shuffle.
+    """
+    extent = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    direction = F.transform("vector", lambda value: F.round(value / extent, 5)).alias("vector")
+    draws = (
+        vectors.orderBy(F.xxhash64("vec_id")),
+        vectors.select(direction).distinct().orderBy(F.xxhash64("vector")),
+    )
+    for draw in draws:
+        drawn = draw.limit(4 * cells).toArrow()["vector"]
+        if not len(drawn):
+            return np.zeros((0, 0))
+        points = unit_matrix(drawn)
+        _, firsts = np.unique(points.round(4), axis=0, return_index=True)
+        if len(firsts) >= cells:
+            break
     return points[np.sort(firsts)[:cells]]
 
 
@@ -72,7 +80,8 @@ def _regroup(vectors: DataFrame, anchors: np.ndarray, former: np.ndarray) -> tup
             points = unit_matrix(batch["vector"])
             homes = _nearest(points, anchors)
             moved = homes != _nearest(points, former)
-            np.add.at(sums, homes[:, 0], np.hstack([points, np.ones_like(moved), moved]))
+            for total, values in zip(sums.T, np.hstack([points, np.ones_like(moved), moved]).T):
+                total += np.bincount(homes[:, 0], values, minlength=len(anchors))
         yield pa.record_batch([np.arange(len(sums)), list_array(sums)], ["cell", "sums"])
 
     partial_sums = vectors.select("vector").mapInArrow(add_up, "cell bigint, sums array<double>")

@@ -1,7 +1,7 @@
 """Change data capture for the shop database: landing, decoding, replicas and monitoring."""
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,8 @@ from lakewright.operators.snapshots import SNAPSHOT_DATE, snapshots_between
 from lakewright.session import cached, run_together
 from lakewright.sources.datasets import read_dataset, spread, stream_dataset
 from lakewright.sources.files import JSON_OPTIONS, read_files
-from lakewright.sources.topics import POSITION
+from lakewright.sources.topics import POSITION, rejects_of
+from lakewright.streaming.events import drop_repeats
 from lakewright.streaming.replay import replay
 from lakewright.streaming.runner import run_stream
 from lakewright.streaming.sinks import BatchTable
@@ -39,17 +40,21 @@ REPLICA_BUCKETS = 4096
 
 
 def land_changes(
-    records: DataFrame, lake: Lake, prefix: str = TOPIC_PREFIX, continuous: bool = False
+    records: DataFrame,
+    lake: Lake,
+    prefix: str = TOPIC_PREFIX,
+    horizon: timedelta | None = None,
+    continuous: bool = False,
 ) -> StreamingQuery:
     """Stream a database's records, unparsed and once each, into the lake's ``changes`` folder.
 
     Files lie under topic, year, month and day. Tombstones, which have no value, are left out.
+    ``horizon`` bounds how long repeats are looked for.
     """
     folders = {"year": "yyyy", "month": "MM", "day": "dd"}
+    wanted = cdc.of_database(records, prefix).dropna(subset=["record_value"])
     landed = (
-        cdc.of_database(records, prefix)
-        .dropna(subset=["record_value"])
-        .dropDuplicates(list(POSITION))
+        drop_repeats(wanted, horizon)
         .withColumns({name: F.date_format("record_ts", form) for name, form in folders.items()})
         .repartition("topic", *folders, F.floor(F.col("record_offset") / OFFSETS_PER_TASK))
     )
@@ -71,7 +76,7 @@ def decode_tables(
 ) -> DataFrame:
     """The typed changes of the included tables. Their other records go to ``change_quarantine``."""
     decoded = cdc.decode(cdc.route(records, prefix, schemas, tables).distinct(), columns, ["id"])
-    lake.save("change_quarantine", cdc.rejects_of(decoded))
+    lake.save("change_quarantine", rejects_of(decoded))
     return cdc.changes_of(decoded)
 
 
@@ -97,7 +102,7 @@ def replicate_table(
             run_together(
                 lake.spark,
                 partial(merge_latest, replica, bucketed, ["id"], cdc.LOG_ORDER),
-                partial(quarantine.write, cdc.rejects_of(batch), batch_id),
+                partial(quarantine.write, rejects_of(batch), batch_id),
             )
 
     writer = cdc.decode(records, columns, ["id"]).writeStream.foreachBatch(apply)

@@ -23,7 +23,8 @@ def append_new_events(events: DataFrame, lake: Lake) -> None:
     This is the cheapest strategy. It never looks back, so it misses events that arrive late.
     """
     target = lake.table("event_log", partition_by=[LOAD_NO], rebalance=False)
-    batch = incremental.beyond_high_water_mark(events, target, "created_at")
+    last_load = F.col(LOAD_NO) == incremental.next_load_no(target) - 1
+    batch = incremental.beyond_high_water_mark(events, target, "created_at", predicates=[last_load])
     incremental.append_load(target, batch)
 
 

@@ -1,6 +1,8 @@
 """Consuming, checking, reshaping and producing event topics."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from lakewright.functions.logic import holds
 from lakewright.lake import Lake
 from lakewright.operators.lookups import attach
 from lakewright.sources.datasets import read_dataset, stream_dataset
-from lakewright.sources.topics import POSITION, TopicFolder, Topics
+from lakewright.sources.topics import POSITION, RECORD_COLUMNS, TopicFolder, Topics, rejects_of
 from lakewright.streaming import events as payloads
 from lakewright.streaming.replay import replay
 from lakewright.streaming.runner import run_stream
@@ -21,25 +23,28 @@ EVENT_COLUMNS = (*POSITION, "event_type", "user_id", "session_id", "event_time",
 USER_TOPIC_PARTITIONS = 12
 
 
-def _valid(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
-
-
-def _rejected(decoded: DataFrame) -> DataFrame:
-    rejects = decoded.where(F.col("reason").isNotNull())
-    return rejects.select(*POSITION, "record_key", "record_value", "record_ts", "reason")
+def _accepted(columns: Sequence[str], decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNull()).select(*columns)
 
 
 def validate_events(records: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Sort a stream of records into typed ``valid_events`` and raw ``rejected_events``."""
-    outputs = {"valid_events": _valid, "rejected_events": _rejected}
+    """Sort a stream of records, unchanged, into ``valid_records`` and ``rejected_records``."""
+    outputs = {"valid_records": partial(_accepted, RECORD_COLUMNS), "rejected_records": rejects_of}
     writer = splits_to(payloads.decode_events(records), lake, outputs)
-    return run_stream(writer, lake, "valid_events", interval)
+    return run_stream(writer, lake, "valid_records", interval)
 
 
-def relay_events(records: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Like :func:`validate_events`, but a record that the source repeats is written only once."""
-    return validate_events(records.dropDuplicates(list(POSITION)), lake, interval)
+def relay_events(
+    records: DataFrame, lake: Lake, horizon: timedelta | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Write each record once: typed to ``relayed_events``, or raw to ``unrelayed_records``.
+
+    A batch's progress is saved only after both tables have it, and a repeated batch overwrites its
+    own output. ``horizon`` bounds how long repeats are looked for.
+    """
+    outputs = {"relayed_events": partial(_accepted, EVENT_COLUMNS), "unrelayed_records": rejects_of}
+    decoded = payloads.decode_events(payloads.drop_repeats(records, horizon))
+    return run_stream(splits_to(decoded, lake, outputs), lake, "relayed_events", interval)
 
 
 def rekey_by_user(
@@ -101,7 +106,7 @@ def stream_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every record's payload, and say why each reject fails."""
     lake = Lake.scratch(spark, "validate_events")
     validate_events(stream_dataset(spark, data_dir, "topic_records"), lake)
-    valid, rejected = lake.read("valid_events"), lake.read("rejected_events")
+    valid, rejected = lake.read("valid_records"), lake.read("rejected_records")
     verdicts = valid.unionByName(rejected, allowMissingColumns=True)
     return verdicts.select(*POSITION, F.col("reason").isNull().alias("is_valid"), "reason")
 
@@ -110,7 +115,7 @@ def stream_exactly_once_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the topics into a typed table, with a stop and a restart after every batch."""
     lake = Lake.scratch(spark, "relay_events")
     replay(read_dataset(spark, data_dir, "topic_records"), "record_ts", lake, relay_events)
-    return lake.read("valid_events").select(*EVENT_COLUMNS)
+    return lake.read("relayed_events").select(*EVENT_COLUMNS)
 
 
 def stream_rekey_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ usable AS (
     SELECT query_label, relevant_total, vec_id, label,
            list_cosine_similarity(query, vector) AS similarity,
            (row_number() OVER (
-               PARTITION BY query_label ORDER BY round(similarity, 6) DESC, vec_id))::INT AS hit_rank
+               PARTITION BY query_label ORDER BY round(similarity, 6) DESC, vec_id
+           ))::INT AS hit_rank
     FROM topics, usable QUALIFY hit_rank <= 10
 )
 """

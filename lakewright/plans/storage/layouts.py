@@ -9,7 +9,7 @@ from lakewright.functions.money import total
 from lakewright.functions.text import non_empty
 from lakewright.lake import Lake
 from lakewright.operators.keyed import union_all
-from lakewright.operators.layout import planned_files, z_order
+from lakewright.operators.layout import planned_files, stored_place, z_order
 from lakewright.session import run_together
 from lakewright.sources.datasets import read_dataset
 from lakewright.sources.files import read_files, write_files
@@ -60,7 +60,7 @@ def events_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the events on user and time at once, and tell which file each event went to."""
     folder = Lake.scratch(spark, "events_clustered").folder("events")
     events = read_dataset(spark, data_dir, "raw_user_events")
-    clustered = z_order(events, ["user_id", "created_at"], CLUSTERED_FILES)
+    clustered = z_order(events, ["user_id", "created_at"], CLUSTERED_FILES, stored_place())
     write_files(clustered, folder, maxRecordsPerFile=0)
     file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
     written = read_files(spark, folder, events.schema)

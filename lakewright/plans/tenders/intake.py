@@ -21,7 +21,7 @@ PROMPT_TOKENS = 150
 def read_tenders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The ``tender_id`` and the given columns of every tender, once however often it was queued."""
     deliveries = read_dataset(spark, data_dir, "tender_mails").select("tender_id", *columns)
-    return spread(deliveries, "tender_id").distinct()
+    return spread(deliveries.distinct())
 
 
 def accepted_items(tenders: DataFrame, *carried: str) -> DataFrame:

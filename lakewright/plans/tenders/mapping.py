@@ -39,7 +39,7 @@ def catalog_hybrid_candidates(
     spark: SparkSession, data_dir: str, embedder: Embedder | None = None
 ) -> DataFrame:
     """The ten best products for each item by words and vectors together, which forgives typos."""
-    recall = partial(matching.hybrid_hits, embedder=embedder)
+    recall = partial(matching.hybrid_recall, embedder=embedder)
     items = matching.with_candidates(_items(spark, data_dir), _catalog(spark, data_dir), recall)
     return items.select(*ITEM_KEY, F.inline("candidates"))
 

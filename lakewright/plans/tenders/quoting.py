@@ -15,6 +15,9 @@ from lakewright.session import materialize, run_together
 from lakewright.sources.datasets import read_dataset
 from lakewright.sources.files import JSON_OPTIONS
 
+# What a tender must have, beside its id, to be taken from mail to payload.
+TENDER_COLUMNS = ("raw_mail", "extraction_json", *crm.SETTINGS)
+
 _AS_JSON = {"file_format": "json", "options": JSON_OPTIONS}
 
 
@@ -36,7 +39,10 @@ def process_tenders(tenders: DataFrame, catalog: DataFrame, lake: Lake) -> DataF
         table.overwrite_partitions(rows.withColumn(LOAD_NO, F.lit(load_no)), in_load)
         return table.read().where(in_load)
 
-    checked = materialize(extraction.validate_replies(tenders))
+    # The bulky raw columns are needed again only where the reply was rejected.
+    rejected = F.col("reason").isNotNull()
+    raw = {name: F.when(rejected, F.col(name)) for name in ("raw_mail", "extraction_json")}
+    checked = materialize(extraction.validate_replies(tenders).withColumns(raw))
     _, decisions = run_together(
         lake.spark,
         partial(store, "rejected_replies", rejected_replies(checked)),
@@ -78,7 +84,7 @@ def _tender_lines(spark: SparkSession, data_dir: str, *settings: str) -> DataFra
 
 def tender_to_crm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tender's CRM payload, from its mail and model reply."""
-    tenders = read_tenders(spark, data_dir, "raw_mail", "extraction_json", *crm.SETTINGS)
+    tenders = read_tenders(spark, data_dir, *TENDER_COLUMNS)
     catalog = read_dataset(spark, data_dir, "product_catalog")
     return process_tenders(tenders, catalog, Lake.scratch(spark, "tender_to_crm"))
 

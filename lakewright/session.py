@@ -21,6 +21,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings of the sessions that this library starts itself.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes building a plan ten times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -33,10 +40,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a configured session; without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("lakewright").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("lakewright")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=settings or {}).getOrCreate())
+    return configure(builder.config(map=START_SETTINGS | (settings or {})).getOrCreate())
 
 
 def shared_folder(spark: SparkSession) -> str:

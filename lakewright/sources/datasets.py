@@ -96,13 +96,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to split, ahead of costly row work.
 
-    With ``keys`` the same shuffle also serves a following grouping on them. A scan with enough
-    files or bytes to keep the cluster busy is returned as it is.
+    A scan with enough files or bytes to keep the cluster busy is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) >= cores * ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)

@@ -15,6 +15,7 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": _MICROSECOND_TIM
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

@@ -6,7 +6,7 @@ must have one writer at a time, and readers may see a change arrive partition by
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,10 @@ def align_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*map(sql_name, columns))
 
 
+def _text_array(expressions: Iterable[str]) -> str:
+    return "array(" + ", ".join(f"CAST({value} AS STRING)" for value in expressions) + ")"
+
+
 def _sql_pairs(pairs: Mapping[str, str]) -> str:
     return ", ".join(f"{sql_literal(key)} = {sql_literal(value)}" for key, value in pairs.items())
 
@@ -116,8 +120,7 @@ class Table:
 
     def partition_key(self) -> Column:
         """The partition of a row, as an array of text values."""
-        values = [F.col(name).cast("string") for name in self.partition_by]
-        return F.array(*values).cast("array<string>")
+        return F.expr(_text_array(map(sql_name, self.partition_by)))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong."""
@@ -126,8 +129,9 @@ class Table:
 
     def read_partitions(self, partitions: set[Partition]) -> DataFrame:
         """The rows of some partitions; the folders of the others are not listed."""
-        wanted = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
-        return self.read().where(F.array_contains(wanted, self.partition_key()))
+        key = _text_array(map(sql_name, self.partition_by))
+        wanted = ", ".join(_text_array(map(sql_literal, values)) for values in partitions)
+        return self.read().where(f"{key} IN ({wanted})" if wanted else "false")
 
     def drop_partitions(self, partitions: set[Partition]) -> None:
         """Remove whole partitions from the table and from storage."""
@@ -205,11 +209,11 @@ class Table:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name} PURGE")
 
     def _insert(self, rows: DataFrame, overwrite: bool, files: int | None = None) -> None:
-        self.create(rows.drop(FILE_NO).schema)
         if files:
-            rows = rows.repartitionById(files, FILE_NO)
+            rows = rows.repartitionById(files, FILE_NO).drop(FILE_NO)
         elif self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
+        self.create(rows.schema)
         rows = align_columns(rows, self.spark.table(self.name).columns)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-# The columns that identify a consumed record.
+# The columns that identify a consumed record, and all of its columns.
 POSITION = ("topic", "partition_no", "record_offset")
+RECORD_COLUMNS = (*POSITION, "record_key", "record_value", "record_ts")
 
 # The Kafka source's columns and their names here.
 _KAFKA_COLUMNS = {
@@ -21,6 +22,11 @@ _KAFKA_COLUMNS = {
 }
 
 
+def rejects_of(decoded: DataFrame) -> DataFrame:
+    """The records that a decoder gave a ``reason`` for refusing, as they arrived."""
+    return decoded.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason")
+
+
 @dataclass(frozen=True)
 class TopicFolder:
     """Topics kept as Parquet files, one subfolder each. A retried batch is published once."""

@@ -4,6 +4,7 @@ The functions take a table or a stream alike, except for :func:`schema_drift`.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from lakewright.functions.text import non_empty
 from lakewright.operators.keyed import first_per_key
 from lakewright.session import materialize
 from lakewright.sources.topics import POSITION
+from lakewright.streaming.windows import interval
 
 _VALUE_FORMAT = {
     "ignoreNullFields": "false",
@@ -22,6 +24,18 @@ _VALUE_FORMAT = {
 }
 
 
+def drop_repeats(records: DataFrame, horizon: timedelta | None = None) -> DataFrame:
+    """Pass each topic position once.
+
+    By default a stream remembers every position, so nothing is lost however late it comes. With a
+    ``horizon`` its state stays bounded, but records that far behind the newest are dropped.
+    """
+    if horizon is None or not records.isStreaming:
+        return records.dropDuplicates(list(POSITION))
+    watermarked = records.withWatermark("record_ts", interval(horizon))
+    return watermarked.dropDuplicatesWithinWatermark(list(POSITION))
+
+
 def decode_events(records: DataFrame) -> DataFrame:
     """Add each record's typed event fields, and the ``reason`` why it is invalid, if it is."""
     doc = F.col("doc")

@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakewright.lake import Lake
 from lakewright.operators.keyed import latest_per_key
 from lakewright.session import cached, run_together
+from lakewright.streaming.runner import run_stream
 
 BATCH_ID = "batch_id"
 
@@ -28,10 +30,6 @@ class BatchTable:
         """The rows of all batches."""
         return self._table.read().drop(BATCH_ID)
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that wrote one: the result of an updating stream."""
-        return latest_per_key(self._table.read(), keys, [BATCH_ID]).drop(BATCH_ID)
-
     def before(self, batch_id: int) -> DataFrame | None:
         """The rows of all earlier batches; None for the first batch."""
         if batch_id == 0:
@@ -63,9 +61,38 @@ class BatchState(BatchTable):
             self._table.drop_partitions({(str(batch_id - 2),)})
 
 
-def updates_to(results: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
-    """A sink that logs only the changed rows of a running aggregate; see ``BatchTable.latest``."""
-    return results.writeStream.outputMode("update").foreachBatch(BatchTable(lake, name).write)
+class RunningAggregate(NamedTuple):
+    """A streaming aggregation whose ``results`` keep changing, with one row per ``keys``.
+
+    Each batch logs only the rows that it changed, and the newest entry of a key is the current one.
+    """
+
+    name: str
+    results: DataFrame
+    keys: Sequence[str]
+
+    def run(self, lake: Lake, interval: str | None = None) -> StreamingQuery:
+        """Log the changes that the waiting input causes, once or at every ``interval``."""
+        writer = self.results.writeStream.outputMode("update")
+        log = BatchTable(lake, self.name)
+        return run_stream(writer.foreachBatch(log.write), lake, self.name, interval)
+
+    def current(self, lake: Lake) -> DataFrame:
+        """The results as they stand."""
+        return latest_per_key(lake.read(self.name), self.keys, [BATCH_ID]).drop(BATCH_ID)
+
+    def catch_up(self, lake: Lake) -> DataFrame:
+        """Process the waiting input and return the results."""
+        self.run(lake)
+        return self.current(lake)
+
+    def compact(self, lake: Lake) -> None:
+        """Between runs, fold the log into its current rows. The last batch stays repeatable."""
+        log = lake.table(self.name, partition_by=[BATCH_ID])
+        last = max((int(batch_id) for (batch_id,) in log.partitions()), default=0)
+        settled = log.partitions(F.col(BATCH_ID) < last)
+        folded = latest_per_key(log.read_partitions(settled), self.keys, [BATCH_ID])
+        log.rewrite(folded.withColumn(BATCH_ID, F.lit(last - 1).cast("long")), settled)
 
 
 def appends_to(rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:

@@ -1,15 +1,18 @@
 """Helpers shared by the tests."""
 
 import math
+import random
 from collections import Counter
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from lakewright.session import local_rows
 from lakewright.sources.datasets import SCHEMAS, dataset_path
 
 
@@ -27,7 +30,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def dataset_rows(data_dir: str, name: str) -> list[dict]:
@@ -51,6 +54,18 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return [_plain(row) for row in zip(*(column.to_pylist() for column in table.columns))]
 
 
+def evaluate(spark: SparkSession, function: Callable, data_type: str, values: list) -> list:
+    """The result of a column function for each of the values."""
+    rows = local_rows(spark, [(value,) for value in values], f"value {data_type}")
+    return [result for (result,) in tuples(rows.select(function(rows.value)))]
+
+
+def random_texts(alphabet: Sequence[str], count: int = 300, longest: int = 12) -> list[str]:
+    """The same made-up texts on every call, put together from awkward pieces."""
+    draw = random.Random(0)
+    return ["".join(draw.choices(alphabet, k=draw.randint(0, longest))) for _ in range(count)]
+
+
 def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     """The DataFrame holds exactly these rows, in any order."""
     assert Counter(tuples(actual)) == Counter(map(_plain, expected))
@@ -68,7 +83,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         return math.isclose(one, other, abs_tol=1e-12) if both_floats else one == other
 
     assert actual.column_names == expected.column_names
-    for found, wanted in zip(sorted(tuples(actual), key=order), sorted(tuples(expected), key=order)):
+    for found, wanted in zip(*(sorted(tuples(table), key=order) for table in (actual, expected))):
         assert all(map(close, found, wanted)), f"{found} != {wanted}"
     assert actual.num_rows == expected.num_rows
 
