@@ -64,14 +64,14 @@ def _events_model(args: Namespace) -> None:
     """Bring the daily events model up to a run date."""
     lake = _lake(args)
     events = read_dataset(lake.spark, args.data, "raw_user_events").select(*MODEL_COLUMNS)
-    print("Nulls loaded:", run_events_model(events, lake, args.run_date, args.full_refresh))
+    run_events_model(events, lake, args.run_date, args.full_refresh).show()
 
 
 def _snapshot(args: Namespace) -> None:
     """Write the record snapshot of a run date."""
     lake = _lake(args)
     loads = read_dataset(lake.spark, args.data, "daily_loads")
-    print(run_daily_snapshot(loads, lake, args.run_date, args.full_refresh))
+    run_daily_snapshot(loads, lake, args.run_date, args.full_refresh).show()
 
 
 def _sheets(args: Namespace) -> None:

@@ -1,12 +1,12 @@
 """Profiles that help to choose partition keys and watermark delays."""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.operators.keyed import join_per_key, top_per_key
+from lakewright.sources.topics import POSITION
 
 # Arrival times are grouped into minutes, and minutes into days.
 _MICROS_PER_MINUTE = 60_000_000
@@ -82,15 +82,32 @@ def _with_earlier_peak(points: DataFrame, widths: Sequence[int]) -> DataFrame:
     return joined.withColumn("earlier_peak", F.greatest("carried", nearby)).drop("block", "carried")
 
 
-def late_rows(rows: DataFrame, event_time: str, arrival_time: str, delay: timedelta) -> DataFrame:
-    """The rows that arrived behind their ``watermark``.
-
-    A row's watermark is the greatest event time that arrived strictly before it, minus the delay.
-    """
+def with_stream_time(rows: DataFrame, event_time: str, arrival_time: str) -> DataFrame:
+    """Add to each timed row the ``stream_time``: the greatest event time that arrived before it."""
     timed = rows.dropna(subset=[event_time]).withColumn("position", F.unix_micros(arrival_time))
     arrivals = timed.groupBy("position").agg(F.max(event_time).alias("peak"))
-    watermarks = _with_earlier_peak(arrivals, [_MICROS_PER_MINUTE, _MINUTES_PER_DAY]).select(
-        "position", (F.col("earlier_peak") - delay).alias("watermark")
+    peaks = _with_earlier_peak(arrivals, [_MICROS_PER_MINUTE, _MINUTES_PER_DAY])
+    stream_times = peaks.select("position", F.col("earlier_peak").alias("stream_time"))
+    return join_per_key(timed, stream_times, ["position"]).drop("position")
+
+
+def partition_load(records: DataFrame) -> DataFrame:
+    """How many records and bytes each partition of each topic holds, and how much one key makes up.
+
+    A ``load_ratio`` of 2 means twice the records of the topic's average partition.
+    """
+    sizes = records.select(*POSITION, "record_key", F.octet_length("record_value").alias("size"))
+    per_key = (
+        sizes.distinct()
+        .groupBy("topic", "partition_no", "record_key")
+        .agg(F.count("*").alias("records"), F.sum("size").alias("size"))
+    )
+    keyed_records = F.when(F.col("record_key").isNotNull(), F.col("records")).otherwise(0)
+    partitions = per_key.groupBy("topic", "partition_no").agg(
+        F.sum("records").alias("record_count"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("value_bytes"),
+        F.count("record_key").alias("key_count"),
+        (F.max(keyed_records) / F.sum("records")).alias("hottest_key_share"),
     )
-    marked = join_per_key(timed, watermarks, ["position"]).drop("position")
-    return marked.where(F.col(event_time) < F.col("watermark"))
+    average = F.avg("record_count").over(Window.partitionBy("topic"))
+    return partitions.withColumn("load_ratio", F.col("record_count") / average)

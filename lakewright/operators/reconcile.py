@@ -1,6 +1,6 @@
 """Comparing an old table with its migrated successor, from cheap totals to row-level diffs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -60,8 +60,9 @@ class KeyedComparison:
         for side, table in (("old", old), ("new", new)):
             if missing := [key for key in self.keys if key not in table.columns]:
                 raise ValueError(f"The {side} table lacks key columns: {', '.join(missing)}")
-        self._old = self._project("old", old, new)
-        self._new = self._project("new", new, old)
+        old, new = _padded(old, self.compare, like=new), _padded(new, self.compare, like=old)
+        self._types = {name: _common_type(old, new, name) for name in (*self.keys, *self.compare)}
+        self._old, self._new = self._project("old", old), self._project("new", new)
 
     def discrepancies(self) -> DataFrame:
         """Every one-sided row and every pair that differs, with both values of each column."""
@@ -102,49 +103,57 @@ class KeyedComparison:
 
     def summary(self) -> DataFrame:
         """One row of six counts. Pairs are counted by multiplying, never by listing them."""
-        old, new = (
-            table.select(
-                *self.keys,
-                *(self._comparable(side, name).alias(f"_{name}") for name in self.compare),
-            )
-            for side, table in (("old", self._old), ("new", self._new))
-        )
-        old_rows, new_rows = F.col("old_rows"), F.col("new_rows")
-        per_key = (
-            _count_sides(old, new)
-            .groupBy(*self.keys)
-            .agg(
-                F.sum(old_rows * new_rows).alias("equal_pairs"),
-                F.sum(old_rows).alias("old_rows"),
-                F.sum(new_rows).alias("new_rows"),
-            )
-        )
-        paired = self._has_key() & (old_rows > 0) & (new_rows > 0)
-        pairs = F.when(paired, old_rows * new_rows)
+
+        def whole_row(side: str) -> list[Column]:
+            return [self._comparable(side, name).alias(f"_{name}") for name in self.compare]
+
+        one_sided = F.col("pairs") == 0
         counts = {
-            "total_rows_old_table": old_rows,
-            "total_rows_new_table": new_rows,
-            "rows_in_both_by_pk": pairs,
-            "rows_only_in_old_table": F.when(~paired, old_rows),
-            "rows_only_in_new_table": F.when(~paired, new_rows),
-            "rows_in_both_with_data_mismatches": pairs - F.col("equal_pairs"),
+            "total_rows_old_table": F.col("old_rows"),
+            "total_rows_new_table": F.col("new_rows"),
+            "rows_in_both_by_pk": F.col("pairs"),
+            "rows_only_in_old_table": F.when(one_sided, F.col("old_rows")),
+            "rows_only_in_new_table": F.when(one_sided, F.col("new_rows")),
+            "rows_in_both_with_data_mismatches": F.col("mismatches"),
         }
-        return per_key.agg(
+        return self._tally(whole_row).agg(
             *(F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items())
         )
 
-    def _project(self, side: str, table: DataFrame, other: DataFrame) -> DataFrame:
-        def value(name: str) -> Column:
-            if name in table.columns:
-                return F.col(name)
-            return F.lit(None).cast(dict(other.dtypes).get(name, "string"))
+    def mismatches_by_column(self) -> DataFrame:
+        """For each compared column, how many of the ``pairs`` differ in it."""
 
-        values = [value(name).alias(f"{side}_{name}") for name in self.compare]
-        keys = [
-            _as_comparable(F.col(key), table.schema[key].dataType, other.schema[key].dataType)
-            for key in self.keys
-        ]
-        return table.select(*(key.alias(name) for key, name in zip(keys, self.keys)), *values)
+        def each_cell(side: str) -> list[Column]:
+            texts = [self._comparable(side, name).cast("string") for name in self.compare]
+            cells = F.map_from_arrays(F.lit(self.compare), F.array(*texts))
+            return [F.explode(cells).alias("column_name", "_text")]
+
+        per_column = self._tally(each_cell, by=["column_name"]).groupBy("column_name")
+        return per_column.agg(
+            F.sum("pairs").alias("pairs"),
+            F.sum("mismatches").alias("mismatches"),
+            F.try_divide(F.sum("mismatches"), F.sum("pairs")).alias("mismatch_share"),
+        )
+
+    def _tally(self, content: Callable[[str], list[Column]], by: Sequence[str] = ()) -> DataFrame:
+        """Per key, each side's rows, their ``pairs``, and the ``mismatches`` in some content."""
+        old, new = F.col("old_rows"), F.col("new_rows")
+        pairs = F.when(self._has_key(), F.sum(old) * F.sum(new)).otherwise(0)
+        equal_pairs = F.when(self._has_key(), F.sum(old * new)).otherwise(0)
+        variants = _count_sides(
+            self._old.select(*self.keys, *content("old")),
+            self._new.select(*self.keys, *content("new")),
+        )
+        return variants.groupBy(*self.keys, *by).agg(
+            F.sum(old).alias("old_rows"),
+            F.sum(new).alias("new_rows"),
+            pairs.alias("pairs"),
+            (pairs - equal_pairs).alias("mismatches"),
+        )
+
+    def _project(self, side: str, table: DataFrame) -> DataFrame:
+        keys = [F.col(key).cast(self._types[key]) for key in self.keys]
+        return table.select(*keys, *(F.col(name).alias(f"{side}_{name}") for name in self.compare))
 
     def _variants(self, side: str, table: DataFrame) -> DataFrame:
         """One side's distinct rows. A null key is marked with the side, so it can never pair."""
@@ -153,17 +162,27 @@ class KeyedComparison:
         return counted.withColumn("_key", key).drop(*self.keys)
 
     def _comparable(self, side: str, name: str) -> Column:
-        old_type = self._old.schema[f"old_{name}"].dataType
-        new_type = self._new.schema[f"new_{name}"].dataType
-        return _as_comparable(F.col(f"{side}_{name}"), old_type, new_type)
+        return F.col(f"{side}_{name}").cast(self._types[name])
 
     def _has_key(self) -> Column:
         return all_of(F.col(key).isNotNull() for key in self.keys)
 
 
-def _as_comparable(value: Column, one: DataType, other: DataType) -> Column:
-    both_numeric = isinstance(one, NumericType) and isinstance(other, NumericType)
-    return value if one == other or both_numeric else value.cast(StringType())
+def _padded(table: DataFrame, columns: Sequence[str], like: DataFrame) -> DataFrame:
+    """The table with nulls for the columns it lacks, typed as in the other table."""
+    types = dict.fromkeys(columns, "string") | dict(like.dtypes)
+    missing = [name for name in columns if name not in table.columns]
+    return table.withColumns({name: F.lit(None).cast(types[name]) for name in missing})
+
+
+def _common_type(old: DataFrame, new: DataFrame, column: str) -> DataType:
+    """The type in which a column is compared: its own, the wider number, or else text."""
+    old_type, new_type = old.schema[column].dataType, new.schema[column].dataType
+    if old_type == new_type:
+        return old_type
+    if isinstance(old_type, NumericType) and isinstance(new_type, NumericType):
+        return old.select(column).union(new.select(column)).schema[0].dataType
+    return StringType()
 
 
 def repeat_rows(rows: DataFrame, times: Column, block: int = 65_536) -> DataFrame:

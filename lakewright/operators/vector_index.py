@@ -124,13 +124,28 @@ def locate(cells: Cells) -> Column:
     return F.arrow_udf(run, f"struct<{CELL}: int, distance: double>")("vector")
 
 
-def _nearest_cells(anchors: np.ndarray, count: int) -> Column:
+def _nearest_cells(anchors: np.ndarray, count: int, numbers: np.ndarray | None = None) -> Column:
     def run(vectors: pa.Array) -> pa.Array:
-        return list_array(_nearest(unit_matrix(vectors), anchors, count))
+        places = _nearest(unit_matrix(vectors), anchors, count)
+        return list_array(places if numbers is None else numbers[places].astype(np.int32))
 
     return F.arrow_udf(run, "array<int>")("vector")
 
 
+def search_cells(
+    search: Search, queries: DataFrame, stored: DataFrame, centres: DataFrame, probes: int
+) -> DataFrame:
+    """Search vectors that are stored by cell, reading only the cells nearest to some query."""
+    listed = centres.select(CELL, "centre").collect()
+    if not listed:
+        return search.with_few_queries(queries, stored.drop(CELL))
+    numbers, anchors = map(np.array, zip(*listed))
+    probed = F.explode_outer(_nearest_cells(anchors, probes, numbers))
+    probing = materialize(queries.withColumn(CELL, probed))
+    wanted = [cell for (cell,) in probing.select(CELL).distinct().collect()]
+    return search.within_cells(probing, stored.where(F.col(CELL).isin(wanted)))
+
+
 def _probes_needed(
     search: Search, queries: DataFrame, corpus: DataFrame, anchors: np.ndarray, recall: float
 ) -> int:

@@ -1,14 +1,18 @@
 """Profiles of the events, for choosing a partition key and a watermark delay."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.times import time_slice
 from lakewright.operators import profiling
 from lakewright.sources.datasets import read_dataset
 
+WINDOW_SECONDS = 10
+CANDIDATE_DELAY_SECONDS = (0, 5, 30, 300, 3600, 21_600, 86_400, 259_200)
+
 
 def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hottest values of each candidate partition key, with their share of all events."""
@@ -25,18 +29,50 @@ def key_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.estimate_cardinality(dated, keys, by=["event_date"])
 
 
-def late_event_report(
-    spark: SparkSession, data_dir: str, delay_seconds: int = 5, window_seconds: int = 10
-) -> DataFrame:
-    """The events that arrived behind the watermark, and whether their window had closed."""
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly each topic's records fall on its partitions, which tells when to rekey it."""
+    return profiling.partition_load(read_dataset(spark, data_dir, "topic_records"))
+
+
+def _timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_dataset(spark, data_dir, "raw_user_events")
-    delay = timedelta(seconds=delay_seconds)
-    closed = time_slice("created_at", window_seconds) < time_slice("watermark", window_seconds)
-    return profiling.late_rows(events, "created_at", "ingested_at", delay).select(
+    return profiling.with_stream_time(events, "created_at", "ingested_at")
+
+
+def _watermark(delay_seconds: int) -> Column:
+    return F.col("stream_time") - timedelta(seconds=delay_seconds)
+
+
+def _window_closed(watermark: Column) -> Column:
+    return time_slice("created_at", WINDOW_SECONDS) < time_slice(watermark, WINDOW_SECONDS)
+
+
+def late_event_report(spark: SparkSession, data_dir: str, delay_seconds: int = 5) -> DataFrame:
+    """The events that arrived behind the watermark, and whether their window had closed."""
+    watermark = _watermark(delay_seconds)
+    late = _timed_events(spark, data_dir).where(F.col("created_at") < watermark)
+    return late.select(
         "event_id",
         "created_at",
         "ingested_at",
-        "watermark",
-        (F.unix_micros("watermark") - F.unix_micros("created_at")).alias("behind_micros"),
-        closed.alias("window_closed"),
+        watermark.alias("watermark"),
+        (F.unix_micros(watermark) - F.unix_micros("created_at")).alias("behind_micros"),
+        _window_closed(watermark).alias("window_closed"),
     )
+
+
+def watermark_delay_losses(
+    spark: SparkSession, data_dir: str, delays: Sequence[int] = CANDIDATE_DELAY_SECONDS
+) -> DataFrame:
+    """For each candidate watermark delay, the most events that closed windows would lose."""
+
+    def loss(delay_seconds: int) -> Column:
+        lost = F.count_if(_window_closed(_watermark(delay_seconds)))
+        return F.struct(
+            F.lit(delay_seconds).alias("delay_seconds"),
+            lost.alias("lost_events"),
+            F.try_divide(lost, F.count("*")).alias("lost_share"),
+        )
+
+    losses = _timed_events(spark, data_dir).agg(F.array(*map(loss, delays)).alias("losses"))
+    return losses.select(F.inline("losses"))

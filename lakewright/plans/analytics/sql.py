@@ -63,3 +63,27 @@ SELECT *, epoch_us(watermark) - epoch_us(created_at) AS behind_micros,
            AS window_closed
 FROM marked WHERE created_at < watermark
 """
+
+DELAY_LOSSES_SQL = """
+WITH overdue AS (
+    SELECT epoch_us(max(created_at) OVER (
+               ORDER BY epoch_us(ingested_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           )) - epoch_us(time_bucket(INTERVAL 10 SECOND, created_at) + INTERVAL 10 SECOND) AS micros
+    FROM raw_user_events WHERE created_at IS NOT NULL
+), delays AS (SELECT unnest([0, 5, 30, 300, 3600, 21600, 86400, 259200]) AS delay_seconds)
+SELECT delay_seconds, count(*) FILTER (micros >= delay_seconds * 1000000::BIGINT) AS lost_events,
+       lost_events / count(*) AS lost_share
+FROM overdue, delays GROUP BY delay_seconds
+"""
+
+PARTITION_LOAD_SQL = """
+WITH records AS (
+    SELECT *, count(record_key) OVER (PARTITION BY topic, partition_no, record_key) AS key_records
+    FROM (SELECT DISTINCT * FROM topic_records)
+)
+SELECT topic, partition_no, count(*) AS record_count,
+       coalesce(sum(octet_length(record_value)), 0)::BIGINT AS value_bytes,
+       count(DISTINCT record_key) AS key_count, max(key_records) / count(*) AS hottest_key_share,
+       count(*) / avg(count(*)) OVER (PARTITION BY topic) AS load_ratio
+FROM records GROUP BY topic, partition_no
+"""

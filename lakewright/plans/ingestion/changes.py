@@ -14,7 +14,7 @@ from lakewright.lake import Lake
 from lakewright.operators import cdc
 from lakewright.operators.incremental import KEY_BUCKET, merge_latest, with_key_bucket
 from lakewright.operators.snapshots import SNAPSHOT_DATE, snapshots_between
-from lakewright.session import cached, run_together
+from lakewright.session import cached, materialize, run_together
 from lakewright.sources.datasets import read_dataset, spread, stream_dataset
 from lakewright.sources.files import JSON_OPTIONS, read_files
 from lakewright.sources.topics import POSITION, rejects_of
@@ -75,7 +75,8 @@ def decode_tables(
     columns: Mapping[str, str] = ROW_COLUMNS,
 ) -> DataFrame:
     """The typed changes of the included tables. Their other records go to ``change_quarantine``."""
-    decoded = cdc.decode(cdc.route(records, prefix, schemas, tables).distinct(), columns, ["id"])
+    included = spread(cdc.route(records, prefix, schemas, tables))
+    decoded = materialize(cdc.decode(included, columns, ["id"]).distinct())
     lake.save("change_quarantine", rejects_of(decoded))
     return cdc.changes_of(decoded)
 

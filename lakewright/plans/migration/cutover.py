@@ -64,7 +64,8 @@ def backfill_orders(
         proven = set(complete.select(MONTH, "source_rows", "source_amount").collect())
 
     unfinished = sorted(set(expected) - proven, key=lambda measured: measured[MONTH] or "")
-    for batch in batched(unfinished, months_per_batch):
+    # With nothing to load, one empty batch still creates the tables.
+    for batch in list(batched(unfinished, months_per_batch)) or [()]:
         months = [measured[MONTH] for measured in batch if measured[MONTH]]
         target.overwrite_partitions(dated.where(_may_lie_in(months) & month.isin(months)))
         loaded = _measure(target.read().where(month.isin(months)), "target")

@@ -51,6 +51,12 @@ def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return KeyedComparison(*_orders(spark, data_dir), ORDER_KEY, COMPARED_COLUMNS).summary()
 
 
+def reconcile_column_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many paired orders differ in each column, which tells what to repair first."""
+    comparison = KeyedComparison(*_orders(spark, data_dir), ORDER_KEY, COMPARED_COLUMNS)
+    return comparison.mismatches_by_column()
+
+
 def reconcile_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spot check of the same tenth of the order ids on both sides."""
     old, new = (reconcile.sample_keys(side, ORDER_KEY, 0.1) for side in _orders(spark, data_dir))

@@ -36,6 +36,18 @@ SELECT (SELECT count(*) FROM legacy_orders) AS total_rows_old_table,
 FROM pairs
 """
 
+COLUMN_MISMATCHES_SQL = f"""
+WITH {_PAIRS}, cells AS (
+    SELECT unnest(['status', 'order_amount', 'item_count', 'discount_pct']) AS column_name,
+           unnest([status_match_status, order_amount_match_status, item_count_match_status,
+                   discount_pct_match_status]) AS agrees
+    FROM pairs WHERE existence_status = 'MATCH_IN_BOTH'
+)
+SELECT column_name, count(*) AS pairs, count(*) FILTER (NOT agrees) AS mismatches,
+       mismatches / count(*) AS mismatch_share
+FROM cells GROUP BY column_name
+"""
+
 SAMPLED_PAIRS_SQL = f"""
 WITH {_PAIRS}
 SELECT order_id, existence_status, any_data_mismatch FROM pairs

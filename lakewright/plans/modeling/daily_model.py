@@ -1,6 +1,5 @@
 """The daily events model: one day replaced per run, with tests, retention and tags."""
 
-import logging
 from datetime import date, timedelta
 from functools import partial
 
@@ -15,8 +14,6 @@ from lakewright.operators.quality import null_counts
 from lakewright.session import run_together
 from lakewright.sources.datasets import read_dataset
 
-log = logging.getLogger(__name__)
-
 DAYS_TO_KEEP = 90
 MODEL_COLUMNS = ("user_id", "session_id", "event_type", "properties", "created_at")
 REQUIRED_COLUMNS = ("event_date", "user_id")
@@ -33,8 +30,8 @@ def run_events_model(
     full_refresh: bool = False,
     days_to_keep: int = DAYS_TO_KEEP,
     today: date | None = None,
-) -> dict[str, int]:
-    """Bring ``user_events`` up to a run date; returns the nulls loaded per required column.
+) -> DataFrame:
+    """Bring ``user_events`` up to a run date, and return the run's rows of ``not_null_tests``.
 
     A daily run replaces its own day, even with nothing, and adds any new columns of the source.
     A full refresh, like the very first run, loads all days up to the run date.
@@ -42,7 +39,9 @@ def run_events_model(
     model = lake.table("user_events", partition_by=["event_date"])
     day = F.col("event_date")
     dated = events.withColumn("event_date", F.to_date("created_at"))
-    if full_refresh or not model.exists():
+    # The tags are stamped last, so a table without them is what a stopped first run left.
+    is_built = model.exists() and privacy.DELETION_TAG in model.properties()
+    if full_refresh or not is_built:
         batch = dated.where(day <= run_date)
         if retention.is_due(run_date, today):
             batch = batch.where(day >= run_date - timedelta(days=days_to_keep))
@@ -50,14 +49,13 @@ def run_events_model(
     else:
         batch = evolve_schema(model, dated.where(day == run_date), "append_new_columns")
         load = partial(model.overwrite_partitions, batch, day == run_date)
-    _, nulls = run_together(lake.spark, load, null_counts(batch, REQUIRED_COLUMNS).collect)
+    tests = lake.table("not_null_tests", partition_by=["run_date"], rebalance=False)
+    nulls = null_counts(batch, REQUIRED_COLUMNS).withColumn("run_date", F.lit(run_date))
+    run_together(lake.spark, load, partial(tests.overwrite_partitions, nulls))
 
-    for column, null_rows in nulls:
-        if null_rows:
-            log.warning("The run for %s loaded %d rows without %s.", run_date, null_rows, column)
     retention.expire_rows(model, run_date, days_to_keep, today=today)
     model.set_properties(_policy_tags(days_to_keep))
-    return dict(nulls)
+    return tests.read().where(F.col("run_date") == run_date)
 
 
 def _policy_tags(days_to_keep: int) -> dict[str, str]:

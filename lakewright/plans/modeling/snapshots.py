@@ -1,13 +1,12 @@
 """Daily snapshots of an API that reports only the records created or changed each day."""
 
-import logging
 from datetime import date, timedelta
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.logic import any_of
 from lakewright.functions.times import start_of
 from lakewright.lake import Lake
 from lakewright.operators.incremental import evolve_schema
@@ -21,8 +20,6 @@ from lakewright.session import run_together
 from lakewright.sources.datasets import read_dataset
 from lakewright.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 RECORD_KEY = ("record_id",)
 
 # Of a record's rows the greatest in these columns counts; the last two only break ties.
@@ -31,17 +28,10 @@ RECORD_VERSION = (SNAPSHOT_DATE, "loaded_at", "amount", "status")
 _RESULT_COLUMNS = (SNAPSHOT_DATE, "record_id", "status", "amount")
 
 
-class KeyProblems(NamedTuple):
-    """How many rows of a load have no key, and how many keys have several rows."""
-
-    null_keys: int
-    repeated_keys: int
-
-
 def run_daily_snapshot(
     loads: DataFrame, lake: Lake, run_date: date, full_refresh: bool = False
-) -> KeyProblems:
-    """Write one day of ``record_snapshots``, and report on the keys of that day's load.
+) -> DataFrame:
+    """Write one day of ``record_snapshots``, and return the null and repeated keys of its load.
 
     The run reads only its own load and the previous day's snapshot. If that snapshot is missing it
     falls back on the whole history, as does a full refresh, which also discards all other days.
@@ -60,9 +50,7 @@ def run_daily_snapshot(
         write = partial(table.overwrite, rows)
     else:
         write = partial(_replace_days, table, rows, run_date, run_date)
-    _, problems = run_together(lake.spark, write, partial(_key_problems, loads, run_date))
-    if any(problems):
-        log.warning("The load of %s has %d null and %d repeated keys.", run_date, *problems)
+    _, problems = run_together(lake.spark, write, partial(_report_keys, loads, lake, run_date))
     return problems
 
 
@@ -97,14 +85,14 @@ def _replace_days(table: Table, rows: DataFrame, first_day: date, last_day: date
     table.overwrite_partitions(batch, F.col(SNAPSHOT_DATE).between(first_day, last_day))
 
 
-def _key_problems(loads: DataFrame, day: date) -> KeyProblems:
-    (key,) = RECORD_KEY
-    rows, is_null = F.col("count"), F.col(key).isNull()
-    per_key = loads.where(F.col(SNAPSHOT_DATE) == day).groupBy(key).count()
-    null_keys, repeated_keys = per_key.agg(
-        F.sum(F.when(is_null, rows)), F.count_if(~is_null & (rows > 1))
-    ).first()
-    return KeyProblems(null_keys or 0, repeated_keys)
+def _report_keys(loads: DataFrame, lake: Lake, day: date) -> DataFrame:
+    is_day = F.col(SNAPSHOT_DATE) == day
+    keys = loads.where(is_day).groupBy(*RECORD_KEY, SNAPSHOT_DATE)
+    counted = keys.agg(F.count("*").alias("row_count"))
+    is_null = any_of(F.col(key).isNull() for key in RECORD_KEY)
+    report = lake.table("load_key_problems", partition_by=[SNAPSHOT_DATE], rebalance=False)
+    report.overwrite_partitions(counted.where(is_null | (F.col("row_count") > 1)), is_day)
+    return report.read().where(is_day)
 
 
 def snapshot_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

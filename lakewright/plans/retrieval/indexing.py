@@ -1,13 +1,15 @@
-"""Building the retrieval store from documents and web pages."""
+"""Building the retrieval store from documents and web pages, and looking things up in it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.markup import visible_text
 from lakewright.functions.models import Embedder, embed, hashed_words
+from lakewright.functions.similarity import COSINE
 from lakewright.lake import Lake
 from lakewright.operators.incremental import KEY_BUCKET, merge, with_key_bucket
 from lakewright.operators.passages import chunk_texts
+from lakewright.operators.search import Search
 from lakewright.sources.datasets import read_dataset, spread
 
 SOURCE_KEY = ("source_kind", "source_id")
@@ -29,6 +31,18 @@ def index_sources(
     return store.read().drop(KEY_BUCKET)
 
 
+def search_store(
+    questions: DataFrame, store: DataFrame, embedder: Embedder = hashed_words, k: int = 5
+) -> DataFrame:
+    """The ``k`` stored chunks nearest to each question, by the embedder that built the store."""
+    asked = questions.dropna(subset=["text"])
+    search = Search(COSINE, k, ["item_id"], [*SOURCE_KEY, "chunk_no"])
+    return search.with_few_queries(
+        asked.select("item_id", embed("text", embedder).alias("vector")),
+        store.select(*search.tiebreak, F.col("embedding").alias("vector")),
+    )
+
+
 def web_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain text of every web page."""
     pages = spread(read_dataset(spark, data_dir, "pages"))
@@ -54,3 +68,12 @@ def retrieval_index_build(
         .toDF(*SOURCE_KEY, "text")
     )
     return index_sources(sources, Lake.scratch(spark, "retrieval_index"), embedder)
+
+
+def retrieval_store_search(
+    spark: SparkSession, data_dir: str, embedder: Embedder = hashed_words
+) -> DataFrame:
+    """Build the store and find each question's five nearest chunks of documents or pages."""
+    store = retrieval_index_build(spark, data_dir, embedder)
+    hits = search_store(read_dataset(spark, data_dir, "benchmark"), store, embedder)
+    return hits.withColumnsRenamed({"score": "similarity", "rank": "hit_rank"})

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import once
 from lakewright.functions.similarity import COSINE
 from lakewright.functions.vectors import elementwise, is_usable
 from lakewright.lake import Lake
@@ -19,20 +18,20 @@ DIMENSIONS = 64
 HITS = 10
 CELLS = 16
 
+TOPIC_SEARCH = Search(COSINE, HITS, query_key=["query_label"], tiebreak=["vec_id"])
 
-def topic_hits(vectors: DataFrame, dimensions: int = DIMENSIONS, k: int = HITS) -> DataFrame:
-    """For each label, the ``k`` vectors of any label that are most like the mean of its own."""
-    topics = (
+
+def topic_queries(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """One query for each label: the mean of its vectors, with their number."""
+    return (
         vectors.dropna(subset=["label"])
         .groupBy(F.col("label").alias("query_label"))
         .agg(
             F.count("*").alias("relevant_total"),
             elementwise("avg", "vector", dimensions).alias("vector"),
         )
-        .withColumn("vector", once(F.col("vector")))
         .where(is_usable("vector", dimensions))
     )
-    return Search(COSINE, k, ["query_label"], ["vec_id"]).with_few_queries(topics, vectors)
 
 
 def store_by_cell(vectors: DataFrame, lake: Lake, cell_count: int = CELLS) -> DataFrame:
@@ -57,13 +56,31 @@ def _usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.where(is_usable("vector", DIMENSIONS))
 
 
-def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact ten nearest vectors to each label's mean."""
-    return topic_hits(_usable_vectors(spark, data_dir)).select(
+def _topic_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    vectors = _usable_vectors(spark, data_dir)
+    return TOPIC_SEARCH.with_few_queries(topic_queries(vectors), vectors)
+
+
+def _ranked(hits: DataFrame) -> DataFrame:
+    return hits.select(
         "query_label", F.col("rank").alias("hit_rank"), "vec_id", F.col("score").alias("similarity")
     )
 
 
+def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact ten nearest vectors to each label's mean."""
+    return _ranked(_topic_hits(spark, data_dir))
+
+
+def vector_cell_search(spark: SparkSession, data_dir: str, probes: int = 4) -> DataFrame:
+    """Store the vectors by cell, then search only the four cells nearest to each label's mean."""
+    lake = Lake.scratch(spark, "cell_search")
+    vectors = _usable_vectors(spark, data_dir)
+    stored = store_by_cell(vectors, lake).drop("distance")
+    queries, centres = topic_queries(vectors), lake.read("cell_centres")
+    return _ranked(vector_index.search_cells(TOPIC_SEARCH, queries, stored, centres, probes))
+
+
 def semantic_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten nearest others of every vector, found without comparing all pairs."""
     neighbours = vector_index.nearest_neighbours(_usable_vectors(spark, data_dir), HITS)
@@ -78,7 +95,7 @@ def vector_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each label's ten hits carry that label, and how early the first one comes."""
-    hits = topic_hits(_usable_vectors(spark, data_dir))
+    hits = _topic_hits(spark, data_dir)
     judged = hits.withColumn("is_relevant", F.col("label") == F.col("query_label"))
     metrics = materialize(ranking_metrics(judged, ["query_label"], HITS))
     return metrics.withColumn("mrr", metrics.agg(F.avg("reciprocal_rank")).scalar())

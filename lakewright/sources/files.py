@@ -71,6 +71,27 @@ def read_typed_json(spark: SparkSession, folder: str, types: Mapping[str, str])
     return texts.select(*(parse_as(F.col(name), kind).alias(name) for name, kind in types.items()))
 
 
+def read_sheet_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetches from a folder in which another tool saves one spreadsheet API response per file.
+
+    A file's subfolder names its spreadsheet, and its modification time is the time of the fetch.
+    """
+    schema = "range string, majorDimension string, values array<array<string>>"
+    responses = read_files(spark, folder, schema, "json", multiLine=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    # A range is written Sheet!A1:C9, or 'My ''own'' sheet'!A1:C9 if the name needs quotes.
+    name = F.regexp_extract("range", r"(?s)^('?)(.*)\1![^!]*$", 2)
+    return responses.dropna(subset=["range"]).select(
+        F.xxhash64(path).alias("fetch_id"),
+        F.element_at(F.split(path, "/"), -2).alias("spreadsheet_id"),
+        F.replace(name, F.lit("''"), F.lit("'")).alias("worksheet"),
+        F.substring_index("range", "!", -1).alias("cell_range"),
+        F.col("majorDimension").alias("major_dimension"),
+        F.col("values").alias("cell_values"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """A listing of all data files below a folder, for the storage reports. No file is opened."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)

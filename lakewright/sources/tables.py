@@ -20,6 +20,7 @@ Partition = tuple[str | None, ...]
 FILE_NO = "_file_no"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LAYOUT_PROPERTY = "lakewright.partitioning"
 _REWRITE_PROPERTY = "lakewright.rewrite"
 
 
@@ -87,12 +88,14 @@ class Table:
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
-        partitioning = ", ".join(map(sql_name, self.partition_by))
+        if self._is_established():
+            return
         options = {**self.options, "partitionOverwriteMode": "dynamic"}
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "
+            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) "
             f"USING {self.file_format} OPTIONS ({_sql_pairs(options)}) "
-            + (f"PARTITIONED BY ({partitioning})" if partitioning else "")
+            f"TBLPROPERTIES ({_sql_pairs({_LAYOUT_PROPERTY: self._partitioning})}) "
+            + (f"PARTITIONED BY {self._partitioning}" if self.partition_by else "")
         )
 
     def add_columns(self, schema: StructType) -> None:
@@ -142,7 +145,7 @@ class Table:
             )
             for partition in partitions
         ]
-        if specs:
+        if specs and self._is_established():
             clauses = ", ".join(f"PARTITION ({spec})" for spec in specs)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses} PURGE")
 
@@ -205,8 +208,21 @@ class Table:
             self.drop_partitions(set(map(tuple, partitions)) - self.partitions_of(rows))
         self._staged._drop()
 
+    @property
+    def _partitioning(self) -> str:
+        return f"({', '.join(map(sql_name, self.partition_by))})"
+
+    def _is_established(self) -> bool:
+        """Whether the table exists. One made elsewhere, or laid out otherwise, is never changed."""
+        if not self.exists():
+            return False
+        if self.properties().get(_LAYOUT_PROPERTY) != self._partitioning:
+            raise ValueError(f"{self.name} is no lake table partitioned by {self._partitioning}.")
+        return True
+
     def _drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name} PURGE")
+        if self._is_established():
+            self.spark.sql(f"DROP TABLE {self.name} PURGE")
 
     def _insert(self, rows: DataFrame, overwrite: bool, files: int | None = None) -> None:
         if files:

@@ -68,7 +68,8 @@ def random_texts(alphabet: Sequence[str], count: int = 300, longest: int = 12) -
 
 def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     """The DataFrame holds exactly these rows, in any order."""
-    assert Counter(tuples(actual)) == Counter(map(_plain, expected))
+    found, wanted = Counter(tuples(actual)), Counter(map(_plain, expected))
+    assert found == wanted, f"unexpected {[*found - wanted][:5]}, missing {[*wanted - found][:5]}"
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

@@ -100,7 +100,7 @@ def test_the_daily_model_replaces_evolves_expires_and_tags(lake, frame):
     schema = "user_id string, created_at timestamp"
     history = [("a", at("2025-04-01")), (None, at("2025-04-02 23:59:59")), ("c", None)]
     nulls = run_events_model(frame(schema, *history), lake, april(2), days_to_keep=1)
-    assert nulls == {"event_date": 0, "user_id": 1}
+    assert_rows(nulls, [("event_date", 0, april(2)), ("user_id", 1, april(2))])
 
     wider = frame(f"device string, {schema}", ("phone", "d", at("2025-04-03")))
     run_events_model(wider, lake, april(3), days_to_keep=1)
@@ -130,7 +130,8 @@ def test_a_daily_snapshot_needs_only_its_load_and_carries_new_columns(lake, data
     rows = [load(2, "z", 2), load(2, None, 2, amount=Decimal(1)), load(None, "c", 2)]
     second = dataset("daily_loads", *rows).withColumn("colour", F.lit("red"))
     for _ in range(2):
-        assert snapshots.run_daily_snapshot(second, lake, april(2)) == (1, 1)
+        problems = snapshots.run_daily_snapshot(second, lake, april(2))
+    assert_rows(problems, [(None, 1, april(2)), (2, 2, april(2))])
     expected = [(1, 1, "a", None), (1, 2, "b", None), (2, 1, "a", None), (2, 2, None, "red")]
     assert_rows(snapshot_rows(lake, "colour"), expected)
 

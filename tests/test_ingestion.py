@@ -14,6 +14,7 @@ from lakewright.plans.ingestion import changes, sheets
 from lakewright.plans.ingestion import sql as expected
 from lakewright.plans.ingestion.databases import federated_join, land_initial_snapshot
 from lakewright.sources.databases import DatabaseTable
+from lakewright.sources.files import read_sheet_responses
 from lakewright.streaming.replay import replay
 from tests.support import assert_rows, assert_same_rows, at, data_files, final_plan, run_sql, tuples
 
@@ -90,6 +91,21 @@ def test_only_a_newer_fetch_replaces_a_landed_response(lake, dataset):
     assert (landed["range"], landed["values"]) == ("budget!A:Z", [["3", None]])
 
 
+def test_saved_responses_are_read_as_fetches(spark, tmp_path):
+    (tmp_path / "book").mkdir()
+    response = {"range": "'Ann''s plan!'!A1:B2", "majorDimension": "ROWS", "values": [["a"], []]}
+    (tmp_path / "book/1.json").write_text(json.dumps(response, indent=2))
+    (tmp_path / "book/2.json").write_text(json.dumps({"range": "empty!A:Z"}))
+    (tmp_path / "book/3.json").write_text('{"range": "cut off on purpose')
+    assert_rows(
+        read_sheet_responses(spark, str(tmp_path)).drop("fetch_id", "fetched_at"),
+        [
+            ("book", "Ann's plan!", "A1:B2", "ROWS", [["a"], []]),
+            ("book", "empty", "A:Z", None, None),
+        ],
+    )
+
+
 def change(offset, op, lsn, row, day=1, changed_ms=0, topic="shop.public.payments"):
     payload = {"before" if op == "d" else "after": row, "op": op}
     payload["source"] = {"lsn": lsn, "ts_ms": changed_ms}
@@ -195,7 +211,8 @@ def test_a_snapshot_lands_every_row_once_and_decodes_to_the_source(spark, lake,
     land_initial_snapshot(source, lake)
     folder = lake.table_folder("initial_snapshot")
     assert [record["payload"]["before"] for record in json_lines(folder)] == [None] * len(rows)
-    decoded = cdc.decode(spark.read.text(folder).toDF("record_value"), columns, keys=[])
+    records = spark.read.text(folder).selectExpr("'' AS record_key", "value AS record_value")
+    decoded = cdc.decode(records, columns, keys=[])
     assert_rows(cdc.changes_of(decoded).select(*columns), rows)
 
 

@@ -59,7 +59,9 @@ JOBS_AND_SQL = [
     (layouts.events_partitioned_write, storage_sql.PARTITION_TOTALS_SQL),
     (zones.lake_zones_refresh, storage_sql.CURATED_EVENTS_SQL),
     (profiles.key_skew_profile, analytics_sql.HOTTEST_VALUES_SQL),
+    (profiles.topic_partition_load, analytics_sql.PARTITION_LOAD_SQL),
     (profiles.late_event_report, analytics_sql.LATE_EVENTS_SQL),
+    (profiles.watermark_delay_losses, analytics_sql.DELAY_LOSSES_SQL),
     (sales.sales_count_by_region, analytics_sql.SALES_PER_REGION_SQL),
     (sales.avg_sales_by_product, analytics_sql.MEAN_SALE_PER_PRODUCT_SQL),
     (sales.date_dimension_filter, analytics_sql.WEEKEND_AND_MONTH_END_ORDERS_SQL),
@@ -78,6 +80,7 @@ JOBS_AND_SQL = [
     (cutover.blue_green_publish, migration_sql.RELEASE_OUTCOMES_SQL),
     (reconciliation.migration_reconcile, migration_sql.DISCREPANCIES_SQL),
     (reconciliation.reconcile_summary, migration_sql.RECONCILIATION_COUNTS_SQL),
+    (reconciliation.reconcile_column_mismatches, migration_sql.COLUMN_MISMATCHES_SQL),
     (reconciliation.reconcile_sample, migration_sql.SAMPLED_PAIRS_SQL),
     (reconciliation.reconcile_aggregates, migration_sql.COMPARED_TOTALS_SQL),
     (reconciliation.reconcile_domains, migration_sql.COMPARED_DOMAINS_SQL),

@@ -7,6 +7,7 @@ from html.parser import HTMLParser
 import numpy as np
 import pytest
 
+from lakewright.functions.models import hashed_words
 from lakewright.functions.similarity import COSINE, SET_COSINE
 from lakewright.functions.vectors import unit_rows
 from lakewright.operators.passages import chunk_texts
@@ -177,6 +178,17 @@ def test_cells_are_stable_and_stored_with_their_centres(lake, frame, crowded_vec
     assert np.allclose([row[1] for row in sorted(tuples(lake.read("cell_centres")))], centres)
 
 
+def test_a_cell_search_is_exact_within_the_cells_it_reads(spark, own_data):
+    draw = np.random.default_rng(0)
+    vectors = np.tile(np.eye(64)[:3], (30, 1)) + draw.normal(scale=0.02, size=(90, 64))
+    folder = own_data(embeddings=embedding_rows(vectors, lambda place: place % 3))
+    exact = run_sql(expected.NEAREST_TO_TOPICS_SQL, folder)
+    assert_same_rows(vector_search.vector_cell_search(spark, folder, probes=16).toArrow(), exact)
+    nearest_only = tuples(vector_search.vector_cell_search(spark, folder, probes=1))
+    assert {(label, vec_id % 3) for label, _, vec_id, _ in nearest_only} == {(0, 0), (1, 1), (2, 2)}
+    assert {row[2] for row in nearest_only} != set(exact["vec_id"].to_pylist())
+
+
 @pytest.fixture
 def small_library(own_data):
     # The address is made up for the test.
@@ -184,10 +196,23 @@ def small_library(own_data):
     questions = ["RED", "mail now.", "nothing shared", None]
     return own_data(
         documents=[dict(doc_id=place, text=text) for place, text in enumerate(texts)],
+        pages=[dict(page_id=0, html="<p>Red</p>"), dict(page_id=1)],
         benchmark=[dict(item_id=place, text=text) for place, text in enumerate(questions)],
     )
 
 
+def test_the_store_is_searched_by_cosine(spark, small_library):
+    store = sorted(tuples(indexing.retrieval_index_build(spark, small_library)))
+    asked = unit_rows(hashed_words(["RED", "mail now.", "nothing shared"]))
+    cosines = (asked @ np.array([row[4] for row in store]).T).round(6)
+    nearest = [
+        (item_id, *store[place][:3], rank)
+        for item_id, scores in enumerate(cosines)
+        for rank, place in enumerate(np.argsort(-scores, kind="stable")[:5], start=1)
+    ]
+    assert_rows(indexing.retrieval_store_search(spark, small_library).drop("similarity"), nearest)
+
+
 def test_a_context_stops_at_the_first_chunk_that_does_not_fit(spark, small_library):
     contexts = answering.assemble_context(spark, small_library)
     assert_same_rows(contexts.toArrow(), run_sql(expected.CONTEXTS_SQL, small_library))

@@ -134,7 +134,7 @@ def test_a_closed_window_is_never_revised_and_its_state_is_released(lake, datase
     replay(events, "ingested_at", lake, job, clock="created_at", deliveries=6)
     counts = lake.read("closed_windows").select(F.minute("window_start"), "event_count")
     assert_rows(counts, [(0, 1), (1, 2), (2, 1)])
-    assert aggregates.count_dropped(events, lake) == 1
+    assert_rows(aggregates.count_dropped(events, lake), [(1,)])
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 1
 
 

@@ -39,6 +39,19 @@ def test_overwriting_partitions_empties_its_scope_and_spares_the_rest(lake, fram
     assert data_files(lake.table_folder("t/part=c")) == spared
 
 
+def test_a_table_made_elsewhere_is_never_changed(lake, frame):
+    frame(ROWS, (1, "a")).write.partitionBy("part").saveAsTable(lake.qualified("t"))
+    table, rows = lake.table("t", partition_by=["part"]), frame(ROWS, (2, "b"))
+    for change, argument in (
+        (table.overwrite, rows),
+        (table.overwrite_partitions, rows),
+        (table.drop_partitions, {("a",)}),
+    ):
+        with pytest.raises(ValueError, match="no lake table"):
+            change(argument)
+    assert_rows(table.read(), [(1, "a")])
+
+
 def test_files_are_sorted(spark, lake):
     rows = spark.range(500).select(F.hash("id").alias("value"), (F.col("id") % 2).alias("part"))
     lake.save("t", rows, partition_by=["part"], sort_by=["value"])

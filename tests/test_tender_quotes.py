@@ -195,7 +195,7 @@ def test_wording_is_learned_from_earlier_labels_alone(spark, own_data):
             reviewed_items=[*labels, None],
         )
 
-    earlier = labelled(1, "2025-03-31", [("- 2 lfm Draht", "D"), ("- 2 lfm Stange", "A")] * 2)
+    earlier = labelled(1, "2025-03-31", [("- 2 lfm Draht", sku) for sku in "CDD"])
     lines = [("- 7 lfm Draht", "A"), ("- 3 lfm Stel 12mm", None), *[("- 2 Sack Zement", "C")] * 2]
     rows = [earlier, *[labelled(2, "2025-04-01", lines)] * 2]
     lost = dict(tender_id=3, received_at=at("2025-04-02"))
