@@ -1,7 +1,7 @@
 """Combining conditions, and controlling how often an expression is evaluated."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -23,6 +23,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """An expression that uses a costly value several times but computes it only once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def once(value: Column) -> Column:
     """A costly value that is computed once per row, even if later filters use it.
 

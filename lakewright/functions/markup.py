@@ -8,6 +8,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakewright.functions.logic import let
+from lakewright.functions.text import single_spaced
+
 # Comments, scripts and styles, each up to its closing mark or the end of the page.
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?![^\s/>]).*?(?:</\1\s*>|\z))"
 _TAG = r"<[^>]*+>"
@@ -38,6 +41,6 @@ def _without_tags(text: Column) -> Column:
 
 def visible_text(page: Column) -> Column:
     """The text of an HTML page on one line, without markup and with its entities decoded."""
-    text = F.transform(F.array(F.regexp_replace(page, _HIDDEN, " ")), _without_tags)[0]
+    text = let(F.regexp_replace(page, _HIDDEN, " "), _without_tags)
     decoded = F.pandas_udf(_decode_entities, "string")(text)
-    return F.trim(F.regexp_replace(decoded, r"\s+", " "))
+    return single_spaced(decoded)

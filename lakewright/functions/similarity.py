@@ -38,7 +38,7 @@ def _shared_terms(queries: pa.Table, corpus: pa.Table) -> Scores:
 
     term_ids = pc.index_in(held.flatten(), encoded.dictionary).fill_null(-1).to_numpy()
     wanted = np.flatnonzero(term_ids >= 0)
-    by_term = wanted[np.argsort(term_ids[wanted], kind="stable")]
+    by_term = wanted[pc.sort_indices(term_ids[wanted]).to_numpy()]
     cuts = np.searchsorted(term_ids[by_term], np.arange(1, len(encoded.dictionary)))
     holders = np.split(pc.list_parent_indices(held).to_numpy()[by_term], cuts)
     weights = None
@@ -63,7 +63,25 @@ def _set_cosines(queries: pa.Table, corpus: pa.Table) -> Scores:
         np.maximum(pc.list_value_length(side["terms"]).to_numpy(), 1.0)
         for side in (queries, corpus)
     )
-    return lambda rows: shared(rows) / np.sqrt(np.outer(left[rows], right))
+    return lambda rows: shared(rows) / np.sqrt(left[rows, None] * right)
+
+
+def _word_sets(texts: pa.Table) -> pa.Table:
+    """The distinct words of each text. Arrow splits texts several times faster than Spark does."""
+    split = pc.ascii_split_whitespace(texts["words"].combine_chunks())
+    is_word = pc.not_equal(split.flatten(), "")
+    encoded = pc.dictionary_encode(split.flatten().filter(is_word))
+    span = len(encoded.dictionary) + 1
+    rows = pc.list_parent_indices(split).filter(is_word).to_numpy()
+    pairs = np.sort(rows * span + encoded.indices.to_numpy())
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * span).astype(np.int32)
+    terms = pa.ListArray.from_arrays(offsets, encoded.dictionary.take(pairs % span))
+    return pa.table({"terms": terms})
+
+
+def _word_set_cosines(queries: pa.Table, corpus: pa.Table) -> Scores:
+    return _set_cosines(_word_sets(queries), _word_sets(corpus))
 
 
 # The cosine of two ``vector`` columns, whatever its sign or only if it is positive.
@@ -71,5 +89,7 @@ COSINE = Measure(_cosines, "vector", -np.inf)
 POSITIVE_COSINE = Measure(_cosines, "vector", 0.0)
 # The cosine of two sets of distinct ``terms``.
 SET_COSINE = Measure(_set_cosines, "terms", 0.0)
+# The same for the sets of words in two texts, each in a column ``words``.
+WORD_SET_COSINE = Measure(_word_set_cosines, "words", 0.0)
 # The sum of a corpus row's ``weights`` over the distinct ``terms`` that it shares with the query.
 WEIGHTED_OVERLAP = Measure(_shared_terms, "terms", 0.0)

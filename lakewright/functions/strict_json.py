@@ -1,76 +1,98 @@
 """Typed access to untrusted JSON.
 
-``from_json`` accepts trailing garbage and turns numbers into strings. These helpers parse into a
-variant instead and return a field only if it has the JSON type that was asked for.
+``from_json`` accepts trailing garbage and turns numbers into strings. Here a document is parsed
+into a variant instead, and a value is returned only if it has the JSON type that was asked for.
 """
 
-import json
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.logic import once
 
-# The JSON type behind each type that a parsed variant can have.
-_JSON_TYPES = {
-    "ARRAY": "array",
-    "BOOLEAN": "boolean",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "OBJECT": "object",
-    "STRING": "string",
-}
+DOCUMENT = "_document"
 
 
-def with_object(rows: DataFrame, source: str, name: str = "doc") -> DataFrame:
-    """Add the variant of text or bytes that hold exactly one UTF-8 JSON object, else null."""
-    text = F.col(source).cast("string")
-    # The parser stops after the first value. A checksum placed behind the text makes it read to
-    # the end: the checksum comes out as the second element only if the text was a single value.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    plausible = F.is_valid_utf8(text) & F.btrim(text, F.lit(" \t\r\n")).startswith("{")
-    pair = F.col(name)
-    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-    parsed = rows.withColumn(name, once(F.when(plausible, F.try_parse_json(sealed))))
-    return parsed.withColumn(name, once(F.when(is_whole, member(pair, "$[0]"))))
+@dataclass(frozen=True)
+class Json:
+    """A place in a parsed document. Stepping into a field only extends the path; it copies nothing.
+
+    Every reader gives null if the value is absent, null or of another type.
+    """
+
+    variant: Column
+    path: str = "$"
+
+    def __getitem__(self, name: str) -> "Json":
+        return Json(self.variant, f"{self.path}['{name}']")
 
+    def cast(self, data_type: str) -> Column:
+        """The value as a SQL type, converted leniently; for values whose type is already known."""
+        return F.try_variant_get(self.variant, self.path, data_type)
 
-def member(doc: Column, path: str) -> Column:
-    """The value at a path as a variant, null if the path is absent."""
-    return F.try_variant_get(doc, path, "variant")
+    def is_null(self) -> Column:
+        """Whether the value is absent or null."""
+        return self.cast("string").isNull()
 
+    def string(self) -> Column:
+        """A JSON string."""
+        # Only strings can be cast to binary, which is a far cheaper test than asking for the type.
+        return self.cast("binary").cast("string")
 
-def json_type(value: Column) -> Column:
-    """'array', 'boolean', 'number', 'object' or 'string'; null for absent and null values."""
-    sql_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.from_json(F.lit(json.dumps(_JSON_TYPES)), "map<string, string>")[sql_type]
+    def integer(self) -> Column:
+        """A JSON number written without a fraction or exponent that fits 64 bits."""
+        return F.when(F.schema_of_variant(self.cast("variant")) == "BIGINT", self.cast("bigint"))
 
+    def number(self) -> Column:
+        """A JSON number, as a double."""
+        return self._unquoted().try_cast("double")
 
-def is_null_or(doc: Column, path: str, expected: str) -> Column:
-    """Whether an optional field is absent, null or of the expected JSON type."""
-    return F.coalesce(json_type(member(doc, path)) == expected, F.lit(True))
+    def boolean(self) -> Column:
+        """A JSON true or false."""
+        return F.when(self._unquoted().isin("true", "false"), self.cast("boolean"))
 
+    def elements(self) -> Column:
+        """The elements of a JSON array, as variants."""
+        return self.cast("array<variant>")
 
-def string_at(doc: Column, path: str = "$") -> Column:
-    """The JSON string at a path, else null."""
-    is_string = F.schema_of_variant(member(doc, path)) == "STRING"
-    return F.when(is_string, F.try_variant_get(doc, path, "string"))
+    def members(self) -> Column:
+        """The members of a JSON object, as a map from names to variants."""
+        return self.cast("map<string, variant>")
 
+    def type_name(self) -> Column:
+        """'array', 'boolean', 'number', 'object' or 'string'."""
+        return (
+            F.when(self.string().isNotNull(), "string")
+            .when(self.elements().isNotNull(), "array")
+            .when(self.members().isNotNull(), "object")
+            .when(self.boolean().isNotNull(), "boolean")
+            .when(~self.is_null(), "number")
+        )
 
-def integer_at(doc: Column, path: str) -> Column:
-    """The JSON integer at a path, else null."""
-    is_integer = F.schema_of_variant(member(doc, path)) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(doc, path, "bigint"))
+    def _unquoted(self) -> Column:
+        return F.when(self.string().isNull(), self.cast("string"))
+
+
+def with_document(rows: DataFrame, source: str) -> DataFrame:
+    """Parse a column of text or bytes, once per row, for :func:`document` to read."""
+    text = F.col(source).cast("string")
+    # The parser stops after the first value. A checksum placed behind the text makes it read to
+    # the end: the checksum comes out as the second element only if the text was a single value.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    plausible = F.is_valid_utf8(text) & (text.startswith("{") | text.rlike(r"\A\s*\{"))
+    pair = F.col(DOCUMENT)
+    is_whole = Json(pair, "$[1]").cast("bigint") == seal
+    parsed = rows.withColumn(DOCUMENT, once(F.when(plausible, F.try_parse_json(sealed))))
+    return parsed.withColumn(DOCUMENT, once(F.when(is_whole, pair)))
 
 
-def number_at(doc: Column, path: str) -> Column:
-    """The JSON number at a path as a double, else null."""
-    is_number = json_type(member(doc, path)) == "number"
-    return F.when(is_number, F.try_variant_get(doc, path, "double"))
+def document() -> Json:
+    """The object that :func:`with_document` parsed."""
+    return Json(F.col(DOCUMENT), "$[0]")
 
 
-def array_at(doc: Column, path: str) -> Column:
-    """The elements of the JSON array at a path as variants, else null."""
-    return F.try_variant_get(doc, path, "array<variant>")
+def is_malformed() -> Column:
+    """Whether the parsed column held anything but exactly one UTF-8 JSON object."""
+    return F.col(DOCUMENT).isNull()

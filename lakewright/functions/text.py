@@ -9,6 +9,12 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The text with one space for each run of ASCII white space, and none at its ends."""
+    # Lone spaces, which are most of the runs, need no replacing.
+    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
+
+
 def words(text: Column | str) -> Column:
     """The maximal runs without ASCII white space, unchanged."""
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)

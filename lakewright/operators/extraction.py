@@ -6,9 +6,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions import strict_json as sj
 from lakewright.functions.casts import parse_quantity
-from lakewright.functions.logic import all_of, holds, once
+from lakewright.functions.logic import all_of, holds, let, once
+from lakewright.functions.strict_json import DOCUMENT, Json, document, is_malformed, with_document
 from lakewright.functions.text import first_words, non_empty
 from lakewright.operators.privacy import redact
 
@@ -27,6 +27,10 @@ Tender:
 # Other spellings of the catalog's units.
 UNIT_SPELLINGS = {"pieces": "pcs", "stk": "pcs", "meter": "m", "kilo": "kg", "liter": "l"}
 
+# The text fields of an extracted item.
+_REQUIRED_TEXTS = ("raw_mention", "normalized_name", "unit", "context_span")
+_OPTIONAL_TEXTS = ("packaging", "notes")
+
 _STANDARD = r"(?<![\p{L}\p{N}_])(?:EN|ISO|DIN) [0-9]+"
 _TABLE_LINE = re.compile(r"^ *([^|\n]*[^|\s]) *\| *(\d+(?:[.,]\d+)?) *\| *(\w+).*", re.MULTILINE)
 
@@ -70,34 +74,26 @@ def table_reading_model(prompts: list[str]) -> list[str]:
     return [json.dumps({"items": list(map(item, _TABLE_LINE.finditer(text)))}) for text in prompts]
 
 
-def _typed_item(item: Column) -> Column:
-    def field(name: str, data_type: str = "string") -> Column:
-        return F.try_variant_get(item, f"$.{name}", data_type).alias(name)
-
-    return F.struct(
-        field("raw_mention"),
-        field("normalized_name"),
-        field("qty", "double"),
-        field("unit"),
-        field("packaging"),
-        field("standards", "array<string>"),
-        field("price", "double"),
-        field("context_span"),
-        field("notes"),
-    )
-
+def _typed_item(entry: Column) -> Column:
+    """An entry of a reply with its fields typed, or null if it breaks the schema."""
+    item = Json(entry)
+    texts = {name: item[name].string() for name in (*_REQUIRED_TEXTS, *_OPTIONAL_TEXTS)}
+    numbers = {name: item[name].number() for name in ("qty", "price")}
+    standards = F.transform(item["standards"].elements(), lambda each: Json(each).string())
+    fields = texts | numbers | {"standards": standards}
+
+    def checked(typed: Column) -> Column:
+        optional = (*_OPTIONAL_TEXTS, "price", "standards")
+        is_good = (
+            all_of(typed[name].isNotNull() for name in _REQUIRED_TEXTS)
+            & all_of(typed[name].isNotNull() | item[name].is_null() for name in optional)
+            & (typed.qty >= 0)
+            & ~holds(typed.price < 0)
+            & ~holds(F.exists(typed.standards, F.isnull))
+        )
+        return F.when(is_good, typed)
 
-def _is_good_item(item: Column) -> Column:
-    required = ("raw_mention", "normalized_name", "unit", "context_span")
-    optional = {"packaging": "string", "notes": "string", "standards": "array", "price": "number"}
-    odd_standard = F.exists(sj.array_at(item, "$.standards"), lambda s: sj.string_at(s).isNull())
-    return (
-        all_of(sj.string_at(item, f"$.{name}").isNotNull() for name in required)
-        & all_of(sj.is_null_or(item, f"$.{name}", kind) for name, kind in optional.items())
-        & holds(sj.number_at(item, "$.qty") >= 0)
-        & ~holds(sj.number_at(item, "$.price") < 0)
-        & ~holds(odd_standard)
-    )
+    return let(F.struct(*(value.alias(name) for name, value in fields.items())), checked)
 
 
 def validate_replies(replies: DataFrame, column: str = "extraction_json") -> DataFrame:
@@ -105,23 +101,22 @@ def validate_replies(replies: DataFrame, column: str = "extraction_json") -> Dat
 
     Adds the ``reason`` for a rejection and the ``first_bad_item``, or else the typed ``items``.
     """
-    doc, entries, first_bad = F.col("doc"), F.col("_entries"), F.col("first_bad_item")
-    bad_place = F.array_position(F.transform(entries, _is_good_item), False).cast("int") - 1
+    items, language = F.col("items"), document()["source_language"]
+    bad_place = F.array_position(F.transform(items, F.isnull), True).cast("int")
     reason = (
         F.when(F.col(column).isNull(), "missing")
-        .when(doc.isNull(), "malformed")
-        .when(~holds(F.array_size(entries) > 0), "no_items")
-        .when(first_bad.isNotNull(), "bad_item")
-        .when(~sj.is_null_or(doc, "$.source_language", "string"), "bad_language")
+        .when(is_malformed(), "malformed")
+        .when(~holds(F.array_size(items) > 0), "no_items")
+        .when(F.col("first_bad_item").isNotNull(), "bad_item")
+        .when(language.string().isNull() & ~language.is_null(), "bad_language")
     )
     return (
-        sj.with_object(replies, column)
-        .withColumn("_entries", sj.array_at(doc, "$.items"))
-        .withColumn("first_bad_item", once(bad_place))
-        .withColumn("first_bad_item", F.when(first_bad >= 0, first_bad))
+        with_document(replies, column)
+        .withColumn("items", once(F.transform(document()["items"].elements(), _typed_item)))
+        .withColumn("first_bad_item", F.when(bad_place > 0, bad_place - 1))
         .withColumn("reason", reason)
-        .withColumn("items", F.when(F.col("reason").isNull(), F.transform(entries, _typed_item)))
-        .drop("doc", "_entries")
+        .withColumn("items", F.when(F.col("reason").isNull(), items))
+        .drop(DOCUMENT)
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.models import Embedder, embed
-from lakewright.functions.similarity import POSITIVE_COSINE, SET_COSINE
-from lakewright.functions.text import word_set, words
+from lakewright.functions.similarity import POSITIVE_COSINE, WORD_SET_COSINE
+from lakewright.functions.text import words
 from lakewright.operators.search import Search
 
 CHUNK_WORDS = 200
@@ -51,9 +51,9 @@ def retrieve(
     Without an embedder, texts are compared as sets of lower-cased words.
     """
     asked = questions.dropna(subset=["text"])
-    measure = SET_COSINE if embedder is None else POSITIVE_COSINE
+    measure = WORD_SET_COSINE if embedder is None else POSITIVE_COSINE
     query, passage = (
-        (word_set(text) if embedder is None else embed(text, embedder)).alias(measure.feature)
+        (F.lower(text) if embedder is None else embed(text, embedder)).alias(measure.feature)
         for text in ("text", "chunk_text")
     )
     search = Search(measure, k, [question_key], chunk_key)

@@ -18,7 +18,6 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lakewright.functions.similarity import Measure
 from lakewright.functions.sizes import MB
-from lakewright.functions.vectors import smallest
 from lakewright.operators.keyed import top_per_key
 from lakewright.session import materialize
 
@@ -30,7 +29,7 @@ CELL = "cell_no"
 # A function from queries to their hits.
 Finder = Callable[[DataFrame], DataFrame]
 
-_FEATURES = ("terms", "weights", "vector")
+_FEATURES = ("terms", "weights", "vector", "words")
 _MATRIX_CELLS = 250_000
 _RANK_SCALE = 1_000_000
 
@@ -131,26 +130,29 @@ class Search:
         scores_of = self.measure.prepare(queries, corpus)
         step = max(1, _MATRIX_CELLS // len(corpus))
         picks = [
-            _pick(scores_of(slice(start, start + step)), self.k, self.measure.floor)
+            _pick(scores_of(slice(start, start + step)), start, self.k, self.measure.floor)
             for start in range(0, len(queries), step)
         ]
-        places, scores = map(np.concatenate, zip(*picks))
-        query_rows, ranks = np.nonzero(scores > self.measure.floor)
-        columns = {"score": scores[query_rows, ranks], "rank": ranks + 1}
-        for side, rows in ((queries, query_rows), (corpus, places[query_rows, ranks])):
+        query_rows, corpus_rows, scores, ranks = map(np.concatenate, zip(*picks))
+        columns = {"score": scores, "rank": ranks}
+        for side, rows in ((queries, query_rows), (corpus, corpus_rows)):
             carried = [name for name in side.column_names if name in schema.names]
             columns |= {name: side[name].take(rows) for name in carried}
         return pa.table(columns, arrow_schema)
 
 
-def _pick(scores: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """The places and values of each row's ``k`` best scores, the earlier place first in a tie."""
-    width = scores.shape[1]
-    # One number per cell orders by rounded score and then by place; doubles hold it exactly.
-    order = np.arange(width) - np.floor(scores * _RANK_SCALE + 0.5) * width
-    order[scores <= floor] += width
-    best = smallest(order, k)
-    return best, np.take_along_axis(scores, best, 1)
+def _pick(matrix: np.ndarray, first_row: int, k: int, floor: float) -> tuple[np.ndarray, ...]:
+    """The row, place, score and rank of each row's ``k`` best; in a tie the earlier place wins."""
+    width = matrix.shape[1]
+    kth_best = np.partition(matrix, -min(k, width), axis=1)[:, [-min(k, width)]]
+    # Only scores that could equal the k-th best at six places need to be put in order.
+    contenders = np.flatnonzero(matrix > np.maximum(kth_best - 2 / _RANK_SCALE, floor))
+    rows, places = np.divmod(contenders, width)
+    scores = matrix[rows, places]
+    order = np.lexsort((-np.floor(scores * _RANK_SCALE + 0.5), rows))
+    ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+    best = order[ranks <= k]
+    return first_row + rows[best], places[best], scores[best], ranks[ranks <= k]
 
 
 def _result_schema(queries: DataFrame, corpus: DataFrame) -> StructType:

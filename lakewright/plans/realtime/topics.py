@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewright.functions import strict_json as sj
 from lakewright.functions.logic import holds
+from lakewright.functions.strict_json import Json, document, with_document
 from lakewright.lake import Lake
 from lakewright.operators.lookups import attach
 from lakewright.sources.datasets import read_dataset, stream_dataset
@@ -59,8 +59,8 @@ def rekey_by_user(
 
     ``partition_rule`` maps the new key and the number of partitions to a partition.
     """
-    fields = {name: sj.string_at(F.col("doc"), f"$.{name}") for name in ("user_id", "event_type")}
-    events = sj.with_object(records, "record_value").withColumns(fields).dropna(subset=list(fields))
+    fields = {name: document()[name].string() for name in ("user_id", "event_type")}
+    events = with_document(records, "record_value").withColumns(fields).dropna(subset=list(fields))
     key = payloads.record_key(["user_id"])
     rekeyed = events.select(
         F.lit("events_by_user").alias("topic"),
@@ -153,15 +153,14 @@ def stream_flatten_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan the streamed events out to one row per tag, trimmed and in lower case."""
     lake = Lake.scratch(spark, "event_tags")
     records = stream_dataset(spark, data_dir, "topic_records")
-    doc = F.col("doc")
     tags = (
-        sj.with_object(records, "record_value")
+        with_document(records, "record_value")
         .select(
             *POSITION,
-            sj.string_at(doc, "$.user_id").alias("user_id"),
-            F.posexplode(sj.array_at(doc, "$.tags")).alias("tag_pos", "tag"),
+            document()["user_id"].string().alias("user_id"),
+            F.posexplode(document()["tags"].elements()).alias("tag_pos", "tag"),
         )
-        .withColumn("tag", F.lower(F.trim(sj.string_at(F.col("tag")))))
+        .withColumn("tag", F.lower(F.trim(Json(F.col("tag")).string())))
         .where(F.col("user_id").isNotNull() & (F.col("tag") != ""))
     )
     run_stream(appends_to(tags, lake, "event_tags"), lake, "event_tags")
@@ -173,8 +172,8 @@ def stream_catalog_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, "purchases")
     events = stream_dataset(spark, data_dir, "raw_user_events")
     bought = events.where(F.col("event_type") == "purchase")
-    purchases = sj.with_object(bought, "properties").select(
-        "event_id", "amount", sj.string_at(F.col("doc"), "$.sku").alias("sku")
+    purchases = with_document(bought, "properties").select(
+        "event_id", "amount", document()["sku"].string().alias("sku")
     )
     products = read_dataset(spark, data_dir, "product_catalog").select(
         "sku", "product_name", "unit", "active", F.lit(True).alias("matched")

@@ -9,8 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.functions import strict_json as sj
 from lakewright.functions.casts import parse_instant
+from lakewright.functions.strict_json import DOCUMENT, Json, document, is_malformed, with_document
 from lakewright.functions.text import non_empty
 from lakewright.operators.keyed import first_per_key
 from lakewright.session import materialize
@@ -38,18 +38,18 @@ def drop_repeats(records: DataFrame, horizon: timedelta | None = None) -> DataFr
 
 def decode_events(records: DataFrame) -> DataFrame:
     """Add each record's typed event fields, and the ``reason`` why it is invalid, if it is."""
-    doc = F.col("doc")
+    doc = document()
     texts = ("event_type", "user_id", "session_id")
-    fields = {name: sj.string_at(doc, f"$.{name}") for name in texts}
-    fields["event_time"] = parse_instant(sj.string_at(doc, "$.timestamp"))
+    fields = {name: doc[name].string() for name in texts}
+    fields["event_time"] = parse_instant(doc["timestamp"].string())
     reason = (
-        F.when(doc.isNull(), "malformed")
+        F.when(is_malformed(), "malformed")
         .when(non_empty("event_type").isNull(), "bad_event_type")
         .when(non_empty("user_id").isNull(), "bad_user_id")
         .when(F.col("event_time").isNull(), "bad_timestamp")
     )
-    typed = sj.with_object(records, "record_value").withColumns(fields)
-    return typed.withColumn("reason", reason).drop("doc")
+    typed = with_document(records, "record_value").withColumns(fields)
+    return typed.withColumn("reason", reason).drop(DOCUMENT)
 
 
 def record_key(parts: Sequence[Column | str]) -> Column:
@@ -118,15 +118,15 @@ def _version_profile(records: DataFrame, version_field: str, enum_field: str) ->
             F.lit(kind).alias("kind"), subject.alias("subject"), json_type.alias("json_type")
         )
 
-    doc = F.col("doc")
+    doc = document()
     fields = F.transform(
-        F.map_entries(F.try_variant_get(doc, "$", "map<string, variant>")),
-        lambda field: trait("field", field.key, sj.json_type(field.value)),
+        F.map_entries(doc.members()),
+        lambda field: trait("field", field.key, Json(field.value).type_name()),
     )
-    enum_value = trait("value", non_empty(sj.string_at(doc, f"$.{enum_field}")), F.lit("string"))
+    enum_value = trait("value", non_empty(doc[enum_field].string()), F.lit("string"))
     counts = (
-        sj.with_object(records.select(*POSITION, "record_value").distinct(), "record_value")
-        .withColumn("version", sj.integer_at(doc, f"$.{version_field}"))
+        with_document(records.select(*POSITION, "record_value").distinct(), "record_value")
+        .withColumn("version", doc[version_field].integer())
         .select("version", F.inline(F.array_append(fields, enum_value)))
         .dropna()
         .groupBy("version", "kind", "subject", "json_type")

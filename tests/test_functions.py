@@ -9,11 +9,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.functions import strict_json as sj
 from lakewright.functions.casts import parse_as, parse_instant, parse_number, parse_quantity
 from lakewright.functions.markup import visible_text
 from lakewright.functions.packing import pack, unpack
 from lakewright.functions.sizes import readable_size
+from lakewright.functions.strict_json import document, is_malformed, with_document
 from lakewright.functions.text import first_words, tokens, trigram_set, words
 from lakewright.functions.times import from_epoch
 from lakewright.functions.vectors import is_usable
@@ -72,8 +72,8 @@ def test_only_one_complete_object_is_parsed(frame):
     # Deliberately corrupted payloads, made up for the test.
     bad = [b"", b'{"a":1', b'{"a":1}x', b'{"a":1}{}', b'{"a":1},2', b'{"a":1}]', b'[{"a":1}]']
     bad += [b"{'a':1}", b'{"a":NaN}', b'{"a":"\xff"}', b'\xef\xbb\xbf{"a":1}', b"null", None]
-    rows = sj.with_object(frame("raw binary", *zip(good + bad)), "raw")
-    found = tuples(rows.select(F.col("doc").isNotNull(), sj.integer_at(F.col("doc"), "$.a")))
+    rows = with_document(frame("raw binary", *zip(good + bad)), "raw")
+    found = tuples(rows.select(~is_malformed(), document()["a"].integer()))
     assert found == [(True, 1)] * len(good) + [(False, None)] * len(bad)
 
 
@@ -90,13 +90,10 @@ def test_json_fields_must_have_the_type_asked_for(frame):
         "{}": ("object", None, None, None, None),
         "null": (None,) * 5,
     }
-    doc = F.col("doc")
-    rows = sj.with_object(frame("raw string", *[(f'{{"a":{text}}}',) for text in expected]), "raw")
-    found = rows.select(
-        sj.json_type(sj.member(doc, "$.a")),
-        *(read(doc, "$.a") for read in (sj.string_at, sj.integer_at, sj.number_at)),
-        F.array_size(sj.array_at(doc, "$.a")),
-    )
+    value = document()["a"]
+    rows = with_document(frame("raw string", *[(f'{{"a":{text}}}',) for text in expected]), "raw")
+    scalars = value.string(), value.integer(), value.number()
+    found = rows.select(value.type_name(), *scalars, F.array_size(value.elements()))
     assert tuples(found) == list(expected.values())
 
 
