@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.sizes import MB, files_needed
 from lakewright.session import local_rows
-from lakewright.sources.tables import FILE_NO, Table
+from lakewright.sources.tables import FILE_NO, Partition, Table
 
 TARGET_FILE_BYTES = 128 * MB
 ESTIMATED_ROW_BYTES = 200
@@ -46,28 +46,37 @@ def compact(
     """Merge the small files of the partitions that meet ``where`` into files of the target size.
 
     Merged rows compress better, so a partition can come out with files that are still too small.
-    It is then merged again; every pass lowers its file count.
+    It is then merged again, for as long as that lowers its file count.
     """
-    while plan := _compaction_plan(table, where, target_bytes):
-        starts = [0, *accumulate(plan.values())]
-        slots = local_rows(
-            table.spark,
-            [(list(key), start, files) for (key, files), start in zip(plan.items(), starts)],
-            "_key array<string>, _first int, _files int",
-        )
-        rows = table.read_partitions(set(plan)).withColumn("_place", stored_place())
-        file_no = F.col("_first") + F.pmod("_place", "_files")
-        placed = (
-            rows.join(F.broadcast(slots), table.partition_key() == F.col("_key"))
-            .withColumn(FILE_NO, file_no.cast("int"))
-            .drop("_place", *slots.columns)
-        )
-        table.rewrite(placed, set(plan), files=starts[-1])
-        if starts[-1] == len(plan):
+    plan = _compaction_plan(table, where, target_bytes)
+    while plan:
+        _merge_files(table, plan)
+        if max(plan.values()) == 1:
             break
+        remaining = _compaction_plan(table, where, target_bytes)
+        plan = {key: files for key, files in remaining.items() if files < plan.get(key, 0)}
 
 
-def _compaction_plan(table: Table, where: Column | None, target_bytes: int) -> dict[tuple, int]:
+def _merge_files(table: Table, plan: dict[Partition, int]) -> None:
+    """Rewrite each of the planned partitions into its number of files."""
+    starts = [0, *accumulate(plan.values())]
+    slots = local_rows(
+        table.spark,
+        [(list(key), start, files) for (key, files), start in zip(plan.items(), starts)],
+        "_key array<string>, _first int, _files int",
+    )
+    file_no = F.col("_first") + F.pmod("_place", "_files")
+    placed = (
+        table.read_partitions(set(plan))
+        .withColumn("_place", stored_place())
+        .join(F.broadcast(slots), table.partition_key() == F.col("_key"))
+        .withColumn(FILE_NO, file_no.cast("int"))
+        .drop("_place", *slots.columns)
+    )
+    table.rewrite(placed, set(plan), files=starts[-1])
+
+
+def _compaction_plan(table: Table, where: Column | None, target_bytes: int) -> dict[Partition, int]:
     wanted = files_needed(F.col("bytes"), target_bytes)
     fragmented = partition_files(table, where).where(F.col("files") > wanted)
     rows = fragmented.select(table.partition_key(), wanted).collect()

@@ -56,7 +56,7 @@ def export_sheets(
     The run covers ``first_day``, or the range up to ``last_day``, or else every day fetched, and
     replaces the output of just those days. ``extras`` are constant fields for every object.
     """
-    in_run = _covering(first_day, last_day)
+    in_run = _covering(fetches, first_day, last_day)
     daily = sheets.daily_fetches(fetches).where(in_run)
     added = {**sheets.ingestion_metadata(), **{name: F.lit(text) for name, text in extras.items()}}
     rows = sheets.sheet_records(daily, added)
@@ -76,7 +76,7 @@ def export_packed_sheets(
 
     The output's schema then stays the same whatever people do to the sheet's columns.
     """
-    in_run = _covering(first_day, last_day)
+    in_run = _covering(fetches, first_day, last_day)
     daily = sheets.daily_fetches(fetches).where(in_run)
     rows = sheets.packed_rows(daily, separator)
     record = sheets.as_map({payload_field: F.col("payload"), **sheets.ingestion_metadata()})
@@ -84,10 +84,13 @@ def export_packed_sheets(
     return rows
 
 
-def _covering(first_day: date | None, last_day: date | None) -> Column:
-    if first_day is None:
-        return F.lit(True) if last_day is None else F.col(EXPORT_DATE) <= last_day
-    return F.col(EXPORT_DATE).between(first_day, last_day or first_day)
+def _covering(fetches: DataFrame, first_day: date | None, last_day: date | None) -> Column:
+    if first_day is not None:
+        return F.col(EXPORT_DATE).between(first_day, last_day or first_day)
+    if last_day is not None:
+        raise ValueError("A range of days needs its first day.")
+    days = fetches.select(F.to_date("fetched_at")).distinct().collect()
+    return F.col(EXPORT_DATE).isin([day for (day,) in days])
 
 
 def _write_export(

@@ -126,9 +126,15 @@ class Table:
         return F.expr(_text_array(map(sql_name, self.partition_by)))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions in which ``rows`` belong."""
-        distinct = rows.select(*self.partition_by).distinct()
-        return {tuple(key) for (key,) in distinct.select(self.partition_key()).collect()}
+        """The partitions of the existing table into which ``rows`` would be written."""
+        schema = self.spark.table(self.name).schema
+        typed = [F.col(name).cast(schema[name].dataType) for name in self.partition_by]
+        keys = rows.select(*typed).distinct().select(self.partition_key()).collect()
+        # Spark files empty text under the null partition.
+        return {
+            tuple(None if value in ("", _NULL_PARTITION) else value for value in key)
+            for (key,) in keys
+        }
 
     def read_partitions(self, partitions: set[Partition]) -> DataFrame:
         """The rows of some partitions; the folders of the others are not listed."""

@@ -8,8 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakewright.lake import Lake
 
-# State lives on disk instead of the heap, and a batch uploads only what it changed.
 STATE_SETTINGS = {
+    # A busy key's rows are merged into sessions before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # State lives on disk instead of the heap, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

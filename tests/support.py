@@ -91,7 +91,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def data_files(folder: str) -> set[Path]:
     """The data files below a folder."""
-    return set(Path(folder).rglob("part-*"))
+    return set(Path(folder.removeprefix("file:")).rglob("part-*"))
 
 
 def final_plan(rows: DataFrame) -> str:

@@ -66,7 +66,8 @@ def test_ragged_and_empty_grids(spark, own_data, job, sql):
 
 def test_an_export_keeps_nulls_and_a_rerun_replaces_only_its_day(lake, dataset):
     kept, replaced = fetch(1, [["Name", "Age"], ["Zoë"]]), fetch(2, [["a"], ["b"]], day=2)
-    sheets.export_sheets(dataset("sheet_values", kept, replaced), lake)
+    for fetched in (kept, replaced):
+        sheets.export_sheets(dataset("sheet_values", fetched), lake)
     emptied = dataset("sheet_values", fetch(3, [["a"]], day=2), fetch(4, [["x"], ["y"]], day=1))
     sheets.export_sheets(emptied, lake, date(2025, 4, 2))
 

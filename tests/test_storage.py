@@ -187,7 +187,7 @@ def test_an_audit_of_a_real_folder_reports_unreadable_tables(spark, lake, datase
     entry = dict(table_id=1, catalog_name="c", schema_name="s", table_name="t")
     catalog = dataset(
         "catalog_tables",
-        entry | {"table_path": f"file:{lake.table_folder('t')}"},
+        entry | {"table_path": "file:" + lake.table_folder("t").removeprefix("file:")},
         entry | {"table_id": 2, "table_name": "lost"},
     )
     largest = audits.audit_storage(catalog, files.list_files(spark, lake.folder("tables")), lake)

@@ -138,6 +138,18 @@ def test_a_closed_window_is_never_revised_and_its_state_is_released(lake, datase
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_closed_sessions_are_complete_while_events_keep_within_the_delay(spark, own_data):
+    draw = random.Random(0)
+    minutes = [10 * draw.randrange(100) for _ in range(90)]
+    rows = [
+        event(event_id, draw.choice(["a", "", None]), minute, minute + draw.choice([0, 59]))
+        for event_id, minute in enumerate(minutes)
+    ]
+    folder = own_data(raw_user_events=[*rows, rows[0], event(99, "a", None, 0)])
+    sessions = aggregates.stream_closed_sessions(spark, folder).toArrow()
+    assert_same_rows(sessions, run_sql(expected.SESSIONS_SQL, folder))
+
+
 def test_a_watermark_drops_only_late_events(spark, data_dir):
     limits = tuples(run_sql(expected.WINDOW_COUNT_BOUNDS_SQL, data_dir))
     bounds = {row[:2]: row[2:] for row in limits}

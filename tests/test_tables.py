@@ -39,6 +39,13 @@ def test_overwriting_partitions_empties_its_scope_and_spares_the_rest(lake, fram
     assert data_files(lake.table_folder("t/part=c")) == spared
 
 
+def test_empty_text_refills_the_null_partition(lake, frame):
+    table = lake.table("t", partition_by=["part"])
+    for row_id in (1, 2):
+        table.overwrite_partitions(frame(ROWS, (row_id, "")), scope=F.lit(True))
+    assert_rows(table.read(), [(2, None)])
+
+
 def test_a_table_made_elsewhere_is_never_changed(lake, frame):
     frame(ROWS, (1, "a")).write.partitionBy("part").saveAsTable(lake.qualified("t"))
     table, rows = lake.table("t", partition_by=["part"]), frame(ROWS, (2, "b"))
