@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.execution import cached
 from lakewright.functions.logic import all_of, holds
 from lakewright.operators.keyed import latest_per_key, union_all, with_keys, without_keys
-from lakewright.session import cached
 from lakewright.sources.tables import Table, align_columns
 
 # What to do when a batch's columns differ from the target's.

@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.execution import local_rows
 from lakewright.functions.sizes import MB, files_needed
-from lakewright.session import local_rows
 from lakewright.sources.tables import FILE_NO, Partition, Table
 
 TARGET_FILE_BYTES = 128 * MB

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewright.execution import materialize
 from lakewright.functions.casts import parse_quantity
 from lakewright.operators.keyed import first_per_key, join_per_key
-from lakewright.session import materialize
 
 # Features are hashed into this many weights, which bounds the model for broadcasting.
 FEATURE_BUCKETS = 2**18

@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.execution import materialize, run_together
 from lakewright.functions.logic import any_of, holds, once
 from lakewright.functions.models import Embedder, embed
 from lakewright.functions.similarity import POSITIVE_COSINE, SET_COSINE, WEIGHTED_OVERLAP
 from lakewright.functions.text import non_empty, tokens, trigram_set
 from lakewright.operators.keyed import join_per_key, top_per_key, union_all
 from lakewright.operators.search import Finder, Search
-from lakewright.session import materialize, run_together
 
 CANDIDATES = 10
 

@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lakewright.execution import run_together
 from lakewright.lake import Lake
-from lakewright.session import run_together
 
 DataTest = Callable[[DataFrame], DataFrame]
 

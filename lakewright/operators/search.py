@@ -7,7 +7,6 @@ does not depend on floating-point noise.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from lakewright.execution import materialize, spread
 from lakewright.functions.similarity import Measure
 from lakewright.functions.sizes import MB
 from lakewright.operators.keyed import top_per_key
-from lakewright.session import materialize
 
 # The most that one side may take up in a task, and so also the most that is ever broadcast.
 BLOCK_BYTES = 32 * MB
@@ -39,8 +38,8 @@ class Search:
     """How to find each query's ``k`` best corpus rows.
 
     ``query_key`` identifies a query, and ``tiebreak`` names the corpus columns that order equal
-    scores. A result row has all columns of both sides but their features, which must not share a
-    name, and also ``score`` and ``rank``.
+    scores. A result row has its ``score`` and ``rank`` and every column of both sides except the
+    features, so those columns need different names.
     """
 
     measure: Measure
@@ -64,7 +63,7 @@ class Search:
         return self._merge(corpus.mapInArrow(scan, schema))
 
     def index(self, corpus: DataFrame) -> Finder:
-        """Prepare a corpus for many queries, which stay where they lie if it can be broadcast."""
+        """Prepare a corpus for many queries; if it is small enough, it is broadcast to them."""
         corpus = materialize(corpus)
         if not self._fits(corpus):
             return lambda queries: self._in_one_cell(materialize(queries), corpus)
@@ -77,7 +76,7 @@ class Search:
                 for batch in batches:
                     yield from self._best(schema, pa.table(batch), shared.value).to_batches()
 
-            return queries.mapInArrow(answer, schema)
+            return spread(queries).mapInArrow(answer, schema)
 
         return find
 
@@ -103,8 +102,11 @@ class Search:
         left = placed(queries, self.query_key, "_query_block", "_corpus_block")
         right = placed(corpus, self.tiebreak, "_corpus_block", "_query_block")
         schema = _result_schema(queries.drop(CELL), corpus.drop(CELL))
-        best = partial(self._best, schema)
-        return self._merge(left.cogroup(right).applyInArrow(lambda a, b: best(a, b), schema))
+
+        def meet(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
+            return self._best(schema, query_block, corpus_block)
+
+        return self._merge(left.cogroup(right).applyInArrow(meet, schema))
 
     def _in_one_cell(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
         return self.within_cells(*(side.withColumn(CELL, F.lit(0)) for side in (queries, corpus)))

@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.execution import cached, materialize
 from lakewright.functions.similarity import COSINE
 from lakewright.functions.vectors import elementwise, list_array, smallest, unit_matrix
 from lakewright.operators.keyed import top_per_key
 from lakewright.operators.search import CELL, Search
-from lakewright.session import cached, materialize
 
 log = logging.getLogger(__name__)
 

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.execution import local_rows, run_together
 from lakewright.lake import Lake
 from lakewright.operators.keyed import first_per_key
-from lakewright.session import local_rows, run_together
 from lakewright.sources.datasets import read_dataset
 from lakewright.sources.tables import Table
 

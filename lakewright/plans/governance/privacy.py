@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import local_rows, run_together, spread
 from lakewright.lake import Lake
 from lakewright.operators import privacy
 from lakewright.operators.incremental import Deletion, merge
 from lakewright.operators.inventory import full_name
 from lakewright.plans.governance import catalog as governed
 from lakewright.plans.governance.catalog import Governed
-from lakewright.session import local_rows, run_together
-from lakewright.sources.datasets import read_dataset, spread
+from lakewright.sources.datasets import read_dataset
 from lakewright.sources.tables import Table
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakewright.execution import cached, materialize, run_together, spread
 from lakewright.functions.money import AMOUNT_TYPE
 from lakewright.functions.times import from_epoch
 from lakewright.lake import Lake
 from lakewright.operators import cdc
 from lakewright.operators.incremental import KEY_BUCKET, merge_latest, with_key_bucket
 from lakewright.operators.snapshots import SNAPSHOT_DATE, snapshots_between
-from lakewright.session import cached, materialize, run_together
-from lakewright.sources.datasets import read_dataset, spread, stream_dataset
+from lakewright.sources.datasets import read_dataset, stream_dataset
 from lakewright.sources.files import JSON_OPTIONS, read_files
 from lakewright.sources.topics import POSITION, rejects_of
 from lakewright.streaming.events import drop_repeats

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import run_together
 from lakewright.functions.money import AMOUNT_TYPE
 from lakewright.functions.packing import DEFAULT_SEPARATOR
 from lakewright.lake import Lake
 from lakewright.operators import sheets
 from lakewright.operators.incremental import KEY_BUCKET, merge_latest, with_key_bucket
 from lakewright.operators.sheets import EXPORT_DATE, FETCH_ORDER, WORKSHEET_KEY
-from lakewright.session import run_together
 from lakewright.sources.datasets import read_dataset
 from lakewright.sources.files import JSON_OPTIONS, read_typed_json
 

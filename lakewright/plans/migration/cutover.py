@@ -6,6 +6,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import local_rows, run_together
 from lakewright.functions.casts import parse_as
 from lakewright.functions.logic import holds
 from lakewright.functions.money import TOTAL_TYPE, total
@@ -15,7 +16,6 @@ from lakewright.operators import quality
 from lakewright.operators.keyed import join_per_key, latest_per_key, without_keys
 from lakewright.operators.migration import ColumnChanges, column_change_report, write_migrated
 from lakewright.operators.publishing import publish
-from lakewright.session import local_rows, run_together
 from lakewright.sources.datasets import read_dataset
 
 ORDER_CHANGES = ColumnChanges(

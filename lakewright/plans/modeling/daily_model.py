@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import run_together
 from lakewright.functions.times import start_of
 from lakewright.lake import Lake
 from lakewright.operators import privacy, retention
 from lakewright.operators.incremental import evolve_schema
 from lakewright.operators.quality import null_counts
-from lakewright.session import run_together
 from lakewright.sources.datasets import read_dataset
 
 DAYS_TO_KEEP = 90

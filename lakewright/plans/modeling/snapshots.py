@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import run_together
 from lakewright.functions.logic import any_of
 from lakewright.functions.times import start_of
 from lakewright.lake import Lake
@@ -16,7 +17,6 @@ from lakewright.operators.snapshots import (
     snapshot_from_previous,
     snapshots_between,
 )
-from lakewright.session import run_together
 from lakewright.sources.datasets import read_dataset
 from lakewright.sources.tables import Table
 

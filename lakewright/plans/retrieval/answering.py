@@ -5,12 +5,13 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import spread
 from lakewright.functions.models import Embedder, LanguageModel, complete
 from lakewright.functions.text import word_set
 from lakewright.lake import Lake
 from lakewright.operators import passages
 from lakewright.operators.privacy import redact
-from lakewright.sources.datasets import read_dataset, spread
+from lakewright.sources.datasets import read_dataset
 
 CHUNKS_PER_QUESTION = 5
 WORD_BUDGET = 600

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import spread
 from lakewright.functions.markup import visible_text
 from lakewright.functions.models import Embedder, embed, hashed_words
 from lakewright.functions.similarity import COSINE
@@ -10,7 +11,7 @@ from lakewright.lake import Lake
 from lakewright.operators.incremental import KEY_BUCKET, merge, with_key_bucket
 from lakewright.operators.passages import chunk_texts
 from lakewright.operators.search import Search
-from lakewright.sources.datasets import read_dataset, spread
+from lakewright.sources.datasets import read_dataset
 
 SOURCE_KEY = ("source_kind", "source_id")
 

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import cached, local_rows, materialize, run_together
 from lakewright.functions.similarity import COSINE
 from lakewright.functions.vectors import elementwise, is_usable
 from lakewright.lake import Lake
 from lakewright.operators import vector_index
 from lakewright.operators.evaluation import ranking_metrics
 from lakewright.operators.search import CELL, Search
-from lakewright.session import cached, local_rows, materialize, run_together
 from lakewright.sources.datasets import read_dataset
 
 DIMENSIONS = 64

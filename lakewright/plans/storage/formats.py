@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import run_together
 from lakewright.functions.money import total
 from lakewright.lake import Lake
 from lakewright.operators.keyed import union_all
-from lakewright.session import run_together
 from lakewright.sources.datasets import read_dataset
 from lakewright.sources.files import read_files, write_archive, write_files
 

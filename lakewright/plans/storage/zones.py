@@ -1,16 +1,14 @@
 """Carrying data from the raw zone, through the processed zone, into curated tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import cached, spread
 from lakewright.functions.casts import parse_as
 from lakewright.functions.money import total
 from lakewright.lake import Lake
 from lakewright.operators.keyed import first_per_key
-from lakewright.session import cached, run_together
-from lakewright.sources.datasets import SCHEMAS, read_dataset, spread
+from lakewright.sources.datasets import SCHEMAS, read_dataset
 from lakewright.sources.files import JSON_OPTIONS, read_files
 
 
@@ -25,11 +23,8 @@ def refresh_zones(events: DataFrame, lake: Lake) -> None:
     is_complete = F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
     with cached(first_per_key(raw, ["event_id"], ["ingested_at"])) as unique:
         complete = unique.where(is_complete).withColumn("event_date", F.to_date("created_at"))
-        processed, _ = run_together(
-            lake.spark,
-            partial(lake.save, "processed_events", complete, partition_by=["event_date"]),
-            partial(lake.save, "incomplete_events", unique.where(~is_complete)),
-        )
+        processed = lake.save("processed_events", complete, partition_by=["event_date"])
+        lake.save("incomplete_events", unique.where(~is_complete))
 
     daily = processed.groupBy("event_date", "event_type").agg(
         F.count("*").alias("event_count"),

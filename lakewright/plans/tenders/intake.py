@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import materialize, run_together, spread
 from lakewright.functions.models import LanguageModel, complete
 from lakewright.functions.times import month_label
 from lakewright.lake import Lake
 from lakewright.operators import evaluation, extraction
 from lakewright.operators.incremental import LOAD_NO, append_load
 from lakewright.operators.keyed import without_keys
-from lakewright.session import materialize, run_together
-from lakewright.sources.datasets import read_dataset, spread
+from lakewright.sources.datasets import read_dataset
 from lakewright.sources.mail import AttachmentParsers, mail_parts, plain_text
 
 PROMPT_TOKENS = 150

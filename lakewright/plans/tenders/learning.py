@@ -5,13 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import materialize
 from lakewright.lake import Lake
 from lakewright.operators import evaluation
 from lakewright.operators.keyed import join_per_key
 from lakewright.operators.line_spotting import learn_lines, spot_items
 from lakewright.operators.sku_learning import predict_skus
 from lakewright.plans.tenders.intake import accepted_items, mail_texts, read_tenders
-from lakewright.session import materialize
 from lakewright.sources.datasets import read_dataset
 
 TRAINED_UNTIL = datetime(2025, 4, 1, tzinfo=UTC)

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import materialize, run_together
 from lakewright.lake import Lake
 from lakewright.operators import crm, extraction, matching
 from lakewright.operators.incremental import LOAD_NO, next_load_no
 from lakewright.operators.keyed import without_keys
 from lakewright.plans.tenders.intake import mail_texts, read_tenders, rejected_replies
 from lakewright.plans.tenders.mapping import recalled_items
-from lakewright.session import materialize, run_together
 from lakewright.sources.datasets import read_dataset
 from lakewright.sources.files import JSON_OPTIONS
 

@@ -64,9 +64,6 @@ SCHEMAS = {
 # A micro-batch takes about this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 1024**3
 
-# A Parquet file is split between its row groups, which are usually this large.
-ROW_GROUP_BYTES = 128 * 1024**2
-
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a dataset lies."""
@@ -89,19 +86,3 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def batch_bytes(spark: SparkSession) -> int:
     """How much input one micro-batch should take on this cluster."""
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a DataFrame's size, which it takes from file sizes."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is too small to split, ahead of costly row work.
-
-    A scan with enough files or bytes to keep the cluster busy is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores)

@@ -9,11 +9,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewright.execution import materialize
 from lakewright.functions.casts import parse_instant
 from lakewright.functions.strict_json import DOCUMENT, Json, document, is_malformed, with_document
 from lakewright.functions.text import non_empty
 from lakewright.operators.keyed import first_per_key
-from lakewright.session import materialize
 from lakewright.sources.topics import POSITION
 from lakewright.streaming.windows import interval
 

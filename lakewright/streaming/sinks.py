@@ -1,16 +1,15 @@
 """Outputs and state that stay right when Spark runs a batch again after a failure."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakewright.execution import cached
 from lakewright.lake import Lake
 from lakewright.operators.keyed import latest_per_key
-from lakewright.session import cached, run_together
 from lakewright.streaming.runner import run_stream
 
 BATCH_ID = "batch_id"
@@ -108,9 +107,7 @@ def splits_to(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            writes = [
-                partial(tables[name].write, part(batch), batch_id) for name, part in outputs.items()
-            ]
-            run_together(lake.spark, *writes)
+            for name, part in outputs.items():
+                tables[name].write(part(batch), batch_id)
 
     return rows.writeStream.foreachBatch(write)

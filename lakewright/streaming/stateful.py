@@ -12,9 +12,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewright.execution import cached, run_together
 from lakewright.lake import Lake
 from lakewright.operators.keyed import first_per_key, number_per_key
-from lakewright.session import cached, run_together
 from lakewright.streaming.sinks import BatchState, BatchTable
 
 
@@ -70,7 +70,6 @@ class CountWindows:
         size: int,
         measures: Sequence[Column],
     ):
-        self._spark = lake.spark
         self._output = BatchTable(lake, name)
         self._open = BatchState(lake, f"{name}__open")
         self._counter = KeyedCounter(lake, name, keys, order, "row_no")
@@ -78,13 +77,8 @@ class CountWindows:
         self._size, self._measures = size, measures
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self._spark,
-            partial(self._fire, self._counter.number(batch, batch_id), batch_id),
-            partial(self._counter.advance, batch, batch_id),
-        )
-
-    def _fire(self, numbered: DataFrame, batch_id: int) -> None:
+        self._counter.advance(batch, batch_id)
+        numbered = self._counter.number(batch, batch_id)
         placed = numbered.withColumn("window_no", F.ceil(F.col("row_no") / self._size))
         is_full = F.count("*").over(Window.partitionBy(*self._window)) == self._size
         with cached(self._open.extend(placed, batch_id).withColumn("is_full", is_full)) as rows:

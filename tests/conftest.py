@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakewright import Lake, build_session
-from lakewright.session import local_rows
+from lakewright.execution import local_rows
 from lakewright.sources.datasets import SCHEMAS, dataset_path
 
 
@@ -17,12 +17,15 @@ def spark(tmp_path_factory):
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={scratch}",
     }
-    session = build_session("local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.session import local_rows
+from lakewright.execution import local_rows
 from lakewright.sources.datasets import SCHEMAS, dataset_path
 
 

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakewright.execution import materialize
 from lakewright.operators import keyed
 from lakewright.operators.reconcile import KeyedComparison
 from lakewright.plans.analytics import sales
 from lakewright.plans.ingestion.changes import cdc_state_as_of
-from lakewright.session import materialize
 from tests.support import assert_rows, data_files, final_plan, tuples
 
 

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakewright import Table
@@ -68,6 +69,19 @@ def test_files_are_sorted(spark, lake):
     assert all(values == sorted(values) for values in files)
 
 
+def test_a_task_lost_halfway_through_its_write_doubles_nothing(spark, lake):
+    def lose_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    rows = spark.range(50_000, numPartitions=2)
+    table = lake.table("t", partition_by=["part"], rebalance=False)
+    unreliable = rows.mapInArrow(lose_the_first_attempt, rows.schema)
+    table.overwrite_partitions(unreliable.withColumn("part", F.lit(0)))
+    assert_rows(table.read().agg(F.count("*"), F.count_distinct("id")), [(50_000, 50_000)])
+
+
 def test_a_rewrite_that_fails_while_computing_changes_nothing(lake, frame):
     table = lake.table("t", partition_by=["part"])
     table.overwrite(frame(ROWS, (0, "a"), (2, "b")))
