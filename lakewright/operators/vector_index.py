@@ -150,7 +150,8 @@ def _probes_needed(
     search: Search, queries: DataFrame, corpus: DataFrame, anchors: np.ndarray, recall: float
 ) -> int:
     """How many cells a query must read, measured by searching exactly for a sample of queries."""
-    sample = queries.orderBy(F.xxhash64("query_id")).limit(_CALIBRATION_QUERIES)
+    # The seeds came from the other end of this order. Lying near centres, they are too easy.
+    sample = queries.orderBy(F.xxhash64("query_id").desc()).limit(_CALIBRATION_QUERIES)
     truth = search.with_few_queries(
         sample.withColumn("asked", F.col("vector")), corpus.withColumn("found", F.col("vector"))
     )
