@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewright.execution import materialize
 from lakewright.functions.logic import all_of
-from lakewright.functions.times import time_slice
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -67,24 +67,28 @@ def number_per_key(
     order: Sequence[str],
     name: str,
     earlier: DataFrame | None = None,
-    slice_seconds: int = 60,
 ) -> DataFrame:
-    """Number each key's rows in an order that starts with a timestamp column.
+    """Number each key's rows in the given order, from 1 or after the key's ``name`` in ``earlier``.
 
-    No task sorts a whole key. Rows are numbered inside short time slices, and each slice is
-    shifted by the sizes of the key's slices before it. Numbers start at 1, or after the key's
-    ``name`` in ``earlier``.
+    A window would sort a whole key in one task. Here the rows are sorted into ranges of equal
+    size, which cut through a hot key and even through a run of copies. A row's number is its place
+    in its range, shifted by the key's rows in the ranges before.
     """
-    interval = time_slice(order[0], slice_seconds).alias("_interval")
-    sliced = rows.withColumn("_slice", F.struct(*keys, interval))
-    sizes = rows.groupBy(*keys, interval).agg(F.count("*").alias("_size"))
-    sizes = sizes.withColumn("_slice", F.struct(*keys, "_interval"))
+    ranged = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*keys, *order, "_origin")
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    # The ranges come from a sample, so they must be fixed before they are used twice.
+    placed = materialize(ranged.drop("_origin"))
+    runs = placed.groupBy(*keys, "_range").agg(
+        F.count("*").alias("_size"), F.max("_place").alias("_last_place")
+    )
     if earlier is not None:
-        # Earlier counts have no slice, so they sort before all of the key's slices.
-        sizes = union_all([sizes, earlier.select(*keys, F.col(name).alias("_size"))])
-    offset = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_size")
-    offsets = sizes.select("_slice", offset.alias("_offset"))
-
-    place = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    placed = sliced.join(offsets, "_slice")
-    return placed.withColumn(name, F.col("_offset") + place).drop("_slice", "_offset")
+        # Earlier counts have no range, so they sort before all of the key's runs.
+        runs = union_all([runs, earlier.select(*keys, F.col(name).alias("_size"))])
+    last_number = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = runs.select(*keys, "_range", (last_number - F.col("_last_place")).alias("_shift"))
+    shifted = join_per_key(placed, shifts.dropna(subset=["_range"]), [*keys, "_range"])
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))

@@ -85,8 +85,8 @@ class KeyedComparison:
                 without_keys(new, old, ["_key"]).withColumn(status, F.lit(ONLY_NEW)),
             ]
         )
-        for copies in ("_old_copies", "_new_copies"):
-            found = repeat_rows(found, F.coalesce(copies, F.lit(1)))
+        copies = F.coalesce("_old_copies", F.lit(1)) * F.coalesce("_new_copies", F.lit(1))
+        found = repeat_rows(found, copies)
 
         matches = {
             name: self._comparable("old", name).eqNullSafe(self._comparable("new", name))
@@ -186,10 +186,11 @@ def _common_type(old: DataFrame, new: DataFrame, column: str) -> DataType:
 
 
 def repeat_rows(rows: DataFrame, times: Column, block: int = 65_536) -> DataFrame:
-    """Each row ``times`` times, generated block by block so that no array grows with the count."""
+    """Each row ``times`` times, generated in blocks that are shared out over all cores."""
     blocks = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-block))))
     copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(block)).cast("int"))
-    return blocks.withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
+    shared_out = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return shared_out.withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
 
 
 def sample_keys(table: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:

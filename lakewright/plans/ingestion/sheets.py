@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.execution import run_together
+from lakewright.execution import run_together, spread
 from lakewright.functions.money import AMOUNT_TYPE
 from lakewright.functions.packing import DEFAULT_SEPARATOR
 from lakewright.lake import Lake
@@ -59,7 +59,7 @@ def export_sheets(
     in_run = _covering(fetches, first_day, last_day)
     daily = sheets.daily_fetches(fetches).where(in_run)
     added = {**sheets.ingestion_metadata(), **{name: F.lit(text) for name, text in extras.items()}}
-    rows = sheets.sheet_records(daily, added)
+    rows = sheets.sheet_records(spread(daily), added)
     _write_export(lake, "sheet_exports", daily, rows, F.col("record"), in_run)
     return rows
 
@@ -78,7 +78,7 @@ def export_packed_sheets(
     """
     in_run = _covering(fetches, first_day, last_day)
     daily = sheets.daily_fetches(fetches).where(in_run)
-    rows = sheets.packed_rows(daily, separator)
+    rows = sheets.packed_rows(spread(daily), separator)
     record = sheets.as_map({payload_field: F.col("payload"), **sheets.ingestion_metadata()})
     _write_export(lake, "packed_sheet_exports", daily, rows, record, in_run)
     return rows

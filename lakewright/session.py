@@ -16,6 +16,8 @@ REQUIRED_SETTINGS = {
 # Settings of the sessions that this library starts itself.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark removes the intermediate results that it stored once nothing uses them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

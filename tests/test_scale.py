@@ -62,7 +62,7 @@ def test_the_latest_row_is_chosen_before_the_shuffle_too(skewed):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_sliced_numbering_equals_one_window_per_key(frame, skewed):
+def test_numbering_by_ranges_equals_one_window_per_key(as_if_large, frame, skewed):
     rows = skewed.select(
         F.nullif(F.col("key") % 5, F.lit(4)).alias("key"),
         F.timestamp_seconds(F.col("value") % 500).alias("time"),
@@ -75,6 +75,13 @@ def test_sliced_numbering_equals_one_window_per_key(frame, skewed):
     assert_rows(numbered, tuples(rows.withColumn("n", plain + head_start)))
 
 
+def test_a_run_of_copies_is_numbered_by_several_tasks(as_if_large, spark):
+    copies = spark.range(30_000).select(*((F.col("id") * 0).alias(name) for name in "kv"))
+    numbered = keyed.number_per_key(copies, ["k"], ["v"], "n")
+    numbers, tasks = zip(*tuples(numbered.select("n", F.spark_partition_id())))
+    assert sorted(numbers) == list(range(1, 30_001)) and len(set(tasks)) > 1
+
+
 def test_a_hot_partition_is_written_by_several_tasks(as_if_large, lake, skewed):
     rows = skewed.withColumn("part", (F.col("key") != 1).cast("int"))
     lake.save("t", rows, partition_by=["part"])
