@@ -5,7 +5,7 @@ import pytest
 from lakewright import cli
 from lakewright.plans.analytics.sql import SALES_PER_REGION_SQL
 from lakewright.plans.modeling.sql import REFRESHED_SNAPSHOT_SQL
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_rows, assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -34,6 +34,14 @@ def test_a_scheduled_run_writes_to_the_named_lake(main, lake, data_dir):
     assert_same_rows(lake.read("record_snapshots").select(*wanted.column_names).toArrow(), wanted)
 
 
+def test_any_two_tables_can_be_reconciled(main, spark, frame, tmp_path, capsys):
+    frame("id int, v int", (1, 1), (2, 2)).write.parquet(f"{tmp_path}/old")
+    frame("id int, v int", (1, 1), (2, 3)).write.parquet(f"{tmp_path}/new")
+    main(f"reconcile {tmp_path}/old {tmp_path}/new --keys id --compare v --output {tmp_path}/diff")
+    assert_rows(spark.read.parquet(f"{tmp_path}/diff"), [(2, "MATCH_IN_BOTH", 2, 3, False, True)])
+    assert "rows_in_both_with_data_mismatches | 1" in capsys.readouterr().out
+
+
 def test_a_malformed_month_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main("backfill 2025-13 2025-14 --data d --database b --root r".split())
