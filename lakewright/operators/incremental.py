@@ -1,5 +1,6 @@
 """Strategies for bringing a batch into a stored table, each touching as little of it as it can."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lakewright.execution import cached
 from lakewright.functions.logic import all_of, holds
+from lakewright.lake import Lake
 from lakewright.operators.keyed import latest_per_key, union_all, with_keys, without_keys
 from lakewright.sources.tables import Table, align_columns
 
@@ -18,6 +20,10 @@ SCHEMA_POLICIES = ("ignore", "fail", "append_new_columns", "sync_all_columns")
 LOAD_NO = "load_no"
 KEY_BUCKET = "key_bucket"
 
+# Even a small table has so many buckets, which leaves it room to grow.
+MIN_BUCKETS = 64
+_BUCKETS_PROPERTY = "lakewright.buckets"
+
 
 class SchemaChangeError(ValueError):
     """A batch's columns differ from the target's under the 'fail' policy."""
@@ -30,8 +36,27 @@ class Deletion(NamedTuple):
     removed: int
 
 
-def with_key_bucket(rows: DataFrame, keys: Sequence[Column | str], buckets: int) -> DataFrame:
-    """Add a partition column that depends only on the key, so a key never changes partition."""
+def in_buckets(lake: Lake, name: str, buckets: int | Callable[[], int], **layout) -> Table:
+    """Open a table that is partitioned by a hash of its key, so an update rewrites only a part.
+
+    The number of buckets is stored with the table, and a writer that asks for another is refused.
+    A function, such as :func:`sized_for`, is asked only if the table is new.
+    """
+    if callable(buckets):
+        stored = Table(lake.spark, lake.qualified(name))
+        buckets = stored.properties().get(_BUCKETS_PROPERTY) if stored.exists() else buckets()
+    fixed = {**layout.pop("fixed", {}), _BUCKETS_PROPERTY: str(buckets or MIN_BUCKETS)}
+    return lake.table(name, partition_by=[KEY_BUCKET], fixed=fixed, **layout)
+
+
+def sized_for(first_load: DataFrame, rows_per_bucket: int) -> Callable[[], int]:
+    """Chooses a new table's number of buckets from the size of its first load."""
+    return lambda: max(MIN_BUCKETS, math.ceil(first_load.count() / rows_per_bucket))
+
+
+def with_key_bucket(rows: DataFrame, keys: Sequence[Column | str], target: Table) -> DataFrame:
+    """Add the partition column of a table :func:`in_buckets`; a key never changes partition."""
+    buckets = int(target.fixed[_BUCKETS_PROPERTY])
     return rows.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 

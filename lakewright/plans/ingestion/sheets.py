@@ -7,17 +7,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.execution import run_together, spread
+from lakewright.execution import materialize, run_together, spread
 from lakewright.functions.money import AMOUNT_TYPE
 from lakewright.functions.packing import DEFAULT_SEPARATOR
 from lakewright.lake import Lake
 from lakewright.operators import sheets
-from lakewright.operators.incremental import KEY_BUCKET, merge_latest, with_key_bucket
+from lakewright.operators.incremental import in_buckets, merge_latest, sized_for, with_key_bucket
 from lakewright.operators.sheets import EXPORT_DATE, FETCH_ORDER, WORKSHEET_KEY
 from lakewright.sources.datasets import read_dataset
 from lakewright.sources.files import JSON_OPTIONS, read_typed_json
+from lakewright.sources.naming import folder_name
 
 SOURCE_FIELDS = {"source": "google_sheets"}
+FETCHES_PER_BUCKET = 50_000
 
 BUDGET_COLUMNS = {
     "cost_center": "string",
@@ -28,7 +30,7 @@ BUDGET_COLUMNS = {
 }
 
 
-def land_responses(fetches: DataFrame, lake: Lake, buckets: int = 8) -> None:
+def land_responses(fetches: DataFrame, lake: Lake, buckets: int | None = None) -> None:
     """Keep each worksheet's newest response as one JSON object in ``raw_sheet_responses``."""
     responses = fetches.select(
         *WORKSHEET_KEY,
@@ -37,10 +39,14 @@ def land_responses(fetches: DataFrame, lake: Lake, buckets: int = 8) -> None:
         F.col("major_dimension").alias("majorDimension"),
         F.col("cell_values").alias("values"),
     )
-    landed = lake.table(
-        "raw_sheet_responses", partition_by=[KEY_BUCKET], file_format="json", options=JSON_OPTIONS
+    landed = in_buckets(
+        lake,
+        "raw_sheet_responses",
+        buckets or sized_for(fetches, FETCHES_PER_BUCKET),
+        file_format="json",
+        options=JSON_OPTIONS,
     )
-    bucketed = with_key_bucket(responses, WORKSHEET_KEY, buckets)
+    bucketed = with_key_bucket(responses, WORKSHEET_KEY, landed)
     merge_latest(landed, bucketed, WORKSHEET_KEY, FETCH_ORDER)
 
 
@@ -57,9 +63,9 @@ def export_sheets(
     replaces the output of just those days. ``extras`` are constant fields for every object.
     """
     in_run = _covering(fetches, first_day, last_day)
-    daily = sheets.daily_fetches(fetches).where(in_run)
+    daily = materialize(spread(sheets.daily_fetches(fetches).where(in_run)))
     added = {**sheets.ingestion_metadata(), **{name: F.lit(text) for name, text in extras.items()}}
-    rows = sheets.sheet_records(spread(daily), added)
+    rows = sheets.sheet_records(daily, added)
     _write_export(lake, "sheet_exports", daily, rows, F.col("record"), in_run)
     return rows
 
@@ -77,8 +83,8 @@ def export_packed_sheets(
     The output's schema then stays the same whatever people do to the sheet's columns.
     """
     in_run = _covering(fetches, first_day, last_day)
-    daily = sheets.daily_fetches(fetches).where(in_run)
-    rows = sheets.packed_rows(spread(daily), separator)
+    daily = materialize(spread(sheets.daily_fetches(fetches).where(in_run)))
+    rows = sheets.packed_rows(daily, separator)
     record = sheets.as_map({payload_field: F.col("payload"), **sheets.ingestion_metadata()})
     _write_export(lake, "packed_sheet_exports", daily, rows, record, in_run)
     return rows
@@ -97,8 +103,9 @@ def _write_export(
     lake: Lake, name: str, daily: DataFrame, rows: DataFrame, record: Column, in_run: Column
 ) -> None:
     """Write the records, and list the worksheets that had none in ``<name>_skipped``."""
-    exports = lake.table(name, partition_by=[EXPORT_DATE, "worksheet"], file_format="text")
-    lines = rows.select(F.to_json(record).alias("value"), *exports.partition_by)
+    exports = lake.table(name, partition_by=[EXPORT_DATE, "sheet"], file_format="text")
+    sheet = folder_name(F.col("worksheet")).alias("sheet")
+    lines = rows.select(F.to_json(record).alias("value"), EXPORT_DATE, sheet)
     skipped = lake.table(f"{name}_skipped", partition_by=[EXPORT_DATE])
     empty = daily.where(~sheets.has_data()).select("fetch_id", *WORKSHEET_KEY, EXPORT_DATE)
     run_together(

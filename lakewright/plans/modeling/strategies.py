@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from lakewright.functions.times import start_of
 from lakewright.lake import Lake
 from lakewright.operators import incremental
-from lakewright.operators.incremental import KEY_BUCKET, LOAD_NO
+from lakewright.operators.incremental import LOAD_NO
 from lakewright.operators.keyed import latest_per_key
 from lakewright.plans.modeling.snapshots import RECORD_KEY, RECORD_VERSION
 from lakewright.sources.datasets import read_dataset
 
+USERS_PER_BUCKET = 500_000
+
 
 def append_new_events(events: DataFrame, lake: Lake) -> None:
     """Append to ``event_log`` the events created after its newest one.
@@ -36,14 +38,15 @@ def reload_recent_days(events: DataFrame, lake: Lake) -> None:
     target.overwrite_partitions(batch)
 
 
-def merge_changed_users(profiles: DataFrame, lake: Lake, buckets: int = 8) -> None:
+def merge_changed_users(profiles: DataFrame, lake: Lake, buckets: int | None = None) -> None:
     """Upsert into ``users`` the profiles changed since its newest update.
 
-    ``buckets`` must stay the same for the life of the table.
+    Only the buckets of those users are rewritten. The first run fixes the number of ``buckets``.
     """
-    target = lake.table("users", partition_by=[KEY_BUCKET])
+    sized = incremental.sized_for(profiles, USERS_PER_BUCKET)
+    target = incremental.in_buckets(lake, "users", buckets or sized)
     changed = incremental.beyond_high_water_mark(profiles, target, "updated_at")
-    batch = incremental.with_key_bucket(changed, ["user_id"], buckets)
+    batch = incremental.with_key_bucket(changed, ["user_id"], target)
     incremental.merge_latest(target, batch, ["user_id"], ["updated_at", "email"])
 
 

@@ -8,27 +8,34 @@ from lakewright.functions.markup import visible_text
 from lakewright.functions.models import Embedder, embed, hashed_words
 from lakewright.functions.similarity import COSINE
 from lakewright.lake import Lake
-from lakewright.operators.incremental import KEY_BUCKET, merge, with_key_bucket
+from lakewright.operators.incremental import (
+    KEY_BUCKET,
+    in_buckets,
+    merge,
+    sized_for,
+    with_key_bucket,
+)
 from lakewright.operators.passages import chunk_texts
 from lakewright.operators.search import Search
 from lakewright.sources.datasets import read_dataset
 
 SOURCE_KEY = ("source_kind", "source_id")
+SOURCES_PER_BUCKET = 20_000
 
 
 def index_sources(
-    sources: DataFrame, lake: Lake, embedder: Embedder = hashed_words, buckets: int = 8
+    sources: DataFrame, lake: Lake, embedder: Embedder = hashed_words, buckets: int | None = None
 ) -> DataFrame:
     """Store the chunks of each source's ``text``, with their embeddings, in ``chunk_store``.
 
     A source that is indexed again loses all its earlier chunks, and only the buckets that hold the
-    given sources are rewritten. ``buckets`` must stay the same for the life of the store.
+    given sources are rewritten. The first run fixes the number of ``buckets``.
     """
-    store = lake.table("chunk_store", partition_by=[KEY_BUCKET])
+    store = in_buckets(lake, "chunk_store", buckets or sized_for(sources, SOURCES_PER_BUCKET))
     chunks = chunk_texts(sources).select(
         *SOURCE_KEY, "chunk_no", "chunk_text", embed("chunk_text", embedder).alias("embedding")
     )
-    merge(store, with_key_bucket(chunks, SOURCE_KEY, buckets), SOURCE_KEY, replaced=sources)
+    merge(store, with_key_bucket(chunks, SOURCE_KEY, store), SOURCE_KEY, replaced=sources)
     return store.read().drop(KEY_BUCKET)
 
 

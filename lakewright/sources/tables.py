@@ -58,7 +58,8 @@ class Table:
     """A writer's handle on a managed table, which the first write creates.
 
     ``sort_by`` orders the rows inside each file. With ``rebalance``, a partitioned write first
-    gathers small partitions into one file each and spreads large ones over many tasks.
+    gathers small partitions into one file each and spreads large ones over many tasks. ``fixed``
+    are properties that are stored when the table is created and that every writer must share.
     """
 
     spark: SparkSession
@@ -68,6 +69,7 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     rebalance: bool = True
+    fixed: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -94,7 +96,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) "
             f"USING {self.file_format} OPTIONS ({_sql_pairs(options)}) "
-            f"TBLPROPERTIES ({_sql_pairs({_LAYOUT_PROPERTY: self._partitioning})}) "
+            f"TBLPROPERTIES ({_sql_pairs({_LAYOUT_PROPERTY: self._partitioning, **self.fixed})}) "
             + (f"PARTITIONED BY {self._partitioning}" if self.partition_by else "")
         )
 
@@ -160,9 +162,11 @@ class Table:
         self._insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Rebuild the table, columns included, from rows that do not depend on it."""
-        self._drop()
-        self.append(rows)
+        """Rebuild the table, columns included. The old rows stay until all new ones are stored."""
+        if self._is_established():
+            self.rewrite(rows)
+        else:
+            self.append(rows)
 
     def overwrite_partitions(self, rows: DataFrame, scope: Column | None = None) -> None:
         """Replace each partition that ``rows`` reach, once all new files are complete.
@@ -188,7 +192,8 @@ class Table:
         if partitions is not None and not partitions:
             return
         plan = {"partitions": None if partitions is None else list(partitions), "files": files}
-        self._staged.overwrite(rows)
+        self._staged._drop()
+        self._staged.append(rows)
         self._staged.set_properties({_REWRITE_PROPERTY: json.dumps(plan)})
         self._apply_staged(**plan)
 
@@ -207,13 +212,18 @@ class Table:
 
     def _apply_staged(self, partitions: Sequence[Partition] | None, files: int | None) -> None:
         rows = self._staged.read()
-        if partitions is None:
+        if partitions is None and self.partition_by and self._has_columns_of(rows):
+            partitions = list(self.partitions())
+        elif partitions is None:
             self._drop()
         self._insert(rows, overwrite=True, files=files)
         if partitions and self.partition_by:
             self.drop_partitions(set(map(tuple, partitions)) - self.partitions_of(rows))
         self._staged._drop()
 
+    def _has_columns_of(self, rows: DataFrame) -> bool:
+        return self.exists() and sorted(self.read().dtypes) == sorted(rows.dtypes)
+
     @property
     def _partitioning(self) -> str:
         return f"({', '.join(map(sql_name, self.partition_by))})"
@@ -222,8 +232,12 @@ class Table:
         """Whether the table exists. One made elsewhere, or laid out otherwise, is never changed."""
         if not self.exists():
             return False
-        if self.properties().get(_LAYOUT_PROPERTY) != self._partitioning:
+        stored = self.properties()
+        if stored.get(_LAYOUT_PROPERTY) != self._partitioning:
             raise ValueError(f"{self.name} is no lake table partitioned by {self._partitioning}.")
+        for key, value in self.fixed.items():
+            if stored.get(key) != value:
+                raise ValueError(f"{self.name} has {key} = {stored.get(key)}, not {value}.")
         return True
 
     def _drop(self) -> None:

@@ -152,3 +152,31 @@ def test_a_lookback_picks_up_late_loads_only_in_its_days(lake, dataset):
     assert_rows(snapshot_rows(lake), [(2, 1, "new"), (3, 1, "new")])
     snapshots.rebuild_recent_snapshots(loads, lake, april(3), lookback_days=1)
     assert_rows(snapshot_rows(lake), [(2, 1, "new"), (3, 1, "new"), (3, 2, "late")])
+
+
+def test_a_failed_full_refresh_keeps_the_snapshots(lake, dataset):
+    loads = dataset("daily_loads", dict(record_id=1, status="new", event_date=april(1)))
+    snapshots.run_daily_snapshot(loads, lake, april(1), full_refresh=True)
+    broken = loads.repartition(2).withColumn("status", F.raise_error("lost").cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        snapshots.run_daily_snapshot(broken, lake, april(2), full_refresh=True)
+    assert_rows(lake.read("record_snapshots").select("event_date", "status"), [(april(1), "new")])
+
+
+def test_a_small_merge_spares_most_files_and_the_buckets_cannot_change(spark, lake):
+    def profiles(count, second):
+        return spark.range(count).selectExpr(
+            "string(id) as user_id", "'' as email", f"timestamp_seconds({second}) as updated_at"
+        )
+
+    strategies.merge_changed_users(profiles(5_000, 1), lake, buckets=40)
+    before = data_files(lake.table_folder("users"))
+    strategies.merge_changed_users(profiles(5, 2), lake)
+    assert len(before) == 40 and 35 <= len(before & data_files(lake.table_folder("users"))) < 40
+    with pytest.raises(ValueError, match="buckets = 40, not 16"):
+        strategies.merge_changed_users(profiles(5, 3), lake, buckets=16)
+    assert lake.read("users").count() == 5_000
+
+
+def test_a_new_table_gets_buckets_for_the_size_of_its_first_load(spark):
+    assert [incremental.sized_for(spark.range(rows), 10)() for rows in (0, 5_001)] == [64, 501]

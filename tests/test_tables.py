@@ -108,3 +108,13 @@ def test_a_rewrite_stopped_after_losing_old_files_is_finished_on_opening(lake, f
 
     assert_rows(lake.table("t", partition_by=["part"]).read(), [(2, "a"), (4, "c")])
     assert [found.name for found in lake.spark.catalog.listTables(lake.database)] == ["t"]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_rebuild_that_fails_halfway_leaves_the_old_rows(spark, lake, frame, partition_by):
+    lake.save("t", frame(ROWS, (1, "a"), (2, "b")), partition_by=partition_by)
+    failing = spark.range(5_000).selectExpr("int(1 / (4999 - id)) as id", "'a' as part")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        lake.save("t", failing, partition_by=partition_by)
+    assert_rows(lake.read("t"), [(1, "a"), (2, "b")])
+    assert_rows(lake.save("t", frame(ROWS, (3, "c")), partition_by=partition_by), [(3, "c")])
