@@ -1,6 +1,6 @@
 """Per-key building blocks that stay spread over many tasks when one key holds most rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,6 +61,18 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_per_key(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted into ranges of equal size, with their ``_range`` and a rising ``_place``."""
+    ranged = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    # The ranges come from a sample, so they must be fixed before they are used twice.
+    return materialize(ranged.drop("_origin"))
+
+
 def number_per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -74,14 +86,7 @@ def number_per_key(
     size, which cut through a hot key and even through a run of copies. A row's number is its place
     in its range, shifted by the key's rows in the ranges before.
     """
-    ranged = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    # The ranges come from a sample, so they must be fixed before they are used twice.
-    placed = materialize(ranged.drop("_origin"))
+    placed = in_ranges(rows, [*keys, *order])
     runs = placed.groupBy(*keys, "_range").agg(
         F.count("*").alias("_size"), F.max("_place").alias("_last_place")
     )
@@ -92,3 +97,30 @@ def number_per_key(
     shifts = runs.select(*keys, "_range", (last_number - F.col("_last_place")).alias("_shift"))
     shifted = join_per_key(placed, shifts.dropna(subset=["_range"]), [*keys, "_range"])
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+
+def with_neighbour(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: int, name: str
+) -> DataFrame:
+    """Add as the struct ``name`` the key's row that is ``step`` places further on, or null.
+
+    This is ``lead`` or ``lag`` without a window: the join is on key and number, so nothing is hot.
+    """
+    numbered = materialize(number_per_key(rows, keys, order, "_number"))
+    whole_row = F.struct(*rows.columns).alias(name)
+    others = numbered.select(*keys, (F.col("_number") - step).alias("_number"), whole_row)
+    return join_per_key(numbered, others, [*keys, "_number"], "left").drop("_number")
+
+
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add the sum of each amount over the key's rows up to this one, range by range."""
+    placed, run = in_ranges(rows.withColumns(amounts), [*keys, *order]), [*keys, "_range"]
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*run).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    totals = placed.groupBy(*run).agg(*(F.sum(name).alias(name) for name in amounts))
+    earlier = F.struct(*(F.zeroifnull(F.sum(name).over(before)).alias(name) for name in amounts))
+    carried = join_per_key(placed, totals.select(*run, earlier.alias("_earlier")), run)
+    sums = {name: F.sum(name).over(inside) + F.col("_earlier")[name] for name in amounts}
+    return carried.withColumns(sums).drop("_range", "_place", "_earlier")

@@ -54,6 +54,11 @@ def _header() -> Column:
     return F.coalesce(F.get("cell_values", 0), F.array())
 
 
+def field_names() -> Column:
+    """The field names that a fetch's header row gives, in its order."""
+    return F.transform(_header(), field_name)
+
+
 def data_rows(fetches: DataFrame) -> DataFrame:
     """One row per grid row below the header, with ``row_no`` from 1 and its ``cells``."""
     rows = fetches.select("*", F.posexplode("cell_values").alias("row_no", "cells"))
@@ -81,7 +86,7 @@ def sheet_records(fetches: DataFrame, added: Mapping[str, Column]) -> DataFrame:
         F.array_except(names, F.lit(list(added))),
         lambda name: F.size(names) - F.array_position(F.reverse(names), name).cast("int"),
     )
-    headed = fetches.withColumn("_names", F.transform(_header(), field_name))
+    headed = fetches.withColumn("_names", field_names())
     rows = data_rows(headed.withColumn("_places", last_place))
     fields = F.map_from_arrays(
         F.transform("_places", lambda place: names[place]),

@@ -8,15 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewright.execution import cached, materialize, run_together, spread
+from lakewright.execution import cached, local_rows, materialize, run_together, spread
 from lakewright.functions.money import AMOUNT_TYPE
 from lakewright.functions.times import from_epoch
 from lakewright.lake import Lake
-from lakewright.operators import cdc
-from lakewright.operators.incremental import KEY_BUCKET, merge_latest, with_key_bucket
+from lakewright.operators import cdc, replicas
+from lakewright.operators.incremental import (
+    evolve_schema,
+    in_buckets,
+    merge_latest,
+    with_key_bucket,
+)
+from lakewright.operators.keyed import union_all
 from lakewright.operators.snapshots import SNAPSHOT_DATE, snapshots_between
 from lakewright.sources.datasets import read_dataset, stream_dataset
 from lakewright.sources.files import JSON_OPTIONS, read_files
+from lakewright.sources.naming import safe_name
+from lakewright.sources.tables import Table
 from lakewright.sources.topics import POSITION, rejects_of
 from lakewright.streaming.events import drop_repeats
 from lakewright.streaming.replay import replay
@@ -27,6 +35,7 @@ TOPIC_PREFIX = "shop"
 SCHEMAS = ("public",)
 TABLES = ("payments", "refunds")
 ROW_COLUMNS = {"id": "bigint", "user_id": "string", "status": "string", "amount": AMOUNT_TYPE}
+TIMED_ROW_COLUMNS = {**ROW_COLUMNS, "updated_at": "timestamp"}
 
 RECORDS_PER_FILE = 1000
 FLUSH_INTERVAL = "10 minutes"
@@ -37,6 +46,7 @@ OFFSETS_PER_TASK = 100_000
 # Neighbouring ids share a replica partition, so changes to recent rows rewrite few partitions.
 IDS_PER_RANGE = 1_000_000
 REPLICA_BUCKETS = 4096
+_TOPIC_PROPERTY = "lakewright.topic"
 
 
 def land_changes(
@@ -90,19 +100,18 @@ def replicate_table(
     """Merge a stream of one table's change records into the lake's ``replica``.
 
     Deletes stay in the table as tombstones, so an old change that is sent again cannot revive its
-    row; :func:`read_replica` hides them. Other records go to ``replica_quarantine``.
+    row; :func:`read_replica` hides them. Other records go to ``replica_quarantine``. Any of the
+    ``columns`` that the replica lacks are added to it.
     """
-    replica = lake.table("replica", partition_by=[KEY_BUCKET])
+    replica = _replica(lake, "replica")
     quarantine = BatchTable(lake, "replica_quarantine")
-    id_range = F.floor(F.col("id") / IDS_PER_RANGE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             changes = cdc.changes_of(batch).select(*columns, "op", *cdc.LOG_ORDER)
-            bucketed = with_key_bucket(changes, [id_range], REPLICA_BUCKETS)
             run_together(
                 lake.spark,
-                partial(merge_latest, replica, bucketed, ["id"], cdc.LOG_ORDER),
+                partial(_merge_changes, replica, changes),
                 partial(quarantine.write, rejects_of(batch), batch_id),
             )
 
@@ -115,9 +124,72 @@ def read_replica(lake: Lake) -> DataFrame:
     return cdc.live_rows(lake.read("replica"))
 
 
-def _changes(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
+def replicate_topics(records: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """Merge a stream of change records into one replica per topic, with the columns they declare.
+
+    A new column joins its replica without a rewrite, and a retyped one is widened. Records that are
+    no changes go to ``topic_quarantine``.
+    """
+    quarantine = BatchTable(lake, "topic_quarantine")
+
+    def follow(changes: DataFrame, topic: str, widths: Mapping[str, int]) -> None:
+        replica = _replica(lake, f"replica_{safe_name(topic)}", {_TOPIC_PROPERTY: topic})
+        own = changes.where(F.col("topic") == topic)
+        _merge_changes(replica, replicas.typed_rows(own, replicas.widen(replica, widths)))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            changes = cdc.changes_of(batch)
+            topics = replicas.declared_widths(changes).items()
+            run_together(
+                lake.spark,
+                *(partial(follow, changes, topic, widths) for topic, widths in topics),
+                partial(quarantine.write, rejects_of(batch), batch_id),
+            )
+
+    decoded = cdc.decode(replicas.with_cells(records), {"id": "bigint"}, ["id"])
+    return run_stream(decoded.writeStream.foreachBatch(apply), lake, "topic_replicas", interval)
+
+
+def read_topic_replicas(lake: Lake) -> dict[str, DataFrame]:
+    """The tables of :func:`replicate_topics` by topic, tombstones included."""
+    names = [table.name for table in lake.spark.catalog.listTables(lake.database, "replica_*")]
+    tables = [Table(lake.spark, lake.qualified(name)) for name in names]
+    topics = {table.properties().get(_TOPIC_PROPERTY): table for table in tables}
+    return {topic: table.read() for topic, table in topics.items() if topic}
+
+
+def store_history(changes: DataFrame, lake: Lake) -> DataFrame:
+    """Make the versions of a whole change log the content of ``row_history``, and return them."""
+    versions = cdc.row_versions(changes.drop("record_ts"), ["topic", "id"])
+    return lake.save("row_history", versions, partition_by=["topic"], sort_by=["valid_from_lsn"])
+
+
+def table_at(lake: Lake, topic: str, lsn: int) -> DataFrame:
+    """A source table as it stood at a log position, read from ``row_history``."""
+    return cdc.versions_at(lake.read("row_history").where(F.col("topic") == topic), lsn)
+
+
+def _replica(lake: Lake, name: str, properties: Mapping[str, str] | None = None) -> Table:
+    fixed = {"lakewright.ids_per_range": str(IDS_PER_RANGE), **(properties or {})}
+    return in_buckets(lake, name, REPLICA_BUCKETS, fixed=fixed)
+
+
+def _merge_changes(replica: Table, changes: DataFrame) -> None:
+    bucketed = with_key_bucket(changes, [F.floor(F.col("id") / IDS_PER_RANGE)], replica)
+    batch = evolve_schema(replica, bucketed, "append_new_columns")
+    merge_latest(replica, batch, ["id"], cdc.LOG_ORDER)
+
+
+def _changes(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    columns: Mapping[str, str] = ROW_COLUMNS,
+    with_before: bool = False,
+) -> DataFrame:
     records = cdc.route(read_dataset(spark, data_dir, "cdc_records"), TOPIC_PREFIX, SCHEMAS, tables)
-    return cdc.changes_of(cdc.decode(spread(records), ROW_COLUMNS, ["id"]))
+    return cdc.changes_of(cdc.decode(spread(records), columns, ["id"], with_before))
 
 
 def _shop_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +208,7 @@ def cdc_lake_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the payment and refund records into typed changes, setting the unusable aside."""
-    columns = {**ROW_COLUMNS, "updated_at": "timestamp"}
+    columns = TIMED_ROW_COLUMNS
     records = read_dataset(spark, data_dir, "cdc_records")
     changes = decode_tables(records, Lake.scratch(spark, "cdc_decode"), columns=columns)
     changed_at = from_epoch(F.col("changed_ms"), micros_per_unit=1000).alias("changed_at")
@@ -179,3 +251,39 @@ def cdc_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's median, 95th percentile and worst capture lag for every shop topic."""
     return cdc.replication_lag(_shop_records(spark, data_dir))
+
+
+def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each payment and refund, with the log positions between which it held."""
+    changes = _changes(spark, data_dir, TABLES, TIMED_ROW_COLUMNS)
+    history = store_history(changes, Lake.scratch(spark, "cdc_history"))
+    leading = ("topic", "id", "version_no", "op")
+    return history.select(*leading, *history.drop(*leading).columns)
+
+
+def cdc_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that do not follow from their row's previous one, which reveals lost changes."""
+    changes = _changes(spark, data_dir, TABLES, TIMED_ROW_COLUMNS, with_before=True)
+    compared = [name for name in TIMED_ROW_COLUMNS if name != "id"]
+    return cdc.log_gaps(changes, ["topic", "id"], compared).select(
+        "topic",
+        "id",
+        "lsn",
+        "op",
+        from_epoch(F.col("changed_ms"), micros_per_unit=1000).alias("changed_at"),
+        "finding",
+        F.col("previous.lsn").alias("previous_lsn"),
+        F.col("previous.op").alias("previous_op"),
+    )
+
+
+def cdc_evolving_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the changes into replicas that follow the source's columns, and list every cell."""
+    lake = Lake.scratch(spark, "cdc_replicas")
+    records = cdc.route(read_dataset(spark, data_dir, "cdc_records"), TOPIC_PREFIX, SCHEMAS, TABLES)
+    replay(records, "record_ts", lake, replicate_topics)
+    schema = """topic string, id bigint, column_name string, lsn bigint, column_type string,
+        column_value string"""
+    tables = read_topic_replicas(lake).items()
+    cells = (replicas.as_cells(rows).withColumn("topic", F.lit(topic)) for topic, rows in tables)
+    return union_all([local_rows(spark, [], schema), *cells])

@@ -173,3 +173,68 @@ WITH {_ENVELOPES}, lags AS (
 SELECT topic, record_date, list(lag_ms ORDER BY lag_ms) AS lags
 FROM lags WHERE lag_ms IS NOT NULL GROUP BY ALL
 """
+
+_LOGGED = f"""
+{_CHANGES}, logged AS (
+    FROM changes QUALIFY row_number() OVER (PARTITION BY topic, id, lsn {_LAST_FIRST}) = 1
+)
+"""
+
+ROW_VERSIONS_SQL = f"""
+WITH {_LOGGED}
+SELECT topic, id, count(nullif(op, 'd')) OVER log AS version_no, op, user_id, status, amount,
+       updated_at, lsn AS valid_from_lsn, lead(lsn) OVER log AS valid_to_lsn,
+       changed_at AS valid_from, lead(changed_at) OVER log AS valid_to,
+       lead(op) OVER log AS ended_by, ended_by IS NULL AS is_current
+FROM logged WINDOW log AS (PARTITION BY topic, id ORDER BY lsn) QUALIFY op <> 'd'
+"""
+
+LOG_GAPS_SQL = f"""
+WITH {_LOGGED}, linked AS (
+    SELECT *, json_extract(doc, '$.payload.before') AS before,
+           lag(lsn) OVER log AS previous_lsn, lag(op) OVER log AS previous_op,
+           lag((user_id, status, amount, updated_at)) OVER log AS previous_row,
+           coalesce(previous_op <> 'd', false) AS live
+    FROM logged JOIN envelopes USING (topic, partition_no, record_offset)
+    WINDOW log AS (PARTITION BY topic, id ORDER BY lsn)
+)
+SELECT topic, id, lsn, op, changed_at, CASE
+           WHEN op IN ('u', 'd') AND NOT live THEN 'change_without_row'
+           WHEN op = 'c' AND live THEN 'create_over_row'
+           WHEN op = 'u' AND json_type(before) = 'OBJECT' AND previous_row IS DISTINCT FROM (
+               {_text("before", "$.user_id")}, {_text("before", "$.status")},
+               try_cast({_text("before", "$.amount")} AS DECIMAL(10,2)),
+               make_timestamp({_integer("before", "$.updated_at")})) THEN 'before_mismatch'
+       END AS finding, previous_lsn, previous_op
+FROM linked WHERE finding IS NOT NULL
+"""
+
+REPLICA_CELLS_SQL = f"""
+WITH {_CHANGES}, described AS (
+    SELECT topic, id, lsn, op, json_extract(doc, '$.payload.after') AS image,
+           row_number() OVER (PARTITION BY topic, id {_LAST_FIRST}) = 1 AS is_last,
+           list_filter(json_extract(doc, '$.schema.fields[*]'),
+                       lambda entry: (entry ->> '$.field') = 'after')[1] AS entry
+    FROM changes JOIN envelopes USING (topic, partition_no, record_offset)
+), declared AS (
+    SELECT *, {_text("field", "$.field")} AS column_name, {_text("field", "$.type")} AS kind,
+           json_extract(image, '/' || column_name) AS cell
+    FROM (SELECT *, unnest(json_extract(entry, '$.fields[*]')) AS field FROM described)
+    WHERE column_name <> 'id' AND kind IS NOT NULL
+), types AS (
+    SELECT topic, column_name,
+           CASE WHEN bool_and(kind = 'int32') THEN 'int'
+                WHEN bool_and(kind IN ('int32', 'int64')) THEN 'bigint'
+                ELSE 'string' END AS column_type
+    FROM declared GROUP BY topic, column_name
+), cells AS (
+    SELECT topic, id, column_name,
+           CASE kind WHEN 'int32' THEN try_cast({_integer("cell", "$")} AS INT)::VARCHAR
+                     WHEN 'int64' THEN ({_integer("cell", "$")})::VARCHAR
+                     ELSE cell ->> '$' END AS column_value
+    FROM declared WHERE is_last
+)
+SELECT topic, id, column_name, lsn, column_type, column_value
+FROM described JOIN types USING (topic) LEFT JOIN cells USING (topic, id, column_name)
+WHERE is_last AND op <> 'd'
+"""

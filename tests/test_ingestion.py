@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.operators import cdc
-from lakewright.plans.ingestion import changes, sheets
+from lakewright.plans.ingestion import changes, sheet_tables, sheets
 from lakewright.plans.ingestion import sql as expected
 from lakewright.plans.ingestion.databases import federated_join, land_initial_snapshot
 from lakewright.sources.databases import DatabaseTable
@@ -72,7 +72,8 @@ def test_an_export_keeps_nulls_and_a_rerun_replaces_only_its_day(lake, dataset):
     sheets.export_sheets(emptied, lake, date(2025, 4, 2))
 
     (file,) = data_files(lake.table_folder("sheet_exports"))
-    assert file.parts[-3:-1] == ("date_of_file_transfer=2025-04-01", "worksheet=budget")
+    assert file.parts[-3] == "date_of_file_transfer=2025-04-01"
+    assert file.parts[-2] == "sheet=budget-0af96a8ed622a394e8b2a239284ee46e"
     assert file.read_text("utf-8").startswith('{"name":"Zoë","age":null,"worksheet":"budget"')
     assert_rows(lake.read("sheet_exports_skipped").select("fetch_id"), [(3,)])
 
@@ -227,3 +228,105 @@ def test_a_federated_join_compares_exactly_and_fetches_only_what_it_needs(spark,
 
 def test_an_empty_database_table_can_be_read(spark, frame):
     assert in_database(frame("id bigint"), "id").read(spark).count() == 0
+
+
+@pytest.mark.parametrize(
+    "export, table",
+    [
+        (sheets.export_sheets, "sheet_exports"),
+        (sheets.export_packed_sheets, "packed_sheet_exports"),
+    ],
+)
+def test_long_worksheet_names_get_short_folders_of_their_own(lake, dataset, export, table):
+    names = ["表" * 100, "表" * 99 + "紙", "a" * 300]
+    fetches = [fetch(number, [["a"], ["b"]], worksheet=name) for number, name in enumerate(names)]
+    export(dataset("sheet_values", *fetches), lake)
+    files = data_files(lake.table_folder(table))
+    assert len({path.parent for path in files}) == 3
+    assert {json.loads(path.read_text())["worksheet"] for path in files} == set(names)
+
+
+def test_landed_responses_become_tables_with_united_headers(lake, tmp_path):
+    def land(*responses):
+        fields = ("spreadsheet_id", "worksheet", "values")
+        lines = [json.dumps(dict(zip(fields, response))) for response in responses]
+        # The last line is cut off on purpose.
+        (tmp_path / "responses.json").write_text("\n".join([*lines, '{"worksheet": "cut']))
+        sheet_tables.load_worksheets(str(tmp_path), lake)
+        return sheet_tables.read_worksheets(lake)
+
+    first = ("s", "Ü/x", [[" A b", "row_no", None, "a_b"], ["1", "2", "3", "4", "5"], []])
+    second = ("t", "Ü/x", [["it's\\.`"], ["6"]])
+    others = [("s", "ü/X", [None, ["no header"]]), ("u", "Ü/x", [["header only"]])]
+    names = ["", "a_b", "it's\\.`", "row_no"]
+    assert_rows(
+        land(first, second, *others),
+        [
+            ("Ü/x", "s", 1, names, ["3", "4", None, "2"]),
+            ("Ü/x", "s", 2, names, [None] * 4),
+            ("Ü/x", "t", 1, names, [None, None, "6", None]),
+            ("ü/X", "s", 1, [], []),
+        ],
+    )
+    assert_rows(lake.read("skipped_responses").select("reason"), [("no_data",), ("unreadable",)])
+    tables = dict(tuples(lake.read("worksheets").drop("row_count")))
+    assert_rows(land(second), [("Ü/x", "t", 1, names[2:3], ["6"])])
+    assert lake.read(tables["ü/X"]).isEmpty()
+
+
+def test_the_history_gives_the_table_at_every_log_position(lake, dataset):
+    log = [("c", 10, "a"), ("u", 20, "lost tie"), ("u", 20, "b"), ("d", 30, None), ("c", 50, "c")]
+    rows = [
+        change(offset, op, lsn, {"id": 1, "status": status})
+        for offset, (op, lsn, status) in enumerate([*log, log[0]])
+    ]
+    decoded = changes.decode_tables(dataset("cdc_records", *rows, *rows), lake)
+    for _ in range(2):
+        history = changes.store_history(decoded, lake)
+    assert_rows(
+        history.select("version_no", "status", "valid_from_lsn", "valid_to_lsn", "ended_by"),
+        [(1, "a", 10, 20, "u"), (2, "b", 20, 30, "d"), (3, "c", 50, None, None)],
+    )
+    for lsn, statuses in {9: "", 19: "a", 20: "b", 30: "", 99: "c"}.items():
+        stored = changes.table_at(lake, "shop.public.payments", lsn)
+        for table in (stored, cdc.state_as_of(decoded, ["id"], lsn=lsn)):
+            assert_rows(table.select("status"), list(zip(statuses)))
+
+
+def test_gaps_in_the_log_are_found(spark, own_data):
+    rows = [change(lsn, op, lsn, {"id": 1, "status": "a"}) for lsn, op in enumerate("ucddruu")]
+    for row, before in zip(rows[-2:], ({"status": "a"}, {})):
+        payload = json.loads(row["record_value"])["payload"] | {"before": before}
+        row["record_value"] = json.dumps({"payload": payload})
+    gaps = changes.cdc_log_gaps(spark, own_data(cdc_records=rows))
+    assert_rows(
+        gaps.select("lsn", "finding", "previous_op"),
+        [
+            (0, "change_without_row", None),
+            (1, "create_over_row", "u"),
+            (3, "change_without_row", "d"),
+            (6, "before_mismatch", "u"),
+        ],
+    )
+
+
+def test_replicas_follow_added_retyped_and_retired_columns(spark, own_data):
+    def declaring(day, lsn, after, **types):
+        fields = [{"field": name, "type": kind} for name, kind in types.items()]
+        schema = json.dumps({"fields": [{"field": "after", "fields": fields}]})
+        payload = f'{{"op": "u", "source": {{"lsn": {lsn}}}, "after": {after}}}'
+        value = f'{{"schema": {schema}, "payload": {payload}}}'
+        return change(10 * day + lsn, "u", lsn, {}, day=day) | {"record_value": value}
+
+    rows = [
+        declaring(1, 1, '{"id": 1, "n": 7, "op": 1.50}', n="int32", op="double"),
+        declaring(1, 2, '{"id": 2, "n": 5000000000}', n="int32"),
+        declaring(2, 4, '{"id": 3, "n": 5000000000, "N": true, "op": 1}', n="int64", N="boolean"),
+        declaring(3, 3, '{"id": 3, "n": "old"}', n="string"),
+    ]
+    cells = changes.cdc_evolving_replicas(spark, own_data(cdc_records=rows))
+    assert_rows(
+        cells.dropna().select("id", "column_name", "column_value"),
+        [(1, "n", "7"), (1, "op", "1.50"), (3, "n", "5000000000"), (3, "N", "true")],
+    )
+    assert_rows(cells.groupBy("column_type").count(), [("string", 9)])
