@@ -21,8 +21,8 @@ EVENT_ORDER = ("created_at", "event_id")
 
 def drop_redeliveries(events: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Write the first delivery of every event to ``unique_events``."""
-    step = stateful.FirstDeliveries(lake, "unique_events", "event_id", ARRIVAL)
-    return run_stream(events.writeStream.foreachBatch(step), lake, "unique_events", interval)
+    writer = stateful.first_deliveries_to(events, lake, "unique_events", "event_id", ARRIVAL)
+    return run_stream(writer, lake, "unique_events", interval)
 
 
 def count_per_user(events: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Outputs and state that stay right when Spark runs a batch again after a failure."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ from lakewright.streaming.runner import run_stream
 
 BATCH_ID = "batch_id"
 
+# A log of changes is folded into one partition after this many batches.
+FOLD_EVERY = 32
+
 
 class BatchTable:
     """A table with one partition per micro-batch. A repeated batch overwrites its own rows."""
@@ -36,6 +40,26 @@ class BatchTable:
         return self._table.read().where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
 
 
+class BatchLog(BatchTable):
+    """Per-key changes. A batch writes only its own keys, and earlier batches are folded at times.
+
+    ``fold`` reduces the rows of many batches, which have their ``batch_id``, to one for each key.
+    """
+
+    def __init__(self, lake: Lake, name: str, fold: Callable[[DataFrame], DataFrame]):
+        super().__init__(lake, name)
+        self._fold = fold
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the changes of a batch. They are never folded at once, so it can be repeated."""
+        super().write(rows, batch_id)
+        if batch_id and batch_id % FOLD_EVERY == 0:
+            settled = self._table.partitions(F.col(BATCH_ID) < batch_id)
+            folded = self._fold(self._table.read_partitions(settled))
+            previous = F.lit(batch_id - 1).cast("long")
+            self._table.rewrite(folded.withColumn(BATCH_ID, previous), settled)
+
+
 class BatchState(BatchTable):
     """Rows that each batch hands to the next.
 
@@ -73,7 +97,7 @@ class RunningAggregate(NamedTuple):
     def run(self, lake: Lake, interval: str | None = None) -> StreamingQuery:
         """Log the changes that the waiting input causes, once or at every ``interval``."""
         writer = self.results.writeStream.outputMode("update")
-        log = BatchTable(lake, self.name)
+        log = BatchLog(lake, self.name, partial(latest_per_key, keys=self.keys, version=[BATCH_ID]))
         return run_stream(writer.foreachBatch(log.write), lake, self.name, interval)
 
     def current(self, lake: Lake) -> DataFrame:
@@ -85,14 +109,6 @@ class RunningAggregate(NamedTuple):
         self.run(lake)
         return self.current(lake)
 
-    def compact(self, lake: Lake) -> None:
-        """Between runs, fold the log into its current rows. The last batch stays repeatable."""
-        log = lake.table(self.name, partition_by=[BATCH_ID])
-        last = max((int(batch_id) for (batch_id,) in log.partitions()), default=0)
-        settled = log.partitions(F.col(BATCH_ID) < last)
-        folded = latest_per_key(log.read_partitions(settled), self.keys, [BATCH_ID])
-        log.rewrite(folded.withColumn(BATCH_ID, F.lit(last - 1).cast("long")), settled)
-
 
 def appends_to(rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
     """A sink for rows that are final when they are emitted."""

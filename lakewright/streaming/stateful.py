@@ -2,7 +2,7 @@
 
 Each class is a ``foreachBatch`` function. A per-key state function would hand all rows of a busy
 key to one Python worker. Here a batch is numbered with ordinary distributed operators instead,
-and the state is a small table that each batch passes to the next.
+and it adds to the stored counts only the keys that it holds.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from lakewright.execution import cached, run_together
 from lakewright.lake import Lake
-from lakewright.operators.keyed import first_per_key, number_per_key
-from lakewright.streaming.sinks import BatchState, BatchTable
+from lakewright.operators.keyed import first_per_key, number_per_key, with_keys
+from lakewright.streaming.sinks import BatchLog, BatchState, BatchTable, splits_to
 
 
 class KeyedCounter:
@@ -24,19 +25,23 @@ class KeyedCounter:
     def __init__(
         self, lake: Lake, name: str, keys: Sequence[str], order: Sequence[str], column: str
     ):
-        self._counts = BatchState(lake, f"{name}__counts")
+        self._counts = BatchLog(lake, f"{name}__counts", self._sum)
         self._keys, self._order, self._column = keys, order, column
 
     def number(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add each row's number, continuing after the earlier batches."""
-        earlier = self._counts.load(batch_id)
+        earlier = self._counts.before(batch_id)
+        if earlier is not None:
+            earlier = with_keys(earlier, rows, self._keys)
         return number_per_key(rows, self._keys, self._order, self._column, earlier)
 
     def advance(self, rows: DataFrame, batch_id: int) -> None:
         """Record that the rows have been counted."""
         ones = rows.select(*self._keys, F.lit(1).cast("long").alias(self._column))
-        counts = self._counts.extend(ones, batch_id).groupBy(*self._keys)
-        self._counts.save(counts.agg(F.sum(self._column).alias(self._column)), batch_id)
+        self._counts.write(self._sum(ones), batch_id)
+
+    def _sum(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self._keys).agg(F.sum(self._column).alias(self._column))
 
 
 class RunningCount:
@@ -129,22 +134,18 @@ class OrderedRelease:
         )
 
 
-class FirstDeliveries:
-    """Writes the first delivery of each id and drops all later ones, however late they come.
+def first_deliveries_to(
+    rows: DataFrame, lake: Lake, name: str, id_column: str, arrival: str
+) -> DataStreamWriter:
+    """A sink for the first delivery of each id; later ones are dropped however late they come.
 
-    The output table is the memory, so nothing is stored twice. A batch reads only its id column,
-    and only the files whose ids overlap the batch's.
+    Spark's state store remembers the ids and tells each batch which of its own are new, so no batch
+    reads the history. It cannot tell which delivery in a batch is the first; the sink picks that.
     """
+    new_ids = rows.select(id_column).dropDuplicates().withColumn("_is_new", F.lit(True))
 
-    def __init__(self, lake: Lake, name: str, id_column: str, arrival: str):
-        self._output = BatchTable(lake, name)
-        self._id, self._arrival = id_column, arrival
+    def firsts(batch: DataFrame) -> DataFrame:
+        earliest = first_per_key(batch.where("_is_new is null"), [id_column], [arrival])
+        return with_keys(earliest, batch.where("_is_new"), [id_column]).drop("_is_new")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = first_per_key(batch, [self._id], [self._arrival])
-        delivered = self._output.before(batch_id)
-        if delivered is not None:
-            lowest, highest = batch.agg(F.min(self._id), F.max(self._id)).first()
-            nearby = delivered.where(F.col(self._id).between(F.lit(lowest), F.lit(highest)))
-            firsts = firsts.join(nearby, self._id, "left_anti")
-        self._output.write(firsts, batch_id)
+    return splits_to(rows.unionByName(new_ids, allowMissingColumns=True), lake, {name: firsts})

@@ -17,6 +17,7 @@ from lakewright.plans.realtime import aggregates, sequences, topics
 from lakewright.plans.realtime import sql as expected
 from lakewright.sources.datasets import read_dataset, stream_dataset
 from lakewright.sources.topics import TopicFolder
+from lakewright.streaming import sinks, stateful
 from lakewright.streaming.replay import replay
 from tests.support import assert_rows, assert_same_rows, at, run_sql, tuples
 
@@ -61,7 +62,8 @@ def unruly_events(own_data):
 
 @pytest.fixture
 def surviving_a_crash(monkeypatch):
-    """Wraps a job so that its second batch writes everything, crashes, and is then run again."""
+    """Wraps a job so that its second batch writes and folds its logs, crashes, and is run again."""
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 1)
     register, crashes = DataStreamWriter.foreachBatch, []
 
     def register_crashing(writer, function):
@@ -110,7 +112,6 @@ def test_sessions_survive_late_rows_a_crash_and_compaction(
     job = surviving_a_crash(lambda stream, lake: aggregates.user_activity(stream).run(lake))
     replay(events, "ingested_at", lake, job)
     activity = aggregates.user_activity(events)
-    activity.compact(lake)
     assert lake.read(activity.name).select("batch_id").distinct().count() == 2
     sessions = aggregates.user_sessions(activity.current(lake))
     assert_same_rows(sessions.toArrow(), run_sql(expected.SESSIONS_SQL, unruly_events))
@@ -134,7 +135,7 @@ def test_a_closed_window_is_never_revised_and_its_state_is_released(lake, datase
     replay(events, "ingested_at", lake, job, clock="created_at", deliveries=6)
     counts = lake.read("closed_windows").select(F.minute("window_start"), "event_count")
     assert_rows(counts, [(0, 1), (1, 2), (2, 1)])
-    assert_rows(aggregates.count_dropped(events, lake), [(1,)])
+    assert_rows(aggregates.count_dropped(events, lake.read("closed_windows")), [(1,)])
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
@@ -146,10 +147,56 @@ def test_closed_sessions_are_complete_while_events_keep_within_the_delay(spark,
         for event_id, minute in enumerate(minutes)
     ]
     folder = own_data(raw_user_events=[*rows, rows[0], event(99, "a", None, 0)])
-    sessions = aggregates.stream_closed_sessions(spark, folder).toArrow()
+    sessions = aggregates.stream_closed_sessions(spark, folder).drop("dropped_events").toArrow()
     assert_same_rows(sessions, run_sql(expected.SESSIONS_SQL, folder))
 
 
+def test_closed_sessions_account_for_every_late_event_on_any_cluster(spark, own_data, settings):
+    timely = [event(1, "a", 0, 0), event(2, None, 600, 600), event(3, "b", 1_500, 1_500)]
+    folder = own_data(raw_user_events=[*timely, *[event(4, "a", 5, 1_500)] * 2])
+    for partitions in ("1", "5"):
+        settings({"spark.sql.shuffle.partitions": partitions})
+        sessions = aggregates.stream_closed_sessions(spark, folder, period=timedelta(days=1))
+        counts = sessions.select("user_id", "event_count", "dropped_events")
+        assert_rows(counts, [("a", 1, 0), ("b", 1, 0), ("a", 0, 2)])
+
+
+def test_events_before_the_epoch_are_not_late(spark, own_data):
+    created = at("1969-12-31 23:00:07")
+    folder = own_data(raw_user_events=[event(1, "a", 0, 0) | {"created_at": created}])
+    windows = aggregates.stream_watermarked_windows(spark, folder)
+    assert_rows(windows, [(at("1969-12-31 23:00"), None, 1)])
+    sessions = aggregates.stream_closed_sessions(spark, folder)
+    assert_rows(sessions, [("a", created, at("1969-12-31 23:30:07"), 1, None, 0)])
+
+
+@pytest.mark.parametrize(
+    "aggregate, sql",
+    [
+        (aggregates.type_windows, expected.TYPE_WINDOWS_SQL),
+        (aggregates.region_windows, expected.REGION_WINDOWS_SQL),
+        (aggregates.user_totals, expected.USER_TOTALS_SQL),
+    ],
+    ids=["tumbling", "sliding", "keyed"],
+)
+def test_aggregates_survive_a_crash_and_fold_their_logs(
+    spark, lake, unruly_events, surviving_a_crash, aggregate, sql
+):
+    events = read_dataset(spark, unruly_events, "raw_user_events")
+    job = surviving_a_crash(lambda stream, lake: aggregate(stream).run(lake))
+    replay(events, "ingested_at", lake, job)
+    assert lake.read(aggregate(events).name).select("batch_id").distinct().count() == 2
+    assert_same_rows(aggregate(events).current(lake).toArrow(), run_sql(sql, unruly_events))
+
+
+def test_a_batch_of_one_row_writes_one_row_of_state(spark, lake):
+    count = stateful.RunningCount(lake, "counted", ["id"], ["time"])
+    for batch_id, keys in enumerate([200_000, 1]):
+        count(spark.range(keys).withColumn("time", F.lit(batch_id)), batch_id)
+    assert_rows(lake.read("counted__counts").where("batch_id = 1"), [(0, 1, 1)])
+    assert_rows(lake.read("counted").where("batch_id = 1").select("running_count"), [(2,)])
+
+
 def test_a_watermark_drops_only_late_events(spark, data_dir):
     limits = tuples(run_sql(expected.WINDOW_COUNT_BOUNDS_SQL, data_dir))
     bounds = {row[:2]: row[2:] for row in limits}
