@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +17,9 @@ from lakewright.session import shared_folder
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# What Spark raises when a table cannot be resolved or read.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 # A Parquet file is split between its row groups, which are usually this large.
 ROW_GROUP_BYTES = 128 * 1024**2
 
@@ -63,3 +68,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def first_line(problem: Exception) -> str:
+    """The gist of an error, without the plan or stack trace that Spark appends."""
+    return str(getattr(problem, "java_exception", problem)).strip().partition("\n")[0]

@@ -1,17 +1,15 @@
 """Profiles that help to choose partition keys and watermark delays."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.operators.keyed import join_per_key, top_per_key
+from lakewright.execution import local_rows
+from lakewright.operators.keyed import in_ranges, top_per_key
 from lakewright.sources.topics import POSITION
 
-# Arrival times are grouped into minutes, and minutes into days.
-_MICROS_PER_MINUTE = 60_000_000
-_MINUTES_PER_DAY = 1440
-
 
 def hottest_values(rows: DataFrame, keys: Mapping[str, Column], count: int = 5) -> DataFrame:
     """Each candidate key's most frequent values and their share, its cardinality and its nulls."""
@@ -62,33 +60,20 @@ def estimate_cardinality(
     return profiles.select(*by, F.inline("profiles"))
 
 
-def _with_earlier_peak(points: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Add to each distinct ``position`` the greatest ``peak`` of all smaller positions.
+def with_stream_time(rows: DataFrame, event_time: str, arrival_time: str) -> DataFrame:
+    """Add to each timed row the ``stream_time``: its event time, or a later one that came before.
 
-    Positions are grouped into blocks, whose own earlier peaks are found the same way, so only the
-    coarsest blocks are ever sorted together.
+    The rows are sorted into equal ranges once, and a range starts from the peak of those before it.
+    Rows of one instant are in order of event time, so they never raise one another's stream time.
     """
-    if not widths:
-        before = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-        return points.withColumn("earlier_peak", F.max("peak").over(before))
-    blocked = points.withColumn("block", F.expr(f"position div {widths[0]}"))
-    blocks = blocked.groupBy(F.col("block").alias("position")).agg(F.max("peak").alias("peak"))
-    carried = _with_earlier_peak(blocks, widths[1:]).select(
-        F.col("position").alias("block"), F.col("earlier_peak").alias("carried")
-    )
-    inside = Window.partitionBy("block").orderBy("position")
-    nearby = F.max("peak").over(inside.rowsBetween(Window.unboundedPreceding, -1))
-    joined = blocked.join(carried, "block")
-    return joined.withColumn("earlier_peak", F.greatest("carried", nearby)).drop("block", "carried")
-
-
-def with_stream_time(rows: DataFrame, event_time: str, arrival_time: str) -> DataFrame:
-    """Add to each timed row the ``stream_time``: the greatest event time that arrived before it."""
-    timed = rows.dropna(subset=[event_time]).withColumn("position", F.unix_micros(arrival_time))
-    arrivals = timed.groupBy("position").agg(F.max(event_time).alias("peak"))
-    peaks = _with_earlier_peak(arrivals, [_MICROS_PER_MINUTE, _MINUTES_PER_DAY])
-    stream_times = peaks.select("position", F.col("earlier_peak").alias("stream_time"))
-    return join_per_key(timed, stream_times, ["position"]).drop("position")
+    order = [arrival_time, event_time]
+    placed = in_ranges(rows.dropna(subset=[event_time]), order)
+    peaks = dict(sorted(placed.groupBy("_range").agg(F.max(F.unix_micros(event_time))).collect()))
+    carries = zip(list(peaks)[1:], accumulate(peaks.values(), max))
+    carried = F.broadcast(local_rows(rows.sparkSession, carries, "_range int, _carried bigint"))
+    so_far = Window.partitionBy("_range").orderBy("_place")
+    peak = F.greatest(F.timestamp_micros("_carried"), F.max(event_time).over(so_far))
+    return placed.join(carried, "_range", "left").select(*rows.columns, peak.alias("stream_time"))
 
 
 def partition_load(records: DataFrame) -> DataFrame:

@@ -5,8 +5,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StringType
-
+from pyspark.sql.types import (
+    AtomicType,
+    DataType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StringType,
+)
+
+from lakewright.execution import materialize
 from lakewright.functions.logic import all_of
 from lakewright.operators.keyed import join_per_key, union_all, without_keys
 from lakewright.sources.tables import sql_name
@@ -18,6 +26,9 @@ ONLY_NEW = "ONLY_IN_NEW"
 
 METRIC_TYPE = "decimal(38,6)"
 
+# Copies of a row are generated in blocks of this many.
+_COPIES_PER_BLOCK = 65_536
+
 
 class TablePair(NamedTuple):
     """Two tables and the columns whose totals should agree."""
@@ -37,8 +48,8 @@ def _lower_cased(table: DataFrame) -> DataFrame:
 
 def _count_sides(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row of either table with its ``old_rows`` and ``new_rows``."""
-    both = old.withColumn("_old", F.lit(True)).unionByName(new.withColumn("_old", F.lit(False)))
-    return both.groupBy(*map(sql_name, old.columns)).agg(
+    both = union_all([old.withColumn("_old", F.lit(True)), new.withColumn("_old", F.lit(False))])
+    return both.groupBy(*map(sql_name, both.drop("_old").columns)).agg(
         F.count_if("_old").alias("old_rows"), F.count_if(~F.col("_old")).alias("new_rows")
     )
 
@@ -67,16 +78,31 @@ class KeyedComparison:
     def discrepancies(self) -> DataFrame:
         """Every one-sided row and every pair that differs, with both values of each column."""
         one_sided = F.col("existence_status") != IN_BOTH
-        return self.rows().where(one_sided | F.col("any_data_mismatch"))
+        return self._pairs(self.disputed_variants()).where(one_sided | F.col("any_data_mismatch"))
 
     def rows(self) -> DataFrame:
-        """Every pair and every unpaired row.
+        """Every pair and every unpaired row."""
+        return self._pairs(self._variants())
+
+    def disputed_variants(self) -> DataFrame:
+        """The distinct rows of the keys that have several, or have one on a single side.
+
+        Each table is scanned once, and only these rows go on to be paired.
+        """
+        variants = self._variants()
+        agrees = (F.count("*") == 1) & (F.min(F.least("old_rows", "new_rows")) > 0)
+        disputed = variants.groupBy("_key").agg(agrees.alias("_agrees")).where("not _agrees")
+        return join_per_key(variants, disputed, ["_key"], "left_semi")
+
+    def _pairs(self, variants: DataFrame) -> DataFrame:
+        """Pair up distinct rows.
 
         Equal rows are joined once and repeated afterwards, so copies cost nothing unless they are
         reported. Pairs and one-sided rows come from separate joins because Spark can split a hot
         key in those, but not in a full outer join.
         """
-        old, new = self._variants("old", self._old), self._variants("new", self._new)
+        variants = materialize(variants)
+        old, new = self._side("old", self._old, variants), self._side("new", self._new, variants)
         status = "existence_status"
         found = union_all(
             [
@@ -85,8 +111,10 @@ class KeyedComparison:
                 without_keys(new, old, ["_key"]).withColumn(status, F.lit(ONLY_NEW)),
             ]
         )
-        copies = F.coalesce("_old_copies", F.lit(1)) * F.coalesce("_new_copies", F.lit(1))
-        found = repeat_rows(found, copies)
+        copies = F.coalesce("old_rows", F.lit(1)) * F.coalesce("new_rows", F.lit(1))
+        most = variants.agg(F.max(F.greatest("old_rows", "new_rows"))).first()[0] or 0
+        found = repeat_rows(found, copies, share_out=most**2 > _COPIES_PER_BLOCK)
+        found = found.select("_key", status, "_old.*", "_new.*")
 
         matches = {
             name: self._comparable("old", name).eqNullSafe(self._comparable("new", name))
@@ -155,11 +183,32 @@ class KeyedComparison:
         keys = [F.col(key).cast(self._types[key]) for key in self.keys]
         return table.select(*keys, *(F.col(name).alias(f"{side}_{name}") for name in self.compare))
 
-    def _variants(self, side: str, table: DataFrame) -> DataFrame:
-        """One side's distinct rows. A null key is marked with the side, so it can never pair."""
-        counted = table.groupBy(*table.columns).agg(F.count("*").alias(f"_{side}_copies"))
-        key = F.struct(*self.keys, F.when(~self._has_key(), side).alias("_unpairable"))
-        return counted.withColumn("_key", key).drop(*self.keys)
+    def _variants(self) -> DataFrame:
+        """The distinct rows of both sides, counted. A null key is marked so that it never pairs."""
+
+        def content(side: str, table: DataFrame) -> DataFrame:
+            key = F.struct(*self.keys, F.when(~self._has_key(), side).alias("_unpairable"))
+            values = [self._comparable(side, name).alias(f"_value_{name}") for name in self.compare]
+            originals = [
+                F.col(f"{side}_{name}").alias(f"_{side}_{name}")
+                for name in self.compare
+                if not _is_reversible(table.schema[f"{side}_{name}"].dataType, self._types[name])
+            ]
+            return table.select(key.alias("_key"), *values, *originals)
+
+        return _count_sides(content("old", self._old), content("new", self._new))
+
+    def _side(self, side: str, table: DataFrame, variants: DataFrame) -> DataFrame:
+        """The variants that one side has, with their values in that side's own types."""
+
+        def original(name: str) -> Column:
+            if f"_{side}_{name}" in variants.columns:
+                return F.col(f"_{side}_{name}")
+            return F.col(f"_value_{name}").try_cast(table.schema[f"{side}_{name}"].dataType)
+
+        values = F.struct(*(original(name).alias(f"{side}_{name}") for name in self.compare))
+        own = variants.where(F.col(f"{side}_rows") > 0)
+        return own.select("_key", f"{side}_rows", values.alias(f"_{side}"))
 
     def _comparable(self, side: str, name: str) -> Column:
         return F.col(f"{side}_{name}").cast(self._types[name])
@@ -185,12 +234,21 @@ def _common_type(old: DataFrame, new: DataFrame, column: str) -> DataType:
     return StringType()
 
 
-def repeat_rows(rows: DataFrame, times: Column, block: int = 65_536) -> DataFrame:
-    """Each row ``times`` times, generated in blocks that are shared out over all cores."""
+def _is_reversible(own: DataType, common: DataType) -> bool:
+    """Whether a value that was cast to the common type can be cast back unchanged."""
+    lossless = isinstance(own, AtomicType) and isinstance(common, StringType | IntegralType)
+    return own == common or lossless
+
+
+def repeat_rows(
+    rows: DataFrame, times: Column, block: int = _COPIES_PER_BLOCK, share_out: bool = True
+) -> DataFrame:
+    """Each row ``times`` times, generated in blocks that can be shared out over all cores."""
     blocks = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-block))))
+    if share_out:
+        blocks = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(block)).cast("int"))
-    shared_out = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return shared_out.withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
+    return blocks.withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
 
 
 def sample_keys(table: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:

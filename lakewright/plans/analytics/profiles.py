@@ -36,6 +36,7 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_dataset(spark, data_dir, "raw_user_events")
+    events = events.select("event_id", "created_at", "ingested_at")
     return profiling.with_stream_time(events, "created_at", "ingested_at")
 
 

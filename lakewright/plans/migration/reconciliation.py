@@ -25,7 +25,7 @@ class Reconciliation(NamedTuple):
 def reconcile_by_key(
     old: DataFrame, new: DataFrame, keys: Sequence[str], compare: Sequence[str]
 ) -> Reconciliation:
-    """Compare two tables row by row. Both results are lazy, and either can be used alone."""
+    """Compare two tables row by row."""
     comparison = KeyedComparison(old, new, keys, compare)
     return Reconciliation(comparison.discrepancies(), comparison.summary())
 

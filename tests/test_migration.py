@@ -10,6 +10,7 @@ from lakewright.operators import publishing, reconcile
 from lakewright.operators.migration import ColumnChanges, migrate_columns, write_migrated
 from lakewright.plans.migration.cutover import RELEASE_TESTS, backfill_orders, backfill_status
 from lakewright.plans.migration.reconciliation import reconcile_by_key
+from lakewright.plans.migration.table_pairs import CatalogPair, reconcile_pairs
 from tests.support import assert_rows, data_files
 
 BOTH, OLD, NEW = reconcile.IN_BOTH, reconcile.ONLY_OLD, reconcile.ONLY_NEW
@@ -129,3 +130,29 @@ def test_readers_only_ever_see_a_release_that_passed(lake, frame):
     assert_rows(lake.read("orders"), [(2, 2)])
     publishing.switch(lake, "orders", blue.table)
     assert_rows(lake.read("orders"), [(1, 1)])
+
+
+def test_values_keep_their_own_type_where_a_cast_would_lose_some(frame):
+    old = frame("id int, v array<int>, w bigint", (1, [1], 1), (2, [2], 2**53 + 1))
+    new = frame("id int, v string, w double", (1, "[1]", 1.0), (2, "[2]", 0.5))
+    found = reconcile_by_key(old, new, ["id"], ["v", "w"]).discrepancies
+    assert_rows(found, [(2, BOTH, [2], "[2]", True, 2**53 + 1, 0.5, False, True)])
+
+
+def test_catalog_pairs_are_logged_and_a_failing_one_stops_no_other(lake, frame):
+    for name, value in (("a", 1), ("b", 2)):
+        lake.save(name, frame("id int, v int", (1, value)))
+    a, b, missing = map(lake.qualified, ("a", "b", "missing"))
+    pairs = [
+        CatalogPair("no table", missing, a, ["id"], ["v"]),
+        CatalogPair("no key", a, b, ["key"], ["v"]),
+        CatalogPair("same", a, a, ["id"], []),
+        CatalogPair("changed", a, b, ["id"], ["v"]),
+    ]
+    log = reconcile_pairs(pairs, lake)
+    assert_rows(
+        log.select("outcome", F.col("reason").rlike("missing|key"), "rows_in_both_by_pk"),
+        [("error", True, None)] * 2 + [("match", None, 1), ("mismatch", None, 1)],
+    )
+    assert lake.read("discrepancies_changed").count() == 1
+    assert (reconcile_pairs(pairs[:1], lake).count(), lake.read("pair_log").count()) == (1, 5)

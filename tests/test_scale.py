@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from lakewright.execution import materialize
 from lakewright.operators import keyed
+from lakewright.operators.profiling import with_stream_time
 from lakewright.operators.reconcile import KeyedComparison
 from lakewright.plans.analytics import sales
 from lakewright.plans.ingestion.changes import cdc_state_as_of
+from lakewright.sources.datasets import read_dataset
 from tests.support import assert_rows, data_files, final_plan, tuples
 
 
@@ -50,6 +52,42 @@ def test_a_reconciliation_splits_a_key_that_is_hot_on_either_side(as_if_large, s
         assert re.search(r"skew=true.*Inner", plan) and "ReusedExchange" in plan
 
 
+def test_reconciling_scans_each_side_once_and_pairs_only_disputes(as_if_large, spark, data_dir):
+    old, new = (read_dataset(spark, data_dir, f"{side}_orders") for side in ("legacy", "migrated"))
+    comparison = KeyedComparison(old, new, ["order_id"], ["status", "discount_pct"])
+    disputed = comparison.disputed_variants()
+    assert final_plan(disputed).count("FileScan") == 2
+    assert 0 < disputed.count() < old.count() / 4
+
+
+def test_the_lateness_report_reads_the_events_at_most_twice(as_if_large, spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    # A third of the events arrive at one instant.
+    events = spark.range(9_000).selectExpr(
+        "timestamp_seconds(id + hash(id) % 50) as created",
+        "timestamp_seconds(if(id between 3000 and 5999, 3000, id)) as arrived",
+    )
+    timed = with_stream_time(events.mapInArrow(counted, events.schema), "created", "arrived")
+    before = Window.orderBy(F.unix_seconds("arrived")).rangeBetween(Window.unboundedPreceding, -1)
+    peak = F.greatest("created", F.max("created").over(before))
+    assert_rows(timed, tuples(events.withColumn("stream_time", peak)))
+    assert rows_read.value <= 2 * 9_000
+
+
+def test_neighbours_and_running_sums_by_ranges_equal_windows(as_if_large, skewed):
+    whole_key, small = Window.partitionBy("key").orderBy("value"), F.col("value") % 9
+    linked = keyed.with_neighbour(skewed, ["key"], ["value"], 1, "next")
+    summed = keyed.with_running_sums(linked, ["key"], ["value"], {"total": small})
+    plain = skewed.select("*", F.lead("value").over(whole_key), F.sum(small).over(whole_key))
+    assert_rows(summed.select("key", "value", "next.value", "total"), tuples(plain))
+
+
 def test_a_million_matching_copies_are_never_paired(spark):
     copies = spark.range(1_000_000).select(*((F.col("id") * 0).alias(name) for name in "kv"))
     comparison = KeyedComparison(copies, copies, ["k"], ["v"])
