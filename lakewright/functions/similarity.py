@@ -1,10 +1,11 @@
 """Scoring one block of queries against one block of a corpus, inside a task.
 
-A measure takes both blocks as Arrow tables and returns a function that gives the score matrix of a
-range of the queries.
+A measure prepares a corpus block once. The result takes a block of queries and a number k, and
+yields contenders: scored pairs among which are each query's k best.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,57 +14,94 @@ import pyarrow.compute as pc
 
 from lakewright.functions.vectors import unit_matrix
 
-Scores = Callable[[slice], np.ndarray]
+# Query rows, corpus rows and scores, ordered by query row and then by corpus row.
+Contenders = tuple[np.ndarray, np.ndarray, np.ndarray]
+Scorer = Callable[[pa.Table, int], Iterator[Contenders]]
+
+# Scores are ranked at six decimal places.
+RANK_SCALE = 1_000_000
+
+# About this many pairs or postings are scored at a time.
+_PAIRS_AT_ONCE = 250_000
+# Postings are added up in a matrix if they fill this share of it, and by sorting if not.
+_DENSE_SHARE = 1 / 8
 
 
 class Measure(NamedTuple):
     """A similarity, the array column it reads, and the score that a match must exceed."""
 
-    prepare: Callable[[pa.Table, pa.Table], Scores]
+    prepare: Callable[[pa.Table], Scorer]
     feature: str
     floor: float
 
 
-def _cosines(queries: pa.Table, corpus: pa.Table) -> Scores:
-    left, right = unit_matrix(queries["vector"]), unit_matrix(corpus["vector"]).T
-    return lambda rows: left[rows] @ right
-
-
-def _shared_terms(queries: pa.Table, corpus: pa.Table) -> Scores:
-    """Sums over shared terms, through an inverted index of the terms that the queries use."""
-    asked, held = queries["terms"].combine_chunks(), corpus["terms"].combine_chunks()
-    encoded = pc.dictionary_encode(asked.flatten())
-    ends = np.cumsum(pc.list_value_length(asked).to_numpy())
-    query_terms = np.split(encoded.indices.to_numpy(), ends[:-1])
-
-    term_ids = pc.index_in(held.flatten(), encoded.dictionary).fill_null(-1).to_numpy()
-    wanted = np.flatnonzero(term_ids >= 0)
-    by_term = wanted[pc.sort_indices(term_ids[wanted]).to_numpy()]
-    cuts = np.searchsorted(term_ids[by_term], np.arange(1, len(encoded.dictionary)))
-    holders = np.split(pc.list_parent_indices(held).to_numpy()[by_term], cuts)
-    weights = None
-    if "weights" in corpus.column_names:
-        weights = np.split(corpus["weights"].combine_chunks().flatten().to_numpy()[by_term], cuts)
-
-    def scores(rows: slice) -> np.ndarray:
-        matrix = np.zeros((len(query_terms[rows]), len(corpus)))
-        for sums, terms in zip(matrix, query_terms[rows]):
-            if len(terms):
-                places = np.concatenate([holders[term] for term in terms])
-                values = weights and np.concatenate([weights[term] for term in terms])
-                sums += np.bincount(places, values, minlength=len(corpus))
-        return matrix
-
-    return scores
-
-
-def _set_cosines(queries: pa.Table, corpus: pa.Table) -> Scores:
-    shared = _shared_terms(queries, corpus)
-    left, right = (
-        np.maximum(pc.list_value_length(side["terms"]).to_numpy(), 1.0)
-        for side in (queries, corpus)
-    )
-    return lambda rows: shared(rows) / np.sqrt(left[rows, None] * right)
+def _leading(matrix: np.ndarray, k: int, floor: float = -np.inf) -> Contenders:
+    """The entries of each row that could equal its k-th best at six places."""
+    width = matrix.shape[1]
+    kth_best = np.partition(matrix, -min(k, width), axis=1)[:, [-min(k, width)]]
+    chosen = np.flatnonzero(matrix > np.maximum(kth_best - 2 / RANK_SCALE, floor))
+    return *np.divmod(chosen, width), matrix.ravel()[chosen]
+
+
+def _cosines(corpus: pa.Table) -> Scorer:
+    right, step = unit_matrix(corpus["vector"]).T, max(1, _PAIRS_AT_ONCE // len(corpus))
+
+    def contenders(queries: pa.Table, k: int) -> Iterator[Contenders]:
+        left = unit_matrix(queries["vector"])
+        for first in range(0, len(left), step):
+            rows, places, scores = _leading(left[first : first + step] @ right, k)
+            yield first + rows, places, scores
+
+    return contenders
+
+
+class _InvertedIndex:
+    """Sums over shared terms. A query costs as much as its terms' postings, whatever the corpus."""
+
+    def __init__(self, corpus: pa.Table, as_cosine: bool = False):
+        held = corpus["terms"].combine_chunks()
+        encoded = pc.dictionary_encode(held.flatten())
+        by_term = pc.sort_indices(encoded.indices).to_numpy()
+        self._terms, self._width = encoded.dictionary, len(corpus)
+        self._counts = np.bincount(encoded.indices.to_numpy())
+        self._ends = np.cumsum(self._counts)
+        self._holders = pc.list_parent_indices(held).to_numpy()[by_term]
+        self._weights = np.ones(len(by_term))
+        if "weights" in corpus.column_names:
+            self._weights = corpus["weights"].combine_chunks().flatten().to_numpy()[by_term]
+        self._sizes = pc.list_value_length(held).to_numpy().clip(1.0) if as_cosine else None
+
+    def __call__(self, queries: pa.Table, k: int) -> Iterator[Contenders]:
+        asked = queries["terms"].combine_chunks()
+        sizes = pc.list_value_length(asked).to_numpy().clip(1.0)
+        found = pc.index_in(asked.flatten(), self._terms)
+        askers = pc.list_parent_indices(asked).filter(found.is_valid()).to_numpy()
+        terms = found.drop_null().to_numpy()
+        work = np.cumsum(np.bincount(askers, self._counts[terms]))
+        firsts = np.flatnonzero(np.diff(work[askers] // _PAIRS_AT_ONCE, prepend=-1))
+        for start, end in pairwise([*firsts, len(terms)]):
+            yield self._add_up(askers[start:end], terms[start:end], sizes, k)
+
+    def _add_up(self, askers: np.ndarray, terms: np.ndarray, sizes: np.ndarray, k: int) -> tuple:
+        counts, span = self._counts[terms], np.arange(askers[0], askers[-1] + 1)
+        postings = np.repeat(self._ends[terms] - counts.cumsum(), counts) + np.arange(counts.sum())
+        pairs = np.repeat((askers - span[0]) * self._width, counts) + self._holders[postings]
+        weights, cells = self._weights[postings], len(span) * self._width
+        if len(pairs) >= _DENSE_SHARE * cells:
+            matrix = np.bincount(pairs, weights, cells).reshape(len(span), self._width)
+            if self._sizes is not None:
+                matrix /= np.sqrt(sizes[span, None] * self._sizes)
+            rows, places, scores = _leading(matrix, k, 0.0)
+            return span[rows], places, scores
+        pairs, slots = np.unique(pairs, return_inverse=True)
+        (rows, places), scores = np.divmod(pairs, self._width), np.bincount(slots, weights)
+        if self._sizes is not None:
+            scores /= np.sqrt(sizes[span[rows]] * self._sizes[places])
+        return span[rows], places, scores
+
+
+def _set_cosines(corpus: pa.Table) -> Scorer:
+    return _InvertedIndex(corpus, as_cosine=True)
 
 
 def _word_sets(texts: pa.Table) -> pa.Table:
@@ -80,8 +118,9 @@ def _word_sets(texts: pa.Table) -> pa.Table:
     return pa.table({"terms": terms})
 
 
-def _word_set_cosines(queries: pa.Table, corpus: pa.Table) -> Scores:
-    return _set_cosines(_word_sets(queries), _word_sets(corpus))
+def _word_set_cosines(corpus: pa.Table) -> Scorer:
+    scorer = _set_cosines(_word_sets(corpus))
+    return lambda queries, k: scorer(_word_sets(queries), k)
 
 
 # The cosine of two ``vector`` columns, whatever its sign or only if it is positive.
@@ -92,4 +131,4 @@ SET_COSINE = Measure(_set_cosines, "terms", 0.0)
 # The same for the sets of words in two texts, each in a column ``words``.
 WORD_SET_COSINE = Measure(_word_set_cosines, "words", 0.0)
 # The sum of a corpus row's ``weights`` over the distinct ``terms`` that it shares with the query.
-WEIGHTED_OVERLAP = Measure(_shared_terms, "terms", 0.0)
+WEIGHTED_OVERLAP = Measure(_InvertedIndex, "terms", 0.0)

@@ -36,14 +36,6 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def smallest(matrix: np.ndarray, count: int) -> np.ndarray:
-    """The places of each row's smallest values, smallest first."""
-    if count == 1:
-        return matrix.argmin(axis=1, keepdims=True)
-    places = np.argpartition(matrix, min(count, matrix.shape[1]) - 1, axis=1)[:, :count]
-    return np.take_along_axis(places, np.take_along_axis(matrix, places, 1).argsort(axis=1), 1)
-
-
 def list_array(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow list column."""
     rows, width = matrix.shape

@@ -16,9 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lakewright.execution import materialize, spread
-from lakewright.functions.similarity import Measure
+from lakewright.functions.similarity import RANK_SCALE, Contenders, Measure
 from lakewright.functions.sizes import MB
-from lakewright.operators.keyed import top_per_key
+from lakewright.operators.keyed import join_per_key, top_per_key
 
 # The most that one side may take up in a task, and so also the most that is ever broadcast.
 BLOCK_BYTES = 32 * MB
@@ -29,8 +29,6 @@ CELL = "cell_no"
 Finder = Callable[[DataFrame], DataFrame]
 
 _FEATURES = ("terms", "weights", "vector", "words")
-_MATRIX_CELLS = 250_000
-_RANK_SCALE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,9 +56,9 @@ class Search:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from self._best(schema, shared.value, pa.table(batch)).to_batches()
+                yield from self._searcher(schema, pa.table(batch))(shared.value).to_batches()
 
-        return self._merge(corpus.mapInArrow(scan, schema))
+        return self.merge(corpus.mapInArrow(scan, schema))
 
     def index(self, corpus: DataFrame) -> Finder:
         """Prepare a corpus for many queries; if it is small enough, it is broadcast to them."""
@@ -73,8 +71,9 @@ class Search:
             schema = _result_schema(queries, corpus)
 
             def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                best = self._searcher(schema, shared.value)
                 for batch in batches:
-                    yield from self._best(schema, pa.table(batch), shared.value).to_batches()
+                    yield from best(pa.table(batch)).to_batches()
 
             return spread(queries).mapInArrow(answer, schema)
 
@@ -84,29 +83,42 @@ class Search:
         """Search only the corpus rows in a query's ``CELL``; a query may have a row in several.
 
         Each side of a cell is cut into blocks of bounded size, so a crowded cell is shared by many
-        tasks. There must be few enough cells to broadcast one row for each.
+        tasks. A query of terms goes only to the blocks that hold one of them. There must be few
+        enough cells to broadcast one row for each.
         """
         counts = self._block_counts(queries, "_query_blocks").join(
             self._block_counts(corpus, "_corpus_blocks"), CELL
         )
 
-        def placed(side: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
-            blocks = (
-                side.join(F.broadcast(counts), CELL)
-                .withColumn(own, F.pmod(F.xxhash64(*key), f"{own}s"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            )
-            # Fresh column identities, since both sides may stem from the same table.
-            return blocks.toDF(*blocks.columns).groupBy(CELL, "_query_block", "_corpus_block")
+        def in_blocks(side: DataFrame, key: Sequence[str], own: str) -> DataFrame:
+            sized = side.join(F.broadcast(counts), CELL)
+            return sized.withColumn(own, F.pmod(F.xxhash64(*key), f"{own}s"))
 
-        left = placed(queries, self.query_key, "_query_block", "_corpus_block")
-        right = placed(corpus, self.tiebreak, "_corpus_block", "_query_block")
+        def sent(side: DataFrame, other: str, blocks: Column | None = None) -> GroupedData:
+            every = F.sequence(F.lit(0), F.col(f"{other}s") - 1)
+            copies = side.withColumn(other, F.explode(every if blocks is None else blocks))
+            # Fresh column identities, since both sides may stem from the same table.
+            return copies.toDF(*copies.columns).groupBy(CELL, "_query_block", "_corpus_block")
+
+        asking = in_blocks(queries, self.query_key, "_query_block")
+        stored = in_blocks(corpus, self.tiebreak, "_corpus_block")
+        if self.measure.feature == "terms":
+            left = sent(self._with_holders(asking, stored), "_corpus_block", F.col("_holders"))
+        else:
+            left = sent(asking, "_corpus_block")
+        right = sent(stored, "_query_block")
         schema = _result_schema(queries.drop(CELL), corpus.drop(CELL))
 
         def meet(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
-            return self._best(schema, query_block, corpus_block)
+            return self._searcher(schema, corpus_block)(query_block)
+
+        return self.merge(left.cogroup(right).applyInArrow(meet, schema))
 
-        return self._merge(left.cogroup(right).applyInArrow(meet, schema))
+    def merge(self, partial_hits: DataFrame) -> DataFrame:
+        """Each query's best among its hits from separate parts of the corpus, ranked anew."""
+        grade = F.floor(F.col("score") * RANK_SCALE + 0.5)
+        order = [grade.desc(), *self.tiebreak]
+        return top_per_key(partial_hits.drop("rank"), self.query_key, order, self.k, "rank")
 
     def _in_one_cell(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
         return self.within_cells(*(side.withColumn(CELL, F.lit(0)) for side in (queries, corpus)))
@@ -118,43 +130,45 @@ class Search:
         blocks = F.ceil(F.sum(_row_bytes(side)) / self.block_bytes)
         return side.groupBy(CELL).agg(blocks.alias(name))
 
-    def _merge(self, partial_hits: DataFrame) -> DataFrame:
-        grade = F.floor(F.col("score") * _RANK_SCALE + 0.5)
-        order = [grade.desc(), *self.tiebreak]
-        return top_per_key(partial_hits.drop("rank"), self.query_key, order, self.k, "rank")
-
-    def _best(self, schema: StructType, queries: pa.Table, corpus: pa.Table) -> pa.Table:
-        """Each query's best rows within one pair of blocks."""
+    def _with_holders(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
+        """The queries that share a term with the corpus, and the blocks where they do."""
+        term, key = F.explode("terms").alias("_term"), [CELL, *self.query_key]
+        postings = corpus.select(CELL, "_corpus_block", term).groupBy(CELL, "_term")
+        blocks = postings.agg(F.collect_set("_corpus_block").alias("_blocks"))
+        met = join_per_key(queries.select(*key, term), blocks, [CELL, "_term"])
+        met = met.select(*key, F.explode("_blocks").alias("_block")).groupBy(key)
+        return join_per_key(queries, met.agg(F.collect_set("_block").alias("_holders")), key)
+
+    def _searcher(self, schema: StructType, corpus: pa.Table) -> Callable[[pa.Table], pa.Table]:
+        """Prepare a corpus block; the result gives the best rows in it for a block of queries."""
         arrow_schema = to_arrow_schema(schema)
-        if not len(queries) or not len(corpus):
-            return arrow_schema.empty_table()
+        if not len(corpus):
+            return lambda _: arrow_schema.empty_table()
         corpus = corpus.sort_by([(name, "ascending") for name in self.tiebreak])
-        scores_of = self.measure.prepare(queries, corpus)
-        step = max(1, _MATRIX_CELLS // len(corpus))
-        picks = [
-            _pick(scores_of(slice(start, start + step)), start, self.k, self.measure.floor)
-            for start in range(0, len(queries), step)
-        ]
-        query_rows, corpus_rows, scores, ranks = map(np.concatenate, zip(*picks))
-        columns = {"score": scores, "rank": ranks}
-        for side, rows in ((queries, query_rows), (corpus, corpus_rows)):
-            carried = [name for name in side.column_names if name in schema.names]
-            columns |= {name: side[name].take(rows) for name in carried}
-        return pa.table(columns, arrow_schema)
-
-
-def _pick(matrix: np.ndarray, first_row: int, k: int, floor: float) -> tuple[np.ndarray, ...]:
+        scorer = self.measure.prepare(corpus)
+
+        def best(queries: pa.Table) -> pa.Table:
+            parts = scorer(queries, self.k) if len(queries) else []
+            picks = [_pick(part, self.k, self.measure.floor) for part in parts]
+            if not picks:
+                return arrow_schema.empty_table()
+            query_rows, corpus_rows, scores, ranks = map(np.concatenate, zip(*picks))
+            columns = {"score": scores, "rank": ranks}
+            for side, rows in ((queries, query_rows), (corpus, corpus_rows)):
+                carried = [name for name in side.column_names if name in schema.names]
+                columns |= {name: side[name].take(rows) for name in carried}
+            return pa.table(columns, arrow_schema)
+
+        return best
+
+
+def _pick(contenders: Contenders, k: int, floor: float) -> tuple[np.ndarray, ...]:
     """The row, place, score and rank of each row's ``k`` best; in a tie the earlier place wins."""
-    width = matrix.shape[1]
-    kth_best = np.partition(matrix, -min(k, width), axis=1)[:, [-min(k, width)]]
-    # Only scores that could equal the k-th best at six places need to be put in order.
-    contenders = np.flatnonzero(matrix > np.maximum(kth_best - 2 / _RANK_SCALE, floor))
-    rows, places = np.divmod(contenders, width)
-    scores = matrix[rows, places]
-    order = np.lexsort((-np.floor(scores * _RANK_SCALE + 0.5), rows))
+    rows, places, scores = (values[contenders[2] > floor] for values in contenders)
+    order = np.lexsort((-np.floor(scores * RANK_SCALE + 0.5), rows))
     ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
     best = order[ranks <= k]
-    return first_row + rows[best], places[best], scores[best], ranks[ranks <= k]
+    return rows[best], places[best], scores[best], ranks[ranks <= k]
 
 
 def _result_schema(queries: DataFrame, corpus: DataFrame) -> StructType:

@@ -3,7 +3,6 @@
 Frames have a unique ``vec_id`` and a usable ``vector``. Vectors are compared at length 1.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -15,19 +14,14 @@ from pyspark.sql import functions as F
 
 from lakewright.execution import cached, materialize
 from lakewright.functions.similarity import COSINE
-from lakewright.functions.vectors import elementwise, list_array, smallest, unit_matrix
-from lakewright.operators.keyed import top_per_key
+from lakewright.functions.vectors import elementwise, list_array, unit_matrix
+from lakewright.operators.keyed import join_per_key, top_per_key
 from lakewright.operators.search import CELL, Search
 
-log = logging.getLogger(__name__)
-
 # The centres go to every task, so their number is bounded.
-MAX_CELLS = 16_384
-MIN_CELLS = 8
+MAX_CELLS = 2**18
 
-_TRAINING_ROWS_PER_CELL = 256
-_CALIBRATION_QUERIES = 200
-_ROWS_PER_PRODUCT = 1024
+_PRODUCTS_AT_ONCE = 2**21
 
 
 class Cells(NamedTuple):
@@ -38,13 +32,22 @@ class Cells(NamedTuple):
     sizes: np.ndarray
 
 
-def _nearest(points: np.ndarray, anchors: np.ndarray, count: int = 1) -> np.ndarray:
-    """The numbers of each point's nearest anchors, nearest first."""
-    half_norms = (anchors**2).sum(axis=1) / 2
-    parts = [
-        smallest(half_norms - points[start : start + _ROWS_PER_PRODUCT] @ anchors.T, count)
-        for start in range(0, len(points), _ROWS_PER_PRODUCT)
-    ]
+def cell_count_for(vectors: DataFrame) -> int:
+    """So many cells that choosing among them costs about as much as searching one."""
+    return max(math.isqrt(vectors.count()), 1)
+
+
+def _remoteness(points: np.ndarray, anchors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For ranges of the points, half the squared distance to every anchor, less a constant."""
+    half_norms, step = (anchors**2).sum(axis=1) / 2, max(1, _PRODUCTS_AT_ONCE // len(anchors))
+    for start in range(0, len(points), step):
+        rows = slice(start, start + step)
+        yield rows, half_norms - points[rows] @ anchors.T
+
+
+def _nearest(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest anchor, as a column."""
+    parts = [part.argmin(axis=1, keepdims=True) for _, part in _remoteness(points, anchors)]
     return np.concatenate(parts).astype(np.int32)
 
 
@@ -97,9 +100,11 @@ def fit_cells(
 ) -> Cells:
     """Refine cells until at most the given share of vectors is nearer to another cell's centre.
 
-    Each pass is one scan whose tasks emit only sums. Without vectors there are no cells.
+    Each pass scans all vectors, and its tasks emit only sums. Without vectors there are no cells.
     """
-    seeds = _seeds(vectors, min(cells, MAX_CELLS))
+    if cells > MAX_CELLS:
+        raise ValueError(f"At most {MAX_CELLS} centres can be sent to every task, not {cells}.")
+    seeds = _seeds(vectors, cells)
     if not len(seeds):
         return Cells(seeds, seeds, np.zeros(0, np.int64))
     current, _ = _regroup(vectors, seeds, seeds)
@@ -108,8 +113,7 @@ def fit_cells(
         if moved <= max_unsettled * current.sizes.sum():
             return current
         current = following
-    log.warning("The cells had not settled after %d passes.", max_passes)
-    return current
+    raise RuntimeError(f"The cells have not settled after {max_passes} passes.")
 
 
 def locate(cells: Cells) -> Column:
@@ -124,73 +128,68 @@ def locate(cells: Cells) -> Column:
     return F.arrow_udf(run, f"struct<{CELL}: int, distance: double>")("vector")
 
 
-def _nearest_cells(anchors: np.ndarray, count: int, numbers: np.ndarray | None = None) -> Column:
-    def run(vectors: pa.Array) -> pa.Array:
-        places = _nearest(unit_matrix(vectors), anchors, count)
-        return list_array(places if numbers is None else numbers[places].astype(np.int32))
+def _cells_within(anchors: np.ndarray, radius: Column) -> Column:
+    """A vector's own cell, and after it every cell whose wall with that is within ``radius``."""
+
+    def run(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+        squares, parts = (anchors**2).sum(axis=1), []
+        for rows, remoteness in _remoteness(unit_matrix(vectors), anchors):
+            homes = remoteness.argmin(axis=1)
+            apart = np.sqrt(abs(squares[homes, None] + squares - 2 * anchors[homes] @ anchors.T))
+            margins = remoteness - remoteness.min(axis=1, keepdims=True)
+            owners, cells = np.nonzero(margins <= radii[rows].to_numpy()[:, None] * apart)
+            cells = cells[np.lexsort((cells != homes[owners], owners))].astype(np.int32)
+            offsets = np.searchsorted(owners, np.arange(len(homes) + 1))
+            parts.append(pa.ListArray.from_arrays(offsets, cells))
+        return pa.concat_arrays(parts)
 
-    return F.arrow_udf(run, "array<int>")("vector")
+    return F.arrow_udf(run, "array<int>")("vector", radius)
 
 
 def search_cells(
-    search: Search, queries: DataFrame, stored: DataFrame, centres: DataFrame, probes: int
+    search: Search, queries: DataFrame, stored: DataFrame, anchors: np.ndarray, reach: float
 ) -> DataFrame:
-    """Search vectors that are stored by cell, reading only the cells nearest to some query."""
-    listed = centres.select(CELL, "centre").collect()
-    if not listed:
+    """Search by cosine among vectors that are stored in the cell of their nearest anchor.
+
+    A query first searches its own cell. The distance to its k-th hit there bounds where better hits
+    can lie, and it goes on into each cell whose wall is within ``reach`` times that distance. At 1
+    the search is exact. Few neighbours lie straight beyond a wall, so far less finds most of them.
+    """
+    if not len(anchors):
         return search.with_few_queries(queries, stored.drop(CELL))
-    numbers, anchors = map(np.array, zip(*listed))
-    probed = F.explode_outer(_nearest_cells(anchors, probes, numbers))
-    probing = materialize(queries.withColumn(CELL, probed))
-    wanted = [cell for (cell,) in probing.select(CELL).distinct().collect()]
-    return search.within_cells(probing, stored.where(F.col(CELL).isin(wanted)))
-
-
-def _probes_needed(
-    search: Search, queries: DataFrame, corpus: DataFrame, anchors: np.ndarray, recall: float
-) -> int:
-    """How many cells a query must read, measured by searching exactly for a sample of queries."""
-    # The seeds came from the other end of this order. Lying near centres, they are too easy.
-    sample = queries.orderBy(F.xxhash64("query_id").desc()).limit(_CALIBRATION_QUERIES)
-    truth = search.with_few_queries(
-        sample.withColumn("asked", F.col("vector")), corpus.withColumn("found", F.col("vector"))
-    )
-    pairs = truth.where(F.col("query_id") != F.col("vec_id")).select("asked", "found").toArrow()
-    if not len(pairs):
-        return 1
-    probe_order = _nearest(unit_matrix(pairs["asked"]), anchors, len(anchors))
-    found_at = (probe_order == _nearest(unit_matrix(pairs["found"]), anchors)).argmax(axis=1)
-    return int(np.quantile(found_at, recall, method="higher")) + 1
 
+    def in_cells(asking: DataFrame, cells: Column) -> DataFrame:
+        listed = materialize(asking.select(*queries.columns, cells.alias(CELL)))
+        probing = listed.withColumn(CELL, F.explode(CELL))
+        wanted = [str(cell) for (cell,) in probing.select(CELL).distinct().collect()]
+        return search.within_cells(probing, stored.where(f"{CELL} in ({','.join(wanted) or -1})"))
 
-def nearest_neighbours(vectors: DataFrame, k: int = 10, recall: float = 0.8) -> DataFrame:
+    queries = materialize(queries)
+    at_home = materialize(in_cells(queries, F.slice(_cells_within(anchors, F.lit(0.0)), 1, 1)))
+    last_hits = at_home.where(F.col("rank") == search.k).select(*search.query_key, "score")
+    bounded = join_per_key(queries, last_hits, search.query_key, "left")
+    # No wall is further than 2 from a vector of length 1.
+    radius = F.coalesce(reach * F.sqrt(F.abs(2 - 2 * F.col("score"))), F.lit(2.0))
+    further = in_cells(bounded, F.slice(_cells_within(anchors, radius), 2, len(anchors)))
+    return search.merge(at_home.unionByName(further))
+
+
+def nearest_neighbours(vectors: DataFrame, k: int = 10, reach: float = 0.2) -> DataFrame:
     """About the ``k`` most similar other vectors of every vector, with their exact cosine.
 
-    Each vector is compared only with those in its nearest cells. How many cells it takes to reach
-    the wanted ``recall`` depends on how clustered the data is, so that number is measured.
+    See :func:`search_cells` for ``reach``. The default finds over 80% of the true neighbours among
+    uniformly random vectors of 64 numbers, and more, in far fewer cells, among clustered ones.
     """
-    vectors = vectors.select("vec_id", "vector")
-    row_count = vectors.count()
-    cell_count = min(max(math.isqrt(row_count) // 4, MIN_CELLS), MAX_CELLS)
-    fraction = min(1.0, cell_count * _TRAINING_ROWS_PER_CELL / max(row_count, 1))
-    with cached(vectors.sample(fraction, seed=0)) as training:
-        cells = fit_cells(training, cell_count, max_unsettled=0.25)
-
     # One hit more than asked for leaves room for the query itself.
     search = Search(COSINE, k + 1, ["query_id"], ["vec_id"])
-    queries = vectors.withColumnRenamed("vec_id", "query_id")
-    if not len(cells.centres):
-        hits = search.with_few_queries(queries, vectors)
-    else:
-        probes = _probes_needed(search, queries, vectors, cells.centres, recall)
-        located = materialize(vectors.withColumn("cells", _nearest_cells(cells.centres, probes)))
+    with cached(vectors.select("vec_id", "vector")) as vectors:
+        cells = fit_cells(vectors, cell_count_for(vectors), max_unsettled=0.1)
         # Ties go to the smaller id, so further copies of a vector can never be anyone's hit.
-        distinct_enough = top_per_key(located, ["vector"], ["vec_id"], search.k, "_copy")
-        probing = located.select("vec_id", "vector", F.explode("cells").alias(CELL))
-        hits = search.within_cells(
-            probing.withColumnRenamed("vec_id", "query_id"),
-            distinct_enough.select("vec_id", "vector", F.col("cells")[0].alias(CELL)),
-        )
+        distinct_enough = top_per_key(vectors, ["vector"], ["vec_id"], search.k, "_copy")
+        home = locate(cells)[CELL].alias(CELL)
+        stored = materialize(distinct_enough.select("vec_id", "vector", home))
+        queries = vectors.withColumnRenamed("vec_id", "query_id")
+        hits = search_cells(search, queries, stored, cells.anchors, reach)
     others = hits.where(F.col("query_id") != F.col("vec_id"))
     scored = others.select("query_id", "vec_id", F.round("score", 6).alias("similarity"))
     return top_per_key(scored, ["query_id"], [F.desc("similarity"), "vec_id"], k, "hit_rank")

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +41,13 @@ def store_by_cell(vectors: DataFrame, lake: Lake, cell_count: int = CELLS) -> Da
         cells = vector_index.fit_cells(vectors, cell_count)
         located = vectors.withColumn("place", vector_index.locate(cells))
         rows = located.select("vec_id", "vector", "place.*")
-        centres = zip(range(cell_count), cells.centres.tolist(), cells.sizes.tolist())
-        schema = f"{CELL} int, centre array<double>, vector_count bigint"
-        used = local_rows(lake.spark, centres, schema).where(F.col("vector_count") > 0)
+        described = (values.tolist() for values in (cells.centres, cells.sizes, cells.anchors))
+        schema = f"{CELL} int, centre array<double>, vector_count bigint, anchor array<double>"
+        centres = local_rows(lake.spark, zip(range(cell_count), *described), schema)
         stored, _ = run_together(
             lake.spark,
             partial(lake.save, "cell_vectors", rows, partition_by=[CELL]),
-            partial(lake.save, "cell_centres", used),
+            partial(lake.save, "cell_centres", centres),
         )
     return stored
 
@@ -72,13 +73,18 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked(_topic_hits(spark, data_dir))
 
 
-def vector_cell_search(spark: SparkSession, data_dir: str, probes: int = 4) -> DataFrame:
-    """Store the vectors by cell, then search only the four cells nearest to each label's mean."""
+def vector_cell_search(spark: SparkSession, data_dir: str, reach: float = 0.25) -> DataFrame:
+    """Store the vectors by cell, then search the cells around each label's mean.
+
+    The number of cells grows with the store. The default ``reach`` finds nine in ten of the true
+    hits even among uniformly random vectors, and 1 finds all.
+    """
     lake = Lake.scratch(spark, "cell_search")
     vectors = _usable_vectors(spark, data_dir)
-    stored = store_by_cell(vectors, lake).drop("distance")
-    queries, centres = topic_queries(vectors), lake.read("cell_centres")
-    return _ranked(vector_index.search_cells(TOPIC_SEARCH, queries, stored, centres, probes))
+    stored = store_by_cell(vectors, lake, vector_index.cell_count_for(vectors)).drop("distance")
+    anchors = np.array([cell.anchor for cell in sorted(lake.read("cell_centres").collect())])
+    queries = topic_queries(vectors)
+    return _ranked(vector_index.search_cells(TOPIC_SEARCH, queries, stored, anchors, reach))
 
 
 def semantic_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Chunks, the store, and exact and approximate search, against brute force."""
 
 import re
+import tracemalloc
 from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakewright.functions.models import hashed_words
 from lakewright.functions.similarity import COSINE, SET_COSINE
 from lakewright.functions.vectors import unit_rows
+from lakewright.operators import vector_index
 from lakewright.operators.passages import chunk_texts
 from lakewright.operators.search import BLOCK_BYTES, Search
 from lakewright.plans.retrieval import answering, indexing, vector_search
@@ -178,15 +181,53 @@ def test_cells_are_stable_and_stored_with_their_centres(lake, frame, crowded_vec
     assert np.allclose([row[1] for row in sorted(tuples(lake.read("cell_centres")))], centres)
 
 
-def test_a_cell_search_is_exact_within_the_cells_it_reads(spark, own_data):
+def test_a_cell_search_of_full_reach_is_exact(spark, own_data):
     draw = np.random.default_rng(0)
-    vectors = np.tile(np.eye(64)[:3], (30, 1)) + draw.normal(scale=0.02, size=(90, 64))
-    folder = own_data(embeddings=embedding_rows(vectors, lambda place: place % 3))
+    vectors = draw.normal(size=(900, 3)) @ draw.normal(size=(3, 64))
+    folder = own_data(embeddings=embedding_rows(vectors, lambda place: place % 90))
     exact = run_sql(expected.NEAREST_TO_TOPICS_SQL, folder)
-    assert_same_rows(vector_search.vector_cell_search(spark, folder, probes=16).toArrow(), exact)
-    nearest_only = tuples(vector_search.vector_cell_search(spark, folder, probes=1))
-    assert {(label, vec_id % 3) for label, _, vec_id, _ in nearest_only} == {(0, 0), (1, 1), (2, 2)}
-    assert {row[2] for row in nearest_only} != set(exact["vec_id"].to_pylist())
+    assert_same_rows(vector_search.vector_cell_search(spark, folder, reach=1).toArrow(), exact)
+    own_cell_only = vector_search.vector_cell_search(spark, folder, reach=0).toArrow()
+    assert sorted(own_cell_only["vec_id"].to_pylist()) != sorted(exact["vec_id"].to_pylist())
+
+
+def test_both_searches_reach_their_recall_among_many_random_vectors(spark, own_data):
+    vectors = np.random.default_rng(0).normal(size=(6_000, 64))
+    folder = own_data(embeddings=embedding_rows(vectors, lambda place: place % 100))
+
+    def pairs(hits):
+        return {(row[0], row[2]) for row in tuples(hits)}
+
+    exact = pairs(vector_search.semantic_search(spark, folder))
+    assert len(exact & pairs(vector_search.vector_cell_search(spark, folder))) >= 0.9 * len(exact)
+    points = unit_rows(vectors)
+    nearest = (np.argpartition(points @ point, -11)[-11:] for point in points)
+    exact = {(query, hit) for query, own in enumerate(nearest) for hit in own if hit != query}
+    found = pairs(vector_search.semantic_search_approx(spark, folder))
+    assert len(exact & found) >= 0.8 * len(exact)
+
+
+def test_too_many_or_unsettled_cells_are_errors(frame, crowded_vectors):
+    vectors = frame("vec_id bigint, vector array<float>", *enumerate(crowded_vectors.tolist()))
+    with pytest.raises(ValueError, match="At most"):
+        vector_index.fit_cells(vectors, vector_index.MAX_CELLS + 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        vector_index.fit_cells(vectors, 16, max_unsettled=0, max_passes=1)
+
+
+def test_products_that_share_no_term_add_no_scoring_work():
+    queries = pa.table({"terms": [[str(number), "unknown"] for number in range(2_000)]})
+
+    def peak_memory_and_hits(products):
+        scorer = SET_COSINE.prepare(pa.table({"terms": [[str(own)] for own in range(products)]}))
+        tracemalloc.start()
+        parts = list(scorer(queries, 10))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak, np.array(parts).tolist()
+
+    (small, few), (large, many) = map(peak_memory_and_hits, (3_000, 300_000))
+    assert many == few and len(few) == 1 and large < 1.1 * small
 
 
 @pytest.fixture
