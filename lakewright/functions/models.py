@@ -56,3 +56,26 @@ def complete(prompt: Column | str, model: LanguageModel, batch_size: int = 32) -
         return pa.array([reply for part in parts for reply in model(list(part))], pa.string())
 
     return F.arrow_udf(run, "string").asNondeterministic()(prompt)
+
+
+def try_complete(prompt: Column | str, model: LanguageModel, batch_size: int = 32) -> Column:
+    """Like :func:`complete`, as a struct of the ``reply`` or the ``error`` that prevented one.
+
+    If a batch fails, its prompts are sent one by one, so a bad prompt costs only its own reply.
+    """
+
+    def ask(prompts: list[str]) -> list[tuple]:
+        try:
+            replies = pa.array(model(prompts), pa.string()).to_pylist()
+            return [(reply, None) for reply, _ in zip(replies, prompts, strict=True)]
+        except Exception as problem:
+            if len(prompts) == 1:
+                return [(None, repr(problem))]
+            return [answer for single in prompts for answer in ask([single])]
+
+    def run(prompts: pa.Array) -> pa.Array:
+        parts = batched(prompts.to_pylist(), batch_size)
+        answers = [answer for part in parts for answer in ask(list(part))]
+        return pa.array(answers, pa.struct({"reply": pa.string(), "error": pa.string()}))
+
+    return F.arrow_udf(run, "struct<reply: string, error: string>").asNondeterministic()(prompt)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.execution import materialize, run_together, spread
-from lakewright.functions.models import LanguageModel, complete
+from lakewright.functions.models import LanguageModel, try_complete
 from lakewright.functions.times import month_label
 from lakewright.lake import Lake
 from lakewright.operators import evaluation, extraction
-from lakewright.operators.incremental import LOAD_NO, append_load
+from lakewright.operators.incremental import LOAD_NO, append_load, next_load_no
 from lakewright.operators.keyed import without_keys
 from lakewright.sources.datasets import read_dataset
 from lakewright.sources.mail import AttachmentParsers, mail_parts, plain_text
@@ -51,16 +51,21 @@ def ask_model(
 ) -> DataFrame:
     """Add a reply to ``model_replies`` for each tender that has none there or of its own.
 
-    The model sees the whole mail text with personal data masked. Returns all stored replies.
+    The model sees the whole mail text with personal data masked. Returns all stored replies, and
+    this run's unanswered tenders with a null reply and any ``model_error``. The next run asks about
+    these again.
     """
     replies = lake.table("model_replies", partition_by=[LOAD_NO], rebalance=False)
     waiting = tenders.where(F.col("extraction_json").isNull()).select("tender_id", "raw_mail")
+    is_answered = F.col("extraction_json").isNotNull()
+    in_this_run = F.col(LOAD_NO) == next_load_no(replies)
     if replies.exists():
-        waiting = without_keys(waiting, replies.read(), ["tender_id"])
+        waiting = without_keys(waiting, replies.read().where(is_answered), ["tender_id"])
     prompts = extraction.render_prompts(mail_texts(waiting), template)
-    answered = prompts.select("tender_id", complete("prompt", model).alias("extraction_json"))
-    append_load(replies, answered.dropna())
-    return replies.read().drop(LOAD_NO)
+    answers = prompts.select("tender_id", try_complete("prompt", model).alias("answer"))
+    columns = ("tender_id", "extraction_json", "model_error")
+    append_load(replies, answers.select("tender_id", "answer.*").toDF(*columns))
+    return replies.read().where(is_answered | in_this_run).drop(LOAD_NO)
 
 
 def sort_replies(tenders: DataFrame, lake: Lake) -> DataFrame:
@@ -97,15 +102,21 @@ def tender_render_prompts(
 def tender_model_extraction(
     spark: SparkSession, data_dir: str, model: LanguageModel = extraction.table_reading_model
 ) -> DataFrame:
-    """Ask a model about the tenders that lack a reply, and validate what it answers."""
+    """Ask a model about the tenders that lack a reply; each gets a verdict, answered or not."""
     tenders = read_tenders(spark, data_dir, "raw_mail", "extraction_json")
     replies = ask_model(tenders, Lake.scratch(spark, "model_extraction"), model)
+    reason = (
+        F.when(F.col("model_error").isNotNull(), "model_error")
+        .when(F.col("extraction_json").isNull(), "no_reply")
+        .otherwise(F.col("reason"))
+    )
     return extraction.validate_replies(replies).select(
         "tender_id",
         "extraction_json",
         F.col("reason").isNull().alias("is_valid"),
-        "reason",
+        reason.alias("reason"),
         F.coalesce(F.array_size("items"), F.lit(0)).alias("item_count"),
+        "model_error",
     )
 
 

@@ -223,3 +223,45 @@ WITH {_LINES}, ready AS (
 )
 SELECT * REPLACE ('/services/data/v59.0/' || url AS url) FROM requests
 """
+
+_REVIEWED = f"""
+{_SCORED}, reviewed AS (
+    SELECT d.*, list_filter(reviewed_items, lambda line:
+               contains(line.source_line, nullif(raw_mention, '')))[1] AS review,
+           nullif(review['sku'], '') AS truth
+    FROM decisions d JOIN tenders USING (tender_id)
+)
+"""
+
+ACCURACY_BY_CONFIDENCE_SQL = f"""
+WITH {_REVIEWED}, judged AS (
+    SELECT round(confidence * 100)::INT AS confidence_pct,
+           CASE WHEN truth IS NOT DISTINCT FROM r.sku THEN 'right' WHEN truth IS NULL THEN 'false'
+                WHEN l.sku IS NULL THEN 'recall' ELSE 'ranking' END AS outcome
+    FROM reviewed r LEFT JOIN lexical l ON l.search_text = r.search_text AND l.sku = truth
+    WHERE review IS NOT NULL
+)
+SELECT confidence_pct, count(*) AS labelled_items,
+       count(*) FILTER (outcome = 'right') AS right_items,
+       count(*) FILTER (outcome = 'false') AS false_matches,
+       count(*) FILTER (outcome = 'recall') AS recall_misses,
+       count(*) FILTER (outcome = 'ranking') AS ranking_misses,
+       sum(labelled_items) OVER above / sum(labelled_items) OVER () AS accepted_share,
+       sum(right_items) OVER above / sum(labelled_items) OVER above AS accepted_accuracy
+FROM judged GROUP BY confidence_pct WINDOW above AS (ORDER BY confidence_pct DESC)
+"""
+
+# All of the job's result but the payloads.
+REVIEW_OUTCOMES_SQL = f"""
+WITH {_REVIEWED}, settled AS (
+    SELECT *, CASE WHEN confidence >= 0.7 THEN 'auto' WHEN review IS NULL THEN 'pending'
+                   WHEN truth IS NULL THEN 'rejected'
+                   WHEN truth NOT IN (SELECT sku FROM product_catalog) THEN 'pending'
+                   WHEN truth = sku THEN 'approved' ELSE 'corrected' END AS state
+    FROM reviewed
+)
+SELECT tender_id, list(state ORDER BY item_idx) AS review_states,
+       list_filter(list(if(state IN ('rejected', 'corrected'), truth, sku) ORDER BY item_idx),
+                   lambda final: final IS NOT NULL) AS skus
+FROM settled GROUP BY tender_id
+"""

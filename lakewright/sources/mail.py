@@ -97,3 +97,14 @@ def plain_text(parts: Column) -> Column:
     """The plain-text leaves of a mail, one after the other on separate lines."""
     plain = F.filter(parts, lambda part: part.content_type == "text/plain")
     return F.array_join(plain.part_text, "\n")
+
+
+def sender_domain(raw_mail: Column) -> Column:
+    """The lower-cased domain of the first address in a mail's own first From header, or null."""
+    head = F.split(F.make_valid_utf8(raw_mail.cast("string")), r"(?:\A|\n)\r?\n", 2)[0]
+    header = F.regexp_extract(head, r"(?dim)^From:(.*+(?:\n[ \t].*+)*+)", 1)
+    # Quoted names, comments and encoded words may hold commas, brackets and at signs of their own.
+    bare = F.regexp_replace(header, r'"(?:[^"\\]++|\\.)*+"|\([^()]*+\)|=\?[^?]*+\?.\?[^?]*+\?=', "")
+    first = F.regexp_extract(bare, r"[^,;\s][^,;]*", 0)
+    address = F.substring_index(F.substring_index(first, ">", 1), "<", -1)
+    return F.nullif(F.lower(F.regexp_extract(address, r"@\s*+([^@\s]*+)[^@]*+\z", 1)), F.lit(""))

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from lakewright.operators import extraction
-from lakewright.plans.tenders import intake
+from lakewright.plans.tenders import accounts, intake
 from tests.support import assert_rows, dataset_rows, tuples
 
 NESTED_MAIL = (
@@ -172,12 +172,71 @@ def test_a_model_sees_whole_masked_texts_and_is_asked_only_once(lake, dataset):
     )
     intake.ask_model(tenders, lake, lambda prompts: [p or None for p in prompts], "{{INPUT_TEXT}}")
     replies = intake.ask_model(tenders, lake, lambda prompts: ["second try"] * len(prompts))
-    assert_rows(replies, [(1, "word " * 5000 + "[EMAIL]"), (2, "second try")])
+    assert_rows(replies, [(1, "word " * 5000 + "[EMAIL]", None), (2, "second try", None)])
 
 
 def test_the_stand_in_model_gives_valid_replies(spark, own_data):
     rows = [dict(tender_id=1, raw_mail=NESTED_MAIL), dict(tender_id=2)]
     found = intake.tender_model_extraction(spark, own_data(tender_mails=rows))
-    assert_rows(found.drop("extraction_json"), [(1, True, None, 1), (2, False, "no_items", 0)])
+    assert_rows(
+        found.drop("extraction_json"), [(1, True, None, 1, None), (2, False, "no_items", 0, None)]
+    )
     (item,) = json.loads(*extraction.table_reading_model(["Rod | 4,5 | Meter"]))["items"]
     assert (item["normalized_name"], item["qty"], item["unit"]) == ("Rod", 4.5, "m")
+
+
+def test_a_failing_model_loses_no_tender_and_is_asked_again_only_about_its_failures(
+    spark, lake, dataset, own_data
+):
+    def moody(prompts):
+        if any("poison" in prompt for prompt in prompts):
+            raise TimeoutError
+        return [None if "silence" in prompt else '{"items": []}' for prompt in prompts]
+
+    texts = ["fine", "silence", "poison"]
+    rows = [dict(tender_id=number, raw_mail=plain_mail(text)) for number, text in enumerate(texts)]
+    found = intake.tender_model_extraction(spark, own_data(tender_mails=rows), moody)
+    assert_rows(
+        found.select("tender_id", "reason", "model_error"),
+        [(0, "no_items", None), (1, "no_reply", None), (2, "model_error", "TimeoutError()")],
+    )
+    tenders = dataset("tender_mails", *rows).coalesce(1)
+    intake.ask_model(tenders, lake, moody)
+    replies = intake.ask_model(tenders, lake, lambda prompts: ["again"] * len(prompts))
+    assert_rows(replies.select("extraction_json"), [('{"items": []}',), ("again",), ("again",)])
+
+
+def test_a_tender_without_an_id_takes_the_commonest_account_of_its_domain(dataset):
+    senders = [
+        ("b", b"From: ann@Shop.Example\r\n\r\n"),
+        ("B", b'To: x@y\r\nFROM: "Doe, <j@fake>"\r\n <j@shop.example>, k@z\r\nFrom: l@z\r\n\r\n'),
+        ("", b"From: =?utf-8?Q?a,b?= \xff <odd@name@shop.example> (at@home)\n\nbody"),
+        (None, b"From: new@other.example"),
+        (None, b"Subject: forwarded\r\n\r\nFrom: ann@shop.example"),
+        ("c", None),
+    ]
+    rows = [
+        dict(tender_id=number, customer_id=customer, raw_mail=mail)
+        for number, (customer, mail) in enumerate(senders)
+    ]
+    assert_rows(
+        accounts.match_accounts(dataset("tender_mails", *rows, rows[0])),
+        [
+            (0, "shop.example", "external_id", "b", None, None),
+            (1, "shop.example", "external_id", "B", None, None),
+            (2, "shop.example", "domain", "B", 2, 0.5),
+            (3, "other.example", "unmatched", None, 0, None),
+            (4, None, "unmatched", None, 0, None),
+            (5, None, "external_id", "c", None, None),
+        ],
+    )
+
+
+def test_sender_domains_equal_those_of_a_mail_parser(spark, data_dir):
+    def domain(raw):
+        sender = email.message_from_bytes(raw or b"", policy=email.policy.default)["from"]
+        return sender.addresses[0].domain.lower() if sender else None
+
+    mails = dataset_rows(data_dir, "tender_mails")
+    found = accounts.tender_account_match(spark, data_dir).select("tender_id", "sender_domain")
+    assert_rows(found, list({(mail["tender_id"], domain(mail["raw_mail"])) for mail in mails}))

@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lakewright.plans.tenders import learning, mapping, quoting
+from lakewright.operators import crm, matching
+from lakewright.plans.tenders import learning, mapping, quoting, reviews
 from lakewright.plans.tenders import sql as expected
 from lakewright.plans.tenders.intake import mail_texts, read_tenders
 from lakewright.sources.datasets import read_dataset
@@ -208,3 +209,34 @@ def test_wording_is_learned_from_earlier_labels_alone(spark, own_data):
         learning.sku_match_learned(spark, folder),
         [(2, 0, "D", 1), (2, 1, "B'\\", 1), (2, 2, None, 0), (2, 3, None, 0)],
     )
+
+
+def test_review_outcomes_equal_their_sql(spark, data_dir):
+    wanted = run_sql(expected.REVIEW_OUTCOMES_SQL, data_dir)
+    found = reviews.tender_apply_reviews(spark, data_dir).select(*wanted.column_names)
+    assert_same_rows(found.toArrow(), wanted)
+
+
+def test_a_later_review_replaces_its_tenders_payload(spark, lake, dataset, own_data):
+    tenders = [tender(number, ("wire rope", "m"), crm_provider="other") for number in range(4)]
+    folder = own_data(tender_mails=tenders, product_catalog=CATALOG)
+    decisions = matching.decide(mapping.recalled_items(spark, folder, *crm.SETTINGS))
+
+    def apply(skus):
+        verdicts = [
+            dict(tender_id=number, reviewed_items=[None, dict(source_line="3 m wire", sku=sku)])
+            for number, sku in skus.items()
+        ]
+        own = decisions.where(decisions.tender_id.isin(list(skus)))
+        catalog = dataset("product_catalog", *CATALOG)
+        return reviews.apply_reviews(own, dataset("tender_mails", *verdicts), catalog, lake)
+
+    apply({0: "C", 1: "", 2: "not listed", 3: "C"})
+    payloads = apply({3: "A"})
+    assert_rows(
+        payloads.select("review_states", "skus"),
+        [(["approved"], ["C"]), (["rejected"], []), (["pending"], ["C"]), (["corrected"], ["A"])],
+    )
+    assert "Steel Rod" in payloads.where("tender_id = 3").first().payload
+    final = lake.read("final_decisions").where("tender_id = 3")
+    assert_rows(final.select("mapped_sku", "final_sku"), [("C", "A")])
