@@ -11,7 +11,7 @@ _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"\d{2}:\d{2}:\d{2}"
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"-?\d+(\.\d+)?"
-_SCIENTIFIC = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?"
+_SCIENTIFIC = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 _BOOLEAN = r"(?i:true|false)"
 _FORMS = {
     "boolean": _BOOLEAN,
@@ -50,8 +50,11 @@ def parse_instant(text: Column) -> Column:
 
 
 def parse_number(text: Column, data_type: str) -> Column:
-    """Read a machine-written number, exponent allowed, without a detour through floating point."""
-    return _cast_if(F.trim(text), _SCIENTIFIC, data_type)
+    """Read a machine-written number, with any exponent, as a decimal type with exact digits."""
+    # No decimal tells these from zero, and rounding them would expand their huge exponent.
+    vanishing = F.abs(text.try_cast("double")) < 1e-100
+    number = F.when(vanishing, F.lit(0).cast(data_type)).otherwise(text.try_cast(data_type))
+    return F.when(F.trim(text).rlike(rf"\A{_SCIENTIFIC}\z"), number)
 
 
 def parse_quantity(text: Column) -> Column:

@@ -42,5 +42,6 @@ def _without_tags(text: Column) -> Column:
 def visible_text(page: Column) -> Column:
     """The text of an HTML page on one line, without markup and with its entities decoded."""
     text = let(F.regexp_replace(page, _HIDDEN, " "), _without_tags)
-    decoded = F.pandas_udf(_decode_entities, "string")(text)
-    return single_spaced(decoded)
+    # Only pages that hold a character reference are sent to Python.
+    encoded = F.when(page.rlike(_ENTITY.pattern), text)
+    return single_spaced(F.coalesce(F.pandas_udf(_decode_entities, "string")(encoded), text))

@@ -22,7 +22,7 @@ MIN_SUPPORT = 2
 MIN_CONFIDENCE = 0.5
 
 # Words for which a typo is looked for. Numbers are never corrected: a near one is another product.
-_SPELLABLE = r"^\p{L}{3,40}$"
+_SPELLABLE = r"^\p{L}{3,}$"
 
 
 def _word_set(text: str) -> Column:
@@ -60,11 +60,11 @@ def learn_translations(labels: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _near_spellings(words: DataFrame, column: str) -> DataFrame:
-    """Each word with itself and its forms lacking one letter; words one typo apart share one."""
+    """Each word with hashes of it and of its forms lacking a letter; near words share one."""
     word = F.col(column)
     forms = F.transform(
         F.sequence(F.lit(0), F.length(word)),
-        lambda kept: F.concat(F.left(word, kept), F.substr(word, kept + 2)),
+        lambda kept: F.xxhash64(F.concat(F.left(word, kept), F.substr(word, kept + 2))),
     )
     spellable = words.where(word.rlike(_SPELLABLE))
     return spellable.select(word, F.explode(F.array_distinct(forms)).alias("form"))

@@ -50,8 +50,8 @@ TEXT_CASES = {
     ),
     "number": (
         partial(parse_number, data_type="decimal(10,2)"),
-        {"1E+2": Decimal("100.00"), "-0.005": Decimal("-0.01")},
-        ["NaN", "1e-999999999", "999999999999.99"],
+        {"1E+2": Decimal("100.00"), "-0.005": Decimal("-0.01"), "1e-999999999": 0},
+        ["NaN", "1e999999999", "999999999999.99"],
     ),
     "quantity": (parse_quantity, {"4,5": 4.5, "10": 10.0}, ["ca. 5", "-1", "1.", "1,000.5"]),
     "words": (words, {" a\x0bb c\n": ("a", "b c"), "": ()}, []),
@@ -169,3 +169,9 @@ def test_page_text_equals_a_character_by_character_reading(spark):
     pieces = ["<!--", "-->", "<script>", "</script>", "<style>", "</style>", "<", ">", "&lt;"]
     pages = random_texts([*pieces, "x", "É", "\n"])
     assert evaluate(spark, visible_text, "string", pages) == list(map(scan, pages))
+
+
+def test_an_exponent_may_have_any_number_of_digits(spark):
+    texts = ["1.5e0001", "1e-999999999", "0e99999999999", "1e999999999", f"1{'0' * 1000}e-1000"]
+    found = evaluate(spark, partial(parse_number, data_type="decimal(10,2)"), "string", texts)
+    assert found == [15, 0, 0, None, 1]
