@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import holds
 from lakewright.functions.sizes import MB, files_needed, readable_size
-from lakewright.operators.keyed import first_per_key, join_per_key
+from lakewright.operators.keyed import first_per_key, join_per_key, with_running_sums
 from lakewright.operators.layout import TARGET_FILE_BYTES
 
 SMALL_FILE_BYTES = 100 * MB
@@ -165,11 +165,57 @@ def unused_files(
         _parent(),
     )
     stale = stale.where(F.col("unreferenced_since") < as_of - timedelta(hours=retention_hours))
+    return _with_table(stale, catalog).select(
+        "file_path", "table_id", "size_bytes", "reason", "unreferenced_since"
+    )
+
+
+def restore_points(
+    files: DataFrame,
+    catalog: DataFrame,
+    as_of: datetime,
+    retention_hours: int = VACUUM_RETENTION_HOURS,
+) -> DataFrame:
+    """Every version of every table with its files and bytes, and whether a vacuum spares it.
+
+    A version begins at each instant at which the table took a file in or let one go.
+    """
+    added, removed = F.col("committed_at"), F.col("removed_at")
+    lost = holds(removed < as_of - timedelta(hours=retention_hours)).cast("int").alias("lost")
+    held = files.where(added.isNotNull() & ~holds(removed <= added))
+    owned = _with_table(held.select(_parent(), "size_bytes", added, removed, lost), catalog)
+    moves = owned.select("*", F.posexplode(F.array(added, removed)).alias("leaves", "version_at"))
+    sign = 1 - 2 * F.col("leaves")
+    versions = moves.dropna(subset=["version_at"]).groupBy("table_id", "version_at").agg(
+        F.count_if(sign > 0).alias("files_added"),
+        F.count_if(sign < 0).alias("files_removed"),
+        F.sum(sign * F.col("size_bytes")).alias("more_bytes"),
+        F.sum(sign * F.col("lost")).alias("more_lost"),
+    )
+    amounts = {
+        "versions": F.lit(1),
+        "num_files": F.col("files_added") - F.col("files_removed"),
+        "size_bytes": F.col("more_bytes"),
+        "lost_files": F.col("more_lost"),
+    }
+    return with_running_sums(versions, ["table_id"], ["version_at"], amounts).select(
+        "table_id",
+        (F.col("versions") - 1).alias("version_no"),
+        "version_at",
+        "files_added",
+        "files_removed",
+        "num_files",
+        "size_bytes",
+        "lost_files",
+        (F.col("lost_files") == 0).alias("restorable"),
+    )
+
+
+def _with_table(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The files whose ``parent`` lies in a table, with the ``table_id`` of the innermost one."""
     tables = catalog.groupBy("table_path").agg(F.min("table_id").alias("table_id"))
-    enclosing = stale.select("parent").distinct().select("parent", _enclosing_paths())
+    enclosing = files.select("parent").distinct().select("parent", _enclosing_paths())
     owners = first_per_key(
         join_per_key(enclosing, tables, ["table_path"]), ["parent"], [F.length("table_path").desc()]
     )
-    return join_per_key(stale, owners, ["parent"]).select(
-        "file_path", "table_id", "size_bytes", "reason", "unreferenced_since"
-    )
+    return join_per_key(files, owners, ["parent"])

@@ -65,3 +65,9 @@ def vacuum_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that their table has not used for over a week."""
     catalog, files = _catalog_and_files(spark, data_dir)
     return inventory.unused_files(files, catalog, start_of(LISTED_ON))
+
+
+def table_restore_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past version of every table, and whether it can be read after a week's vacuum."""
+    catalog, files = _catalog_and_files(spark, data_dir)
+    return inventory.restore_points(files, catalog, start_of(LISTED_ON))

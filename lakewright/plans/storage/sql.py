@@ -98,3 +98,24 @@ WHERE (removed_at IS NOT NULL OR committed_at IS NULL)
   AND unreferenced_since < TIMESTAMPTZ '2025-04-24 00:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY length(table_path) DESC, table_id) = 1
 """
+
+RESTORE_POINTS_SQL = f"""
+WITH owned AS (
+    SELECT table_id, size_bytes, committed_at, coalesce(removed_at, 'infinity') AS removed
+    FROM lake_files JOIN catalog_tables ON {_TABLE_FILES} WHERE committed_at < removed
+    QUALIFY row_number() OVER (
+        PARTITION BY file_path ORDER BY length(table_path) DESC, table_id) = 1
+), versions AS (
+    SELECT table_id, committed_at AS version_at FROM owned
+    UNION SELECT table_id, removed FROM owned WHERE isfinite(removed)
+)
+SELECT table_id, row_number() OVER (PARTITION BY table_id ORDER BY version_at) - 1 AS version_no,
+       version_at, count(*) FILTER (committed_at = version_at) AS files_added,
+       count(*) FILTER (removed = version_at) AS files_removed,
+       count(*) FILTER (removed > version_at) AS num_files,
+       sum(if(removed > version_at, size_bytes, 0))::BIGINT AS size_bytes,
+       count(*) FILTER (removed > version_at AND removed < '2025-04-24') AS lost_files,
+       lost_files = 0 AS restorable
+FROM versions JOIN owned USING (table_id)
+WHERE version_at BETWEEN committed_at AND removed GROUP BY table_id, version_at
+"""

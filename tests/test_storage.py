@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakewright.operators import inventory, layout
 from lakewright.plans.storage import audits, formats, layouts, zones
 from lakewright.plans.storage import sql as expected
+from lakewright.plans.storage.live_catalog import audit_catalogs
 from lakewright.sources import files
 from tests.support import (
     assert_rows,
@@ -210,3 +211,20 @@ def test_the_first_lifecycle_rule_that_fits_decides(dataset):
         ("age", "keep"),
         (None, "keep"),
     ]
+
+
+def test_a_live_audit_measures_real_files_and_reports_what_it_cannot_read(spark, lake, settings):
+    settings({"spark.sql.catalog.broken": "no.such.Catalog"})
+    lake.save("large", spark.range(900).withColumn("part", F.col("id") % 3), partition_by=["part"])
+    lake.save("small", spark.range(1), file_format="json")
+    spark.sql(f"CREATE VIEW {lake.qualified('a_view')} AS SELECT 1 AS id")
+    spark.sql(f"CREATE TABLE {lake.qualified('lost')} (id int) USING orc LOCATION '{lake.root}/x'")
+    largest, unreadable = audit_catalogs(spark, [lake.database.upper()])
+    size = sum(path.stat().st_size for path in data_files(lake.table_folder("large")))
+    assert_rows(
+        largest.select("size_rank", "table_name", "table_format", "partition_count", "size_bytes"),
+        [(1, "large", "parquet", 3, size), (2, "small", "json", 0, len('{"id":0}\n'))],
+    )
+    failed = unreadable.select("catalog_name", "table_name")
+    assert_rows(failed, [("broken", None), ("spark_catalog", "lost")])
+    assert audit_catalogs(spark, [lake.database], count=1).largest.count() == 1
