@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewright import plans
 from lakewright.lake import Lake
+from lakewright.plans.ingestion.sheet_tables import load_worksheets
 from lakewright.plans.ingestion.sheets import export_sheets
 from lakewright.plans.migration.cutover import backfill_orders, backfill_status
 from lakewright.plans.migration.reconciliation import reconcile_by_key
+from lakewright.plans.migration.table_pairs import CatalogPair, reconcile_pairs
 from lakewright.plans.modeling.daily_model import MODEL_COLUMNS, run_events_model
 from lakewright.plans.modeling.snapshots import run_daily_snapshot
+from lakewright.plans.storage.live_catalog import audit_catalogs
 from lakewright.plans.tenders.intake import read_tenders
 from lakewright.plans.tenders.quoting import TENDER_COLUMNS, process_tenders
 from lakewright.session import build_session
@@ -106,6 +109,25 @@ def _reconcile(args: Namespace) -> None:
     summary.show(vertical=True)
 
 
+def _reconcile_tables(args: Namespace) -> None:
+    """Compare two catalog tables by key, store their discrepancies and log the counts."""
+    pair = CatalogPair(args.new, args.old, args.new, args.keys, args.compare)
+    reconcile_pairs([pair], _lake(args)).show(vertical=True, truncate=False)
+
+
+def _load_sheets(args: Namespace) -> None:
+    """Turn a folder of landed spreadsheet responses into one table per worksheet name."""
+    load_worksheets(args.folder, _lake(args)).show(truncate=False)
+
+
+def _audit(args: Namespace) -> None:
+    """Measure the catalog's tables, and store the largest and the unreadable ones."""
+    lake = _lake(args)
+    largest, unreadable = audit_catalogs(lake.spark, args.schemas, args.count)
+    lake.save("unreadable_objects", unreadable)
+    lake.save("largest_tables", largest).orderBy("size_rank").show(args.count, truncate=False)
+
+
 def _month(text: str) -> str:
     return date.fromisoformat(f"{text}-01").isoformat()[:7]
 
@@ -120,12 +142,16 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    data, lake, daily, refresh = (ArgumentParser(add_help=False) for _ in range(4))
+    data, lake, daily, refresh, pair = (ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of the input datasets")
     lake.add_argument("--database", required=True, help="catalog database of the lake")
     lake.add_argument("--root", required=True, help="folder of the lake")
     daily.add_argument("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
     refresh.add_argument("--full-refresh", action="store_true", help="rebuild from all history")
+    pair.add_argument("old", help="the old table")
+    pair.add_argument("new", help="the new table")
+    pair.add_argument("--keys", nargs="+", required=True)
+    pair.add_argument("--compare", nargs="+", required=True)
 
     command("list", _list)
     run = command("run", _run, data)
@@ -140,12 +166,13 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("first_month", type=_month, help="YYYY-MM")
     backfill.add_argument("last_month", type=_month, help="YYYY-MM")
     command("tenders", _tenders, data, lake)
-    reconcile = command("reconcile", _reconcile)
-    reconcile.add_argument("old", help="path of the old table")
-    reconcile.add_argument("new", help="path of the new table")
-    reconcile.add_argument("--keys", nargs="+", required=True)
-    reconcile.add_argument("--compare", nargs="+", required=True)
+    reconcile = command("reconcile", _reconcile, pair)
     reconcile.add_argument("--output", required=True, help="new folder for the discrepancies")
+    command("reconcile-tables", _reconcile_tables, pair, lake)
+    command("load-sheets", _load_sheets, lake).add_argument("folder", help="the landed responses")
+    audit = command("audit", _audit, lake)
+    audit.add_argument("--schemas", nargs="+", help="without it, all schemas are audited")
+    audit.add_argument("--count", type=int, default=100, help="how many tables to list")
     return parser
 
 

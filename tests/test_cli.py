@@ -46,3 +46,12 @@ def test_a_malformed_month_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main("backfill 2025-13 2025-14 --data d --database b --root r".split())
     assert "first_month" in capsys.readouterr().err
+
+
+def test_catalog_tables_are_reconciled_and_audited_by_name(main, lake, frame):
+    place = f"--database {lake.database} --root {lake.root}"
+    lake.save("t", frame("id int, v int", (1, 1)))
+    main(f"audit {place} --schemas {lake.database}")
+    assert_rows(lake.read("largest_tables").select("table_name", "num_files"), [("t", 1)])
+    main(f"reconcile-tables {lake.database}.t {lake.database}.t {place} --keys id --compare v")
+    assert_rows(lake.read("pair_log").select("outcome"), [("match",)])

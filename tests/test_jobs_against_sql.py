@@ -18,7 +18,7 @@ from lakewright.plans.retrieval import answering, indexing, vector_search
 from lakewright.plans.retrieval import sql as retrieval_sql
 from lakewright.plans.storage import audits, formats, layouts, zones
 from lakewright.plans.storage import sql as storage_sql
-from lakewright.plans.tenders import intake, mapping, quoting
+from lakewright.plans.tenders import intake, mapping, quoting, reviews
 from lakewright.plans.tenders import sql as tenders_sql
 from tests.support import assert_same_rows, run_sql
 
@@ -29,6 +29,9 @@ JOBS_AND_SQL = [
     (changes.cdc_stream_upsert, ingestion_sql.CURRENT_PAYMENTS_SQL),
     (changes.cdc_daily_snapshots, ingestion_sql.DAILY_PAYMENTS_SQL),
     (changes.cdc_schema_changes, ingestion_sql.SCHEMA_HISTORY_SQL),
+    (changes.cdc_row_history, ingestion_sql.ROW_VERSIONS_SQL),
+    (changes.cdc_log_gaps, ingestion_sql.LOG_GAPS_SQL),
+    (changes.cdc_evolving_replicas, ingestion_sql.REPLICA_CELLS_SQL),
     (sheets.sheet_raw_landing, ingestion_sql.LATEST_RESPONSES_SQL),
     (sheets.sheet_jsonl_export, ingestion_sql.EXPORTED_FIELDS_SQL),
     (sheets.sheet_packed_export, ingestion_sql.PACKED_ROWS_SQL),
@@ -54,6 +57,7 @@ JOBS_AND_SQL = [
     (audits.small_file_report, storage_sql.SMALL_FILE_FOLDERS_SQL),
     (audits.file_lifecycle_report, storage_sql.LIFECYCLE_ACTIONS_SQL),
     (audits.vacuum_candidates, storage_sql.UNUSED_FILES_SQL),
+    (audits.table_restore_points, storage_sql.RESTORE_POINTS_SQL),
     (formats.columnar_format_export, storage_sql.EXPORT_TOTALS_SQL),
     (formats.gzip_text_archive, storage_sql.RESTORED_ARCHIVES_SQL),
     (layouts.events_partitioned_write, storage_sql.PARTITION_TOTALS_SQL),
@@ -104,6 +108,7 @@ JOBS_AND_SQL = [
     (mapping.review_queue, tenders_sql.DOUBTFUL_OPTIONS_SQL),
     (mapping.mapping_confidence_histogram, tenders_sql.CONFIDENCE_HISTOGRAM_SQL),
     (quoting.quote_payloads, tenders_sql.QUOTE_LINES_SQL),
+    (reviews.mapping_golden_regression, tenders_sql.ACCURACY_BY_CONFIDENCE_SQL),
     (answering.assemble_context, retrieval_sql.CONTEXTS_SQL),
     (indexing.chunk_documents, retrieval_sql.CHUNKS_SQL),
     (vector_search.semantic_search, retrieval_sql.NEAREST_TO_TOPICS_SQL),
