@@ -61,9 +61,10 @@ def fit_mixture(
 
     Weights are a mapping, or a function of the tokens that each domain or source has; they are
     scaled to ``token_budget``, by default the corpus's own size. Tokens are words between white
-    space. Whatever has no weight has the target 0. Null and unnamed sources are pooled as ``None``.
-    Targets that cannot be met are approached as far as possible, with a warning. ``n_copies`` is
-    the rate, rounded up or down at random so that it is right on average.
+    space. Whatever has no weight has the target 0. Null and unnamed sources are pooled as ``None``,
+    and without ``source_weights`` the sources have no targets. Targets that cannot be met are
+    approached as far as possible, with a warning. ``n_copies`` is the rate, rounded up or down at
+    random so that it is right on average.
 
     Null and blank texts have no tokens and rate 0; long texts are read whole. Rows with equal
     posteriors and source get equal rates, every repeated row counts, and ``doc_id`` may be null.
@@ -87,13 +88,15 @@ def fit_mixture(
     supply = dict(zip(names, _totals(cells, F.lit(1.0), len(names))))
     budget = (tokens or 0) if token_budget is None else token_budget
     targets = _targets("domain", domain_weights, supply, budget)
-    targets |= _targets("source", source_weights or {None: 1}, supply, budget)
+    if source_weights is not None:
+        targets |= _targets("source", source_weights, supply, budget)
 
     start = cells.withColumn("rate", F.lit(min(budget / (tokens or 1), float(max_rate))))
-    wanted = [targets[name] for name in names]
+    wanted = [targets.get(name) for name in names]
     fitted, reached = _descend(start, list(supply.values()), wanted, max_rate, tolerance, max_steps)
-    expected = dict.fromkeys(targets, 0.0) | dict(zip(names, reached))
-    missed = max(abs(expected[name] - target) for name, target in targets.items())
+    totals = dict(zip(names, reached))
+    expected = {name: totals.get(name, 0.0) for name in targets}
+    missed = max((abs(expected[name] - target) for name, target in targets.items()), default=0)
     if missed > 10 * tolerance * budget:
         LOG.warning("The mixture misses a target by %.0f of %.0f tokens.", missed, budget)
 
@@ -163,7 +166,7 @@ def _totals(cells: DataFrame, rate: Column, size: int) -> list[float]:
 def _descend(
     cells: DataFrame,
     supply: list[float],
-    targets: list[float],
+    targets: list[float | None],
     max_rate: float,
     tolerance: float,
     max_steps: int,
@@ -178,7 +181,7 @@ def _descend(
     for step in range(max_steps):
         momentum = step / (step + 3)
         slopes = [
-            (now + momentum * (now - before) - target) / tokens if tokens else 0.0
+            0.0 if target is None else (now + momentum * (now - before) - target) / (tokens or 1)
             for now, before, target, tokens in zip(totals, earlier, targets, supply)
         ]
         pulls = constant(slopes, "array<double>")
@@ -188,7 +191,8 @@ def _descend(
         projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
         cells = materialize(cells.withColumns({"earlier": F.col("rate"), "rate": projected}))
         oldest, earlier, totals = earlier, totals, _totals(cells, F.col("rate"), len(supply))
-        met = _near(totals, targets, tolerance)
+        aims = [now if target is None else target for now, target in zip(totals, targets)]
+        met = _near(totals, aims, tolerance)
         if met or all(_near(totals, past, tolerance / 20) for past in (earlier, oldest)):
             break
     return cells, totals
