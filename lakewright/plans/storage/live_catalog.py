@@ -81,7 +81,8 @@ def _discover(
     for catalog in sorted(catalogs | {each.name for each in spark.catalog.listCatalogs()}):
         for shown in listed("NAMESPACES", "namespace", catalog):
             schema = shown.strip("`")
-            if schema.lower() != "information_schema" and (not wanted or schema.lower() in wanted):
+            is_wanted = wanted is None or schema.lower() in wanted
+            if is_wanted and schema.lower() != "information_schema":
                 tables = listed("TABLES", "tableName", catalog, schema)
                 yield from ((catalog, schema, table) for table in tables)
 

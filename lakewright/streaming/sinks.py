@@ -50,9 +50,8 @@ class BatchLog(BatchTable):
         super().__init__(lake, name)
         self._fold = fold
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the changes of a batch. They are never folded at once, so it can be repeated."""
-        super().write(rows, batch_id)
+    def fold_before(self, batch_id: int) -> None:
+        """Fold the earlier batches if that is due. A batch calls this before it reads the log."""
         if batch_id and batch_id % FOLD_EVERY == 0:
             settled = self._table.partitions(F.col(BATCH_ID) < batch_id)
             folded = self._fold(self._table.read_partitions(settled))
@@ -98,7 +97,12 @@ class RunningAggregate(NamedTuple):
         """Log the changes that the waiting input causes, once or at every ``interval``."""
         writer = self.results.writeStream.outputMode("update")
         log = BatchLog(lake, self.name, partial(latest_per_key, keys=self.keys, version=[BATCH_ID]))
-        return run_stream(writer.foreachBatch(log.write), lake, self.name, interval)
+
+        def write(changes: DataFrame, batch_id: int) -> None:
+            log.fold_before(batch_id)
+            log.write(changes, batch_id)
+
+        return run_stream(writer.foreachBatch(write), lake, self.name, interval)
 
     def current(self, lake: Lake) -> DataFrame:
         """The results as they stand."""

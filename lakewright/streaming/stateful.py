@@ -30,6 +30,7 @@ class KeyedCounter:
 
     def number(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add each row's number, continuing after the earlier batches."""
+        self._counts.fold_before(batch_id)
         earlier = self._counts.before(batch_id)
         if earlier is not None:
             earlier = with_keys(earlier, rows, self._keys)
