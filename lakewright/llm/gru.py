@@ -29,6 +29,19 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
     }
 
 
+def attend_to(weights: Weights, features: slice) -> None:
+    """Start the first unit of each direction as a detector of high values of some inputs.
+
+    From random weights alone, the gradient of one telling step is lost among all the others.
+    """
+    hidden = weights["recurrent"].shape[2]
+    weights["input"][:, ::hidden] = weights["recurrent"][:, ::hidden] = 0
+    weights["input"][:, 2 * hidden, features] = 0.15
+    weights["gate_bias"][:, hidden] = 2
+    weights["attention"][::hidden] = weights["output"][::hidden] = 6
+    weights["output_bias"][:] = -4
+
+
 def window_logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> np.ndarray:
     """The log-odds of each window; ``present`` (step, window) is false where one is padded."""
     return _pool(weights, _recur(weights, inputs, present, lambda _: None), present)[0]

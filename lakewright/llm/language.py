@@ -129,8 +129,8 @@ def _gradients(
 ) -> dict[str, np.ndarray]:
     """Expected less observed feature counts, per sequence of the batch."""
     chosen = batch.ravel()
-    pieces, owner = spellings.pieces_of(chosen)
-    listed = model.listed(spellings.whole[chosen])
+    columns, owner = spellings.columns_of(chosen)
+    pieces, listed = spellings.pieces[:, columns], model.listed(spellings.whole[chosen])
     emissions = model.emissions(pieces, offsets_of(spellings.sizes[chosen]), listed)
     lengths = np.full(len(batch), batch.shape[1])
     errors, moves = forward_backward(emissions, lengths, model.weights["transitions"])

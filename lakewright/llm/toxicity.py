@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lakewright.llm import gru
@@ -27,22 +28,26 @@ from lakewright.llm.words import (
     stretches,
 )
 
-WINDOW_WORDS, WINDOW_STRIDE = 32, 24
+WINDOW_WORDS, WINDOW_STRIDE = 64, 48
 HIDDEN, EMBEDDING_WIDTH = 12, 6
-EMBEDDING_SLOTS, EVIDENCE_SLOTS = 2**14, 2**22
+EMBEDDING_SLOTS = 2**14
 GRAM_BYTES = 4
-# A feature's counts are blended with this many documents of average toxicity.
-PRIOR_DOCUMENTS = 8
-TRAINING_WINDOWS, SCORING_WINDOWS = 128, 512
+NETWORK_RATE, INPUT_NOISE = 0.007, 0.15
+# Embeddings take plain steps and fade, so only what helps in many windows lasts.
+EMBEDDING_RATES, EMBEDDING_DECAY = {"words": 1.0, "pieces": 0.1}, 0.01
+# A feature counts once so many documents hold it, blended with so many of average toxicity.
+MIN_DOCUMENTS, PRIOR_DOCUMENTS = 2, 8
+TRAINING_WINDOWS, SCORING_WINDOWS = 96, 384
 RESULT = "score double, n_windows int, worst_span struct<start: int, end: int>"
 
 
 @dataclass
 class ToxicityModel:
-    """The network's weights and embeddings, and the counted log-odds of every hashed feature."""
+    """The network's weights and embeddings, and hashed features with their counted log-odds."""
 
     weights: gru.Weights
-    evidence: np.ndarray
+    features: np.ndarray
+    log_odds: np.ndarray
 
     def embed(self, whole: np.ndarray, pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each word, its own embedding beside the mean embedding of its character pieces."""
@@ -100,25 +105,24 @@ def fit_toxicity_model(
     words, toxic = Words(texts.filter(fresh), ALPHANUMERIC), np.array(names)[fresh] == 1
     random = np.random.default_rng(0)
     weights = gru.initial_weights(2 * EMBEDDING_WIDTH + 2, HIDDEN, random)
-    rates = dict.fromkeys(weights, 0.02)
-    for table in ("words", "pieces"):
+    gru.attend_to(weights, slice(2 * EMBEDDING_WIDTH, None))
+    optimizer = Adam(weights, dict.fromkeys(weights, NETWORK_RATE))
+    for table in EMBEDDING_RATES:
         weights[table] = np.zeros((EMBEDDING_SLOTS, EMBEDDING_WIDTH), np.float32)
-        rates[table] = 0.0003
     if not len(words):
         weights["output_bias"] -= 20
-        return ToxicityModel(weights, np.zeros(EVIDENCE_SLOTS, np.float16))
+        return ToxicityModel(weights, np.zeros(0, np.int64), np.zeros(0))
 
     spellings, windows = Spellings(words, GRAM_BYTES), Windows(words)
-    in_clean, in_toxic = _document_counts(words, spellings, toxic)
+    features, in_clean, in_toxic = _document_counts(words, spellings, toxic)
     prior = float(toxic.sum() + 1) / (len(toxic) + 2)
-    model = ToxicityModel(weights, _log_odds(in_clean, in_toxic, prior))
+    model = ToxicityModel(weights, features, _log_odds(in_clean, in_toxic, prior))
     # A training document sees the counts without itself, as a new document will.
     counted = np.vstack([
-        _evidence(_log_odds(in_clean - 1, in_toxic, prior), spellings),
-        _evidence(_log_odds(in_clean, in_toxic - 1, prior), spellings),
+        _evidence(features, _log_odds(in_clean - 1, in_toxic, prior), spellings),
+        _evidence(features, _log_odds(in_clean, in_toxic - 1, prior), spellings),
     ])
     of_word = spellings.of_word + len(spellings.whole) * toxic[words.row]
-    optimizer = Adam(weights, rates)
     suspicion = counted.max(1)[of_word][windows.grid(slice(None))[0]].max(0)
     for done in range(passes):
         if done:
@@ -128,7 +132,10 @@ def fit_toxicity_model(
         for batch in random.choice(windows.highest(suspicion), (steps, TRAINING_WINDOWS)):
             places, present = windows.grid(batch)
             inputs = spellings.of_word[places], counted[of_word[places]], present
-            optimizer.step(_gradients(model, spellings, *inputs, toxic[windows.row[batch]], random))
+            gradients = _gradients(model, spellings, *inputs, toxic[windows.row[batch]], random)
+            for table, rate in EMBEDDING_RATES.items():
+                weights[table] -= rate * gradients.pop(table) + EMBEDDING_DECAY * weights[table]
+            optimizer.step(gradients)
     return model
 
 
@@ -148,7 +155,7 @@ def _score(model: ToxicityModel, texts: pa.Array) -> tuple:
     words = Words(texts, ALPHANUMERIC)
     spellings, windows = Spellings(words, GRAM_BYTES), Windows(words)
     embedded = model.embed(spellings.whole, spellings.pieces, spellings.sizes)
-    vectors = np.hstack([embedded, _evidence(model.evidence, spellings)])
+    vectors = np.hstack([embedded, _evidence(model.features, model.log_odds, spellings)])
     logits = windows.logits(model.weights, vectors, spellings.of_word)
     worst, has_words = windows.highest(logits), words.counts > 0
     scores = np.zeros(len(texts))
@@ -169,27 +176,34 @@ def _unlike_earlier(texts: pa.Array) -> np.ndarray:
     return fresh
 
 
-def _document_counts(words: Words, spellings: Spellings, toxic: np.ndarray) -> np.ndarray:
-    """How many clean and how many toxic documents hold each hashed word or piece."""
-    counts = np.zeros((2, EVIDENCE_SLOTS), np.float32)
+def _document_counts(words: Words, spellings: Spellings, toxic: np.ndarray) -> tuple:
+    """The words and pieces that recur, and how many clean and toxic documents hold each."""
+    encoded = pa.chunked_array([spellings.whole, *spellings.pieces]).dictionary_encode()
+    whole, *pieces = (chunk.indices.to_numpy() for chunk in encoded.chunks)
+    features = encoded.chunks[-1].dictionary.to_numpy()
+    counts = np.zeros((2, len(features)), np.float32)
     for first, end, label in zip(words.offsets, words.offsets[1:], toxic.astype(int)):
         used = distinct(spellings.of_word[first:end])
-        features = np.append(spellings.pieces_of(used)[0], spellings.whole[used].astype(np.uint32))
-        counts[label, distinct(features % EVIDENCE_SLOTS)] += 1
-    return counts
+        columns, _ = spellings.columns_of(used)
+        # An index that repeats is raised only once.
+        counts[label, np.concatenate([whole[used], *(kind[columns] for kind in pieces)])] += 1
+    recurring = counts.sum(0) >= MIN_DOCUMENTS
+    return features[recurring], *counts[:, recurring]
 
 
 def _log_odds(in_clean: np.ndarray, in_toxic: np.ndarray, prior: float) -> np.ndarray:
     odds = np.log1p(np.maximum(in_toxic, 0) / (PRIOR_DOCUMENTS * prior))
     odds -= np.log1p(np.maximum(in_clean, 0) / (PRIOR_DOCUMENTS * (1 - prior)))
-    return odds.astype(np.float16)
+    return odds * (in_clean + in_toxic >= MIN_DOCUMENTS)
 
 
-def _evidence(log_odds: np.ndarray, spellings: Spellings) -> np.ndarray:
-    """For each spelling, the log-odds of the word and of its most toxic piece."""
-    by_byte = log_odds[spellings.pieces % EVIDENCE_SLOTS].astype(np.float32).max(0)
-    worst = np.maximum.reduceat(by_byte, spellings.offsets[:-1])
-    return np.column_stack([log_odds[spellings.whole % EVIDENCE_SLOTS], worst])
+def _evidence(features: np.ndarray, log_odds: np.ndarray, spellings: Spellings) -> np.ndarray:
+    """For each spelling, the log-odds of the word and of its most toxic piece; 0 if unknown."""
+    hashes = pa.chunked_array([spellings.whole, *spellings.pieces])
+    found = pa.array(log_odds, pa.float32()).take(pc.index_in(hashes, pa.array(features)))
+    whole, pieces = np.split(found.fill_null(0).to_numpy(), [len(spellings.whole)])
+    by_byte = pieces.reshape(spellings.pieces.shape).max(0)
+    return np.column_stack([whole, np.maximum.reduceat(by_byte, spellings.offsets[:-1])])
 
 
 def _gradients(
@@ -203,16 +217,16 @@ def _gradients(
 ) -> gru.Weights:
     """Backpropagate a (step, window) grid of spellings down to the embedding tables."""
     chosen = batch.ravel()
-    pieces, owner = spellings.pieces_of(chosen)
+    columns, owner = spellings.columns_of(chosen)
+    pieces = spellings.pieces[:, columns]
     whole, sizes = spellings.whole[chosen], spellings.sizes[chosen]
     embedded = model.embed(whole, pieces, sizes).reshape(*batch.shape, -1)
-    # Noise drowns the faint embeddings by which single documents could be memorised.
-    embedded += 0.3 * random.standard_normal(embedded.shape, np.float32)
     inputs = np.concatenate([embedded, counted], 2)
+    # Noise drowns the faint patterns by which single documents could be memorised.
+    inputs += INPUT_NOISE * random.standard_normal(inputs.shape, np.float32)
     result, d_inputs = gru.gradients(model.weights, inputs, present, toxic.astype(np.float32))
     d_own, d_spelled = np.split(d_inputs.reshape(len(chosen), -1)[:, :-2], 2, 1)
     d_pieces = (d_spelled / sizes[:, None])[np.tile(owner, len(pieces))]
-    word_slots = (whole % EMBEDDING_SLOTS).astype(np.int64)
-    result["words"] = scatter_rows(word_slots, d_own, EMBEDDING_SLOTS)
+    result["words"] = scatter_rows(whole % EMBEDDING_SLOTS, d_own, EMBEDDING_SLOTS)
     result["pieces"] = scatter_rows(pieces.ravel() % EMBEDDING_SLOTS, d_pieces, EMBEDDING_SLOTS)
     return result

@@ -246,20 +246,20 @@ class Spellings:
         lowered = pc.utf8_lower(cased.dictionary).dictionary_encode()
         self.of_word = lowered.indices.to_numpy()[cased.indices.to_numpy()]
         spelled = Words(lowered.dictionary)
-        self.whole = spelled.hashes()
+        self.whole = spelled.hashes().view(np.int64)
         self.offsets = spelled.text_offsets
         self.sizes = np.diff(self.offsets)
         owner, before = ragged(self.sizes)
         after = self.sizes[owner] - before
         letters = spelled.data[:-8]
-        self.pieces = np.empty((3, len(letters)), np.uint32)
+        self.pieces = np.empty((3, len(letters)), np.int64)
         sums = np.cumulative_sum(mix(before * 256 + letters), include_initial=True)
         self.pieces[0] = sums[1:] - sums[self.offsets[:-1]][owner]
         sums = np.cumulative_sum(mix(-after * 256 + letters), include_initial=True)
         self.pieces[1] = sums[self.offsets[1:]][owner] - sums[:-1]
         self.pieces[2] = mix(spelled.load(np.arange(len(letters)), np.minimum(after, gram_bytes)))
 
-    def pieces_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def columns_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The columns of the ``chosen`` spellings, and for each its index in ``chosen``."""
         owner, step = ragged(self.sizes[chosen])
-        return self.pieces[:, self.offsets[chosen][owner] + step], owner
+        return self.offsets[chosen][owner] + step, owner
