@@ -94,7 +94,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _label(model: LanguageModel, texts: pa.Array) -> tuple:
-    words = Words(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, None), LETTERS)
+    has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+    words = Words(texts.take(pa.array(np.arange(len(texts)), mask=~has_letter)), LETTERS)
     if not len(words) or not model.languages:
         return [UNDETERMINED] * len(texts), [0.0] * len(texts), [[]] * len(texts)
     spellings = Spellings(words, GRAM_BYTES)
