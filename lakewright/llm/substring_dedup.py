@@ -32,6 +32,7 @@ from lakewright.llm.words import (
     mix,
     stretches,
 )
+from lakewright.operators.keyed import join_per_key
 
 # Ranges of window starts. A range without a text repeats; one with a text is still undecided.
 VERDICTS = "doc struct<id: bigint, variant: int>, start int, end int, text string"
@@ -84,7 +85,7 @@ def _routes(passages: DataFrame, window: int, anchor_words: int, seed: int) -> D
     anchors = passages.select("doc", "offset", found.alias("found"))
     anchors = anchors.select("doc", "offset", F.inline("found.anchors"))
     owners = anchors.groupBy("anchor").agg(F.min("doc.id").alias("owner"), F.sum("uses").alias("n"))
-    routed = anchors.join(owners.where("n > 1"), "anchor")
+    routed = join_per_key(anchors, owners.where("n > 1"), ["anchor"])
     in_order = Window.partitionBy("doc", "offset", "owner").orderBy("start")
     after_gap = F.col("start") > F.lag("end", 1, -1).over(in_order)
     runs = routed.withColumn("run", F.count_if(after_gap).over(in_order))
@@ -121,7 +122,7 @@ def _shards(passages: DataFrame, routes: DataFrame, window: int, shard_words: in
     parts = F.coalesce("parts", F.lit(1))
     one = F.array(F.pmod(F.xxhash64("doc", "offset", "start"), parts))
     chosen = F.when(indexed, F.sequence(F.lit(0), parts - 1)).otherwise(one)
-    dealt = routes.join(hot.where("parts > 1"), "owner", "left")
+    dealt = join_per_key(routes, hot.where("parts > 1"), ["owner"], "left")
     dealt = dealt.withColumn("part", F.explode(chosen))
     request = F.struct(
         "start",
