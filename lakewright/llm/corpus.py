@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.execution import materialize
 from lakewright.session import configure
 from lakewright.sources.datasets import dataset_path
 
@@ -14,6 +15,8 @@ LABEL_SCHEMA = "doc_id bigint, quality int, toxic int"
 # About 64 MB as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Fields = Callable[[Column], dict[str, Column]]
 
 
@@ -28,6 +31,18 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return configure(spark).read.schema(LABEL_SCHEMA).parquet(dataset_path(data_dir, "labels"))
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and Spark frees the shuffles behind the rows once these are stored."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        # A plan takes the setting over when it is made.
+        return materialize(rows.select("*"))
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def document_key() -> Column:
     """Identifies and orders documents: by ``doc_id``, and by a hash of the text if ids repeat."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("variant"))

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.execution import materialize
-from lakewright.llm.corpus import join_result, keyed_texts, narrow_to
+from lakewright.llm.corpus import join_result, keyed_texts, narrow_to, settle
 from lakewright.llm.fm_index import FMIndex
 from lakewright.llm.words import (
     SPANS,
@@ -58,9 +57,9 @@ def remove_repeated_passages(
     passages, repeats = keyed_texts(docs).withColumn("offset", F.lit(0)), []
     for attempt in count():
         anchor_words = window if attempt else math.ceil(0.4 * window)
-        routes = materialize(_routes(passages, window, anchor_words, attempt))
+        routes = settle(_routes(passages, window, anchor_words, attempt))
         shards = _shards(passages, routes, window, shard_words).groupBy("shard")
-        verdicts = materialize(shards.applyInArrow(lambda rows: _search(rows, window), VERDICTS))
+        verdicts = settle(shards.applyInArrow(lambda rows: _search(rows, window), VERDICTS))
         repeats.append(verdicts.where("text is null"))
         undecided = verdicts.where("text is not null")
         passages = undecided.select("doc", "text", F.col("start").alias("offset"))
