@@ -62,7 +62,7 @@ def fit_language_model(
     """
     sample = labelled_sample(docs, labels, max_examples, balanced=True)
     texts, names = collect_texts(sample, max_bytes)
-    words = Words(texts, LETTERS)
+    words = _words(texts)
     if not len(words):
         return LanguageModel([], [], {})
     languages, of_text = np.unique(np.array(names, str), return_inverse=True)
@@ -93,9 +93,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_result(docs, labelled)
 
 
-def _label(model: LanguageModel, texts: pa.Array) -> tuple:
+def _words(texts: pa.Array) -> Words:
+    """The words of the texts that have a letter; any other text has none."""
     has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-    words = Words(texts.take(pa.array(np.arange(len(texts)), mask=~has_letter)), LETTERS)
+    lettered = texts.take(pa.array(np.arange(len(texts)), mask=~has_letter))
+    return Words(lettered, LETTERS, split_long=True)
+
+
+def _label(model: LanguageModel, texts: pa.Array) -> tuple:
+    words = _words(texts)
     if not len(words) or not model.languages:
         return [UNDETERMINED] * len(texts), [0.0] * len(texts), [[]] * len(texts)
     spellings = Spellings(words, GRAM_BYTES)

@@ -102,7 +102,7 @@ def fit_toxicity_model(
     """
     texts, names = collect_texts(labelled_sample(docs, labels, max_examples), max_bytes)
     fresh = _unlike_earlier(texts)
-    words, toxic = Words(texts.filter(fresh), ALPHANUMERIC), np.array(names)[fresh] == 1
+    words, toxic = _words(texts.filter(fresh)), np.array(names)[fresh] == 1
     random = np.random.default_rng(0)
     weights = gru.initial_weights(2 * EMBEDDING_WIDTH + 2, HIDDEN, random)
     gru.attend_to(weights, slice(2 * EMBEDDING_WIDTH, None))
@@ -151,8 +151,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_result(docs, scored)
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words(texts, ALPHANUMERIC, split_long=True)
+
+
 def _score(model: ToxicityModel, texts: pa.Array) -> tuple:
-    words = Words(texts, ALPHANUMERIC)
+    words = _words(texts)
     spellings, windows = Spellings(words, GRAM_BYTES), Windows(words)
     embedded = model.embed(spellings.whole, spellings.pieces, spellings.sizes)
     vectors = np.hstack([embedded, _evidence(model.features, model.log_odds, spellings)])

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SPANS = "array<struct<start: int, end: int>>"
+LONG_WORD_BYTES = 32
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
@@ -117,10 +118,17 @@ def lists_by_row(row: np.ndarray, n_rows: int, values: pa.Array) -> pa.Array:
 class Words:
     """The words of some texts, as ranges of their concatenated UTF-8 bytes. Null has no words.
 
-    Text ``i`` owns words ``offsets[i]`` to ``offsets[i + 1]``; ``row`` is each word's text.
+    Text ``i`` owns words ``offsets[i]`` to ``offsets[i + 1]``; ``row`` is each word's text. With
+    ``split_long``, a long word counts as several, cut between characters about every 32 bytes.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: bytes = NON_SPACE, fold_ascii: bool = False):
+    def __init__(
+        self,
+        texts: pa.Array,
+        word_bytes: bytes = NON_SPACE,
+        fold_ascii: bool = False,
+        split_long: bool = False,
+    ):
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
         self.raw = raw = texts.buffers()[2][bounds[0] : bounds[-1]].to_pybytes()
@@ -133,6 +141,13 @@ class Words:
         joined[self.text_offsets] = False
         self.starts = np.flatnonzero(self.inside & ~joined[:-1])
         self.ends = np.flatnonzero(self.inside & ~joined[1:]) + 1
+        if split_long:
+            word, step = ragged((self.ends - self.starts - 1) // LONG_WORD_BYTES)
+            cuts = self.starts[word] + LONG_WORD_BYTES * (step + 1)
+            while (trailing := self.data[cuts] & 0xC0 == 0x80).any():
+                cuts -= trailing
+            self.starts = np.insert(self.starts, word + 1, cuts)
+            self.ends = np.insert(self.ends, word, cuts)
         self.offsets = np.searchsorted(self.starts, self.text_offsets)
         self.counts = np.diff(self.offsets)
         self.row = np.repeat(np.arange(len(texts)), self.counts)
