@@ -16,7 +16,7 @@ from lakewright.sources.tables import sql_literal
 
 # A value of eight characters after "=" or ":", or any token of sixteen.
 CANDIDATE = (
-    r"""(?<![\w+/-])(?:(?<=[=:] ?["']?)[^\s"',;=/][^\s"',;=]{6,}[\w+/-]|[\w+/-]{16,})={0,2}"""
+    r"""(?<![\w+/-])(?:(?<=[=:] ?["']?)[^\s"',;:=/][^\s"',;:=]{6,}[\w+/-]|[\w+/-]{16,})={0,2}"""
     r"""(?![\w+/-])"""
 )
 CONTEXT_CHARS = 48
