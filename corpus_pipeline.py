@@ -6,6 +6,7 @@ may be null, texts of any length are read whole, and an empty table passes throu
 """
 
 import uuid
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from lakewright.llm.line_dedup import remove_repeated_lines
 from lakewright.llm.mixing import draw_mixture
 from lakewright.llm.near_dedup import drop_near_duplicates
 from lakewright.llm.quality import score_quality
-from lakewright.session import shared_folder
+from lakewright.session import build_session, shared_folder
 from lakewright.sources.datasets import read_dataset
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -95,3 +96,16 @@ def _remainders(cleaned: DataFrame, removed: str) -> DataFrame:
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", n_chars).select(COLUMNS)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mixture")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
