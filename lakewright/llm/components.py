@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.execution import materialize
+from lakewright.operators.keyed import join_per_key
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,14 +30,14 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's smaller end on to that end's smallest neighbour."""
-    onward = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    onward = join_per_key(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], "left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    tied = edges.join(_lowest(edges), "node")
+    tied = join_per_key(edges, _lowest(edges), ["node"])
     return tied.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

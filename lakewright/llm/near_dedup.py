@@ -21,6 +21,7 @@ from lakewright.execution import materialize
 from lakewright.llm.components import connected_components
 from lakewright.llm.corpus import document_key, keyed_texts, narrow_to
 from lakewright.llm.words import GOLDEN, Words, changes, map_texts, mix, offsets_of, ragged
+from lakewright.operators.keyed import join_per_key
 
 BAND_VALUES = 6
 # A block holds about this many shingles, and a document counts as at least DOCUMENT_LOAD of them.
@@ -144,13 +145,14 @@ def _components(
     roots = connected_components(confirm(_tiles_with_leader(members, sizes)))
     split = sizes.where("blocks > 1")
     if not split.isEmpty():
-        tiles = _tiles_across_groups(members.join(split, "leader", "semi"), roots, block_shingles)
+        crowded = join_per_key(members, split, ["leader"], "left_semi")
+        tiles = _tiles_across_groups(crowded, roots, block_shingles)
         roots = connected_components(roots.union(confirm(tiles)))
 
     classes = sets.select("digest", F.col("doc").alias("node")).join(roots, "node", "left")
     classes = classes.select("digest", F.coalesce("root", "node").alias("root"))
-    linked = sketches.where(linkable).join(classes, "digest").select("doc", "n_shingles", "root")
-    return linked.union(sketches.where(~linkable).select("doc", "n_shingles", "doc"))
+    root = F.when(linkable, F.col("root")).otherwise(F.col("doc")).alias("root")
+    return join_per_key(sketches, classes, ["digest"], "left").select("doc", "n_shingles", root)
 
 
 def _sketch(texts: pa.Array, shingle_words: int, bands: int) -> tuple:
@@ -179,11 +181,11 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     load = F.greatest("n_shingles", F.lit(DOCUMENT_LOAD)).alias("load")
     entries = sets.select("doc", load, F.explode("buckets").alias("bucket"))
     crowds = entries.groupBy("bucket").count().where("count > 1")
-    entries = materialize(entries.join(crowds, "bucket"))
+    entries = materialize(join_per_key(entries, crowds, ["bucket"]))
     reach = entries.groupBy("doc").agg(F.sum("count").alias("reach"))
     leader = F.min_by("doc", F.struct(-F.col("reach"), "doc")).alias("leader")
     leaders = entries.join(reach, "doc").groupBy("bucket").agg(leader)
-    return entries.join(leaders, "bucket").select("leader", "doc", "load").distinct()
+    return join_per_key(entries, leaders, ["bucket"]).select("leader", "doc", "load").distinct()
 
 
 def _blocks(block_shingles: int) -> Column:
@@ -195,7 +197,8 @@ def _tiles_with_leader(members: DataFrame, sizes: DataFrame) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64("doc"), "blocks"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     tiles = F.when(F.col("doc") == F.col("leader"), every).otherwise(own)
-    return members.join(sizes, "leader").select("leader", "doc", F.explode(tiles).alias("tile"))
+    sized = join_per_key(members, sizes, ["leader"])
+    return sized.select("leader", "doc", F.explode(tiles).alias("tile"))
 
 
 def _tiles_across_groups(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
@@ -216,7 +219,7 @@ def _tiles_across_groups(members: DataFrame, roots: DataFrame, block_shingles: i
     scatter = F.xxhash64("doc")
     block = F.when(inside, outer + F.pmod(scatter, inner)).otherwise(F.pmod(scatter, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    paired = placed.join(shapes.where(outer > 0), "leader").select(
+    paired = join_per_key(placed, shapes.where(outer > 0), ["leader"]).select(
         "leader", "doc", block.alias("block"), F.explode(partners).alias("partner")
     )
     return paired.select("leader", "doc", F.sort_array(F.array("block", "partner")).alias("tile"))
