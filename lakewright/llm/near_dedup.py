@@ -6,7 +6,8 @@ signature needs half the permutations.
 
 Candidate pairs are never listed. Equal sets are reduced to one. Each band bucket joins the
 neighbourhood of its most central member, and a neighbourhood is confirmed in tiles of bounded size
-that return a spanning forest. Tiles within a group that is already connected are left out.
+that return a spanning forest. Tiles within a group that is already connected are left out, and so
+are texts with too many shingles of their own to link with any other.
 """
 
 import math
@@ -141,13 +142,14 @@ def _components(
             lambda tile: _spanning_links(tile, shingle_words, least), f"node {KEY}, root {KEY}"
         )
 
-    sizes = materialize(members.groupBy("leader").agg(_blocks(block_shingles).alias("blocks")))
+    blocks = F.ceil(_load() / block_shingles).alias("blocks")
+    sizes = materialize(members.groupBy("leader").agg(blocks))
     roots = connected_components(confirm(_tiles_with_leader(members, sizes)))
-    split = sizes.where("blocks > 1")
-    if not split.isEmpty():
-        crowded = join_per_key(members, split, ["leader"], "left_semi")
-        tiles = _tiles_across_groups(crowded, roots, block_shingles)
-        roots = connected_components(roots.union(confirm(tiles)))
+    unsettled = materialize(_unsettled(members, sizes.where("blocks > 1"), roots))
+    if not unsettled.isEmpty():
+        hopeful = materialize(_able_to_link(unsettled, texts, shingle_words, least))
+        links = confirm(_tiles_across_groups(hopeful, block_shingles))
+        roots = connected_components(roots.union(links))
 
     classes = sets.select("digest", F.col("doc").alias("node")).join(roots, "node", "left")
     classes = classes.select("digest", F.coalesce("root", "node").alias("root"))
@@ -173,23 +175,23 @@ def _sketch(texts: pa.Array, shingle_words: int, bands: int) -> tuple:
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """``(leader, doc, load)``, such that any two sets that share a bucket share a leader.
+    """``(leader, doc, n_shingles)``, such that two sets that share a bucket share a leader.
 
     A bucket's leader is the member that meets most others in all its buckets. In a group of edited
     copies that is the one nearest to the original, which links with most of them directly.
     """
-    load = F.greatest("n_shingles", F.lit(DOCUMENT_LOAD)).alias("load")
-    entries = sets.select("doc", load, F.explode("buckets").alias("bucket"))
+    entries = sets.select("doc", "n_shingles", F.explode("buckets").alias("bucket"))
     crowds = entries.groupBy("bucket").count().where("count > 1")
     entries = materialize(join_per_key(entries, crowds, ["bucket"]))
     reach = entries.groupBy("doc").agg(F.sum("count").alias("reach"))
     leader = F.min_by("doc", F.struct(-F.col("reach"), "doc")).alias("leader")
     leaders = entries.join(reach, "doc").groupBy("bucket").agg(leader)
-    return join_per_key(entries, leaders, ["bucket"]).select("leader", "doc", "load").distinct()
+    led = join_per_key(entries, leaders, ["bucket"])
+    return led.select("leader", "doc", "n_shingles").distinct()
 
 
-def _blocks(block_shingles: int) -> Column:
-    return F.ceil(F.sum("load") / block_shingles)
+def _load() -> Column:
+    return F.sum(F.greatest("n_shingles", F.lit(DOCUMENT_LOAD)))
 
 
 def _tiles_with_leader(members: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -201,15 +203,48 @@ def _tiles_with_leader(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return sized.select("leader", "doc", F.explode(tiles).alias("tile"))
 
 
-def _tiles_across_groups(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
+def _unsettled(members: DataFrame, split: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members, with their ``root``, of the split neighbourhoods that hold several groups."""
+    crowded = join_per_key(members, split, ["leader"], "left_semi")
+    placed = crowded.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "doc"))
+    divided = placed.groupBy("leader").agg((F.min("root") != F.max("root")).alias("divided"))
+    return join_per_key(placed, divided.where("divided"), ["leader"], "left_semi")
+
+
+def _able_to_link(
+    members: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction
+) -> DataFrame:
+    """The members that the shingles which no other member has do not rule out.
+
+    Such shingles count in every union and in no intersection. This exact bound removes the crowd
+    of filled-in templates that are all alike, but no two of them alike enough.
+    """
+
+    def listed(batch: pa.Array) -> list[pa.Array]:
+        shingles, sizes = shingle_sets(batch, shingle_words)
+        return [pa.ListArray.from_arrays(offsets_of(sizes), shingles.view(np.int64))]
+
+    sets = texts.join(members, "doc", "left_semi")
+    sets = sets.select("doc.*", map_texts(listed, "shingles array<long>").alias("set"))
+    uses = sets.select("id", "variant", F.explode("set.shingles").alias("shingle"))
+    holder = F.struct(F.min("id").alias("id"), F.min("variant").alias("variant")).alias("doc")
+    holders = uses.groupBy("shingle").agg(holder, F.count("*").alias("holders"))
+    own = holders.where("holders = 1").groupBy("doc").agg(F.count("*").alias("own"))
+    counted = materialize(members.join(own, "doc", "left").fillna({"own": 0}))
+    fewest = counted.groupBy("leader").agg(F.min("own").alias("fewest"))
+    common, union = F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("fewest")
+    bounded = join_per_key(counted, fewest, ["leader"])
+    return bounded.where(common * least.denominator >= union * least.numerator)
+
+
+def _tiles_across_groups(placed: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles in which each member outside a neighbourhood's largest group meets all other members.
 
     The outsiders fill the first blocks and the largest group the rest. A tile is a pair of blocks
     of which at least one holds outsiders, so a wholly connected neighbourhood has none.
     """
-    placed = members.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-    placed = materialize(placed.withColumn("root", F.coalesce("root", "doc")))
-    groups = placed.groupBy("leader", "root").agg(F.sum("load").alias("load"))
+    groups = placed.groupBy("leader", "root").agg(_load().alias("load"))
     shapes = groups.groupBy("leader").agg(
         F.max_by("root", F.struct("load", "root")).alias("largest"),
         F.ceil(F.max("load") / block_shingles).alias("inner"),
