@@ -119,28 +119,29 @@ def _shards(passages: DataFrame, routes: DataFrame, window: int, shard_words: in
     portion = F.greatest(F.sum(F.when(indexed, size)), F.lit(shard_words / 4))
     hot = routes.groupBy("owner").agg(F.floor(F.sum(size) / portion).alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
-    one = F.array(F.pmod(F.xxhash64("doc", "offset", "start"), parts))
-    chosen = F.when(indexed, F.sequence(F.lit(0), parts - 1)).otherwise(one)
-    dealt = join_per_key(routes, hot.where("parts > 1"), ["owner"], "left")
-    dealt = dealt.withColumn("part", F.explode(chosen))
+    # An owner's parts are consecutive shards. Its own text goes to all of them, a copy to one.
+    part = F.when(indexed, 0).otherwise(F.pmod(F.xxhash64("doc", "offset", "start"), parts))
     request = F.struct(
         "start",
         (F.col("end") + window - 1).alias("end"),
-        F.pmod(F.xxhash64("owner") % n_shards + F.col("part"), F.lit(n_shards)).alias("shard"),
         indexed.alias("indexed"),
-        (~indexed | (F.col("part") == 0)).alias("judged"),
+        (F.pmod(F.xxhash64("owner"), n_shards) + part).alias("first_shard"),
+        F.when(indexed, F.least(parts, F.lit(n_shards))).otherwise(1).alias("shards"),
     )
-    requests = dealt.where(~indexed | (F.col("part") < n_shards)).groupBy("doc", "offset")
-    requests = requests.agg(F.collect_list(request).alias("requests"))
-    excerpts = map_texts(_excerpts, "texts array<string>", F.col("requests"))
+    dealt = join_per_key(routes, hot.where("parts > 1"), ["owner"], "left")
+    requests = dealt.groupBy("doc", "offset").agg(F.collect_list(request).alias("request"))
+    excerpts = map_texts(_excerpts, "texts array<string>", F.col("request"))
     wanted = narrow_to(passages, routes).join(requests, ["doc", "offset"])
-    cut = wanted.dropDuplicates(["doc", "offset"]).withColumn("texts", excerpts["texts"])
-    pieces = cut.select("doc", "offset", F.inline(F.arrays_zip("requests", "texts")))
+    cut = wanted.dropDuplicates(["doc", "offset"]).withColumn("text", excerpts["texts"])
+    pieces = cut.select("doc", "offset", F.inline(F.arrays_zip("request", "text")))
+    pieces = pieces.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("request.shards") - 1)))
     return pieces.select(
         "doc",
-        (F.col("offset") + F.col("requests.start")).alias("offset"),
-        F.col("texts").alias("text"),
-        *(F.col("requests")[name].alias(name) for name in ("shard", "indexed", "judged")),
+        (F.col("offset") + F.col("request.start")).alias("offset"),
+        "text",
+        ((F.col("request.first_shard") + F.col("step")) % n_shards).alias("shard"),
+        "request.indexed",
+        (F.col("step") == 0).alias("judged"),
     )
 
 
