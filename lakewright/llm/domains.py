@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.expressions import bind, constant, total
+from lakewright.functions.logic import let
+from lakewright.llm.expressions import constant, total
 from lakewright.llm.training import labelled_sample
 
 WORD_SLOTS = 2**13
@@ -37,10 +38,10 @@ class DomainClassifier:
                 summed = F.aggregate(slots, zero, lambda so_far, slot: so_far + table[slot])
                 return summed / SCALE / F.greatest(F.size(slots) / EVIDENCE_WORDS, F.lit(1))
 
-            posteriors = bind(F.transform(tables, logit), _softmax)
+            posteriors = let(F.transform(tables, logit), _softmax)
             return F.struct(F.size(slots).alias("n_tokens"), posteriors.alias("posteriors"))
 
-        return bind(F.transform(_words(text), _slot), of_slots)
+        return let(F.transform(_words(text), _slot), of_slots)
 
 
 def fit_domain_classifier(
@@ -79,4 +80,4 @@ def _slot(word: Column) -> Column:
 
 def _softmax(logits: Column) -> Column:
     odds = F.transform(logits, lambda logit: F.exp(logit - F.array_max(logits)))
-    return bind(odds, lambda own: F.transform(own, lambda each: F.round(each / total(own), 3)))
+    return let(odds, lambda own: F.transform(own, lambda each: F.round(each / total(own), 3)))

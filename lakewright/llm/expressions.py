@@ -1,15 +1,11 @@
 """Column helpers for the operators that run wholly inside the JVM."""
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, even if lambdas refer to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from lakewright.functions.logic import let
 
 
 def constant(values: list, data_type: str) -> Column:
@@ -34,7 +30,7 @@ def running_totals(values: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(array), F.lit(1))).cast("int"))
         return F.aggregate(passes, array, add_shifted)
 
-    return bind(values, scan)
+    return let(values, scan)
 
 
 def uniform(*keys: Column | str) -> Column:

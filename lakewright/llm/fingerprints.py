@@ -9,8 +9,8 @@ anchors wherever it stands. Any ``k - s`` consecutive k-mers hold an anchor, so
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.logic import let
 from lakewright.llm.corpus import with_result
-from lakewright.llm.expressions import bind
 
 # Tokens are words, or single characters in the Chinese and Japanese ranges, which have no spaces.
 WORDS = r"[^\s\x{3040}-\x{9fff}]+|[\x{3040}-\x{9fff}]"
@@ -56,11 +56,11 @@ def closed_syncmers(text: Column, k: int = 8, s: int = 2, token_pattern: str = W
         smers = F.transform(
             _starts(tokens, s), lambda at: F.xxhash64(*(tokens[at + step] for step in range(s)))
         )
-        return F.when(F.size(tokens) > 2 * (k - 1), bind(smers, choose)).otherwise(F.array())
+        return F.when(F.size(tokens) > 2 * (k - 1), let(smers, choose)).otherwise(F.array())
 
     padding = F.array_repeat(F.lit(""), k - 1)
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(token_pattern), 0)
-    return bind(F.concat(padding, tokens, padding), of_padded)
+    return let(F.concat(padding, tokens, padding), of_padded)
 
 
 def fingerprint(anchors: Column) -> Column:
@@ -73,9 +73,9 @@ def likeness(left: Column, right: Column) -> Column:
 
     def jaccard(sides: Column) -> Column:
         union = F.size(F.array_union(sides[0], sides[1]))
-        return bind(union, lambda size: (F.size(sides[0]) + F.size(sides[1]) - size) / size)
+        return let(union, lambda size: (F.size(sides[0]) + F.size(sides[1]) - size) / size)
 
-    return bind(F.array(F.split(left, " "), F.split(right, " ")), jaccard)
+    return let(F.array(F.split(left, " "), F.split(right, " ")), jaccard)
 
 
 def align_pairs(pairs: DataFrame, fingerprinted: DataFrame) -> DataFrame:

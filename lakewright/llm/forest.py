@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lakewright.execution import materialize
-from lakewright.llm.expressions import bind, constant, total, uniform
+from lakewright.functions.logic import let
+from lakewright.llm.expressions import constant, total, uniform
 
 BINS = 32
 # The distribution function of Poisson(1), by which a tree's bootstrap repeats an example.
@@ -53,7 +54,7 @@ class Forest:
         """The trees' mean vote for an array of feature values."""
         shares = constant(self.shares, "array<double>")
         roots = F.sequence(F.lit(0), F.lit(self.trees - 1))
-        votes = bind(values, lambda own: F.transform(roots, lambda at: shares[self.leaf(at, own)]))
+        votes = let(values, lambda own: F.transform(roots, lambda at: shares[self.leaf(at, own)]))
         return total(votes) / self.trees
 
 

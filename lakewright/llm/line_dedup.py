@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.execution import materialize
+from lakewright.functions.logic import let
 from lakewright.llm.corpus import join_result, keyed_texts
-from lakewright.llm.expressions import bind
 from lakewright.llm.suffix_array import lcp_intervals, ranked, suffix_array
 
 # A line feed before a line that is not blank, so that blank lines stay with the line above.
@@ -88,7 +88,7 @@ def _without(runs: Column) -> Column:
             F.array_append(runs["start"], F.size(lines)),
             lambda start, end: F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))),
         )
-        return bind(
+        return let(
             F.flatten(gaps),
             lambda kept: F.struct(
                 F.when(F.col("text").isNotNull(), F.array_join(kept, "\n")).alias("text"),
@@ -98,4 +98,4 @@ def _without(runs: Column) -> Column:
             ),
         )
 
-    return bind(_lines(), result)
+    return let(_lines(), result)

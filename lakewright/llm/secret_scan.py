@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.execution import materialize
-from lakewright.llm.expressions import bind, running_totals, total
+from lakewright.functions.logic import let
+from lakewright.llm.expressions import running_totals, total
 from lakewright.llm.forest import Forest, fit_forest
 from lakewright.sources.tables import sql_literal
 
@@ -79,7 +80,7 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
             ),
         )
 
-    candidates = F.when(F.size("values") > 0, bind(F.split("text", CANDIDATE), described))
+    candidates = F.when(F.size("values") > 0, let(F.split("text", CANDIDATE), described))
     return found.select("doc_id", "path", F.inline(candidates))
 
 
