@@ -89,7 +89,7 @@ def join_result(
     name = _spare_name(docs)
     found = F.col(name)
     packed = findings.select(F.struct(*findings.columns).alias(name))
-    joined = docs.join(packed, document_key() == found["doc"], "left")
+    joined = docs.join(packed, document_key().eqNullSafe(found["doc"]), "left")
     return with_result(joined, result(found), fields).drop(name)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakewright.execution import materialize
 from lakewright.llm.expressions import constant
+from lakewright.operators.keyed import join_per_key
 
 BLOCK_ROWS = 2**16
 # monotonically_increasing_id() holds the partition above so many bits of row number.
@@ -61,7 +62,7 @@ def lcp_intervals(suffixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
         F.min(F.struct("doc", "at")).alias("first"),
         F.min(F.when(~opens, F.col("lcp"))).alias("shared"),
     )
-    members = rows.join(intervals.where("copies > 1"), ["depth", "interval"])
+    members = join_per_key(rows, intervals.where("copies > 1"), ["depth", "interval"])
     return members.select("doc", "at", "copies", "first", "shared")
 
 
