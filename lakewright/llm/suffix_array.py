@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.execution import materialize
+from lakewright.llm.corpus import settle
 from lakewright.llm.expressions import constant
 from lakewright.operators.keyed import join_per_key
 
@@ -56,7 +56,7 @@ def lcp_intervals(suffixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
     carries = carries.select(*block, carried.alias("carried")).dropna()
     rows = rows.withColumn("opened", opening.over(Window.partitionBy(block).orderBy("index")))
     rows = rows.join(carries, block, "left").withColumn("interval", F.coalesce("opened", "carried"))
-    rows = materialize(rows.select("doc", "at", "lcp", "depth", "interval"))
+    rows = settle(rows.select("doc", "at", "lcp", "depth", "interval"))
     intervals = rows.groupBy("depth", "interval").agg(
         F.count("*").alias("copies"),
         F.min(F.struct("doc", "at")).alias("first"),
@@ -84,7 +84,7 @@ def _doubled_ranks(symbols: DataFrame) -> DataFrame:
     def with_halves(rows: DataFrame, step: int) -> DataFrame:
         head = F.element_at("ranks", -1)
         tail = F.when(F.col("length") > step, F.lead(head, step).over(in_order)).otherwise(-1)
-        return materialize(rows.withColumns({"head": head, "tail": tail}))
+        return settle(rows.withColumns({"head": head, "tail": tail}))
 
     rows, step, finished = with_halves(rows, 1), 1, []
     longest = rows.agg(F.max("extent")).first()[0] or 0
@@ -101,7 +101,7 @@ def _doubled_ranks(symbols: DataFrame) -> DataFrame:
 
 def _indexed(suffixes: DataFrame) -> DataFrame:
     """Sort by the ranks and number the rows, from one count for each partition."""
-    ordered = materialize(ranked(suffixes, "ranks", "doc", "at"))
+    ordered = settle(ranked(suffixes, "ranks", "doc", "at"))
     part = F.shiftright("rank", ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(part).count().collect())
     starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
@@ -134,7 +134,7 @@ def _neighbour_prefixes(suffixes: DataFrame) -> DataFrame:
     more = ((stride > 1) & (lcp < room)).alias("more")
     finished = []
     while True:
-        pairs = materialize(pairs.select("index", "own", "other", more, lcp.alias("lcp")))
+        pairs = settle(pairs.select("index", "own", "other", more, lcp.alias("lcp")))
         finished.append(pairs.where("not more").select("index", "lcp"))
         pairs = pairs.where("more")
         if not pairs.count():
