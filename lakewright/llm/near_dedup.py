@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.execution import materialize
 from lakewright.llm.components import connected_components
-from lakewright.llm.corpus import document_key, keyed_texts, narrow_to
+from lakewright.llm.corpus import document_key, keyed_texts, narrow_to, settle
 from lakewright.llm.words import GOLDEN, Words, changes, map_texts, mix, offsets_of, ragged
 from lakewright.operators.keyed import join_per_key
 
@@ -72,7 +71,7 @@ def drop_near_duplicates(
     """
     rows = _components(docs, threshold, shingle_words, miss_rate, block_shingles)
     copies = rows.where("doc.id is not null and n_shingles > 0").groupBy("doc", "root").count()
-    surplus = materialize(copies.where("doc != root or count > 1"))
+    surplus = settle(copies.where("doc != root or count > 1"))
     repeated = surplus.where("doc = root")
     packed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     kept = packed.join(surplus, "doc", "left_anti")
@@ -126,14 +125,14 @@ def _components(
         "n_shingles long, digest binary, buckets array<long>",
     )
     sketches = docs.select(document_key().alias("doc"), sketch.alias("sketch"))
-    sketches = materialize(sketches.select("doc", "sketch.*"))
+    sketches = settle(sketches.select("doc", "sketch.*"))
     linkable = F.col("doc.id").isNotNull() & (F.col("n_shingles") > 0)
     sets = sketches.where(linkable).groupBy("digest", "n_shingles")
-    sets = materialize(sets.agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets")))
+    sets = settle(sets.agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets")))
 
-    members = materialize(_neighbourhoods(sets))
+    members = settle(_neighbourhoods(sets))
     texts = narrow_to(keyed_texts(docs), members).join(members, "doc", "left_semi")
-    texts = materialize(texts.dropDuplicates(["doc"]))
+    texts = settle(texts.dropDuplicates(["doc"]))
     least = Fraction(threshold).limit_denominator(10**6)
 
     def confirm(tiles: DataFrame) -> DataFrame:
@@ -143,11 +142,11 @@ def _components(
         )
 
     blocks = F.ceil(_load() / block_shingles).alias("blocks")
-    sizes = materialize(members.groupBy("leader").agg(blocks))
+    sizes = settle(members.groupBy("leader").agg(blocks))
     roots = connected_components(confirm(_tiles_with_leader(members, sizes)))
-    unsettled = materialize(_unsettled(members, sizes.where("blocks > 1"), roots))
+    unsettled = settle(_unsettled(members, sizes.where("blocks > 1"), roots))
     if not unsettled.isEmpty():
-        hopeful = materialize(_able_to_link(unsettled, texts, shingle_words, least))
+        hopeful = settle(_able_to_link(unsettled, texts, shingle_words, least))
         links = confirm(_tiles_across_groups(hopeful, block_shingles))
         roots = connected_components(roots.union(links))
 
@@ -182,7 +181,7 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """
     entries = sets.select("doc", "n_shingles", F.explode("buckets").alias("bucket"))
     crowds = entries.groupBy("bucket").count().where("count > 1")
-    entries = materialize(join_per_key(entries, crowds, ["bucket"]))
+    entries = settle(join_per_key(entries, crowds, ["bucket"]))
     reach = entries.groupBy("doc").agg(F.sum("count").alias("reach"))
     leader = F.min_by("doc", F.struct(-F.col("reach"), "doc")).alias("leader")
     leaders = entries.join(reach, "doc").groupBy("bucket").agg(leader)
@@ -231,7 +230,7 @@ def _able_to_link(
     holder = F.struct(F.min("id").alias("id"), F.min("variant").alias("variant")).alias("doc")
     holders = uses.groupBy("shingle").agg(holder, F.count("*").alias("holders"))
     own = holders.where("holders = 1").groupBy("doc").agg(F.count("*").alias("own"))
-    counted = materialize(members.join(own, "doc", "left").fillna({"own": 0}))
+    counted = settle(members.join(own, "doc", "left").fillna({"own": 0}))
     fewest = counted.groupBy("leader").agg(F.min("own").alias("fewest"))
     common, union = F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("fewest")
     bounded = join_per_key(counted, fewest, ["leader"])
