@@ -226,6 +226,14 @@ def test_a_federated_join_compares_exactly_and_fetches_only_what_it_needs(spark,
     assert "secret" not in final_plan(joined)
 
 
+def test_an_extreme_id_does_not_send_all_rows_over_one_connection(spark, frame):
+    ids = [*range(-400, 400), 2**62, None]
+    rows = in_database(frame("id bigint", *zip(ids)), "id").read(spark)
+    assert_rows(rows, list(zip(ids)))
+    loads = [load for _, load in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(loads) == [200, 200, 201, 201]
+
+
 def test_an_empty_database_table_can_be_read(spark, frame):
     assert in_database(frame("id bigint"), "id").read(spark).count() == 0
 
