@@ -24,7 +24,7 @@ from lakewright.plans.tenders.intake import read_tenders
 from lakewright.plans.tenders.quoting import TENDER_COLUMNS, process_tenders
 from lakewright.session import build_session
 from lakewright.sources.datasets import read_dataset
-from lakewright.sources.files import write_files
+from lakewright.sources.files import read_sheet_responses, write_files
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -84,6 +84,12 @@ def _sheets(args: Namespace) -> None:
     export_sheets(fetches, lake, args.run_date, args.until)
 
 
+def _landed_sheets(args: Namespace) -> None:
+    """Export a run date's worksheets from a folder that holds one API response per file."""
+    lake = _lake(args)
+    export_sheets(read_sheet_responses(lake.spark, args.folder), lake, args.run_date)
+
+
 def _backfill(args: Namespace) -> None:
     """Load a range of months of legacy orders, skipping those already proven complete."""
     lake = _lake(args)
@@ -162,6 +168,8 @@ def _parser() -> ArgumentParser:
     command("snapshot", _snapshot, data, lake, daily, refresh)
     sheets = command("export-sheets", _sheets, data, lake, daily)
     sheets.add_argument("--until", type=date.fromisoformat, help="last day of a range")
+    landed = command("export-landed-sheets", _landed_sheets, lake, daily)
+    landed.add_argument("folder", help="the responses, in a subfolder for each spreadsheet")
     backfill = command("backfill", _backfill, data, lake)
     backfill.add_argument("first_month", type=_month, help="YYYY-MM")
     backfill.add_argument("last_month", type=_month, help="YYYY-MM")

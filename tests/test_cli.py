@@ -1,5 +1,8 @@
 """The command line."""
 
+import json
+import os
+
 import pytest
 
 from lakewright import cli
@@ -55,3 +58,15 @@ def test_catalog_tables_are_reconciled_and_audited_by_name(main, lake, frame):
     assert_rows(lake.read("largest_tables").select("table_name", "num_files"), [("t", 1)])
     main(f"reconcile-tables {lake.database}.t {lake.database}.t {place} --keys id --compare v")
     assert_rows(lake.read("pair_log").select("outcome"), [("match",)])
+
+
+def test_landed_responses_are_exported_and_loaded(main, lake, tmp_path):
+    response = dict(spreadsheet_id="s", worksheet="plan", range="plan!A:A", values=[["a"], ["1"]])
+    landed = tmp_path / "response.json"
+    landed.write_text(json.dumps(response))
+    os.utime(landed, (0, 86_400))
+    place = f"{tmp_path} --database {lake.database} --root {lake.root}"
+    main(f"export-landed-sheets {place} --run-date 1970-01-02")
+    assert json.loads(lake.read("sheet_exports").first().value)["a"] == "1"
+    main(f"load-sheets {place}")
+    assert_rows(lake.read("worksheet_plan"), [("s", 1, "1")])

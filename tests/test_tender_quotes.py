@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lakewright.operators import crm, matching
+from lakewright.operators import crm, matching, sku_learning
 from lakewright.plans.tenders import learning, mapping, quoting, reviews
 from lakewright.plans.tenders import sql as expected
 from lakewright.plans.tenders.intake import mail_texts, read_tenders
@@ -240,3 +240,9 @@ def test_a_later_review_replaces_its_tenders_payload(spark, lake, dataset, own_d
     assert "Steel Rod" in payloads.where("tender_id = 3").first().payload
     final = lake.read("final_decisions").where("tender_id = 3")
     assert_rows(final.select("mapped_sku", "final_sku"), [("C", "A")])
+
+
+def test_words_of_any_length_are_found_one_typo_apart(frame):
+    words = frame("word string", ("ab" * 60,), ("ab" * 30 + "b" + "ab" * 29,), ("c" * 120,))
+    forms = sku_learning._near_spellings(words, "word")
+    assert forms.groupBy("form").count().where("count > 1").count() == 1
