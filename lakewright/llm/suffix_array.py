@@ -15,7 +15,6 @@ from lakewright.llm.corpus import settle
 from lakewright.llm.expressions import constant
 from lakewright.operators.keyed import join_per_key
 
-BLOCK_ROWS = 2**16
 # monotonically_increasing_id() holds the partition above so many bits of row number.
 ROW_BITS = 33
 
@@ -29,15 +28,16 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     """Sort the suffixes of ``(doc, at, symbol)`` by prefix doubling; symbols are not negative.
 
     A suffix ends with its document or at a gap in ``at``. Adds ``length``, ``index`` (its place in
-    the array, from 0) and ``lcp`` (the symbols that it shares with the suffix before it).
+    the array, from 0), ``block`` (which of the array's equal ranges holds it) and ``lcp`` (the
+    symbols that it shares with the suffix before it).
     """
     suffixes = _indexed(_doubled_ranks(symbols))
     joined = suffixes.join(_neighbour_prefixes(suffixes), "index", "left")
     symbol, lcp = F.col("ranks")[0].alias("symbol"), F.coalesce("lcp", F.lit(0)).alias("lcp")
-    return joined.select("doc", "at", symbol, "length", "index", lcp)
+    return joined.select("doc", "at", symbol, "length", "index", "block", lcp)
 
 
-def lcp_intervals(suffixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def lcp_intervals(suffixes: DataFrame) -> DataFrame:
     """Group rows of a ``suffix_array`` into the widest intervals that share ``depth`` symbols.
 
     ``depth`` is a further column; all suffixes with one first symbol need the same depths. Returns
@@ -47,7 +47,6 @@ def lcp_intervals(suffixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
     opens = F.col("lcp") < F.col("depth")
     opening = F.max(F.when(opens, F.col("index")))
     rows = suffixes.where("length >= depth")
-    rows = rows.withColumn("block", F.floor(F.col("index") / block_rows))
     block = ["depth", "symbol", "block"]
     # An interval is named after the row that opens it, which may lie in an earlier block.
     before = Window.partitionBy("depth", "symbol").orderBy("block")
@@ -106,7 +105,7 @@ def _indexed(suffixes: DataFrame) -> DataFrame:
     sizes = dict(ordered.groupBy(part).count().collect())
     starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
     index = constant(list(starts), "array<long>")[part] + F.col("rank") % 2**ROW_BITS
-    return ordered.withColumn("index", index).drop("rank")
+    return ordered.withColumns({"index": index, "block": part}).drop("rank")
 
 
 def _neighbour_prefixes(suffixes: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def test_suffixes_are_sorted_with_exact_prefixes_and_intervals(frame):
         for place in group
         if len(prefix) == 4 and len(group) > 1
     ]
-    intervals = lcp_intervals(array.withColumn("depth", F.lit(4)), block_rows=5)
+    small_blocks = F.floor(F.col("index") / 5)
+    intervals = lcp_intervals(array.withColumns({"depth": F.lit(4), "block": small_blocks}))
     assert sorted(intervals.collect()) == sorted(expected)
 
 
