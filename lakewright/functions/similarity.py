@@ -25,6 +25,8 @@ RANK_SCALE = 1_000_000
 _PAIRS_AT_ONCE = 250_000
 # Postings are added up in a matrix if they fill this share of it, and by sorting if not.
 _DENSE_SHARE = 1 / 8
+# Looking up one weight costs about as much as adding up this many postings.
+_LOOKUP_COST = 16
 
 
 class Measure(NamedTuple):
@@ -76,7 +78,12 @@ class _InvertedIndex:
         sizes = pc.list_value_length(asked).to_numpy().clip(1.0)
         found = pc.index_in(asked.flatten(), self._terms)
         askers = pc.list_parent_indices(asked).filter(found.is_valid()).to_numpy()
-        terms = found.drop_null().to_numpy()
+        terms = found.drop_null().to_numpy().astype(np.int64)
+        yield from self._contenders(askers, terms, sizes, k)
+
+    def _contenders(
+        self, askers: np.ndarray, terms: np.ndarray, sizes: np.ndarray, k: int
+    ) -> Iterator[Contenders]:
         work = np.cumsum(np.bincount(askers, self._counts[terms]))
         firsts = np.flatnonzero(np.diff(work[askers] // _PAIRS_AT_ONCE, prepend=-1))
         for start, end in pairwise([*firsts, len(terms)]):
@@ -100,6 +107,47 @@ class _InvertedIndex:
         return span[rows], places, scores
 
 
+class _BoundedIndex(_InvertedIndex):
+    """Skips the postings of common terms that cannot lift a row among the best on their own.
+
+    A term's k-th largest weight is a score that k rows reach. Terms whose largest weights add up to
+    less are only looked up, for the rows that the query's other terms find. The result is exact.
+    """
+
+    def __init__(self, corpus: pa.Table):
+        super().__init__(corpus)
+        of_posting = np.repeat(np.arange(len(self._counts)), self._counts)
+        self._keys = of_posting * self._width + self._holders
+        self._ascending = self._weights[np.lexsort((self._weights, of_posting))]
+
+    def _contenders(
+        self, askers: np.ndarray, terms: np.ndarray, sizes: np.ndarray, k: int
+    ) -> Iterator[Contenders]:
+        skipped = self._skippable(askers, terms, len(sizes), k)
+        n_skipped = np.bincount(askers[skipped], minlength=len(sizes))
+        plain, minor, minor_ends = n_skipped[askers] == 0, terms[skipped], n_skipped.cumsum()
+        yield from super()._contenders(askers[plain], terms[plain], sizes, k)
+        major = ~plain & ~skipped
+        partial_scores = super()._contenders(askers[major], terms[major], sizes, self._width)
+        for rows, places, scores in partial_scores:
+            for step in range(n_skipped[rows].max(initial=0)):
+                own = np.flatnonzero(n_skipped[rows] > step)
+                wanted = minor[minor_ends[rows[own]] - 1 - step] * self._width + places[own]
+                found = np.searchsorted(self._keys[:-1], wanted)
+                scores[own] += np.where(self._keys[found] == wanted, self._weights[found], 0)
+            yield rows, places, scores
+
+    def _skippable(self, askers: np.ndarray, terms: np.ndarray, queries: int, k: int) -> np.ndarray:
+        counts, ends = self._counts[terms], self._ends[terms]
+        assured, peaks = np.zeros(queries), self._ascending[ends - 1]
+        np.maximum.at(assured, askers[counts >= k], self._ascending[ends[counts >= k] - k])
+        order = np.lexsort((peaks, askers))
+        sums, minor = np.append(0, peaks[order].cumsum()), np.empty(len(terms), bool)
+        together = sums[1:] - sums[np.searchsorted(askers, askers)]
+        minor[order] = together < assured[askers] - 2 / RANK_SCALE
+        return minor & (counts > _LOOKUP_COST * np.bincount(askers, counts * ~minor)[askers])
+
+
 def _set_cosines(corpus: pa.Table) -> Scorer:
     return _InvertedIndex(corpus, as_cosine=True)
 
@@ -131,4 +179,4 @@ SET_COSINE = Measure(_set_cosines, "terms", 0.0)
 # The same for the sets of words in two texts, each in a column ``words``.
 WORD_SET_COSINE = Measure(_word_set_cosines, "words", 0.0)
 # The sum of a corpus row's ``weights`` over the distinct ``terms`` that it shares with the query.
-WEIGHTED_OVERLAP = Measure(_InvertedIndex, "terms", 0.0)
+WEIGHTED_OVERLAP = Measure(_BoundedIndex, "terms", 0.0)

@@ -1,4 +1,4 @@
-"""What reviewers say about mapped items: applying their verdicts, and testing the mapping by them.
+"""Reviews of mapped items: applying them to the payloads, and testing the mapping against them.
 
 ``reviews`` has one row per ``tender_id`` with its ``reviewed_items``.
 """
@@ -119,7 +119,7 @@ def accuracy_by_confidence(decisions: DataFrame, reviews: DataFrame) -> DataFram
 
 
 def tender_apply_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tender's CRM payload after the reviewers' approvals, corrections and rejections."""
+    """Each tender's CRM payload after the approvals, corrections and rejections of its lines."""
     return apply_reviews(
         matching.decide(recalled_items(spark, data_dir, *crm.SETTINGS)),
         read_tenders(spark, data_dir, "reviewed_items"),
@@ -129,6 +129,6 @@ def tender_apply_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapping_golden_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the SKU mapping departs from the reviewers, and its accuracy at each threshold."""
+    """Where the SKU mapping departs from the reviews, and its accuracy at each threshold."""
     reviews = read_tenders(spark, data_dir, "reviewed_items")
     return accuracy_by_confidence(matching.decide(recalled_items(spark, data_dir)), reviews)

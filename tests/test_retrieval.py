@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from lakewright.functions.models import hashed_words
-from lakewright.functions.similarity import COSINE, SET_COSINE
+from lakewright.functions.similarity import COSINE, SET_COSINE, WEIGHTED_OVERLAP
 from lakewright.functions.vectors import unit_rows
 from lakewright.operators import vector_index
 from lakewright.operators.passages import chunk_texts
@@ -230,6 +230,30 @@ def test_products_that_share_no_term_add_no_scoring_work():
     assert many == few and len(few) == 1 and large < 1.1 * small
 
 
+def test_common_terms_are_skipped_by_their_bounds_without_changing_a_score():
+    draw = np.random.default_rng(0)
+    shares = np.array([1, 0.9, 0.5, *[0.004] * 60, *[0.0005] * 20])
+    holds = draw.random((6_000, len(shares))) < shares
+    weights = holds * draw.uniform(0.5, 1, holds.shape) * np.log(1.1 / shares)
+    asks = draw.random((300, len(shares))) < np.maximum(shares / 2, 0.02)
+
+    def terms(matrix):
+        return [np.flatnonzero(row).astype(str).tolist() for row in matrix]
+
+    corpus = pa.table({"terms": terms(holds), "weights": [row[row > 0] for row in weights]})
+    scorer = WEIGHTED_OVERLAP.prepare(corpus)
+    parts = list(scorer(pa.table({"terms": terms(asks)}), 10))
+    rows, places, scores = map(np.concatenate, zip(*parts))
+    exact = asks @ weights.T
+    found = np.zeros_like(exact)
+    found[rows, places] = scores
+    assert np.allclose(scores, exact[rows, places])
+    assert np.allclose(np.sort(found)[:, -10:], np.sort(exact)[:, -10:])
+    ((_, scored, _),) = scorer(pa.table({"terms": [["0", "1", "3"]]}), 10)
+    assert scored.tolist() == np.flatnonzero(holds[:, 3]).tolist()
+    assert list(scorer(pa.table({"terms": [["unknown"]]}), 10)) == []
+
+
 @pytest.fixture
 def small_library(own_data):
     # The address is made up for the test.
