@@ -9,8 +9,8 @@ documents suffice; the embeddings and the recurrence add what depends on context
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lakewright.llm import gru
@@ -46,15 +46,15 @@ class ToxicityModel:
     """The network's weights and embeddings, and hashed features with their counted log-odds."""
 
     weights: gru.Weights
-    features: np.ndarray
+    features: pd.Index
     log_odds: np.ndarray
 
     def embed(self, whole: np.ndarray, pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each word, its own embedding beside the mean embedding of its character pieces."""
-        by_byte = sum(self.weights["pieces"].take(kind % EMBEDDING_SLOTS, 0) for kind in pieces)
-        spelled = np.add.reduceat(by_byte, offsets_of(sizes)[:-1]) / sizes[:, None]
+        table, starts = self.weights["pieces"], offsets_of(sizes)[:-1]
+        sums = (np.add.reduceat(table.take(kind % len(table), 0), starts) for kind in pieces)
         own = self.weights["words"][whole % EMBEDDING_SLOTS]
-        return np.hstack([own, spelled], dtype=np.float32)
+        return np.hstack([own, sum(sums) / sizes[:, None]], dtype=np.float32)
 
 
 class Windows:
@@ -111,9 +111,10 @@ def fit_toxicity_model(
         weights[table] = np.zeros((EMBEDDING_SLOTS, EMBEDDING_WIDTH), np.float32)
     if not len(words):
         weights["output_bias"] -= 20
-        return ToxicityModel(weights, np.zeros(0, np.int64), np.zeros(0))
+        return ToxicityModel(weights, pd.Index([], np.int64), np.zeros(0))
 
     spellings, windows = Spellings(words, GRAM_BYTES), Windows(words)
+    pa.default_memory_pool().release_unused()
     features, in_clean, in_toxic = _document_counts(words, spellings, toxic)
     prior = float(toxic.sum() + 1) / (len(toxic) + 2)
     model = ToxicityModel(weights, features, _log_odds(in_clean, in_toxic, prior))
@@ -123,12 +124,10 @@ def fit_toxicity_model(
         _evidence(features, _log_odds(in_clean, in_toxic - 1, prior), spellings),
     ])
     of_word = spellings.of_word + len(spellings.whole) * toxic[words.row]
-    suspicion = counted.max(1)[of_word][windows.grid(slice(None))[0]].max(0)
+    suspicion = np.maximum.reduceat(counted.max(1)[of_word], windows.firsts)
     for done in range(passes):
         if done:
-            embedded = model.embed(spellings.whole, spellings.pieces, spellings.sizes)
-            vectors = np.hstack([np.tile(embedded, (2, 1)), counted])
-            suspicion = windows.logits(weights, vectors, of_word)
+            suspicion = windows.logits(weights, _vectors(model, spellings, counted), of_word)
         for batch in random.choice(windows.highest(suspicion), (steps, TRAINING_WINDOWS)):
             places, present = windows.grid(batch)
             inputs = spellings.of_word[places], counted[of_word[places]], present
@@ -158,8 +157,7 @@ def _words(texts: pa.Array) -> Words:
 def _score(model: ToxicityModel, texts: pa.Array) -> tuple:
     words = _words(texts)
     spellings, windows = Spellings(words, GRAM_BYTES), Windows(words)
-    embedded = model.embed(spellings.whole, spellings.pieces, spellings.sizes)
-    vectors = np.hstack([embedded, _evidence(model.features, model.log_odds, spellings)])
+    vectors = _vectors(model, spellings, _evidence(model.features, model.log_odds, spellings))
     logits = windows.logits(model.weights, vectors, spellings.of_word)
     worst, has_words = windows.highest(logits), words.counts > 0
     scores = np.zeros(len(texts))
@@ -168,6 +166,12 @@ def _score(model: ToxicityModel, texts: pa.Array) -> tuple:
     return scores, windows.counts, spans.take(pa.array(has_words.cumsum() - 1, mask=~has_words))
 
 
+def _vectors(model: ToxicityModel, spellings: Spellings, counted: np.ndarray) -> np.ndarray:
+    """The network's input for each row of ``counted``, which may list the spellings repeatedly."""
+    embedded = model.embed(spellings.whole, spellings.pieces, spellings.sizes)
+    return np.hstack([np.resize(embedded, (len(counted), 2 * EMBEDDING_WIDTH)), counted])
+
+
 def _unlike_earlier(texts: pa.Array) -> np.ndarray:
     """False for near copies of an earlier example, whose rare words would look like evidence."""
     words = Words(texts)
@@ -182,9 +186,9 @@ def _unlike_earlier(texts: pa.Array) -> np.ndarray:
 
 def _document_counts(words: Words, spellings: Spellings, toxic: np.ndarray) -> tuple:
     """The words and pieces that recur, and how many clean and toxic documents hold each."""
-    encoded = pa.chunked_array([spellings.whole, *spellings.pieces]).dictionary_encode()
-    whole, *pieces = (chunk.indices.to_numpy() for chunk in encoded.chunks)
-    features = encoded.chunks[-1].dictionary.to_numpy()
+    kinds = [spellings.whole, *spellings.pieces]
+    features = distinct(np.concatenate([distinct(kind) for kind in kinds]))
+    whole, *pieces = (np.searchsorted(features, kind).astype(np.int32) for kind in kinds)
     counts = np.zeros((2, len(features)), np.float32)
     for first, end, label in zip(words.offsets, words.offsets[1:], toxic.astype(int)):
         used = distinct(spellings.of_word[first:end])
@@ -192,7 +196,7 @@ def _document_counts(words: Words, spellings: Spellings, toxic: np.ndarray) -> t
         # An index that repeats is raised only once.
         counts[label, np.concatenate([whole[used], *(kind[columns] for kind in pieces)])] += 1
     recurring = counts.sum(0) >= MIN_DOCUMENTS
-    return features[recurring], *counts[:, recurring]
+    return pd.Index(features[recurring]), *counts[:, recurring]
 
 
 def _log_odds(in_clean: np.ndarray, in_toxic: np.ndarray, prior: float) -> np.ndarray:
@@ -201,12 +205,11 @@ def _log_odds(in_clean: np.ndarray, in_toxic: np.ndarray, prior: float) -> np.nd
     return odds * (in_clean + in_toxic >= MIN_DOCUMENTS)
 
 
-def _evidence(features: np.ndarray, log_odds: np.ndarray, spellings: Spellings) -> np.ndarray:
+def _evidence(features: pd.Index, log_odds: np.ndarray, spellings: Spellings) -> np.ndarray:
     """For each spelling, the log-odds of the word and of its most toxic piece; 0 if unknown."""
-    hashes = pa.chunked_array([spellings.whole, *spellings.pieces])
-    found = pa.array(log_odds, pa.float32()).take(pc.index_in(hashes, pa.array(features)))
-    whole, pieces = np.split(found.fill_null(0).to_numpy(), [len(spellings.whole)])
-    by_byte = pieces.reshape(spellings.pieces.shape).max(0)
+    table = np.append(log_odds, 0).astype(np.float32)
+    whole = table[features.get_indexer(spellings.whole)]
+    by_byte = np.max([table[features.get_indexer(kind)] for kind in spellings.pieces], 0)
     return np.column_stack([whole, np.maximum.reduceat(by_byte, spellings.offsets[:-1])])
 
 

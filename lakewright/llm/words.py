@@ -264,17 +264,22 @@ class Spellings:
         self.whole = spelled.hashes().view(np.int64)
         self.offsets = spelled.text_offsets
         self.sizes = np.diff(self.offsets)
-        owner, before = ragged(self.sizes)
-        after = self.sizes[owner] - before
-        letters = spelled.data[:-8]
-        self.pieces = np.empty((3, len(letters)), np.int64)
-        sums = np.cumulative_sum(mix(before * 256 + letters), include_initial=True)
-        self.pieces[0] = sums[1:] - sums[self.offsets[:-1]][owner]
-        sums = np.cumulative_sum(mix(-after * 256 + letters), include_initial=True)
-        self.pieces[1] = sums[self.offsets[1:]][owner] - sums[:-1]
-        self.pieces[2] = mix(spelled.load(np.arange(len(letters)), np.minimum(after, gram_bytes)))
+        self.pieces = np.empty((3, self.offsets[-1]), np.int64)
+        for rows in chunks(lowered.dictionary, 2**16):
+            places = np.arange(self.offsets[rows.start], self.offsets[rows.stop])
+            self.pieces[:, places] = _pieces(spelled, places, self.sizes[rows], gram_bytes)
 
     def columns_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The columns of the ``chosen`` spellings, and for each its index in ``chosen``."""
         owner, step = ragged(self.sizes[chosen])
         return self.offsets[chosen][owner] + step, owner
+
+
+def _pieces(spelled: Words, places: np.ndarray, sizes: np.ndarray, gram_bytes: int) -> list:
+    """Prefix, suffix and n-gram hashes at ``places``, which are whole words of these sizes."""
+    (owner, before), offsets, letters = ragged(sizes), offsets_of(sizes), spelled.data[places]
+    after = sizes[owner] - before
+    heads = np.cumulative_sum(mix(before * 256 + letters), include_initial=True)
+    tails = np.cumulative_sum(mix(-after * 256 + letters), include_initial=True)
+    grams = mix(spelled.load(places, np.minimum(after, gram_bytes)))
+    return [heads[1:] - heads[offsets[:-1]][owner], tails[offsets[1:]][owner] - tails[:-1], grams]
