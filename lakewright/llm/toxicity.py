@@ -1,9 +1,9 @@
 """Scoring toxicity with a bidirectional GRU that reads all overlapping windows of a text.
 
 A word enters the network twice: as a word, and as its character pieces (affixes and n-grams). Each
-input is a learned embedding plus one counted value, the log-odds of toxicity among the training
-documents that hold the word or its most telling piece. The counts let a few hundred labelled
-documents suffice; the embeddings and the recurrence add what depends on context.
+input is a learned embedding plus one counted value, the ``evidence`` of toxicity in the word or in
+its most telling piece. The counts let a few hundred labelled documents suffice; the embeddings and
+the recurrence add what depends on context.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from lakewright.llm import gru
 from lakewright.llm.corpus import with_result
+from lakewright.llm.evidence import Evidence, count_evidence
 from lakewright.llm.training import Adam, collect_texts, labelled_sample, scatter_rows, sigmoid
 from lakewright.llm.words import (
     ALPHANUMERIC,
@@ -35,19 +36,16 @@ GRAM_BYTES = 4
 NETWORK_RATE, INPUT_NOISE = 0.007, 0.15
 # Embeddings take plain steps and fade, so only what helps in many windows lasts.
 EMBEDDING_RATES, EMBEDDING_DECAY = {"words": 1.0, "pieces": 0.1}, 0.01
-# A feature counts once so many documents hold it, blended with so many of average toxicity.
-MIN_DOCUMENTS, PRIOR_DOCUMENTS = 2, 8
 TRAINING_WINDOWS, SCORING_WINDOWS = 96, 384
 RESULT = "score double, n_windows int, worst_span struct<start: int, end: int>"
 
 
 @dataclass
 class ToxicityModel:
-    """The network's weights and embeddings, and hashed features with their counted log-odds."""
+    """The network's weights and embeddings, and the counted evidence of words and pieces."""
 
     weights: gru.Weights
-    features: pd.Index
-    log_odds: np.ndarray
+    evidence: Evidence
 
     def embed(self, whole: np.ndarray, pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each word, its own embedding beside the mean embedding of its character pieces."""
@@ -72,13 +70,15 @@ class Windows:
         places = self.firsts[chosen] + np.arange(WINDOW_WORDS)[:, None]
         return np.minimum(places, self.ends[chosen] - 1), places < self.ends[chosen]
 
-    def logits(self, weights: gru.Weights, vectors: np.ndarray, of_word: np.ndarray) -> np.ndarray:
-        """Every window's log-odds, where word ``i`` has the input ``vectors[of_word[i]]``."""
+    def logits(self, model: ToxicityModel, spellings: Spellings, counted: np.ndarray) -> np.ndarray:
+        """Every window's log-odds; ``counted`` holds the evidence of each word."""
+        embedded = model.embed(spellings.whole, spellings.pieces, spellings.sizes)
         logits = np.empty(len(self.row))
         for start in range(0, len(logits), SCORING_WINDOWS):
             batch = slice(start, start + SCORING_WINDOWS)
             places, present = self.grid(batch)
-            logits[batch] = gru.window_logits(weights, vectors.take(of_word[places], 0), present)
+            inputs = embedded.take(spellings.of_word[places], 0), counted.take(places, 0)
+            logits[batch] = gru.window_logits(model.weights, np.concatenate(inputs, 2), present)
         return logits
 
     def highest(self, values: np.ndarray) -> np.ndarray:
@@ -111,26 +111,19 @@ def fit_toxicity_model(
         weights[table] = np.zeros((EMBEDDING_SLOTS, EMBEDDING_WIDTH), np.float32)
     if not len(words):
         weights["output_bias"] -= 20
-        return ToxicityModel(weights, pd.Index([], np.int64), np.zeros(0))
+        return ToxicityModel(weights, Evidence(pd.Index([], np.int64), np.zeros(0)))
 
     spellings, windows = Spellings(words, GRAM_BYTES), Windows(words)
     pa.default_memory_pool().release_unused()
-    features, in_clean, in_toxic = _document_counts(words, spellings, toxic)
-    prior = float(toxic.sum() + 1) / (len(toxic) + 2)
-    model = ToxicityModel(weights, features, _log_odds(in_clean, in_toxic, prior))
-    # A training document sees the counts without itself, as a new document will.
-    counted = np.vstack([
-        _evidence(features, _log_odds(in_clean - 1, in_toxic, prior), spellings),
-        _evidence(features, _log_odds(in_clean, in_toxic - 1, prior), spellings),
-    ])
-    of_word = spellings.of_word + len(spellings.whole) * toxic[words.row]
-    suspicion = np.maximum.reduceat(counted.max(1)[of_word], windows.firsts)
+    evidence, counted = count_evidence(words, spellings, toxic)
+    model = ToxicityModel(weights, evidence)
+    suspicion = np.maximum.reduceat(counted.max(1), windows.firsts)
     for done in range(passes):
         if done:
-            suspicion = windows.logits(weights, _vectors(model, spellings, counted), of_word)
+            suspicion = windows.logits(model, spellings, counted)
         for batch in random.choice(windows.highest(suspicion), (steps, TRAINING_WINDOWS)):
             places, present = windows.grid(batch)
-            inputs = spellings.of_word[places], counted[of_word[places]], present
+            inputs = spellings.of_word[places], counted[places], present
             gradients = _gradients(model, spellings, *inputs, toxic[windows.row[batch]], random)
             for table, rate in EMBEDDING_RATES.items():
                 weights[table] -= rate * gradients.pop(table) + EMBEDDING_DECAY * weights[table]
@@ -157,8 +150,7 @@ def _words(texts: pa.Array) -> Words:
 def _score(model: ToxicityModel, texts: pa.Array) -> tuple:
     words = _words(texts)
     spellings, windows = Spellings(words, GRAM_BYTES), Windows(words)
-    vectors = _vectors(model, spellings, _evidence(model.features, model.log_odds, spellings))
-    logits = windows.logits(model.weights, vectors, spellings.of_word)
+    logits = windows.logits(model, spellings, model.evidence.of_words(spellings))
     worst, has_words = windows.highest(logits), words.counts > 0
     scores = np.zeros(len(texts))
     scores[has_words] = sigmoid(logits[worst]).round(5)
@@ -166,12 +158,6 @@ def _score(model: ToxicityModel, texts: pa.Array) -> tuple:
     return scores, windows.counts, spans.take(pa.array(has_words.cumsum() - 1, mask=~has_words))
 
 
-def _vectors(model: ToxicityModel, spellings: Spellings, counted: np.ndarray) -> np.ndarray:
-    """The network's input for each row of ``counted``, which may list the spellings repeatedly."""
-    embedded = model.embed(spellings.whole, spellings.pieces, spellings.sizes)
-    return np.hstack([np.resize(embedded, (len(counted), 2 * EMBEDDING_WIDTH)), counted])
-
-
 def _unlike_earlier(texts: pa.Array) -> np.ndarray:
     """False for near copies of an earlier example, whose rare words would look like evidence."""
     words = Words(texts)
@@ -184,35 +170,6 @@ def _unlike_earlier(texts: pa.Array) -> np.ndarray:
     return fresh
 
 
-def _document_counts(words: Words, spellings: Spellings, toxic: np.ndarray) -> tuple:
-    """The words and pieces that recur, and how many clean and toxic documents hold each."""
-    kinds = [spellings.whole, *spellings.pieces]
-    features = distinct(np.concatenate([distinct(kind) for kind in kinds]))
-    whole, *pieces = (np.searchsorted(features, kind).astype(np.int32) for kind in kinds)
-    counts = np.zeros((2, len(features)), np.float32)
-    for first, end, label in zip(words.offsets, words.offsets[1:], toxic.astype(int)):
-        used = distinct(spellings.of_word[first:end])
-        columns, _ = spellings.columns_of(used)
-        # An index that repeats is raised only once.
-        counts[label, np.concatenate([whole[used], *(kind[columns] for kind in pieces)])] += 1
-    recurring = counts.sum(0) >= MIN_DOCUMENTS
-    return pd.Index(features[recurring]), *counts[:, recurring]
-
-
-def _log_odds(in_clean: np.ndarray, in_toxic: np.ndarray, prior: float) -> np.ndarray:
-    odds = np.log1p(np.maximum(in_toxic, 0) / (PRIOR_DOCUMENTS * prior))
-    odds -= np.log1p(np.maximum(in_clean, 0) / (PRIOR_DOCUMENTS * (1 - prior)))
-    return odds * (in_clean + in_toxic >= MIN_DOCUMENTS)
-
-
-def _evidence(features: pd.Index, log_odds: np.ndarray, spellings: Spellings) -> np.ndarray:
-    """For each spelling, the log-odds of the word and of its most toxic piece; 0 if unknown."""
-    table = np.append(log_odds, 0).astype(np.float32)
-    whole = table[features.get_indexer(spellings.whole)]
-    by_byte = np.max([table[features.get_indexer(kind)] for kind in spellings.pieces], 0)
-    return np.column_stack([whole, np.maximum.reduceat(by_byte, spellings.offsets[:-1])])
-
-
 def _gradients(
     model: ToxicityModel,
     spellings: Spellings,
