@@ -43,7 +43,7 @@ class BatchTable:
 class BatchLog(BatchTable):
     """Per-key changes. A batch writes only its own keys, and earlier batches are folded at times.
 
-    ``fold`` reduces the rows of many batches, which have their ``batch_id``, to one for each key.
+    ``fold`` reduces the rows of many batches, which have their ``batch_id``, to those still needed.
     """
 
     def __init__(self, lake: Lake, name: str, fold: Callable[[DataFrame], DataFrame]):
@@ -59,30 +59,6 @@ class BatchLog(BatchTable):
             self._table.rewrite(folded.withColumn(BATCH_ID, previous), settled)
 
 
-class BatchState(BatchTable):
-    """Rows that each batch hands to the next.
-
-    A batch starts from what its predecessor saved, so running it twice gives the same result.
-    """
-
-    def load(self, batch_id: int) -> DataFrame | None:
-        """What the previous batch saved; None for the first batch."""
-        if batch_id == 0:
-            return None
-        return self._table.read().where(F.col(BATCH_ID) == batch_id - 1).drop(BATCH_ID)
-
-    def extend(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """``rows`` together with what the previous batch saved."""
-        saved = self.load(batch_id)
-        return rows if saved is None else rows.unionByName(saved)
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the state after a batch, and release the versions that no retry can need."""
-        self.write(rows, batch_id)
-        if batch_id >= 2:
-            self._table.drop_partitions({(str(batch_id - 2),)})
-
-
 class RunningAggregate(NamedTuple):
     """A streaming aggregation whose ``results`` keep changing, with one row per ``keys``.
 

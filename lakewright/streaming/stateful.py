@@ -2,21 +2,21 @@
 
 Each class is a ``foreachBatch`` function. A per-key state function would hand all rows of a busy
 key to one Python worker. Here a batch is numbered with ordinary distributed operators instead,
-and it adds to the stored counts only the keys that it holds.
+and it stores only its own keys and rows, never those of earlier batches again.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakewright.execution import cached, run_together
+from lakewright.execution import cached, local_rows, run_together
 from lakewright.lake import Lake
-from lakewright.operators.keyed import first_per_key, number_per_key, with_keys
-from lakewright.streaming.sinks import BatchLog, BatchState, BatchTable, splits_to
+from lakewright.operators.keyed import first_per_key, number_per_key, union_all, with_keys
+from lakewright.streaming.sinks import BatchLog, BatchTable, splits_to
 
 
 class KeyedCounter:
@@ -64,7 +64,8 @@ class RunningCount:
 class CountWindows:
     """Writes a summary each time a key completes ``size`` more rows.
 
-    The ``measures`` may use ``row_no``, a row's number within its key.
+    The ``measures`` may use ``row_no``, a row's number within its key. The rows of a window that
+    spans several batches are logged, and leave the log at the first fold after it has filled.
     """
 
     def __init__(
@@ -77,20 +78,32 @@ class CountWindows:
         measures: Sequence[Column],
     ):
         self._output = BatchTable(lake, name)
-        self._open = BatchState(lake, f"{name}__open")
+        self._begun = BatchLog(lake, f"{name}__begun", self._still_open)
         self._counter = KeyedCounter(lake, name, keys, order, "row_no")
         self._window = [*keys, "window_no"]
         self._size, self._measures = size, measures
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self._counter.advance(batch, batch_id)
+        self._begun.fold_before(batch_id)
         numbered = self._counter.number(batch, batch_id)
         placed = numbered.withColumn("window_no", F.ceil(F.col("row_no") / self._size))
-        is_full = F.count("*").over(Window.partitionBy(*self._window)) == self._size
-        with cached(self._open.extend(placed, batch_id).withColumn("is_full", is_full)) as rows:
-            fired = rows.where("is_full").groupBy(*self._window).agg(*self._measures)
-            self._output.write(fired, batch_id)
-            self._open.save(rows.where(~F.col("is_full")).drop("is_full"), batch_id)
+        rows = placed.withColumn("_is_new", F.lit(True))
+        if (earlier := self._begun.before(batch_id)) is not None:
+            rows = union_all([rows, with_keys(earlier, placed, self._window)])
+        counts = {"_rows": self._count("*"), "_new_rows": self._count("_is_new")}
+        with cached(rows.withColumns(counts)) as rows:
+            full = rows.where(F.col("_rows") == self._size)
+            self._output.write(full.groupBy(*self._window).agg(*self._measures), batch_id)
+            spanning = rows.where(F.col("_is_new") & (F.col("_new_rows") < self._size))
+            self._begun.write(spanning.drop("_is_new", *counts), batch_id)
+
+    def _count(self, column: str) -> Column:
+        return F.count(column).over(Window.partitionBy(*self._window))
+
+    def _still_open(self, logged: DataFrame) -> DataFrame:
+        counted = logged.withColumn("_rows", self._count("*"))
+        return counted.where(F.col("_rows") < self._size).drop("_rows")
 
 
 class OrderedRelease:
@@ -99,6 +112,9 @@ class OrderedRelease:
     Batches must come in order of ``arrival``, which is the clock for all keys, so idle keys are
     released too. A row that arrives more than the delay after its event time goes to the table
     ``<name>_too_late``. Rows without a key or an event time only move the clock.
+
+    A row that has to wait is logged once. A batch reads from that log only the stretch of event
+    time that the clock has passed since the batch before.
     """
 
     def __init__(
@@ -113,27 +129,50 @@ class OrderedRelease:
         self._spark = lake.spark
         self._output = BatchTable(lake, name)
         self._too_late = BatchTable(lake, f"{name}_too_late")
-        self._waiting = BatchState(lake, f"{name}__waiting")
+        self._held = partial(BatchLog, lake, f"{name}__held")
+        self._clocks = BatchLog(lake, f"{name}__clocks", self._latest)
         self._counter = KeyedCounter(lake, name, keys, order, "seq_no")
         self._required = [*keys, order[0]]
-        self._arrival = F.col(arrival)
-        self._deadline = F.col(order[0]) + allowed_delay
+        self._event_time, self._arrival = F.col(order[0]), F.col(arrival)
+        self._delay = allowed_delay
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (clock_micros,) = batch.agg(F.unix_micros(F.max(self._arrival))).first()
-        is_due = (F.unix_micros(self._deadline) < F.lit(clock_micros)).eqNullSafe(True)
+        before, now = self._clock_around(batch, batch_id)
+        was_due, is_due = self._due_at(before), self._due_at(now)
+        held = self._held(fold=lambda logged: logged.where(~was_due))
+        held.fold_before(batch_id)
         usable = batch.dropna(subset=self._required)
-        in_time = self._arrival <= self._deadline
-        buffered = self._waiting.extend(usable.where(in_time), batch_id)
-        due = buffered.where(is_due)
+        in_time = self._arrival <= self._event_time + self._delay
+        due = usable.where(in_time & is_due)
+        if (earlier := held.before(batch_id)) is not None:
+            due = due.unionByName(earlier.where(is_due & ~was_due))
         run_together(
             self._spark,
             partial(self._output.write, self._counter.number(due, batch_id), batch_id),
             partial(self._counter.advance, due, batch_id),
-            partial(self._waiting.save, buffered.where(~is_due), batch_id),
+            partial(held.write, usable.where(in_time & ~is_due), batch_id),
             partial(self._too_late.write, usable.where(~in_time), batch_id),
+            partial(self._clocks.write, local_rows(self._spark, [(now,)], "micros long"), batch_id),
         )
 
+    def _clock_around(self, batch: DataFrame, batch_id: int) -> Row:
+        """The latest arrival in epoch microseconds, or None, without and with this batch."""
+        self._clocks.fold_before(batch_id)
+        ticks = batch.select(F.unix_micros(self._arrival).alias("micros"))
+        ticks = ticks.withColumn("before", F.lit(None).cast("long"))
+        if (earlier := self._clocks.before(batch_id)) is not None:
+            ticks = ticks.unionByName(earlier.withColumn("before", F.col("micros")))
+        return ticks.agg(F.max("before"), F.max("micros")).first()
+
+    def _due_at(self, clock: int | None) -> Column:
+        if clock is None:
+            return F.lit(False)
+        return self._event_time < F.timestamp_micros(F.lit(clock)) - self._delay
+
+    @staticmethod
+    def _latest(clocks: DataFrame) -> DataFrame:
+        return clocks.agg(F.max("micros").alias("micros"))
+
 
 def first_deliveries_to(
     rows: DataFrame, lake: Lake, name: str, id_column: str, arrival: str

@@ -197,6 +197,38 @@ def test_a_batch_of_one_row_writes_one_row_of_state(spark, lake):
     assert_rows(lake.read("counted").where("batch_id = 1").select("running_count"), [(2,)])
 
 
+def test_count_windows_log_only_their_batch_and_forget_filled_windows(spark, lake, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 3)
+    step = stateful.CountWindows(lake, "threes", ["id"], ["time"], 3, [F.sum("time").alias("sum")])
+    for batch_id, keys in enumerate([50_000, 1, 1]):
+        step(spark.range(keys).withColumn("time", F.lit(batch_id)), batch_id)
+    logged = lake.read("threes__begun").groupBy("batch_id").count()
+    assert_rows(logged, [(0, 50_000), (1, 1), (2, 1)])
+    step(spark.range(1).withColumn("time", F.lit(3)), 3)
+    assert_rows(lake.read("threes__begun").groupBy("batch_id").count(), [(2, 49_999), (3, 1)])
+    assert_rows(lake.read("threes"), [(0, 1, 3, 2)])
+
+
+def test_waiting_rows_are_logged_once_and_released_once(lake, dataset, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 4)
+    order, delay = sequences.EVENT_ORDER, timedelta(hours=1)
+    step = stateful.OrderedRelease(lake, "sorted", ["user_id"], order, "ingested_at", delay)
+    batches = [
+        [],
+        [event(1, "a", 30, 30), event(2, "a", 10, 30), event(3, "a", 20, 30)],
+        [event(4, "a", 25, 80)],
+        [],
+        [event(5, "a", 200, 200)],
+    ]
+    for batch_id, rows in enumerate(batches[:-1]):
+        step(dataset("raw_user_events", *rows), batch_id)
+    assert_rows(lake.read("sorted__held").groupBy("batch_id").count(), [(1, 3), (2, 1)])
+    step(dataset("raw_user_events", *batches[-1]), 4)
+    assert_rows(lake.read("sorted__held").groupBy("batch_id").count(), [(3, 3), (4, 1)])
+    released = lake.read("sorted").select("seq_no", "event_id", "batch_id")
+    assert_rows(released, [(1, 2, 2), (2, 3, 4), (3, 4, 4), (4, 1, 4)])
+
+
 def test_a_watermark_drops_only_late_events(spark, data_dir):
     limits = tuples(run_sql(expected.WINDOW_COUNT_BOUNDS_SQL, data_dir))
     bounds = {row[:2]: row[2:] for row in limits}
