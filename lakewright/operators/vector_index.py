@@ -23,6 +23,9 @@ MAX_CELLS = 2**18
 
 _PRODUCTS_AT_ONCE = 2**21
 
+# A query reaches this many standard deviations of a neighbour's offset towards a wall.
+_DEVIATIONS = 1.4
+
 
 class Cells(NamedTuple):
     """A vector lies in the cell of its nearest anchor; a cell's centre is its vectors' mean."""
@@ -146,14 +149,30 @@ def _cells_within(anchors: np.ndarray, radius: Column) -> Column:
     return F.arrow_udf(run, "array<int>")("vector", radius)
 
 
+def _own_reach(distance: Column, dimensions: int) -> Column:
+    """An aggregate over the distances of a query's hits: the reach that its surroundings need.
+
+    Among vectors that locally fill d dimensions, a neighbour's offset in one direction is about
+    1 / sqrt(d) of its distance. The mean log ratio of the farthest hit to the others estimates
+    1 / d (Levina and Bickel, 2004); copies of the query say nothing about it.
+    """
+    inverse = F.log(F.max(distance)) - F.avg(F.when(distance > 1e-3, F.log(distance)))
+    return F.least(_DEVIATIONS * F.sqrt(F.greatest(inverse, F.lit(1 / dimensions))), F.lit(1.0))
+
+
 def search_cells(
-    search: Search, queries: DataFrame, stored: DataFrame, anchors: np.ndarray, reach: float
+    search: Search,
+    queries: DataFrame,
+    stored: DataFrame,
+    anchors: np.ndarray,
+    reach: float | None = None,
 ) -> DataFrame:
     """Search by cosine among vectors that are stored in the cell of their nearest anchor.
 
     A query first searches its own cell. The distance to its k-th hit there bounds where better hits
     can lie, and it goes on into each cell whose wall is within ``reach`` times that distance. At 1
     the search is exact. Few neighbours lie straight beyond a wall, so far less finds most of them.
+    By default each query derives a reach from its first hits, for nine in ten of the true ones.
     """
     if not len(anchors):
         return search.with_few_queries(queries, stored.drop(CELL))
@@ -166,19 +185,22 @@ def search_cells(
 
     queries = materialize(queries)
     at_home = materialize(in_cells(queries, F.slice(_cells_within(anchors, F.lit(0.0)), 1, 1)))
-    last_hits = at_home.where(F.col("rank") == search.k).select(*search.query_key, "score")
-    bounded = join_per_key(queries, last_hits, search.query_key, "left")
+    distance = F.sqrt(F.abs(2 - 2 * F.col("score")))
+    share = _own_reach(distance, anchors.shape[1]) if reach is None else F.lit(reach)
+    bound = share * F.max(F.when(F.col("rank") == search.k, distance))
+    bounds = at_home.groupBy(*search.query_key).agg(bound.alias("_radius"))
+    bounded = join_per_key(queries, bounds, search.query_key, "left")
     # No wall is further than 2 from a vector of length 1.
-    radius = F.coalesce(reach * F.sqrt(F.abs(2 - 2 * F.col("score"))), F.lit(2.0))
+    radius = F.coalesce("_radius", F.lit(2.0))
     further = in_cells(bounded, F.slice(_cells_within(anchors, radius), 2, len(anchors)))
     return search.merge(at_home.unionByName(further))
 
 
-def nearest_neighbours(vectors: DataFrame, k: int = 10, reach: float = 0.2) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int = 10, reach: float | None = None) -> DataFrame:
     """About the ``k`` most similar other vectors of every vector, with their exact cosine.
 
-    See :func:`search_cells` for ``reach``. The default finds over 80% of the true neighbours among
-    uniformly random vectors of 64 numbers, and more, in far fewer cells, among clustered ones.
+    See :func:`search_cells` for ``reach``. The default finds over 90% of the true neighbours. That
+    takes most cells among uniformly random vectors of 64 numbers, and few among clustered ones.
     """
     # One hit more than asked for leaves room for the query itself.
     search = Search(COSINE, k + 1, ["query_id"], ["vec_id"])

@@ -73,7 +73,7 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked(_topic_hits(spark, data_dir))
 
 
-def vector_cell_search(spark: SparkSession, data_dir: str, reach: float = 0.25) -> DataFrame:
+def vector_cell_search(spark: SparkSession, data_dir: str, reach: float | None = None) -> DataFrame:
     """Store the vectors by cell, then search the cells around each label's mean.
 
     The number of cells grows with the store. The default ``reach`` finds nine in ten of the true

@@ -156,7 +156,7 @@ def test_approximate_neighbours_reach_their_recall(spark, own_data, crowded_vect
             for query in range(len(points))
         ]
     )
-    assert (good[::3] == 10).all() and good.mean() >= 7.5
+    assert (good[::3] == 10).all() and good.mean() >= 9
 
 
 @pytest.mark.parametrize("count", [0, 1, 2])
@@ -191,8 +191,9 @@ def test_a_cell_search_of_full_reach_is_exact(spark, own_data):
     assert sorted(own_cell_only["vec_id"].to_pylist()) != sorted(exact["vec_id"].to_pylist())
 
 
-def test_both_searches_reach_their_recall_among_many_random_vectors(spark, own_data):
-    vectors = np.random.default_rng(0).normal(size=(6_000, 64))
+@pytest.mark.parametrize("dimensions", [64, 12])
+def test_both_searches_reach_their_recall_among_many_random_vectors(spark, own_data, dimensions):
+    vectors = np.random.default_rng(0).normal(size=(6_000, 64)) * (np.arange(64) < dimensions)
     folder = own_data(embeddings=embedding_rows(vectors, lambda place: place % 100))
 
     def pairs(hits):
@@ -204,7 +205,7 @@ def test_both_searches_reach_their_recall_among_many_random_vectors(spark, own_d
     nearest = (np.argpartition(points @ point, -11)[-11:] for point in points)
     exact = {(query, hit) for query, own in enumerate(nearest) for hit in own if hit != query}
     found = pairs(vector_search.semantic_search_approx(spark, folder))
-    assert len(exact & found) >= 0.8 * len(exact)
+    assert len(exact & found) >= 0.9 * len(exact)
 
 
 def test_too_many_or_unsettled_cells_are_errors(frame, crowded_vectors):
