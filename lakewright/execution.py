@@ -35,6 +35,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def without_estimate(rows: DataFrame) -> DataFrame:
+    """The same rows, of a size that is unknown to the optimizer.
+
+    A join's estimate is the product of its sides' and survives ``materialize``. In a loop that
+    joins rows with their own aggregate, its digits would double in every pass.
+    """
+    spark = rows.sparkSession
+    fresh = spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema())
+    return DataFrame(fresh, spark)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that are few in bytes but costly to process.
 

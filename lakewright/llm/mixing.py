@@ -13,18 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.execution import materialize
+from lakewright.execution import local_rows, materialize, without_estimate
 from lakewright.llm.corpus import document_key, join_result
 from lakewright.llm.domains import DomainClassifier
 from lakewright.llm.expressions import constant, total, uniform
+from lakewright.operators.keyed import join_per_key, union_all
 
 LOG = logging.getLogger(__name__)
 
-Shares = Mapping[str | None, float]
-Weights = Shares | Callable[[Shares], Shares]
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
+Tokens = float | Column
 
-# When source weights are a function, it sees the largest sources by name and the rest pooled.
-MAX_NAMED_SOURCES = 1_000
 CELLS_PER_TASK = 100_000
 
 
@@ -33,17 +32,19 @@ class Mixture:
     """A fitted mixture: each document's rate, and how near the expected totals come to the targets.
 
     ``rates`` has ``doc`` (the document's key), ``doc_id``, ``source``, ``n_tokens``, ``posteriors``
-    by domain, ``rate`` and ``n_copies``. Totals are tokens, keyed by ("domain" or "source", name).
+    by domain, ``rate`` and ``n_copies``. Totals are tokens. Those of the domains are keyed by
+    ("domain", name); ``sources`` has each ``source`` with ``supply``, ``target`` and ``expected``.
     """
 
     rates: DataFrame
     targets: dict[tuple[str, str | None], float]
     expected: dict[tuple[str, str | None], float]
+    sources: DataFrame
 
 
-def flattened(exponent: float = 0.5) -> Callable[[Shares], Shares]:
+def flattened(exponent: float = 0.5) -> Callable[[Column], Column]:
     """Weights that follow the tokens at hand to this power: 1 changes nothing, 0 evens all out."""
-    return lambda supply: {name: tokens**exponent for name, tokens in supply.items() if tokens}
+    return lambda tokens: tokens**exponent
 
 
 def fit_mixture(
@@ -59,12 +60,13 @@ def fit_mixture(
 ) -> Mixture:
     """Fit a rate from 0 to ``max_rate`` for every row of ``docs`` (``doc_id, text, source``).
 
-    Weights are a mapping, or a function of the tokens that each domain or source has; they are
-    scaled to ``token_budget``, by default the corpus's own size. Tokens are words between white
-    space. Whatever has no weight has the target 0. Null and unnamed sources are pooled as ``None``,
-    and without ``source_weights`` the sources have no targets. Targets that cannot be met are
-    approached as far as possible, with a warning. ``n_copies`` is the rate, rounded up or down at
-    random so that it is right on average.
+    Weights are a mapping, or a function of the column of tokens that each domain or source has;
+    they are scaled to ``token_budget``, by default the corpus's own size. Tokens are words between
+    white space. A function gives every source its own target, however many there are. A mapping
+    pools the sources that it does not name with the null source, as ``None``. Whatever has no
+    weight has the target 0, and without ``source_weights`` the sources have no targets. Targets
+    that cannot be met are approached as far as possible, with a warning. ``n_copies`` is the rate,
+    rounded up or down at random so that it is right on average.
 
     Null and blank texts have no tokens and rate 0; long texts are read whole. Rows with equal
     posteriors and source get equal rates, every repeated row counts, and ``doc_id`` may be null.
@@ -73,36 +75,40 @@ def fit_mixture(
     profile = classifier.classify(F.col("text")).alias("profile")
     profiles = docs.select(document_key().alias("doc"), F.col("source").cast("string"), profile)
     profiles = materialize(profiles).select("doc", "source", "profile.*")
-    sources = _named_sources(profiles, source_weights)
-    pool = F.array_position(constant(sources, "array<string>"), F.col("source"))
-    profiles = profiles.withColumn("pool", F.coalesce(pool, F.lit(0)).cast("int"))
+    profiles = profiles.withColumn("pool", _pool(source_weights))
 
     # Documents with equal memberships take the same steps, so the descent moves them as one cell.
     cell = ["posteriors", "pool"]
     cells = profiles.where("n_tokens > 0").groupBy(cell).agg(F.sum("n_tokens").alias("tokens"))
     cells = materialize(cells)
     n_cells, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
-    cells = cells.coalesce(1 + n_cells // CELLS_PER_TASK)
-    names = [("domain", name) for name in classifier.domains]
-    names += [("source", name) for name in [None, *sources]]
-    supply = dict(zip(names, _totals(cells, F.lit(1.0), len(names))))
+    tasks = 1 + n_cells // CELLS_PER_TASK
+    cells = cells.coalesce(tasks)
     budget = (tokens or 0) if token_budget is None else token_budget
-    targets = _targets("domain", domain_weights, supply, budget)
-    if source_weights is not None:
-        targets |= _targets("source", source_weights, supply, budget)
-
-    start = cells.withColumn("rate", F.lit(min(budget / (tokens or 1), float(max_rate))))
-    wanted = [targets.get(name) for name in names]
-    fitted, reached = _descend(start, list(supply.values()), wanted, max_rate, tolerance, max_steps)
-    totals = dict(zip(names, reached))
-    expected = {name: totals.get(name, 0.0) for name in targets}
-    missed = max((abs(expected[name] - target) for name, target in targets.items()), default=0)
+    names = [("domain", name) for name in classifier.domains]
+    supply = cells.agg(_by_domain(F.col("tokens"), "posteriors", len(names))).first()[0]
+    held = zip(classifier.domains, supply)
+    held = local_rows(docs.sparkSession, held, "pool string, supply double")
+    aims = _with_targets(held.coalesce(1), domain_weights, budget).collect()
+    targets = {("domain", row.pool): row.target for row in aims}
+    sources = cells.groupBy("pool").agg(F.sum("tokens").cast("double").alias("supply"))
+    sources = _with_targets(sources, source_weights, budget).coalesce(tasks)
+
+    start = _join_sources(cells, sources, tasks)
+    start = start.withColumn("rate", F.lit(min(budget / (tokens or 1), float(max_rate))))
+    wanted = [targets[name] for name in names]
+    fitted, reached = _descend(start, supply, wanted, max_rate, tolerance, max_steps, tasks)
+    expected = dict.fromkeys(targets, 0.0) | dict(zip(names, reached))
+    drawn = fitted.groupBy("pool").agg(F.sum(F.col("rate") * F.col("tokens")).alias("expected"))
+    sources = _join_sources(sources, drawn, tasks).fillna({"expected": 0.0})
+    misses = [abs(expected[name] - target) for name, target in targets.items()]
+    missed = max([*misses, sources.agg(F.expr("max(abs(expected - target))")).first()[0] or 0])
     if missed > 10 * tolerance * budget:
         LOG.warning("The mixture misses a target by %.0f of %.0f tokens.", missed, budget)
 
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     domains = constant(classifier.domains, "array<string>")
-    rates = profiles.join(fitted.select(*cell, "rate"), cell, "left").select(
+    rates = join_per_key(profiles, fitted.select(*cell, "rate"), cell, "left").select(
         "doc",
         F.col("doc.id").alias("doc_id"),
         "source",
@@ -111,7 +117,7 @@ def fit_mixture(
         rate.alias("rate"),
         F.floor(rate + uniform("doc", F.lit(seed))).cast("int").alias("n_copies"),
     )
-    return Mixture(rates, targets, expected)
+    return Mixture(rates, targets, expected, sources.withColumnRenamed("pool", "source"))
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -131,73 +137,111 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return drawn.withColumn("copy", F.explode("copy"))
 
 
-def _named_sources(profiles: DataFrame, weights: Weights | None) -> list[str]:
-    if not callable(weights):
-        return [name for name in weights or {} if name is not None]
-    sizes = profiles.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "source").limit(MAX_NAMED_SOURCES)
-    return [row.source for row in largest.collect()]
+def _pool(weights: Weights | None) -> Column:
+    """The source whose target a document counts towards."""
+    if callable(weights):
+        return F.col("source")
+    named = constant([name for name in weights or {} if name is not None], "array<string>")
+    return F.when(F.array_contains(named, F.col("source")), F.col("source"))
+
+
+def _with_targets(pools: DataFrame, weights: Weights | None, budget: float) -> DataFrame:
+    """Add the ``target`` to the ``(pool, supply)`` of the domains, or of the sources."""
+    if weights is None:
+        return pools.withColumn("target", F.lit(None).cast("double"))
+    if callable(weights):
+        pools = pools.withColumn("weight", F.when(F.col("supply") > 0, weights(F.col("supply"))))
+    else:
+        given = local_rows(pools.sparkSession, weights.items(), "pool string, weight double")
+        sums = (F.sum(name).alias(name) for name in ("supply", "weight"))
+        pools = union_all([pools, given]).groupBy("pool").agg(*sums)
+    pools = materialize(pools.fillna(0))
+    least, whole = pools.agg(F.min("weight"), F.sum("weight")).first()
+    if (least or 0) < 0:
+        raise ValueError("Weights must not be negative.")
+    return pools.withColumn("target", F.col("weight") * (budget / (whole or 1))).drop("weight")
 
 
-def _targets(facet: str, weights: Weights, supply: dict, budget: float) -> dict:
-    """The tokens wanted for each domain, or for each source."""
-    own = {name: tokens for (kind, name), tokens in supply.items() if kind == facet}
-    shares = weights(own) if callable(weights) else weights
-    if any(share < 0 for share in shares.values()):
-        raise ValueError("Weights must not be negative.")
-    scale = budget / (sum(shares.values()) or 1)
-    return {(facet, name): scale * shares.get(name, 0) for name in [*own, *shares]}
+def _by_domain(amount: Column, parts: str, size: int) -> Column:
+    """An aggregate: for each domain, the sum of ``amount`` times its entry in ``parts``."""
+    sums = (F.zeroifnull(F.sum(amount * F.col(parts)[at])) for at in range(size))
+    return F.array(*sums).cast("array<double>")
 
 
-def _totals(cells: DataFrame, rate: Column, size: int) -> list[float]:
-    """The expected tokens of each domain and then of each source."""
+def _join_sources(rows: DataFrame, sources: DataFrame, tasks: int) -> DataFrame:
+    """Add its source's columns to each row. If the cells fit one task, so do their sources."""
+    return join_per_key(rows, F.broadcast(sources) if tasks == 1 else sources, ["pool"], "left")
 
-    def membership(part: Column, at: Column) -> Column:
-        return F.struct(at.alias("at"), part.alias("part"))
 
-    in_domains = F.transform("posteriors", membership)
-    in_source = membership(F.lit(1.0), F.size("posteriors") + F.col("pool"))
-    drawn = (rate * F.col("tokens")).alias("drawn")
-    parts = cells.select(drawn, F.inline(F.array_append(in_domains, in_source)))
-    sums = dict(parts.groupBy("at").agg(F.sum(F.col("drawn") * F.col("part"))).collect())
-    return [sums.get(at, 0.0) for at in range(size)]
+def _tally(cells: DataFrame, size: int) -> DataFrame:
+    """Each source's expected tokens at the last three rates, and now in each of the ``domains``."""
+    tokens = F.col("tokens")
+    drawn = (F.sum(F.col(rate) * tokens).alias(rate) for rate in ("earlier", "oldest"))
+    now = F.col("rate") * tokens
+    domains = _by_domain(now, "posteriors", size).alias("domains")
+    by_source = cells.groupBy("pool", "supply", "target")
+    return materialize(by_source.agg(F.sum(now).alias("now"), *drawn, domains))
 
 
 def _descend(
     cells: DataFrame,
     supply: list[float],
-    targets: list[float | None],
+    targets: list[float],
     max_rate: float,
     tolerance: float,
     max_steps: int,
+    tasks: int,
 ) -> tuple[DataFrame, list[float]]:
-    """Minimise the sum of (total - target)² / supply over the rates; return them and the totals.
+    """Minimise the sum of (total - target)² / supply; return the rates and the domains' totals.
 
+    The lists describe the domains, and each cell has the ``supply`` and ``target`` of its source.
     With rates weighed by their tokens, the curvature is at most 2, one for the domains and one for
-    the sources, so half the gradient is a safe step. Only the totals leave the executors.
+    the sources, so half the gradient is a safe step. Only the domains' totals leave the executors,
+    and whether all sources have met their targets or come to rest.
     """
-    cells = cells.withColumn("earlier", F.col("rate"))
-    totals = earlier = _totals(cells, F.col("rate"), len(supply))
+
+    def sources_near(other: str, within: float) -> Column:
+        near = _near(F.abs(F.col("now") - F.col(other)), F.col(other), F.col("supply"), within)
+        return F.count_if(~near) == 0
+
+    def domains_near(others: list[float], within: float) -> bool:
+        rows = zip(totals, others, supply)
+        return all(_near(abs(now - other), other, tokens, within) for now, other, tokens in rows)
+
+    progress = (
+        _by_domain(F.lit(1.0), "domains", len(supply)),
+        sources_near("target", tolerance),
+        sources_near("earlier", tolerance / 20) & sources_near("oldest", tolerance / 20),
+    )
+    cells = cells.withColumns({"earlier": F.col("rate"), "oldest": F.col("rate")})
+    sources = _tally(cells, len(supply)).coalesce(tasks)
+    totals = earlier = sources.agg(*progress).first()[0]
     for step in range(max_steps):
         momentum = step / (step + 3)
         slopes = [
-            0.0 if target is None else (now + momentum * (now - before) - target) / (tokens or 1)
+            (now + momentum * (now - before) - target) / (tokens or 1)
             for now, before, target, tokens in zip(totals, earlier, targets, supply)
         ]
         pulls = constant(slopes, "array<double>")
+        ahead = F.col("now") + momentum * (F.col("now") - F.col("earlier"))
+        slope = F.zeroifnull((ahead - F.col("target")) / F.col("supply")).alias("slope")
+        cells = _join_sources(cells, without_estimate(sources.select("pool", slope)), tasks)
         gradient = total(F.transform("posteriors", lambda part, at: part * pulls[at]))
-        gradient += pulls[F.size("posteriors") + F.col("pool")]
+        gradient += F.col("slope")
         moved = F.col("rate") + momentum * (F.col("rate") - F.col("earlier")) - gradient / 2
         projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
-        cells = materialize(cells.withColumns({"earlier": F.col("rate"), "rate": projected}))
-        oldest, earlier, totals = earlier, totals, _totals(cells, F.col("rate"), len(supply))
-        aims = [now if target is None else target for now, target in zip(totals, targets)]
-        met = _near(totals, aims, tolerance)
-        if met or all(_near(totals, past, tolerance / 20) for past in (earlier, oldest)):
+        stepped = {"oldest": F.col("earlier"), "earlier": F.col("rate"), "rate": projected}
+        cells = materialize(cells.withColumns(stepped).drop("slope")).coalesce(tasks)
+        sources = _tally(cells, len(supply)).coalesce(tasks)
+        oldest, earlier = earlier, totals
+        totals, met, resting = sources.agg(*progress).first()
+        if met and domains_near(targets, tolerance):
+            break
+        if resting and all(domains_near(past, tolerance / 20) for past in (earlier, oldest)):
             break
     return cells, totals
 
 
-def _near(values: list[float], others: list[float], tolerance: float) -> bool:
-    slack = tolerance**2 * sum(others)
-    return all(abs(own - other) <= tolerance * other + slack for own, other in zip(values, others))
+def _near(gap: Tokens, other: Tokens, supply: Tokens, tolerance: float) -> bool | Column:
+    """The slack follows the own supply: one that followed the budget would hide small sources."""
+    return gap <= tolerance * other + tolerance**2 * supply

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.execution import local_rows
-from lakewright.llm.domains import fit_domain_classifier
+from lakewright.llm import mixing
+from lakewright.llm.domains import DomainClassifier, fit_domain_classifier
 from lakewright.llm.mixing import draw_mixture, fit_mixture, flattened
 from tests.llm.support import keeps_other_columns, odd_rows, prose, with_clashes
 
@@ -59,6 +60,21 @@ def test_rates_stay_in_bounds_when_targets_are_out_of_reach(docs, classifier, ca
     assert mixture.expected["domain", "absent"] == 0 and "misses a target" in caplog.text
 
 
+@pytest.mark.parametrize("cells_per_task", [mixing.CELLS_PER_TASK, 2_000])
+def test_each_of_thousands_of_sources_meets_its_own_target(frame, monkeypatch, cells_per_task):
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", cells_per_task)
+    sizes = {f"site {at}": 1 + at % 9 for at in range(5_000)} | {None: 25}
+    rows = ((at, "word " * size, name, None) for at, (name, size) in enumerate(sizes.items()))
+    mixture = fit_mixture(frame(SCHEMA, *rows), DomainClassifier([], []), flattened(), flattened())
+    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    wanted = {name: scale * size**0.5 for name, size in sizes.items()}
+    drawn = {row.source: row.rate * row.n_tokens for row in mixture.rates.collect()}
+    assert sum(abs(drawn[name] / target - 1) > 2e-3 for name, target in wanted.items()) == 0
+    reported = mixture.sources.collect()
+    assert {row.source: row.target for row in reported} == pytest.approx(wanted)
+    assert {row.source: row.expected for row in reported} == pytest.approx(drawn)
+
+
 def test_a_smaller_budget_scales_all_rates(docs, classifier):
     rows = fit_mixture(docs, classifier, flattened(1), token_budget=5_000).rates.collect()
     rate = 5_000 / sum(row.n_tokens for row in rows)
