@@ -12,13 +12,17 @@ from lakewright.llm.suffix_array import lcp_intervals, ranked, suffix_array
 LINE_BREAK = r"\n(?![ \t\r]*+(?:\n|\z))"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 20, min_docs: float = 10
+) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` or more lines that also starts earlier.
 
-    A single line that occurred earlier goes too if it has ``min_chars`` characters, so boilerplate
-    is removed while a lone "Yes." or "}" stays. Earlier means a smaller ``doc_id``, or the same
-    document and an earlier line. Lines are compared without outer white space, by a 96-bit hash;
-    blank lines are not counted and share the fate of the line above. Only DataFrame functions run.
+    A single line that occurred earlier goes too if it has ``min_chars`` characters, or if at least
+    ``min_docs`` documents have it, so a short footer is removed while a rare short line stays. Pass
+    ``math.inf`` where common short lines are content, like "}" in code. Earlier means a smaller
+    ``doc_id``, or the same document and an earlier line. Lines are compared without outer white
+    space, by a 96-bit hash; blank lines are not counted and share the fate of the line above. Only
+    DataFrame functions run.
 
     Adds ``n_lines``, ``n_removed`` and ``repeated_runs``: the deleted maximal repeats, which may
     overlap, each with its lines ``start`` to ``end`` (from 0, end excluded), the number of its
@@ -31,9 +35,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive.")
-    suffixes = suffix_array(_line_ids(docs, min_chars))
-    is_long = F.col("symbol") % 2 == 1
-    depths = F.when(is_long, F.lit(sorted({1, min_lines}))).otherwise(F.lit([min_lines]))
+    suffixes = suffix_array(_line_ids(docs, min_chars, min_docs))
+    goes_alone = F.col("symbol") % 2 == 1
+    depths = F.when(goes_alone, F.lit(sorted({1, min_lines}))).otherwise(F.lit([min_lines]))
     copies = lcp_intervals(suffixes.withColumn("depth", F.explode(depths)))
     later = copies.where(F.struct("doc", "at") != F.col("first"))
     return join_result(docs, _maximal_runs(later), lambda row: _without(row.runs))
@@ -43,8 +47,8 @@ def _lines() -> Column:
     return F.when(F.col("text") != "", F.split("text", LINE_BREAK)).otherwise(F.array())
 
 
-def _line_ids(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``(doc, at, symbol)`` of the lines that occur more than once; long lines have odd ids.
+def _line_ids(docs: DataFrame, min_chars: int, min_docs: float) -> DataFrame:
+    """``(doc, at, symbol)`` of the repeated lines; long and widely shared ones have odd ids.
 
     No repeat can cross a line that occurs once, so such lines are left out as gaps.
     """
@@ -56,8 +60,12 @@ def _line_ids(docs: DataFrame, min_chars: int) -> DataFrame:
         "is_long": F.length(F.left("line", F.lit(min_chars))) >= min_chars,
     }
     lines = materialize(split.where("line != ''").withColumns(content).drop("line"))
-    alphabet = ranked(lines.groupBy(*content).count().where("count > 1"), *content)
-    symbol = (2 * F.col("rank") + F.col("is_long").cast("int")).alias("symbol")
+    copies = F.count("*").alias("count")
+    shared = (F.count_distinct("doc") >= min_docs).alias("goes_alone")
+    short = lines.where("not is_long").groupBy(*content).agg(copies, shared)
+    long = lines.where("is_long").groupBy(*content).agg(copies, F.lit(True).alias("goes_alone"))
+    alphabet = ranked(short.unionByName(long).where("count > 1"), *content)
+    symbol = (2 * F.col("rank") + F.col("goes_alone").cast("int")).alias("symbol")
     return lines.join(alphabet, list(content)).select("doc", "at", symbol).distinct()
 
 

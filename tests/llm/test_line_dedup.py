@@ -14,12 +14,14 @@ from tests.llm.support import keeps_other_columns, odd_rows, prose, with_clashes
 pytestmark = pytest.mark.usefixtures("jvm_only")
 
 
-def brute_force(rows, min_lines, min_chars):
+def brute_force(rows, min_lines, min_chars, min_docs=10):
     seen, kept = set(), {}
+    holders = Counter(line for _, text in rows for line in set(text.split("\n")))
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         for at, line in enumerate(lines):
-            for size in {min_lines, 1 if len(line) >= min_chars else min_lines}:
+            goes_alone = len(line) >= min_chars or holders[line] >= min_docs
+            for size in {min_lines, 1 if goes_alone else min_lines}:
                 if len(run := tuple(lines[at : at + size])) == size:
                     removed.update(range(at, at + size) if run in seen else [])
                     seen.add(run)
@@ -68,6 +70,15 @@ def test_removal_equals_brute_force(corpus, min_lines):
     assert dict(result.select("doc_id", "text").collect()) == brute_force(rows, min_lines, 11)
 
 
+def test_a_short_line_goes_if_many_documents_share_it(corpus):
+    footed = [(at, f"own {at}\nBack to top") for at in range(10)]
+    # Neither a repeated row nor a second copy in a document makes a tenth document.
+    rare = [(at, f"Yes.\nown {at}\nYes.") for at in [*range(10, 19), 18]]
+    result = remove_repeated_lines(corpus(*footed, *rare)).select("doc_id", "text")
+    bare = [(at, f"own {at}") for at in range(1, 10)]
+    assert sorted(result.collect()) == [footed[0], *bare, *rare]
+
+
 def test_a_maximal_run_is_reported_once_and_blank_lines_follow_it(corpus):
     docs = corpus((1, "x\na\nb\nc\ny"), (2, "é\n\n a\r\n\nb\nc\n\nz\nb\n"), (3, "x\na\nb\nc\ny"))
     _, partial, whole = sorted(remove_repeated_lines(docs).collect())
