@@ -1,5 +1,7 @@
 """Ready-made jobs: each applies one operator to all documents of a data folder."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,10 +89,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
 def balanced_mixture(docs: DataFrame) -> Mixture:
     """Weigh languages and sources by the square root of their size, keeping the token total.
 
-    The domains are the languages, as a classifier learns them from the ``lang`` column.
+    The domains are the languages, as a classifier learns them from the ``lang`` column. Rates have
+    no upper bound, so the smallest sources are repeated as often as their targets need.
     """
     classifier = fit_domain_classifier(docs, docs.select("doc_id", F.col("lang").alias("label")))
-    return fit_mixture(docs, classifier, flattened(), flattened())
+    return fit_mixture(docs, classifier, flattened(), flattened(), max_rate=math.inf)
 
 
 def _labels(rows: DataFrame, name: str, held_out: Column) -> DataFrame:

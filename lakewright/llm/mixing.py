@@ -65,13 +65,15 @@ def fit_mixture(
     white space. A function gives every source its own target, however many there are. A mapping
     pools the sources that it does not name with the null source, as ``None``. Whatever has no
     weight has the target 0, and without ``source_weights`` the sources have no targets. Targets
-    that cannot be met are approached as far as possible, with a warning. ``n_copies`` is the rate,
+    that cannot be met are approached as far as possible, with a warning if one is missed by ten
+    times ``tolerance`` of its own size. ``max_rate`` may be ``math.inf``. ``n_copies`` is the rate,
     rounded up or down at random so that it is right on average.
 
     Null and blank texts have no tokens and rate 0; long texts are read whole. Rows with equal
     posteriors and source get equal rates, every repeated row counts, and ``doc_id`` may be null.
     Other columns are ignored, and an empty table gives an empty mixture.
     """
+    spark = docs.sparkSession
     profile = classifier.classify(F.col("text")).alias("profile")
     profiles = docs.select(document_key().alias("doc"), F.col("source").cast("string"), profile)
     profiles = materialize(profiles).select("doc", "source", "profile.*")
@@ -87,8 +89,7 @@ def fit_mixture(
     budget = (tokens or 0) if token_budget is None else token_budget
     names = [("domain", name) for name in classifier.domains]
     supply = cells.agg(_by_domain(F.col("tokens"), "posteriors", len(names))).first()[0]
-    held = zip(classifier.domains, supply)
-    held = local_rows(docs.sparkSession, held, "pool string, supply double")
+    held = local_rows(spark, zip(classifier.domains, supply), "pool string, supply double")
     aims = _with_targets(held.coalesce(1), domain_weights, budget).collect()
     targets = {("domain", row.pool): row.target for row in aims}
     sources = cells.groupBy("pool").agg(F.sum("tokens").cast("double").alias("supply"))
@@ -101,10 +102,9 @@ def fit_mixture(
     expected = dict.fromkeys(targets, 0.0) | dict(zip(names, reached))
     drawn = fitted.groupBy("pool").agg(F.sum(F.col("rate") * F.col("tokens")).alias("expected"))
     sources = _join_sources(sources, drawn, tasks).fillna({"expected": 0.0})
-    misses = [abs(expected[name] - target) for name, target in targets.items()]
-    missed = max([*misses, sources.agg(F.expr("max(abs(expected - target))")).first()[0] or 0])
-    if missed > 10 * tolerance * budget:
-        LOG.warning("The mixture misses a target by %.0f of %.0f tokens.", missed, budget)
+    reports = [(row.supply, row.target, expected["domain", row.pool]) for row in aims]
+    reports = local_rows(spark, reports, "supply double, target double, expected double")
+    _warn_of_misses(union_all([sources, reports]), 10 * tolerance)
 
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     domains = constant(classifier.domains, "array<string>")
@@ -242,6 +242,17 @@ def _descend(
     return cells, totals
 
 
+def _warn_of_misses(totals: DataFrame, tolerance: float) -> None:
+    """Hold each ``expected`` total against its own ``target``, however small that is."""
+    gap = F.abs(F.col("expected") - F.col("target"))
+    missed = totals.where(~_near(gap, F.col("target"), F.col("supply"), tolerance))
+    worst = F.max_by(F.struct("expected", "target"), gap / F.greatest("expected", "target"))
+    count, worst = missed.agg(F.count("*"), worst).first()
+    if count:
+        message = "The mixture misses a target, with %.0f tokens instead of %.0f; %d missed in all."
+        LOG.warning(message, worst.expected, worst.target, count)
+
+
 def _near(gap: Tokens, other: Tokens, supply: Tokens, tolerance: float) -> bool | Column:
     """The slack follows the own supply: one that followed the budget would hide small sources."""
     return gap <= tolerance * other + tolerance**2 * supply

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakewright.execution import local_rows
 from lakewright.llm import mixing
 from lakewright.llm.domains import DomainClassifier, fit_domain_classifier
+from lakewright.llm.jobs import balanced_mixture
 from lakewright.llm.mixing import draw_mixture, fit_mixture, flattened
 from tests.llm.support import keeps_other_columns, odd_rows, prose, with_clashes
 
@@ -32,6 +33,12 @@ def classifier(docs):
     return fit_domain_classifier(docs, docs.where("doc_id < 300"))
 
 
+@pytest.fixture
+def with_tiny_source(frame):
+    rows = [(at, "word " * 1_000, f"site {at}", "en") for at in range(20)]
+    return frame(SCHEMA, *rows, (20, "two words", "tiny", "en"))
+
+
 def shares(rows):
     totals = Counter()
     for row in rows:
@@ -75,6 +82,19 @@ def test_each_of_thousands_of_sources_meets_its_own_target(frame, monkeypatch, c
     assert {row.source: row.expected for row in reported} == pytest.approx(drawn)
 
 
+def test_a_balanced_mixture_repeats_a_tiny_source_up_to_its_target(with_tiny_source, caplog):
+    mixture = balanced_mixture(with_tiny_source.withColumnRenamed("label", "lang"))
+    target = 20_002 * 2**0.5 / (20 * 1_000**0.5 + 2**0.5)
+    rate = mixture.rates.where("source = 'tiny'").first().rate
+    assert rate == pytest.approx(target / 2, rel=2e-3)
+    assert "misses a target" not in caplog.text
+
+
+def test_a_tiny_source_held_back_by_the_bound_is_warned_of(with_tiny_source, caplog):
+    fit_mixture(with_tiny_source, DomainClassifier([], []), flattened(), flattened(), max_rate=8)
+    assert "with 16 tokens instead of 45; 1 missed in all" in caplog.text
+
+
 def test_a_smaller_budget_scales_all_rates(docs, classifier):
     rows = fit_mixture(docs, classifier, flattened(1), token_budget=5_000).rates.collect()
     rate = 5_000 / sum(row.n_tokens for row in rows)
