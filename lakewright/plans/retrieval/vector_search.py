@@ -1,5 +1,6 @@
 """Searching the vector store, organizing it into cells, and measuring how relevant its hits are."""
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -12,14 +13,17 @@ from lakewright.functions.vectors import elementwise, is_usable
 from lakewright.lake import Lake
 from lakewright.operators import vector_index
 from lakewright.operators.evaluation import ranking_metrics
+from lakewright.operators.keyed import union_all
 from lakewright.operators.search import CELL, Search
 from lakewright.sources.datasets import read_dataset
 
 DIMENSIONS = 64
 HITS = 10
 CELLS = 16
+QUERY_EVERY = 50
 
 TOPIC_SEARCH = Search(COSINE, HITS, query_key=["query_label"], tiebreak=["vec_id"])
+CELL_SEARCH = Search(COSINE, HITS, query_key=["query_label", "query_id"], tiebreak=["vec_id"])
 
 
 def topic_queries(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -62,10 +66,9 @@ def _topic_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return TOPIC_SEARCH.with_few_queries(topic_queries(vectors), vectors)
 
 
-def _ranked(hits: DataFrame) -> DataFrame:
-    return hits.select(
-        "query_label", F.col("rank").alias("hit_rank"), "vec_id", F.col("score").alias("similarity")
-    )
+def _ranked(hits: DataFrame, *further: str) -> DataFrame:
+    named = hits.withColumnsRenamed({"rank": "hit_rank", "score": "similarity"})
+    return named.select("query_label", "hit_rank", "vec_id", "similarity", *further)
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +77,10 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_cell_search(spark: SparkSession, data_dir: str, reach: float | None = None) -> DataFrame:
-    """Store the vectors by cell, then search the cells around each label's mean.
+    """Store the vectors by cell, then search the cells around label means and stored vectors.
+
+    Each label's mean asks as ``query_label``, and each vector whose id is divisible by 50 asks for
+    its nearest others as ``query_id``; the other of the two columns is null.
 
     The number of cells grows with the store. The default ``reach`` finds nine in ten of the true
     hits even among uniformly random vectors, and 1 finds all.
@@ -83,8 +89,13 @@ def vector_cell_search(spark: SparkSession, data_dir: str, reach: float | None =
     vectors = _usable_vectors(spark, data_dir)
     stored = store_by_cell(vectors, lake, vector_index.cell_count_for(vectors)).drop("distance")
     anchors = np.array([cell.anchor for cell in sorted(lake.read("cell_centres").collect())])
-    queries = topic_queries(vectors)
-    return _ranked(vector_index.search_cells(TOPIC_SEARCH, queries, stored, anchors, reach))
+    asking = vectors.select(F.col("vec_id").alias("query_id"), "vector")
+    queries = union_all([topic_queries(vectors), asking.where(f"query_id % {QUERY_EVERY} = 0")])
+    # One hit more than asked for leaves room for the query itself.
+    wider = replace(CELL_SEARCH, k=HITS + 1)
+    hits = vector_index.search_cells(wider, queries, stored, anchors, reach)
+    others = hits.where(F.col("query_id").isNull() | (F.col("query_id") != F.col("vec_id")))
+    return _ranked(CELL_SEARCH.merge(others), "query_id")
 
 
 def semantic_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,13 +181,31 @@ def test_cells_are_stable_and_stored_with_their_centres(lake, frame, crowded_vec
     assert np.allclose([row[1] for row in sorted(tuples(lake.read("cell_centres")))], centres)
 
 
+def of_labels(hits):
+    return hits.where("query_id is null").drop("query_id")
+
+
+@pytest.mark.parametrize(("reach", "recall"), [(1, 1), (None, 0.9)])
+def test_every_fiftieth_vector_finds_its_neighbours_in_the_cells(spark, own_data, reach, recall):
+    vectors = np.random.default_rng(0).normal(size=(900, 64))
+    folder = own_data(embeddings=embedding_rows(vectors))
+    hits = vector_search.vector_cell_search(spark, folder, reach).collect()
+    points = unit_rows(vectors)
+    nearest = {query: np.argsort(-points @ points[query])[1:11] for query in range(0, 900, 50)}
+    exact = {(query, hit) for query, own in nearest.items() for hit in own}
+    ranks = [(query, rank) for query in nearest for rank in range(1, 11)]
+    assert sorted((row.query_id, row.hit_rank) for row in hits) == ranks
+    assert len(exact & {(row.query_id, row.vec_id) for row in hits}) >= recall * len(exact)
+
+
 def test_a_cell_search_of_full_reach_is_exact(spark, own_data):
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(900, 3)) @ draw.normal(size=(3, 64))
     folder = own_data(embeddings=embedding_rows(vectors, lambda place: place % 90))
     exact = run_sql(expected.NEAREST_TO_TOPICS_SQL, folder)
-    assert_same_rows(vector_search.vector_cell_search(spark, folder, reach=1).toArrow(), exact)
-    own_cell_only = vector_search.vector_cell_search(spark, folder, reach=0).toArrow()
+    full_reach = of_labels(vector_search.vector_cell_search(spark, folder, reach=1))
+    assert_same_rows(full_reach.toArrow(), exact)
+    own_cell_only = of_labels(vector_search.vector_cell_search(spark, folder, reach=0)).toArrow()
     assert sorted(own_cell_only["vec_id"].to_pylist()) != sorted(exact["vec_id"].to_pylist())
 
 
@@ -200,7 +218,8 @@ def test_both_searches_reach_their_recall_among_many_random_vectors(spark, own_d
         return {(row[0], row[2]) for row in tuples(hits)}
 
     exact = pairs(vector_search.semantic_search(spark, folder))
-    assert len(exact & pairs(vector_search.vector_cell_search(spark, folder))) >= 0.9 * len(exact)
+    found = pairs(of_labels(vector_search.vector_cell_search(spark, folder)))
+    assert len(exact & found) >= 0.9 * len(exact)
     points = unit_rows(vectors)
     nearest = (np.argpartition(points @ point, -11)[-11:] for point in points)
     exact = {(query, hit) for query, own in enumerate(nearest) for hit in own if hit != query}
