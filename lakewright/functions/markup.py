@@ -4,7 +4,7 @@ import html
 import html.entities
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,8 +28,12 @@ def _decode_entity(match: re.Match) -> str:
     return html.unescape(match.group())
 
 
-def _decode_entities(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: _ENTITY.sub(_decode_entity, text), na_action="ignore")
+def _decode_entities(references: pa.Array) -> pa.Array:
+    """What the character references in each list stand for. A repeated one is decoded once."""
+    distinct = references.values.dictionary_encode()
+    decoded = (_ENTITY.sub(_decode_entity, each.as_py()) for each in distinct.dictionary)
+    characters = pa.array(decoded, pa.string()).take(distinct.indices)
+    return pa.ListArray.from_arrays(references.offsets, characters)
 
 
 def _without_tags(text: Column) -> Column:
@@ -42,6 +46,10 @@ def _without_tags(text: Column) -> Column:
 def visible_text(page: Column) -> Column:
     """The text of an HTML page on one line, without markup and with its entities decoded."""
     text = let(F.regexp_replace(page, _HIDDEN, " "), _without_tags)
-    # Only pages that hold a character reference are sent to Python.
-    encoded = F.when(page.rlike(_ENTITY.pattern), text)
-    return single_spaced(F.coalesce(F.pandas_udf(_decode_entities, "string")(encoded), text))
+    # Only the character references are sent to Python; the text between them stays in Spark.
+    found = F.regexp_extract_all(text, F.lit(_ENTITY.pattern), 0)
+    references = F.when(page.rlike(_ENTITY.pattern), found).otherwise(F.array())
+    characters = F.arrow_udf(_decode_entities, "array<string>")(references)
+    between = F.split(text, _ENTITY.pattern)
+    pieces = F.zip_with(between, characters, lambda piece, after: F.concat_ws("", piece, after))
+    return single_spaced(F.array_join(pieces, ""))

@@ -42,8 +42,10 @@ def embed(text: Column | str, model: Embedder = hashed_words, batch_size: int =
     """The embedding of a non-null text, scaled to length 1."""
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = [np.asarray(model(list(part))) for part in batched(texts.to_pylist(), batch_size)]
-        return list_array(unit_rows(np.concatenate(parts)).astype(np.float32))
+        # Only the texts of one call to the model are Python strings at a time.
+        parts = (texts.slice(start, batch_size) for start in range(0, len(texts), batch_size))
+        scaled = (unit_rows(np.asarray(model(part.to_pylist()))) for part in parts)
+        return list_array(np.concatenate([part.astype(np.float32) for part in scaled]))
 
     return F.arrow_udf(run, "array<float>")(text)
 

@@ -2,15 +2,18 @@
 
 import html
 import re
+import tracemalloc
 from datetime import date
 from decimal import Decimal
 from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lakewright.functions.casts import parse_as, parse_instant, parse_number, parse_quantity
 from lakewright.functions.markup import visible_text
+from lakewright.functions.models import embed
 from lakewright.functions.packing import pack, unpack
 from lakewright.functions.sizes import readable_size
 from lakewright.functions.strict_json import document, is_malformed, with_document
@@ -171,6 +174,26 @@ def test_page_text_equals_a_character_by_character_reading(spark):
     assert evaluate(spark, visible_text, "string", pages) == list(map(scan, pages))
 
 
+def test_the_text_between_character_references_is_not_sent_to_python(frame):
+    pages = frame("html string", (f"<p>&lt;{'word ' * 200_000}&#65;&amp;</p>",))
+    texts = pages.select(visible_text(F.col("html")))
+    assert texts.collect() == [(f"<{'word ' * 200_000}A&",)]
+    step = texts._jdf.queryExecution().executedPlan()
+    while not step.metrics().contains("pythonDataSent"):
+        step = step.children().head()
+    assert 0 < step.metrics().apply("pythonDataSent").value() < 10_000
+
+
+def test_embedding_holds_only_the_texts_of_one_model_call(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: function)
+    texts = pa.array(["word " * 2_000] * 1_005)
+    tracemalloc.start()
+    vectors = embed(texts, lambda part: [[len(text), 0] for text in part], batch_size=10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert vectors.to_pylist() == [[1, 0]] * 1_005 and peak < texts.nbytes / 10
+
+
 def test_an_exponent_may_have_any_number_of_digits(spark):
     texts = ["1.5e0001", "1e-999999999", "0e99999999999", "1e999999999", f"1{'0' * 1000}e-1000"]
     found = evaluate(spark, partial(parse_number, data_type="decimal(10,2)"), "string", texts)
