@@ -5,8 +5,11 @@ and emits only each query's best few. Scores are ranked at six decimal places, s
 does not depend on floating-point noise.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from lakewright.execution import materialize, spread
+from lakewright.execution import local_rows, materialize, spread
 from lakewright.functions.similarity import RANK_SCALE, Contenders, Measure
 from lakewright.functions.sizes import MB
 from lakewright.operators.keyed import join_per_key, top_per_key
@@ -28,8 +31,16 @@ CELL = "cell_no"
 # A function from queries to their hits.
 Finder = Callable[[DataFrame], DataFrame]
 
+# For a block of queries, a function from a cell to the numbers of the rows that search it.
+Router = Callable[[pa.Table], Callable[[int], np.ndarray]]
+
 _FEATURES = ("terms", "weights", "vector", "words")
 
+# A block that is packed into one value is this share of a whole one, as a task holds several.
+_PACKED_SHARE = 1 / 4
+# At least this many tasks share the corpus for one block of queries.
+_MIN_SHARES = 4
+
 
 @dataclass(frozen=True)
 class Search:
@@ -114,6 +125,44 @@ class Search:
 
         return self.merge(left.cogroup(right).applyInArrow(meet, schema))
 
+    def across_cells(
+        self, queries: DataFrame, corpus: DataFrame, router: Router, cells: Sequence[int]
+    ) -> DataFrame:
+        """Search those of the ``cells`` to which ``router`` sends a query, however many they are.
+
+        No row is copied for each cell, so shuffle and disk grow only as the two sides do. Each side
+        is stored once, in blocks of bounded size that keep rows of one ``CELL`` together. A task
+        holds one block of queries and their best hits so far, and streams its share of the corpus
+        blocks past them. Only cells that some query searches are read from the corpus.
+        """
+
+        def reached(blocks: pa.Array) -> pa.Array:
+            routes = (router(_unpacked(block)) for block in blocks)
+            lists = [[cell for cell in cells if len(askers(cell))] for askers in routes]
+            return pa.array(lists, pa.list_(pa.int32()))
+
+        size = self.block_bytes * _PACKED_SHARE
+        asking, count = _packed(queries, self.query_key, "_queries", size)
+        reach = F.arrow_udf(reached, "array<int>")("_queries")
+        asking = materialize(asking.withColumn("_reached", reach))
+        wanted = in_cells_of(corpus, asking.select(F.explode("_reached").alias(CELL)))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        shares = max(_MIN_SHARES, math.ceil(cores / count))
+        stored, _ = _packed(wanted, self.tiebreak, "_corpus", size, shares)
+        stored = materialize(stored.withColumn("_held", F.array_distinct(f"_corpus.{CELL}")))
+        # This join shuffles nothing: a task buffers one right partition and streams one left one.
+        streamed = stored.coalesce(shares).hint("shuffle_replicate_nl")
+        pairs = streamed.join(asking, F.arrays_overlap("_held", "_reached"))
+        schema = _result_schema(queries.drop(CELL), corpus.drop(CELL))
+
+        def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            met = (tuple(map(_unpacked, pair)) for batch in batches for pair in zip(*batch.columns))
+            for query_block, own in groupby(met, itemgetter(0)):
+                hits = self._sweep(schema, query_block, map(itemgetter(1), own), router)
+                yield from hits.to_batches()
+
+        return self.merge(pairs.select("_queries", "_corpus").mapInArrow(sweep, schema))
+
     def merge(self, partial_hits: DataFrame) -> DataFrame:
         """Each query's best among its hits from separate parts of the corpus, ranked anew."""
         grade = F.floor(F.col("score") * RANK_SCALE + 0.5)
@@ -139,17 +188,53 @@ class Search:
         met = met.select(*key, F.explode("_blocks").alias("_block")).groupBy(key)
         return join_per_key(queries, met.agg(F.collect_set("_block").alias("_holders")), key)
 
-    def _searcher(self, schema: StructType, corpus: pa.Table) -> Callable[[pa.Table], pa.Table]:
-        """Prepare a corpus block; the result gives the best rows in it for a block of queries."""
+    def _sweep(
+        self, schema: StructType, queries: pa.Table, blocks: Iterable[pa.Table], router: Router
+    ) -> pa.Table:
+        """The best hits of a block of queries in a series of corpus blocks, cell by cell."""
+        askers_of, floors = router(queries), np.full(len(queries), self.measure.floor)
+        queries = queries.append_column("_row", pa.array(np.arange(len(queries))))
+        schema = StructType([*schema]).add("_row", "long")
+        hits = [to_arrow_schema(schema).empty_table()]
+        for block in blocks:
+            cells = block[CELL].to_numpy()
+            for cell in np.unique(cells):
+                if len(askers := askers_of(cell)):
+                    best = self._searcher(schema, block.filter(cells == cell))
+                    hits.append(best(queries.take(askers), floors[askers]))
+                if sum(map(len, hits)) > 2 * self.k * len(queries):
+                    hits = [self._leaders(hits)]
+                    last = hits[0].filter(hits[0]["rank"].to_numpy() == self.k)
+                    # A later hit counts only if it could equal the k-th best at six places.
+                    needed = last["score"].to_numpy() - 2 / RANK_SCALE
+                    np.maximum.at(floors, last["_row"].to_numpy(), needed)
+        return self._leaders(hits).drop_columns("_row")
+
+    def _leaders(self, partial_hits: Sequence[pa.Table]) -> pa.Table:
+        """Like :meth:`merge`, inside a task, for queries that are numbered as ``_row``."""
+        hits = pa.concat_tables(partial_hits).combine_chunks()
+        lack = pa.array(-np.floor(hits["score"].to_numpy() * RANK_SCALE + 0.5))
+        order = [(name, "ascending") for name in ("_row", "_lack", *self.tiebreak)]
+        hits = hits.append_column("_lack", lack).sort_by(order).drop_columns("_lack")
+        ranks = _ranks(hits["_row"].to_numpy())
+        ranked = hits.set_column(hits.column_names.index("rank"), "rank", [ranks.astype(np.int32)])
+        return ranked.filter(ranks <= self.k)
+
+    def _searcher(self, schema: StructType, corpus: pa.Table) -> Callable[..., pa.Table]:
+        """Prepare a corpus block; the result gives the best rows in it for a block of queries.
+
+        It may also be given, for each query, the score that a hit must exceed.
+        """
         arrow_schema = to_arrow_schema(schema)
         if not len(corpus):
-            return lambda _: arrow_schema.empty_table()
+            return lambda *_: arrow_schema.empty_table()
         corpus = corpus.sort_by([(name, "ascending") for name in self.tiebreak])
         scorer = self.measure.prepare(corpus)
 
-        def best(queries: pa.Table) -> pa.Table:
+        def best(queries: pa.Table, floors: np.ndarray | float = self.measure.floor) -> pa.Table:
             parts = scorer(queries, self.k) if len(queries) else []
-            picks = [_pick(part, self.k, self.measure.floor) for part in parts]
+            floors = np.broadcast_to(floors, len(queries))
+            picks = [_pick(part, self.k, floors[part[0]]) for part in parts]
             if not picks:
                 return arrow_schema.empty_table()
             query_rows, corpus_rows, scores, ranks = map(np.concatenate, zip(*picks))
@@ -162,11 +247,46 @@ class Search:
         return best
 
 
-def _pick(contenders: Contenders, k: int, floor: float) -> tuple[np.ndarray, ...]:
+def in_cells_of(corpus: DataFrame, queries: DataFrame) -> DataFrame:
+    """The corpus rows in the queries' cells, by a filter that skips the other cells' partitions."""
+    wanted = [str(cell) for (cell,) in queries.select(CELL).distinct().collect()]
+    return corpus.where(f"{CELL} in ({','.join(wanted) or -1})")
+
+
+def _packed(
+    side: DataFrame, key: Sequence[str], name: str, block_bytes: float, multiple: int = 1
+) -> tuple[DataFrame, int]:
+    """The rows in equal blocks, each an array ``name`` in a partition of its own, and their count.
+
+    The cells are laid end to end and cut evenly, so small ones share a block and a crowded one
+    fills several. The count is divisible by ``multiple``.
+    """
+    sizes = sorted(side.groupBy(CELL).agg(F.sum(_row_bytes(side))).collect())
+    *starts, total = accumulate((size for _, size in sizes), initial=0)
+    count = multiple * max(1, math.ceil(total / block_bytes / multiple))
+    spans = [(cell, size, start) for (cell, size), start in zip(sizes, starts)]
+    spans = local_rows(side.sparkSession, spans, f"{CELL} int, _size bigint, _start bigint")
+    place = F.col("_start") + F.pmod(F.xxhash64(*key), "_size")
+    block = F.floor(place / (total // count + 1)).cast("int")
+    placed = side.join(F.broadcast(spans), CELL).select(*side.columns, block.alias("_block"))
+    blocks = placed.repartitionById(count, "_block").groupBy("_block")
+    return blocks.agg(F.collect_list(F.struct(*side.columns)).alias(name)).select(name), count
+
+
+def _unpacked(block: pa.ListScalar) -> pa.Table:
+    return pa.Table.from_struct_array(block.values)
+
+
+def _ranks(rows: np.ndarray) -> np.ndarray:
+    """For sorted row numbers, each one's place among its equals, from 1."""
+    return np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+
+
+def _pick(contenders: Contenders, k: int, floor: np.ndarray) -> tuple[np.ndarray, ...]:
     """The row, place, score and rank of each row's ``k`` best; in a tie the earlier place wins."""
     rows, places, scores = (values[contenders[2] > floor] for values in contenders)
     order = np.lexsort((-np.floor(scores * RANK_SCALE + 0.5), rows))
-    ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+    ranks = _ranks(rows)
     best = order[ranks <= k]
     return rows[best], places[best], scores[best], ranks[ranks <= k]
 

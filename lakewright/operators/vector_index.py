@@ -4,7 +4,7 @@ Frames have a unique ``vec_id`` and a usable ``vector``. Vectors are compared at
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ from lakewright.execution import cached, materialize
 from lakewright.functions.similarity import COSINE
 from lakewright.functions.vectors import elementwise, list_array, unit_matrix
 from lakewright.operators.keyed import join_per_key, top_per_key
-from lakewright.operators.search import CELL, Search
+from lakewright.operators.search import CELL, Router, Search, in_cells_of
 
 # The centres go to every task, so their number is bounded.
 MAX_CELLS = 2**18
@@ -131,22 +131,33 @@ def locate(cells: Cells) -> Column:
     return F.arrow_udf(run, f"struct<{CELL}: int, distance: double>")("vector")
 
 
-def _cells_within(anchors: np.ndarray, radius: Column) -> Column:
-    """A vector's own cell, and after it every cell whose wall with that is within ``radius``."""
+def _home(anchors: np.ndarray) -> Column:
+    """A vector's own cell."""
 
-    def run(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        squares, parts = (anchors**2).sum(axis=1), []
-        for rows, remoteness in _remoteness(unit_matrix(vectors), anchors):
-            homes = remoteness.argmin(axis=1)
-            apart = np.sqrt(abs(squares[homes, None] + squares - 2 * anchors[homes] @ anchors.T))
-            margins = remoteness - remoteness.min(axis=1, keepdims=True)
-            owners, cells = np.nonzero(margins <= radii[rows].to_numpy()[:, None] * apart)
-            cells = cells[np.lexsort((cells != homes[owners], owners))].astype(np.int32)
-            offsets = np.searchsorted(owners, np.arange(len(homes) + 1))
-            parts.append(pa.ListArray.from_arrays(offsets, cells))
-        return pa.concat_arrays(parts)
+    def run(vectors: pa.Array) -> pa.Array:
+        return pa.array(_nearest(unit_matrix(vectors), anchors)[:, 0])
+
+    return F.arrow_udf(run, "int")("vector")
+
+
+def _cells_within(anchors: np.ndarray, radius: str) -> Router:
+    """Sends a query to every other cell whose wall with its own is within its ``radius``."""
+    half_norms = (anchors**2).sum(axis=1) / 2
+
+    def router(queries: pa.Table) -> Callable[[int], np.ndarray]:
+        points = unit_matrix(queries["vector"])
+        homes, radii = queries[CELL].to_numpy(), queries[radius].to_numpy()
+        least = half_norms[homes] - (points * anchors[homes]).sum(axis=1)
+        distinct_homes, slots = np.unique(homes, return_inverse=True)
 
-    return F.arrow_udf(run, "array<int>")("vector", radius)
+        def askers(cell: int) -> np.ndarray:
+            apart = np.linalg.norm(anchors[distinct_homes] - anchors[cell], axis=1)[slots]
+            margins = half_norms[cell] - points @ anchors[cell] - least
+            return np.flatnonzero((margins <= radii * apart) & (homes != cell))
+
+        return askers
+
+    return router
 
 
 def _own_reach(distance: Column, dimensions: int) -> Column:
@@ -176,24 +187,18 @@ def search_cells(
     """
     if not len(anchors):
         return search.with_few_queries(queries, stored.drop(CELL))
-
-    def in_cells(asking: DataFrame, cells: Column) -> DataFrame:
-        listed = materialize(asking.select(*queries.columns, cells.alias(CELL)))
-        probing = listed.withColumn(CELL, F.explode(CELL))
-        wanted = [str(cell) for (cell,) in probing.select(CELL).distinct().collect()]
-        return search.within_cells(probing, stored.where(f"{CELL} in ({','.join(wanted) or -1})"))
-
-    queries = materialize(queries)
-    at_home = materialize(in_cells(queries, F.slice(_cells_within(anchors, F.lit(0.0)), 1, 1)))
+    queries = materialize(queries.withColumn(CELL, _home(anchors)))
+    at_home = materialize(search.within_cells(queries, in_cells_of(stored, queries)))
     distance = F.sqrt(F.abs(2 - 2 * F.col("score")))
     share = _own_reach(distance, anchors.shape[1]) if reach is None else F.lit(reach)
     bound = share * F.max(F.when(F.col("rank") == search.k, distance))
     bounds = at_home.groupBy(*search.query_key).agg(bound.alias("_radius"))
     bounded = join_per_key(queries, bounds, search.query_key, "left")
     # No wall is further than 2 from a vector of length 1.
-    radius = F.coalesce("_radius", F.lit(2.0))
-    further = in_cells(bounded, F.slice(_cells_within(anchors, radius), 2, len(anchors)))
-    return search.merge(at_home.unionByName(further))
+    bounded = bounded.withColumn("_radius", F.coalesce("_radius", F.lit(2.0)))
+    router = _cells_within(anchors, "_radius")
+    further = search.across_cells(bounded, stored, router, range(len(anchors)))
+    return search.merge(at_home.unionByName(further.drop("_radius")))
 
 
 def nearest_neighbours(vectors: DataFrame, k: int = 10, reach: float | None = None) -> DataFrame:

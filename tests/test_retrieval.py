@@ -227,6 +227,51 @@ def test_both_searches_reach_their_recall_among_many_random_vectors(spark, own_d
     assert len(exact & found) >= 0.9 * len(exact)
 
 
+def shuffled_bytes(step):
+    """How much a physical plan that has run handed to its shuffles, before compression."""
+    name = step.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_bytes(step.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_bytes(step.plan())
+    own = step.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    children = step.children()
+    return own + sum(shuffled_bytes(children.apply(at)) for at in range(children.size()))
+
+
+def test_a_neighbour_search_shuffles_in_proportion_to_its_vectors(frame, monkeypatch):
+    kind, run = type(frame("id int")), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: run.append(rows) or checkpoint(rows))
+
+    def bytes_per_vector(count):
+        run.clear()
+        points = np.random.default_rng(0).normal(size=(count, 64)).tolist()
+        vectors = frame("vec_id bigint, vector array<float>", *enumerate(points))
+        hits = vector_index.nearest_neighbours(vectors)
+        assert len(hits.collect()) == 10 * count
+        plans = [rows._jdf.queryExecution().executedPlan() for rows in (*run, hits)]
+        return sum(map(shuffled_bytes, plans)) / count
+
+    assert 0 < bytes_per_vector(3_600) < 1.1 * bytes_per_vector(400)
+
+
+def test_a_cell_search_over_many_blocks_is_exact_also_among_ties(frame):
+    vectors = np.random.default_rng(0).choice([-1.0, 1.0], size=(400, 16))
+    vectors[::3] = vectors[0]
+    points = unit_rows(vectors)
+    anchors = points[1:120:3]
+    homes = (points @ anchors.T).argmax(axis=1).tolist()
+    rows = zip(range(400), vectors.tolist(), homes)
+    stored = frame("vec_id bigint, vector array<float>, cell_no int", *rows)
+    queries = stored.selectExpr("vec_id AS query", "vector")
+    search = Search(COSINE, 4, ["query"], ["vec_id"], block_bytes=40_000)
+    hits = vector_index.search_cells(search, queries, stored, anchors, reach=1)
+    nearest = np.argsort(-points @ points.T, kind="stable")[:, :4]
+    ranked = [(query, *hit) for query, own in enumerate(nearest) for hit in enumerate(own, 1)]
+    assert_rows(hits.select("query", "rank", "vec_id"), ranked)
+
+
 def test_too_many_or_unsettled_cells_are_errors(frame, crowded_vectors):
     vectors = frame("vec_id bigint, vector array<float>", *enumerate(crowded_vectors.tolist()))
     with pytest.raises(ValueError, match="At most"):
