cdc_row_history: version ordinary keys in one shuffle

Symptom: Building the row history shuffled about six times the bytes of the change log.
Evidence: On 164,760 records it wrote 55 MB of shuffle and read 71 MB; every change crossed seven shuffles, because all keys took the range sorts and joins that only hot keys need.
Fix: Split off the hot keys (fewer than four per shuffle partition, so their broadcast stays small) and keep the ranges for them; all other keys are deduplicated, linked and numbered by windows over one shuffle.
Effect: at 1 GB of input CPU 457 -> 382 s, shuffle 0.56 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1270 -> 982 s, shuffle 3.35 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 268 -> 403 MB; with hot keys, at 1 GB of input CPU 478 -> 369 s, shuffle 0.56 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from lakewright.execution import materialize
 from lakewright.functions.logic import all_of
 
+# A key is hot if it alone would fill more than this share of an average shuffle partition.
+HOT_SHARE = 0.25
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -61,6 +64,20 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_per_key(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that a task can take whole, and the rows of the hot keys.
+
+    Only the hot keys are broadcast. However many rows there are, they number less than
+    ``1 / HOT_SHARE`` for each shuffle partition.
+    """
+    stored = materialize(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_rows = max(1, HOT_SHARE * stored.count() / partitions)
+    sizes = stored.groupBy(*keys).agg(F.count("*").alias("_size"))
+    hot = F.broadcast(materialize(sizes.where(F.col("_size") > most_rows).drop("_size")))
+    return join_per_key(stored, hot, keys, "anti"), join_per_key(stored, hot, keys, "semi")
+
+
 def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows sorted into ranges of equal size, with their ``_range`` and a rising ``_place``."""
     ranged = (
@@ -79,13 +96,18 @@ def number_per_key(
     order: Sequence[str],
     name: str,
     earlier: DataFrame | None = None,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Number each key's rows in the given order, from 1 or after the key's ``name`` in ``earlier``.
 
     A window would sort a whole key in one task. Here the rows are sorted into ranges of equal
     size, which cut through a hot key and even through a run of copies. A row's number is its place
-    in its range, shifted by the key's rows in the ranges before.
+    in its range, shifted by the key's rows in the ranges before. Rows that have neither
+    ``hot_keys`` nor ``earlier`` counts do get a window, which shuffles them once at most.
     """
+    if not hot_keys and earlier is None:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.select("*", number.cast("bigint").alias(name))
     placed = in_ranges(rows, [*keys, *order])
     runs = placed.groupBy(*keys, "_range").agg(
         F.count("*").alias("_size"), F.max("_place").alias("_last_place")
@@ -100,14 +122,23 @@ def number_per_key(
 
 
 def with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: int, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: int,
+    name: str,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Add as the struct ``name`` the key's row that is ``step`` places further on, or null.
 
     This is ``lead`` or ``lag`` without a window: the join is on key and number, so nothing is hot.
+    Rows that have no ``hot_keys`` do get a window, which shuffles them once at most.
     """
-    numbered = materialize(number_per_key(rows, keys, order, "_number"))
     whole_row = F.struct(*rows.columns).alias(name)
+    if not hot_keys:
+        whole_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.select("*", F.lead(whole_row, step).over(whole_key).alias(name))
+    numbered = materialize(number_per_key(rows, keys, order, "_number"))
     others = numbered.select(*keys, (F.col("_number") - step).alias("_number"), whole_row)
     return join_per_key(numbered, others, [*keys, "_number"], "left").drop("_number")
 

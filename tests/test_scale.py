@@ -1,13 +1,16 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
+import random
 import re
+from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakewright.execution import materialize
-from lakewright.operators import keyed
+from lakewright.operators import cdc, keyed
 from lakewright.operators.profiling import with_stream_time
 from lakewright.operators.reconcile import KeyedComparison
 from lakewright.plans.analytics import sales
@@ -15,6 +18,8 @@ from lakewright.plans.ingestion.changes import cdc_state_as_of
 from lakewright.sources.datasets import read_dataset
 from tests.support import assert_rows, data_files, final_plan, tuples
 
+CHANGE = "id long, lsn long, partition_no int, record_offset long, op string, changed_ms long"
+
 
 @pytest.fixture
 def as_if_large(settings):
@@ -120,6 +125,57 @@ def test_a_run_of_copies_is_numbered_by_several_tasks(as_if_large, spark):
     assert sorted(numbers) == list(range(1, 30_001)) and len(set(tasks)) > 1
 
 
+def test_the_history_of_ordinary_keys_takes_one_shuffle(as_if_large, frame):
+    changes = frame(CHANGE, *((lsn % 500, lsn, 0, lsn, "u", lsn) for lsn in range(2_000)))
+    plan = final_plan(cdc.row_versions(changes, ["id"]))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+def test_only_the_history_of_a_hot_key_is_cut_into_ranges(as_if_large, frame, monkeypatch):
+    in_ranges, ranged = keyed.in_ranges, set()
+
+    def watch(rows, order):
+        placed = in_ranges(rows, order)
+        ranged.update(tuples(placed.select("id", "_range")))
+        return placed
+
+    monkeypatch.setattr(keyed, "in_ranges", watch)
+    log = [(lsn if lsn % 5 else 0, lsn, 0, lsn, "u", lsn) for lsn in range(10_000)]
+    assert cdc.row_versions(frame(CHANGE, *log), ["id"]).count() == len(log)
+    assert {key for key, _ in ranged} == {0} and len(ranged) > 1
+
+
+@pytest.mark.parametrize(("hot_key", "size"), [(0, 3_000), (None, 3_000), (0, 0)])
+def test_the_history_of_odd_changes_is_alike_for_hot_and_ordinary_keys(frame, hot_key, size):
+    draw = random.Random(0)
+    keys, lsns = [*[hot_key] * 25, None, *range(100)], [None, *range(60)]
+    log = [
+        (draw.choice(keys), draw.choice(lsns), at % 2, at, draw.choice("rcud"), None, at)
+        for at in range(size)
+    ]
+    counted, expected = defaultdict(dict), []
+    for key, lsn, _, _, op, _, value in sorted(log, key=lambda change: change[2:4]):
+        counted[key][lsn] = (lsn, op, value)
+    for key, own in counted.items():
+        steps = pairwise([*(own[lsn] for lsn in lsns if lsn in own), (None, None)])
+        opened = [(*change, *following[:2]) for change, following in steps if change[1] != "d"]
+        expected += [(key, number, *version) for number, version in enumerate(opened, 1)]
+
+    history = cdc.row_versions(frame(f"{CHANGE}, value long", *log, *log[::3]), ["id"])
+    columns = ["id", "version_no", "valid_from_lsn", "op", "value", "valid_to_lsn", "ended_by"]
+    assert_rows(history.select(columns), expected)
+
+
+@pytest.mark.parametrize("step", [-1, 2])
+def test_windows_and_ranges_find_the_same_neighbours(skewed, step):
+    windowed, ranged = (
+        keyed.with_neighbour(skewed, ["key"], ["value"], step, "other", hot_keys=hot_keys)
+        for hot_keys in (False, True)
+    )
+    columns = ["key", "value", F.col("other.value").alias("other_value")]
+    assert_rows(windowed.select(columns), tuples(ranged.select(columns)))
+
+
 def test_a_hot_partition_is_written_by_several_tasks(as_if_large, lake, skewed):
     rows = skewed.withColumn("part", (F.col("key") != 1).cast("int"))
     lake.save("t", rows, partition_by=["part"])
