@@ -131,24 +131,24 @@ def _components(
     sets = settle(sets.agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets")))
 
     members = settle(_neighbourhoods(sets))
-    texts = narrow_to(keyed_texts(docs), members).join(members, "doc", "left_semi")
-    texts = settle(texts.dropDuplicates(["doc"]))
+    blocks = F.ceil(_load() / block_shingles).alias("blocks")
+    sizes = settle(members.groupBy("leader").agg(blocks))
+    texts = settle(_texts_with_tiles(docs, _tiles_with_leader(members, sizes)))
     least = Fraction(threshold).limit_denominator(10**6)
 
-    def confirm(tiles: DataFrame) -> DataFrame:
-        grouped = tiles.join(texts, "doc").groupBy("leader", "tile")
-        return grouped.applyInArrow(
+    def confirm(tiled: DataFrame) -> DataFrame:
+        return tiled.groupBy("leader", "tile").applyInArrow(
             lambda tile: _spanning_links(tile, shingle_words, least), f"node {KEY}, root {KEY}"
         )
 
-    blocks = F.ceil(_load() / block_shingles).alias("blocks")
-    sizes = settle(members.groupBy("leader").agg(blocks))
-    roots = connected_components(confirm(_tiles_with_leader(members, sizes)))
+    roots = connected_components(confirm(texts.select("doc", "text", F.inline("tiles"))))
     unsettled = settle(_unsettled(members, sizes.where("blocks > 1"), roots))
     if not unsettled.isEmpty():
-        hopeful = settle(_able_to_link(unsettled, texts, shingle_words, least))
-        links = confirm(_tiles_across_groups(hopeful, block_shingles))
-        roots = connected_components(roots.union(links))
+        crowded = texts.where("blocks > 1").select("doc", "text")
+        hopeful = settle(_able_to_link(unsettled, crowded, shingle_words, least))
+        if not hopeful.isEmpty():
+            links = confirm(_tiles_across_groups(hopeful, block_shingles).join(crowded, "doc"))
+            roots = connected_components(roots.union(links))
 
     classes = sets.select("digest", F.col("doc").alias("node")).join(roots, "node", "left")
     classes = classes.select("digest", F.coalesce("root", "node").alias("root"))
@@ -199,7 +199,17 @@ def _tiles_with_leader(members: DataFrame, sizes: DataFrame) -> DataFrame:
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     tiles = F.when(F.col("doc") == F.col("leader"), every).otherwise(own)
     sized = join_per_key(members, sizes, ["leader"])
-    return sized.select("leader", "doc", F.explode(tiles).alias("tile"))
+    return sized.select("leader", "doc", "blocks", F.explode(tiles).alias("tile"))
+
+
+def _texts_with_tiles(docs: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each member's text once, with its ``tiles`` and the ``blocks`` of its largest neighbourhood.
+
+    With these, a stored text is sent to its tiles, or left out of a later step, without a join.
+    """
+    own = F.collect_list(F.struct("leader", "tile")).alias("tiles")
+    places = settle(tiles.groupBy("doc").agg(own, F.max("blocks").alias("blocks")))
+    return narrow_to(keyed_texts(docs), places).join(places, "doc").dropDuplicates(["doc"])
 
 
 def _unsettled(members: DataFrame, split: DataFrame, roots: DataFrame) -> DataFrame:

@@ -91,6 +91,27 @@ def test_a_large_group_needs_no_tiles_across_its_blocks(corpus, monkeypatch, own
     assert result.where("kept").count() == groups and sum(tiled) == 0
 
 
+def test_only_the_texts_of_a_split_neighbourhood_are_compared_again(corpus, monkeypatch):
+    able_to_link, compared = near_dedup._able_to_link, []
+
+    def watch(members, texts, *settings):
+        compared.extend(row.doc.id for row in texts.collect())
+        return able_to_link(members, texts, *settings)
+
+    monkeypatch.setattr(near_dedup, "_able_to_link", watch)
+    crowd = [(at, f"{prose(100, 0)} {prose(12, 1 + at // 2)} w{at}") for at in range(30)]
+    pairs = [(at, f"{prose(100, at // 2)} w{at}") for at in range(100, 120)]
+    blanks = [(200, None), (201, ""), (None, None)]
+    docs = corpus(*crowd, *pairs, crowd[1], pairs[0], *blanks, (None, crowd[0][1]))
+    result = find_near_duplicates(docs, 0.85, block_shingles=4 * DOCUMENT_LOAD)
+
+    expected = brute_force([*crowd, *pairs], 85)
+    expected += [expected[1], expected[len(crowd)], (None, expected[0][1], None, True)]
+    expected += [(doc_id, 0, doc_id, True) for doc_id, _ in blanks]
+    assert Counter(map(tuple, result.collect())) == Counter(expected)
+    assert compared and Counter(compared) <= Counter(doc_id for doc_id, _ in crowd)
+
+
 def test_the_threshold_is_included_and_short_texts_are_one_shingle(corpus):
     at_limit, below = prose(24, 1).split(), prose(24, 2).split()
     texts = [*map(" ".join, (at_limit, at_limit[:21], below, below[:20])), "A b", "a\nB", "É", "é"]
