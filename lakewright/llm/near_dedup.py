@@ -128,7 +128,9 @@ def _components(
     sketches = settle(sketches.select("doc", "sketch.*"))
     linkable = F.col("doc.id").isNotNull() & (F.col("n_shingles") > 0)
     sets = sketches.where(linkable).groupBy("digest", "n_shingles")
-    sets = settle(sets.agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets")))
+    sets = sets.agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets"))
+    # Storing the sets also fixes their numbers.
+    sets = settle(sets.withColumn("set_no", F.monotonically_increasing_id()))
 
     members = settle(_neighbourhoods(sets))
     blocks = F.ceil(_load() / block_shingles).alias("blocks")
@@ -179,14 +181,16 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     A bucket's leader is the member that meets most others in all its buckets. In a group of edited
     copies that is the one nearest to the original, which links with most of them directly.
     """
-    entries = sets.select("doc", "n_shingles", F.explode("buckets").alias("bucket"))
+    # A set has an entry in every band, so the entries carry only its number through the shuffles.
+    entries = sets.select("set_no", F.explode("buckets").alias("bucket"))
     crowds = entries.groupBy("bucket").count().where("count > 1")
     entries = settle(join_per_key(entries, crowds, ["bucket"]))
-    reach = entries.groupBy("doc").agg(F.sum("count").alias("reach"))
+    reach = entries.groupBy("set_no").agg(F.sum("count").alias("reach"))
+    candidates = settle(sets.select("set_no", "doc", "n_shingles").join(reach, "set_no"))
     leader = F.min_by("doc", F.struct(-F.col("reach"), "doc")).alias("leader")
-    leaders = entries.join(reach, "doc").groupBy("bucket").agg(leader)
-    led = join_per_key(entries, leaders, ["bucket"])
-    return led.select("leader", "doc", "n_shingles").distinct()
+    leaders = entries.join(candidates, "set_no").groupBy("bucket").agg(leader)
+    led = join_per_key(entries, leaders, ["bucket"]).select("leader", "set_no").distinct()
+    return led.join(candidates, "set_no").select("leader", "doc", "n_shingles")
 
 
 def _load() -> Column:

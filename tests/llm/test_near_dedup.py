@@ -112,6 +112,23 @@ def test_only_the_texts_of_a_split_neighbourhood_are_compared_again(corpus, monk
     assert compared and Counter(compared) <= Counter(doc_id for doc_id, _ in crowd)
 
 
+def test_band_entries_carry_one_number_that_tells_texts_of_one_id_apart(corpus, monkeypatch):
+    join_per_key, shuffled = near_dedup.join_per_key, []
+
+    def watch(rows, per_key, keys, *how):
+        if keys == ["bucket"]:
+            shuffled.append([kind for _, kind in rows.drop("bucket").dtypes])
+        return join_per_key(rows, per_key, keys, *how)
+
+    monkeypatch.setattr(near_dedup, "join_per_key", watch)
+    one, other = prose(54, 1), prose(64, 2)
+    rows = [(1, one), (2, other), (3, f"{one} end"), (3, f"{other} end"), (3, None), (None, one)]
+    found = find_near_duplicates(corpus(*rows)).drop("kept").collect()
+    expected = [(1, 50, 1), (2, 60, 2), (3, 51, 1), (3, 61, 2), (3, 0, 3), (None, 50, None)]
+    assert Counter(map(tuple, found)) == Counter(expected)
+    assert shuffled[0] == ["bigint"]
+
+
 def test_the_threshold_is_included_and_short_texts_are_one_shingle(corpus):
     at_limit, below = prose(24, 1).split(), prose(24, 2).split()
     texts = [*map(" ".join, (at_limit, at_limit[:21], below, below[:20])), "A b", "a\nB", "É", "é"]
